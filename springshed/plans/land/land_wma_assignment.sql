@@ -1,0 +1,11 @@
+SELECT objectid AS source_objectid, region, tract, coalesce(wma, in_region, anywhere) AS wma,
+       CASE WHEN l.wma IS NOT NULL THEN 'recorded' WHEN in_region IS NOT NULL THEN 'region and tract'
+            WHEN anywhere IS NOT NULL THEN 'tract' ELSE 'unknown' END AS basis
+FROM (
+    SELECT *,
+           (SELECT wma FROM land WHERE region = p.region AND tract = p.tract AND wma IS NOT NULL
+            GROUP BY wma ORDER BY count(*) DESC, wma LIMIT 1) AS in_region,
+           (SELECT if(count(DISTINCT wma) = 1, min(wma), NULL) FROM land WHERE tract = p.tract)
+               AS anywhere
+    FROM land p
+) l
