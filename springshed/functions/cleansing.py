@@ -14,10 +14,6 @@ STATION_METHODS = {
     "Other": ("CONTROL SURVEY", "RESOURCE SURVEY", "MAP", "OTHER/UNKNOWN"),
 }
 
-# The hyphen-separated pieces of a permit number, and the most characters one may have.
-PERMIT_PIECES = ("permit_type", "county_fips", "official_permit_number", "sequence_number")
-PERMIT_PIECE_WIDTH = 8
-
 # Earlier dates come from two-digit years and cannot be shown by map clients.
 EARLIEST_DATE = "0100-01-01"
 
@@ -71,23 +67,3 @@ def plausible_date(moment: Column) -> Column:
 def at_midnight(moment: Column) -> Column:
     """The start of the timestamp's day. Unlike ``date_trunc`` this involves no time zone."""
     return moment.cast("date").cast("timestamp_ntz")
-
-
-def raw_permit_pieces(number: Column) -> dict[str, Column]:
-    """The four pieces of a permit number by name, whatever their length.
-
-    The first three exist only if a hyphen ends them. The last is all that follows the third
-    hyphen, or the whole number if it has fewer hyphens.
-    """
-    count = len(PERMIT_PIECES)
-    parts = F.split(number, "-", count)
-    leading = [F.when(F.size(parts) > index + 1, F.get(parts, index)) for index in range(count - 1)]
-    return dict(zip(PERMIT_PIECES, [*leading, F.coalesce(F.get(parts, count - 1), number)]))
-
-
-def permit_pieces(number: Column) -> dict[str, Column]:
-    """The four pieces of a permit number by name; empty and over-long ones are null."""
-    return {
-        name: F.when(F.length(piece).between(1, PERMIT_PIECE_WIDTH), piece)
-        for name, piece in raw_permit_pieces(number).items()
-    }

@@ -1,5 +1,6 @@
 """Expressions that judge stored coordinates: their format, their bounds and their faults."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -154,6 +155,12 @@ class Pair:
         return (x > west) & (x < east) & (self.y > south) & (self.y < north)
 
 
+def first_with_point(candidates: Sequence[Column], area: ServiceArea = DISTRICT) -> Column:
+    """The first of several structs, each holding :meth:`Pair.fields`, whose pair has a point."""
+    usable = F.filter(F.array(*candidates), lambda each: Pair.inside(each, area).has_point())
+    return F.get(usable, 0)
+
+
 def pair_status(x_status: Column, y_status: Column) -> Column:
     """Valid or Missing if both axes are graded so, else Invalid."""
     agreed = (x_status == y_status) & x_status.isin(VALID, MISSING)

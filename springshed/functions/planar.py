@@ -196,10 +196,10 @@ def crossing_heights(edges: Column) -> Column:
 
         return F.flatten(F.transform(band, with_later_edges))
 
-    return F.flatten(F.transform(_bands(edges), within))
+    return F.flatten(F.transform(level_bands(edges), within))
 
 
-def _bands(edges: Column) -> Column:
+def level_bands(edges: Column) -> Column:
     """Edges grouped into level bands, so that a long outline is not compared all against all."""
 
     def band(south: Column, north: Column) -> Column:

@@ -130,6 +130,9 @@ _SHARED_SQL = Path(__file__).parent / "plans" / "records.sql"
 def equivalent_sql(job: Job) -> str | None:
     """One DuckDB statement over the source tables that gives the job's rows, less assigned ids."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    return f"WITH RECURSIVE\n{_SHARED_SQL.read_text()}SELECT * FROM (\n{path.read_text()})"
+    return over_records(path.read_text()) if path.exists() else None
+
+
+def over_records(query: str) -> str:
+    """A query that uses the record sets of ``records.sql``, as a statement over the tables."""
+    return f"WITH RECURSIVE\n{_SHARED_SQL.read_text()}SELECT * FROM (\n{query})"

@@ -1,6 +1,8 @@
 """Turning stored pairs of mixed formats into projected points, in one pass without a shuffle."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from springshed.district import DD, DMS, UTM
@@ -18,7 +20,7 @@ def locate(
     """
     route = F.col("_route")
     in_degrees, packed, in_metres = route == DD, route == DMS, route == UTM
-    staged = rows.withColumn("_route", pair.route()).withColumns(
+    staged = with_costly_columns(rows, {"_route": pair.route()}).withColumns(
         {
             "_given_lon": F.when(in_degrees, pair.x).when(packed, -unpack_dms(pair.x)),
             "_given_lat": F.when(in_degrees, pair.y).when(packed, unpack_dms(pair.y)),
@@ -27,14 +29,21 @@ def locate(
         }
     )
     staged = to_metres(staged, F.col("_given_lon"), F.col("_given_lat"), ("_x", "_y"), pair.area)
-    point = make_point(F.coalesce("_given_x", "_x"), F.coalesce("_given_y", "_y"), pair.area.srid)
-    results = [point.alias(into)]
+    x, y = F.coalesce("_given_x", "_x"), F.coalesce("_given_y", "_y")
+    results = {into: make_point(x, y, pair.area.srid)}
     if degrees:
         given = F.col("_given_x"), F.col("_given_y")
         staged = to_degrees(staged, *given, ("_lon", "_lat"), pair.area)
-        results.append(F.coalesce("_given_lon", "_lon").alias(degrees[0]))
-        results.append(F.coalesce("_given_lat", "_lat").alias(degrees[1]))
-    # A one-row generator keeps later filters on the point from being pushed below it, where each
-    # would get its own copy of the whole series.
-    working = set(staged.columns) - set(rows.columns)
-    return staged.select("*", F.inline(F.array(F.struct(*results)))).drop(*working)
+        results[degrees[0]] = F.coalesce("_given_lon", "_lon")
+        results[degrees[1]] = F.coalesce("_given_lat", "_lat")
+    return with_costly_columns(staged, results).drop(*set(staged.columns) - set(rows.columns))
+
+
+def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns with long expressions, as a generator of one row.
+
+    Later filters cannot be pushed below a generator, where each would get its own copy of the
+    expressions. It is also compiled as a method of its own, short enough for the JIT compiler.
+    """
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))

@@ -64,17 +64,17 @@ def to_metres(
         )
         .withColumns(
             {
-                "_xi": F.atan2(tangent, F.cos(offset)),
-                "_eta": F.atanh(F.sin(offset) / F.sqrt(1 + tangent * tangent)),
+                "_xi": _never_null(F.atan2(tangent, F.cos(offset))),
+                "_eta": _never_null(F.atanh(F.sin(offset) / F.sqrt(1 + tangent * tangent))),
             }
         )
     )
     east = F.col("_eta") + _series(_TO_GRID, "cos({k} * _xi) * sinh({k} * _eta)")
     north = F.col("_xi") + _series(_TO_GRID, "sin({k} * _xi) * cosh({k} * _eta)")
     metres = (FALSE_EASTING_M + _METRES_PER_RADIAN * east, _METRES_PER_RADIAN * north)
-    return on_sphere.withColumns(dict(zip(into, metres))).drop(
-        "_sine", "_offset", "_tangent", "_xi", "_eta"
-    )
+    given = longitude.isNotNull() & latitude.isNotNull()
+    results = {name: F.when(given, value) for name, value in zip(into, metres)}
+    return on_sphere.withColumns(results).drop("_sine", "_offset", "_tangent", "_xi", "_eta")
 
 
 def to_degrees(
@@ -88,7 +88,10 @@ def to_degrees(
     east, north = F.col("_east"), F.col("_north")
     on_sphere = (
         rows.withColumns(
-            {"_xi": y / _METRES_PER_RADIAN, "_eta": (x - FALSE_EASTING_M) / _METRES_PER_RADIAN}
+            {
+                "_xi": _never_null(y / _METRES_PER_RADIAN),
+                "_eta": _never_null((x - FALSE_EASTING_M) / _METRES_PER_RADIAN),
+            }
         )
         .withColumns(
             {
@@ -102,12 +105,17 @@ def to_degrees(
         area.central_meridian + F.degrees(F.atan2(F.sinh(east), F.cos(north))),
         F.degrees(F.col("_chi") + _series(_TO_LATITUDE, "sin({k} * _chi)")),
     )
-    return on_sphere.withColumns(dict(zip(into, degrees))).drop(
-        "_xi", "_eta", "_east", "_north", "_chi"
-    )
+    given = x.isNotNull() & y.isNotNull()
+    results = {name: F.when(given, value) for name, value in zip(into, degrees)}
+    return on_sphere.withColumns(results).drop("_xi", "_eta", "_east", "_north", "_chi")
+
+
+def _never_null(value: Column) -> Column:
+    """Spares a series the null checks that would make its code too long for the JIT compiler."""
+    return F.coalesce(value, F.lit(0.0))
 
 
 def _series(coefficients: tuple[float, ...], term: str) -> Column:
     """The sum of each coefficient times ``term``, for k = 2, 4, 6 and so on."""
-    terms = (f"{c!r}D * {term.format(k=2 * j)}" for j, c in enumerate(coefficients, start=1))
+    terms = (f"{c!r}D * {term.format(k=2 * j)}" for j, c in enumerate(coefficients, 1))
     return F.expr(" + ".join(terms))

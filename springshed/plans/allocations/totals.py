@@ -1,6 +1,6 @@
 """Yearly allocation totals by use and by project."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from springshed.plans import records
@@ -17,20 +17,40 @@ SKETCH_BITS = 14
 
 
 def water_use_rollup(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Roll each year's allocations up the four levels of use; ``depth`` says how many are given."""
+    """Roll each year's allocations up the four levels of use; ``depth`` says how many are given.
+
+    A plain rollup with a distinct count would shuffle every row five times. Instead, each use of a
+    station notes from which depth on it differs from the station's previous use. There it counts
+    as one more station, so counts can be added up first and rolled up when few rows are left.
+    """
     source = open_source(spark, source)
     levels = [f"level_{depth}" for depth in range(1, len(USE_CODES) + 1)]
-    labelled = records.with_labels(
-        source, source.table("allocations"), **dict(zip(levels, USE_CODES))
+    per_station = (
+        source.table("allocations")
+        .groupBy("stn_id", "alloc_yr", *USE_CODES)
+        .agg(F.sum("alloc_qty").alias("total_gpd"))
     )
-    depths = [["alloc_yr", *levels[:depth]] for depth in range(len(levels) + 1)]
-    totals = (
+    labelled = records.with_labels(source, per_station, **dict(zip(levels, USE_CODES)))
+
+    uses = Window.partitionBy("stn_id", "alloc_yr").orderBy(levels)
+    new_from = F.when(F.lag(levels[0]).over(uses).isNull(), 0)
+    for depth, level in enumerate(levels, start=1):
+        new_from = new_from.when(F.lag(level).over(uses) != F.col(level), depth)
+    finest = (
         labelled.fillna(UNSPECIFIED, levels)
-        .groupingSets(depths, "alloc_yr", *levels)
-        .agg(F.sum("alloc_qty").alias("total_gpd"), F.count_distinct("stn_id").alias("stations"))
+        .withColumn("new_from", new_from)
+        .groupBy("alloc_yr", *levels, "new_from")
+        .agg(F.sum("total_gpd").alias("total_gpd"), F.count("stn_id").alias("stations"))
+    )
+
+    depth = F.col("depth")
+    shown = [F.when(depth >= n, F.col(level)).alias(level) for n, level in enumerate(levels, 1)]
+    new_stations = F.when(F.col("new_from") <= depth, F.col("stations")).otherwise(0)
+    return (
+        finest.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(levels)))))
+        .groupBy("alloc_yr", depth, *shown)
+        .agg(F.sum("total_gpd").alias("total_gpd"), F.sum(new_stations).alias("stations"))
     )
-    depth = sum(F.isnotnull(level).cast("int") for level in levels).alias("depth")
-    return totals.select("alloc_yr", depth, *levels, "total_gpd", "stations")
 
 
 def over_allocated_projects(spark: SparkSession, source: SourceLike) -> DataFrame:

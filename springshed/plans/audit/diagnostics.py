@@ -14,11 +14,15 @@ from springshed.functions.movement import MOVED, move_bearing, move_distance, mo
 from springshed.operators.conform import POINT, Layer
 from springshed.operators.integrity import append_attributes, broken_keys, require_none
 from springshed.operators.joins import union_all
-from springshed.operators.locate import locate
+from springshed.operators.locate import locate, with_costly_columns
 from springshed.plans import records
 from springshed.plans.layers.publishing import read_layer, write_layer
 from springshed.plans.layers.specs import INTEGER, NUMBER, WELL_PERMITS
-from springshed.plans.layers.well_permits import WELL_PERMITS_REFRESH, permit_attributes
+from springshed.plans.layers.well_permits import (
+    WELL_PERMITS_REFRESH,
+    permit_positions,
+    with_application,
+)
 from springshed.sources.reader import Source, SourceLike, open_source
 from springshed.sources.store import Store
 
@@ -63,7 +67,7 @@ EXPORT = "well_permit_audit_export"
 
 
 def audit_rows(source: Source, old_rules: bool = False) -> DataFrame:
-    """The rows of the well permit layer with both pairs graded and compared, all in one stage.
+    """The rows of the well permit layer with both pairs located, graded and compared.
 
     A new pair that only lacks its label is salvaged. The old rules never salvaged UTM pairs.
     """
@@ -71,9 +75,7 @@ def audit_rows(source: Source, old_rules: bool = False) -> DataFrame:
     inferred = new.inferred_format()
     if old_rules:
         inferred = F.when(inferred == UTM, INVALID).otherwise(inferred)
-    rows = permit_attributes(source).withColumns(
-        {**_grades(new, ""), **_grades(old, "_old"), "diag_coord_code_salvage": inferred}
-    )
+    rows = permit_positions(source).withColumn("diag_coord_code_salvage", inferred)
 
     # A pair is either labelled or a candidate for salvage, so one projection serves both.
     inferred = F.col("diag_coord_code_salvage")
@@ -88,7 +90,9 @@ def audit_rows(source: Source, old_rules: bool = False) -> DataFrame:
     for axis in ("longitude", "latitude"):
         placed[axis] = placed[f"diag_{axis}"] = F.when(labelled, F.col(f"found_{axis}"))
         placed[f"diag_{axis}_salvage"] = F.when(candidate, F.col(f"found_{axis}"))
-    return rows.withColumns(placed).withColumns(_findings())
+    for columns in (placed, _grades(new, ""), _grades(old, "_old"), _findings()):
+        rows = with_costly_columns(rows, columns)
+    return with_application(source, rows)
 
 
 def _grades(pair: Pair, suffix: str) -> dict[str, Column]:
@@ -226,7 +230,8 @@ def movement_lines_layer(
     """Publish a line for every moved well permit, carrying all attributes of its audit row."""
     store = Store(spark, target)
     audit = published_audit(spark, source, store)
-    lines = append_attributes(move_lines(move_endpoints(audit)), attribute_view(audit), "row_id")
+    attributes = attribute_view(audit).where(F.col("diag_status_move") == MOVED)
+    lines = append_attributes(move_lines(move_endpoints(audit)), attributes, "row_id")
     with store.publish(MOVEMENT_LINES) as release:
         layer = release.write(MOVEMENT_LINES, lines)
     return layer.selectExpr(

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from springshed.functions.coordinates import Pair
+from springshed.functions.coordinates import Pair, first_with_point
 from springshed.functions.movement import compass_sector, distance, has_moved, move_status
 from springshed.operators.locate import locate
 from springshed.operators.polygons import PolygonIndex
@@ -102,22 +102,18 @@ def best_available_permit_point(spark: SparkSession, source: SourceLike) -> Data
     )
     options = {
         "station": (F.col("stn_id"), own),
-        "salvaged": (F.col("stn_id"), replace(own, format=F.col("inferred"))),
+        "salvaged": (F.col("stn_id"), replace(own, format=own.inferred_format())),
         "other station": (F.col("other.stn_id"), Pair.inside(F.col("other"))),
         "application": (F.lit(None).cast("bigint"), records.application_pair()),
     }
-    usable = [
-        F.when(
-            pair.has_point(),
-            F.struct(F.lit(origin).alias("origin"), station.alias("stn_id"), *pair.fields()),
-        )
+    candidates = [
+        F.struct(F.lit(origin).alias("origin"), station.alias("stn_id"), *pair.fields())
         for origin, (station, pair) in options.items()
     ]
     chosen = (
         records.live_permits(source)
         .join(fallbacks, "cur_id", "left")
-        .withColumn("inferred", own.inferred_format())
-        .select("cur_id", F.coalesce(*usable).alias("best"))
+        .select("cur_id", first_with_point(candidates).alias("best"))
     )
     return locate(chosen, Pair.inside(F.col("best"))).selectExpr(
         "cur_id", "coalesce(best.origin, 'none') AS origin", "best.stn_id", "shape.x", "shape.y"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from springshed.functions.cleansing import station_method
-from springshed.functions.coordinates import Pair, pair_status, shape_status
+from springshed.functions.coordinates import Pair, first_with_point, pair_status, shape_status
 from springshed.functions.movement import move_bearing, move_distance, move_status
 from springshed.operators.locate import locate
 from springshed.plans import records
@@ -89,8 +89,7 @@ def coordinate_fault_repair(spark: SparkSession, source: SourceLike) -> DataFram
         F.struct(F.lit(name).alias("repair"), *repaired.fields())
         for name, repaired in repaired_pairs(pair).items()
     ]
-    working = F.filter(F.array(*attempts), lambda attempt: Pair.inside(attempt).has_point())
-    best = faulty.select("stn_id", F.get(working, 0).alias("best"))
+    best = faulty.select("stn_id", first_with_point(attempts).alias("best"))
     return locate(best, Pair.inside(F.col("best"))).selectExpr(
         "stn_id", "coalesce(best.repair, 'none') AS repair", "shape.x", "shape.y"
     )

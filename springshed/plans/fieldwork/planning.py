@@ -1,10 +1,11 @@
 """Choosing stations to visit and dividing the map among inspectors."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from springshed.functions.movement import SAME_POINT_M
 from springshed.operators.joins import join_null_safe
 from springshed.operators.statistics import top_per_group
 from springshed.plans import records
@@ -14,10 +15,11 @@ from springshed.sources.store import Store
 
 ZONE_CENTRES = "inspection_zone_centres"
 
-# Zones are learned from the mean points of grid cells. The grid starts with this many cells along
-# its longer side, and should have this many occupied cells for each zone.
-SUMMARY_GRID = 128
-CELLS_PER_ZONE = 8
+# Zones are first fitted to the mean points of this many cells along each side of a starting zone.
+SUMMARY_CELLS = 32
+
+# Fitting ends when moving the centres would save less than this share of the squared distances.
+LEAST_GAIN = 0.01
 
 Centre = tuple[float, float]
 
@@ -48,13 +50,16 @@ def inspection_zones(
     source: SourceLike,
     target: str | None = None,
     *,
-    zones: int = 24,
-    seed: int = 0,
+    columns: int = 6,
+    rows: int = 4,
 ) -> DataFrame:
-    """Group all located stations into compact zones, and publish the zones' centres."""
+    """Group all located stations into compact zones, and publish the zones' centres.
+
+    The zones start as a grid of ``columns`` by ``rows`` and can only get more compact from there.
+    """
     stations = records.located_stations(open_source(spark, source))
     points = materialize(stations.select("stn_id", "shape.x", "shape.y"))
-    centres = learn_centres(points, zones, seed)
+    centres = learn_centres(points, columns, rows)
     with Store(spark, target).publish(ZONE_CENTRES) as release:
         release.write(ZONE_CENTRES, spark.tvf.inline(_zone_array(centres)))
     return assign_zones(points, centres)
@@ -79,33 +84,62 @@ def assign_zones(points: DataFrame, centres: list[Centre]) -> DataFrame:
     )
 
 
-def learn_centres(points: DataFrame, zones: int, seed: int = 0) -> list[Centre]:
-    """K-means centres from west to east; fewer than ``zones`` only if there are fewer points.
+def learn_centres(points: DataFrame, columns: int, rows: int) -> list[Centre]:
+    """K-means centres that each own a point; there are fewer only if points are fewer.
 
-    The iterations run over weighted grid cells instead of the points, which are scanned only to
-    fill the grid. The grid is made finer for as long as it has too few occupied cells.
+    Most passes run over the weighted means of small cells, whose number is fixed. The points
+    themselves usually need just one more, to confirm the result.
     """
     west, east, south, north = points.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     if west is None:
         return []
-    side = max(east - west, north - south, 1.0) / SUMMARY_GRID
+
+    def strip(axis: str, low: float, high: float, count: int) -> Column:
+        position = F.floor((F.col(axis) - low) / ((high - low) or 1.0) * count)
+        return F.least(position, F.lit(count - 1)).alias(f"cell_{axis}")
+
+    grid = (
+        strip("x", west, east, columns * SUMMARY_CELLS),
+        strip("y", south, north, rows * SUMMARY_CELLS),
+    )
+    points = points.withColumn("weight", F.lit(1))
+    cells = materialize(points.groupBy(*grid).agg(*_weighted_mean()))
+    start = cells.groupBy(*(F.floor(F.col(f"cell_{axis}") / SUMMARY_CELLS) for axis in "xy"))
+    centres = [(zone.x, zone.y) for zone in sorted(start.agg(*_weighted_mean()).collect())]
+    for sample in (cells, points):
+        centres = _settle(sample, centres, columns * rows)
+    return centres
+
+
+def _settle(points: DataFrame, centres: list[Centre], wanted: int) -> list[Centre]:
+    """Move centres to their zones' means, and split the widest zones while any are missing."""
+    squared = F.expr("pow(x - centre_x, 2) + pow(y - centre_y, 2)")
     while True:
-        cell = F.floor((F.col("x") - west) / side), F.floor((F.col("y") - south) / side)
-        cells = points.groupBy(*cell).agg(
-            F.array(F.avg("x"), F.avg("y")).alias("mean"),
-            F.count("*").alias("weight"),
-            ((F.min("x") < F.max("x")) | (F.min("y") < F.max("y"))).alias("divisible"),
+        zones = (
+            assign_zones(points, centres)
+            .groupBy("zone")
+            .agg(
+                *_weighted_mean(),
+                F.sum(squared * F.col("weight")).alias("cost"),
+                F.max_by("x", squared).alias("far_x"),
+                F.max_by("y", squared).alias("far_y"),
+                F.expr("min(x) < max(x) OR min(y) < max(y)").alias("divisible"),
+            )
+            .collect()
         )
-        cells = materialize(cells.select("mean", "weight", "divisible"))
-        occupied, divisible = cells.agg(F.count("*"), F.bool_or("divisible")).first()
-        if occupied >= CELLS_PER_ZONE * zones or not divisible:
-            break
-        side /= 8
-    if occupied <= zones:
-        return sorted(tuple(row.mean) for row in cells.take(zones))
-    features = cells.select(array_to_vector("mean").alias("features"), "weight")
-    model = KMeans(k=zones, seed=seed, weightCol="weight", tol=side / 8).fit(features)
-    return sorted((float(x), float(y)) for x, y in model.clusterCenters())
+        widest = sorted((zone for zone in zones if zone.divisible), key=lambda zone: -zone.cost)
+        added = [(zone.far_x, zone.far_y) for zone in widest[: wanted - len(zones)]]
+        gain = sum(z.weight * math.dist((z.x, z.y), centres[z.zone - 1]) ** 2 for z in zones)
+        slack = sum(LEAST_GAIN * zone.cost + zone.weight * SAME_POINT_M**2 for zone in zones)
+        if not added and gain <= slack and len(zones) == len(centres):
+            return centres
+        centres = [(zone.x, zone.y) for zone in sorted(zones)] + added
+
+
+def _weighted_mean() -> list[Column]:
+    weight = F.sum("weight")
+    means = [(F.sum(F.col(axis) * F.col("weight")) / weight).alias(axis) for axis in "xy"]
+    return [*means, weight.alias("weight")]
 
 
 def _zone_array(centres: list[Centre]) -> Column:

@@ -9,7 +9,7 @@ from springshed.functions.cleansing import first_match
 from springshed.operators.conform import copy_mapped
 from springshed.operators.integrity import values_outside_domains, with_allowing_subtypes
 from springshed.operators.joins import join_skewed
-from springshed.sources.reader import Source, SourceLike, open_source
+from springshed.sources.reader import SourceLike, open_source
 from springshed.sources.store import Store
 
 LAYER = "land_project"
@@ -37,10 +37,10 @@ FIELD_DOMAINS = {
 TRACT_DOMAINS = {1: "Tract - West", 2: "Tract - Central", 3: "Tract - East"}
 
 
-def value_lists(source: Source) -> DataFrame:
+def value_lists(dictionary: DataFrame) -> DataFrame:
     """``domain_nm`` and ``value`` of all that the layer's restricted fields allow."""
     domains = [*FIELD_DOMAINS.values(), *TRACT_DOMAINS.values()]
-    codes = source.lookup("code_dict").where(F.col("domain_nm").isin(domains))
+    codes = dictionary.where(F.col("domain_nm").isin(domains))
     return codes.selectExpr("domain_nm", "tp_dsc AS value").dropna()
 
 
@@ -52,16 +52,15 @@ def standard_field_map(projects: DataFrame) -> list[tuple[str, str]]:
 def domain_violations(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Find land project values that their field's value list does not allow."""
     source = open_source(spark, source)
-    projects = source.table("land_projects")
-    return values_outside_domains(projects, "objectid", FIELD_DOMAINS, value_lists(source))
+    allowed = value_lists(source.lookup("code_dict"))
+    return values_outside_domains(source.table("land_projects"), "objectid", FIELD_DOMAINS, allowed)
 
 
 def subtype_violations(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Find land projects with an unknown region or another region's tract, and suggest a region."""
     source = open_source(spark, source)
-    projects = with_allowing_subtypes(
-        source.table("land_projects"), "tract", TRACT_DOMAINS, value_lists(source)
-    )
+    projects, allowed = source.table("land_projects"), value_lists(source.lookup("code_dict"))
+    projects = with_allowing_subtypes(projects, "tract", TRACT_DOMAINS, allowed)
     region, allowing = F.col("region"), F.col("subtypes")
     violations = {
         "unknown region": region.isNull() | ~region.isin(*TRACT_DOMAINS),
@@ -93,7 +92,7 @@ def land_projects_migration(
     projects = source.table("land_projects")
     tables = {
         LAYER: copy_mapped(projects, field_map or standard_field_map(projects)),
-        "value_lists": value_lists(source),
+        "value_lists": value_lists(source.table("code_dict")),
         "domain_violations": domain_violations(spark, source),
         "subtype_violations": subtype_violations(spark, source),
     }

@@ -53,21 +53,31 @@ def _net_area(rings: Column) -> Column:
 def land_shape_defects(spark: SparkSession, source: SourceLike) -> DataFrame:
     """List missing outlines, and rings that are open, too small or cross themselves."""
     projects = open_source(spark, source).table("land_projects")
-    rings = projects.select(
-        "objectid", F.posexplode_outer(planar.usable_rings(F.col("shape"))).alias("index", "ring")
+    numbered = F.posexplode_outer(planar.usable_rings(F.col("shape"))).alias("index", "ring")
+    rings = projects.select("objectid", numbered).selectExpr(
+        "objectid", "zeroifnull(index + 1) AS ring_no", "ring"
     )
-    ring = F.col("ring")
-    crossings = planar.with_value(planar.ring_edges(ring), planar.crossing_heights)
+    ring, key = F.col("ring"), ["objectid", "ring_no"]
     defects = {
         "no shape": ring.isNull(),
         "not closed": F.get(ring, 0) != F.get(ring, F.size(ring) - 1),
         "too few vertices": F.array_size(F.array_distinct(ring)) < 3,
-        "crosses itself": F.array_size(crossings) > 0,
     }
-    return rings.select(
-        "objectid",
-        F.zeroifnull(F.col("index") + 1).alias("ring_no"),
-        F.explode(all_matches(defects)).alias("defect"),
+    plain = rings.select(*key, F.explode(all_matches(defects)).alias("defect"))
+    crossing = _self_crossing(rings, key).withColumn("defect", F.lit("crosses itself"))
+    return plain.unionByName(crossing)
+
+
+def _self_crossing(rings: DataFrame, key: list[str]) -> DataFrame:
+    """The keys of rings in which two edges cross. Only edges at the same height are compared."""
+    bands = planar.with_value(planar.ring_edges(F.col("ring")), planar.level_bands)
+    return (
+        rings.select(*key, F.explode(bands).alias("band"))
+        .select(*key, "band", F.explode("band").alias("a"))
+        .select(*key, "a", F.explode("band").alias("b"))
+        .where(planar.edges_cross(F.col("a"), F.col("b")))
+        .select(key)
+        .distinct()
     )
 
 

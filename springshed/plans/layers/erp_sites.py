@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from springshed.district import FORESTRY_RULE
-from springshed.functions.cleansing import at_midnight, permit_pieces, plausible_date
+from springshed.functions.cleansing import at_midnight, plausible_date
 from springshed.operators.joins import join_optional, join_skewed, union_all
 from springshed.operators.locate import locate
+from springshed.operators.permit_numbers import with_pieces
 from springshed.plans import records
 from springshed.plans.layers.publishing import Refresh, read_layer, with_plain_ordinates
 from springshed.plans.layers.specs import ERP_SITE, ERP_SITE_SUBSETS
@@ -68,8 +69,7 @@ def _project_parties(source: Source) -> DataFrame:
     }
     parties = list_entries(projects, "parties").withColumnsRenamed(names)
     parties = records.with_labels(source, parties, party_role="prty_role_tp_cd")
-    distinct = parties.drop("prty_role_tp_cd").distinct()
-    return distinct.withColumns(permit_pieces(F.col("project_number")))
+    return with_pieces(parties.drop("prty_role_tp_cd").distinct(), "project_number")
 
 
 def _compliance_items(source: Source) -> DataFrame:

@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from springshed.functions.cleansing import PERMIT_PIECES, raw_permit_pieces
 from springshed.operators.conform import Layer, conform, too_wide_values
 from springshed.operators.ids import stamp_ids
 from springshed.operators.integrity import require_none
+from springshed.operators.permit_numbers import with_raw_pieces
 from springshed.session import map_concurrently
 from springshed.sources.layout import lookup_options, sorted_ranges
 from springshed.sources.reader import Source, SourceLike, open_source
@@ -37,8 +36,8 @@ def with_plain_ordinates(rows: DataFrame, layer: Layer) -> DataFrame:
 
 def width_report(stored: DataFrame, layer: Layer) -> DataFrame:
     """The layer's over-long values, including the permit number pieces that were left out."""
-    if PERMIT_PIECES[0] in layer.fields:
-        stored = stored.withColumns(raw_permit_pieces(F.col("project_number")))
+    if "project_number" in layer.fields:
+        stored = with_raw_pieces(stored, "project_number")
     return too_wide_values(stored, layer.id_column, layer.widths)
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from springshed.district import LAST_MIGRATED_PROJECT_ID
-from springshed.functions.cleansing import flag_label, permit_pieces, station_method
+from springshed.functions.cleansing import flag_label, station_method
 from springshed.operators.codes import keep_labels
 from springshed.operators.joins import join_skewed
+from springshed.operators.permit_numbers import with_pieces
 from springshed.plans import records
 from springshed.plans.allocations.averages import USE_CODES, WITHDRAWAL, average_allocations
 from springshed.plans.layers.publishing import Refresh, read_layer, with_plain_ordinates
@@ -37,8 +38,7 @@ def reg_station_rows(source: Source, old_rules: bool = False) -> DataFrame:
     diameter = F.when(kind == "Pump", F.col("intake")).when(kind == "Well", F.col("casing"))
     unpublished = ["cur_id", "site_id", "proj_wtr_srce_id", "intake", "casing"]
     distinct = rows.withColumn("diameter", diameter).drop(*unpublished).distinct()
-    pieces = permit_pieces(F.col("project_number"))
-    return distinct.withColumns(pieces).withColumnRenamed("stn_id", "station_id")
+    return with_pieces(distinct, "project_number").withColumnRenamed("stn_id", "station_id")
 
 
 def _station_uses(source: Source) -> DataFrame:

@@ -3,17 +3,14 @@
 from pyspark.sql.types import DoubleType, LongType, ShortType, TimestampNTZType
 from pyspark.sql.types import VarcharType as Text
 
-from springshed.functions.cleansing import PERMIT_PIECE_WIDTH, PERMIT_PIECES
 from springshed.operators.conform import POINT, Layer
+from springshed.operators.permit_numbers import PIECE_WIDTH, PIECES
 
 INTEGER = LongType()
 NUMBER = DoubleType()
 DATE = TimestampNTZType()
 
-_PROJECT_NUMBER = {
-    "project_number": Text(50),
-    **dict.fromkeys(PERMIT_PIECES, Text(PERMIT_PIECE_WIDTH)),
-}
+_PROJECT_NUMBER = {"project_number": Text(50), **dict.fromkeys(PIECES, Text(PIECE_WIDTH))}
 
 ERP_SITE = Layer(
     "erp_site",

@@ -34,33 +34,38 @@ APPLICATION_FIELDS = {
     "cntrctr_nm": "contractor_name",
 }
 
+# Fields that show the label of an application's code.
+APPLICATION_LABELS = {
+    "job_type": "app_tp_cd",
+    "well_use": "well_use_cd",
+    "grout_line": "grout_ln_tp_cd",
+    "construction_method": "well_constr_mthd_cd",
+}
+
 
-def permit_attributes(source: Source) -> DataFrame:
+def permit_positions(source: Source) -> DataFrame:
     """One row per live permit, related entry and completion report, with both stored pairs.
 
-    The joins that change key run on narrow rows; the wide application is shuffled once, last.
+    The joins that change key run on these narrow rows. The many attributes of the application are
+    shuffled only once, by :func:`with_application`.
     """
-    applications = records.live_applications(source)
+    applications = records.with_old_pair(source, records.live_applications(source)).select(
+        "cur_id", "cup_cur_id", "related", "old_long_no", "old_lat_no", "old_format"
+    )
     reported = join_optional(
         records.representative_stations(source), _completion_reports(source), ["cur_id", "stn_id"]
     )
-    return (
-        related_permits(source, applications)
-        .join(reported, "cur_id")
-        .join(_stations(source), "stn_id")
-        .join(_described(source, applications), "cur_id")
-    )
+    related = with_related_permits(source, applications)
+    return related.join(reported, "cur_id").join(_stations(source), "stn_id")
 
 
-def related_permits(source: Source, projects: DataFrame) -> DataFrame:
+def with_related_permits(source: Source, projects: DataFrame) -> DataFrame:
     """Each project once per related entry, with the numbers of the permits that it refers to."""
-    entries = list_entries(projects.select("cur_id", "cup_cur_id", "related"), "related")
+    entries = list_entries(projects, "related").withColumnRenamed("rltd_txt", "related_permit_2")
     numbers = source.table("projects").select("cur_id", "full_app_no")
     for other_id, name in (("rltd_cur_id", "related_permit_1"), ("cup_cur_id", "cu_permit")):
-        entries = entries.join(numbers.toDF(other_id, name), other_id, "left")
-    return entries.selectExpr(
-        "cur_id", "related_permit_1", "rltd_txt AS related_permit_2", "cu_permit"
-    )
+        entries = entries.join(numbers.toDF(other_id, name), other_id, "left").drop(other_id)
+    return entries
 
 
 def _completion_reports(source: Source) -> DataFrame:
@@ -90,15 +95,12 @@ def _stations(source: Source) -> DataFrame:
     )
 
 
-def _described(source: Source, applications: DataFrame) -> DataFrame:
-    labelled = records.with_labels(
-        source,
-        records.with_old_pair(source, applications),
-        job_type="app_tp_cd",
-        well_use="well_use_cd",
-        grout_line="grout_ln_tp_cd",
-        construction_method="well_constr_mthd_cd",
+def with_application(source: Source, rows: DataFrame) -> DataFrame:
+    """Add the layer's fields that describe the application with each row's ``cur_id``."""
+    applications = records.with_labels(
+        source, records.live_applications(source), **APPLICATION_LABELS
     )
+    applications = records.with_aliases(source, applications, status="proj_stg_cd")
     derived = {
         "issue_date": F.col("timeline.dcsn_dt"),
         "expiration_date": F.col("timeline.expir_dt"),
@@ -107,16 +109,19 @@ def _described(source: Source, applications: DataFrame) -> DataFrame:
         "wrca": flag_label(F.col("wrca_cd")),
         "w62_524": flag_label(F.col("delin_cd")),
     }
-    with_status = records.with_aliases(source, labelled, status="proj_stg_cd")
-    return with_status.withColumns(derived).withColumnsRenamed(APPLICATION_FIELDS)
+    copied = [f"{column} AS {field}" for column, field in APPLICATION_FIELDS.items()]
+    described = applications.withColumns(derived).selectExpr(
+        "cur_id", "status", *APPLICATION_LABELS, *derived, *copied
+    )
+    return rows.join(described, "cur_id")
 
 
 def well_permit_rows(source: Source, old_rules: bool = False) -> DataFrame:
-    """:func:`permit_attributes` at the station's current point, also given in degrees."""
-    rows, pair = permit_attributes(source), records.current_pair()
+    """The layer's rows, at the station's current point, which is also given in degrees."""
+    rows, pair = permit_positions(source), records.current_pair()
     if old_rules:
         rows = rows.where(pair.old_rule_loss().isNull())
-    return locate(rows, pair, degrees=("longitude", "latitude"))
+    return with_application(source, locate(rows, pair, degrees=("longitude", "latitude")))
 
 
 WELL_PERMITS_REFRESH = Refresh(

@@ -3,14 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from springshed.functions.cleansing import (
-    PERMIT_PIECE_WIDTH,
-    PERMIT_PIECES,
-    first_match,
-    is_plausible_date,
-    permit_pieces,
-    raw_permit_pieces,
-)
+from springshed.functions.cleansing import first_match, is_plausible_date
+from springshed.operators import permit_numbers
+from springshed.operators.conform import any_too_wide
 from springshed.operators.integrity import require_none
 from springshed.operators.joins import join_skewed
 from springshed.plans import records
@@ -26,25 +21,24 @@ def permit_number_pieces(
     A piece that is too long for its field is null, or an error if ``strict``.
     """
     projects = open_source(spark, source).table("projects").select("cur_id", "full_app_no")
-    number = F.col("full_app_no")
-    too_long = F.greatest(*map(F.length, raw_permit_pieces(number).values())) > PERMIT_PIECE_WIDTH
+    number, names = F.col("full_app_no"), permit_numbers.PIECES
+    too_long = any_too_wide(dict.fromkeys(names, permit_numbers.PIECE_WIDTH))
     if strict:
-        require_none(projects.where(too_long), "permit numbers have pieces that are too long")
+        split = permit_numbers.with_raw_pieces(projects, "full_app_no")
+        require_none(split.where(too_long), "permit numbers have pieces that are too long")
     shared = projects.groupBy("full_app_no").count().where("count > 1")
+    counted = join_skewed(projects, shared, ["full_app_no"], "left")
+    split = permit_numbers.with_raw_pieces(counted, "full_app_no").withColumn("too_long", too_long)
     faults = {
         "missing": number.isNull(),
-        "too long": too_long,
-        "incomplete": F.concat(*PERMIT_PIECES).isNull(),
+        "too long": F.col("too_long"),
+        "incomplete": F.concat(*names).isNull(),
     }
-    return (
-        join_skewed(projects, shared, ["full_app_no"], "left")
-        .withColumns(permit_pieces(number))
-        .select(
-            "cur_id",
-            *PERMIT_PIECES,
-            first_match(faults, default="ok").alias("status"),
-            F.when(number.isNotNull(), F.coalesce("count", F.lit(1))).alias("shared_by"),
-        )
+    return permit_numbers.blank_unfit_pieces(split).select(
+        "cur_id",
+        *names,
+        first_match(faults, default="ok").alias("status"),
+        F.when(number.isNotNull(), F.coalesce("count", F.lit(1))).alias("shared_by"),
     )
 
 

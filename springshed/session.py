@@ -18,9 +18,7 @@ SETTINGS = {
     # Joins on hot keys count on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The widest layers would otherwise drop out of whole-stage code generation.
-    "spark.sql.codegen.maxFields": "200",
-    # Recording a Python call site for every column expression makes plans ten times slower to build.
+    # Recording a Python call site for each column expression makes plans far slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -3,12 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, NumericType, StringType, StructType
 
-from springshed.errors import PublishError, SchemaError
+from springshed.errors import PublishError, SchemaError, SpringshedError
 from springshed.session import map_concurrently
 from springshed.sources.files import Location
 from springshed.sources.schemas import PERMIT_SYSTEM_TABLES, SCHEMAS
@@ -56,6 +57,10 @@ class Source(ABC):
         """A table ready for use: empty text and NaN are null."""
         return blanks_as_null(self.stored(name))
 
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """A table as a stream of arriving rows, cleaned like :meth:`table`."""
+        raise SpringshedError(f"{name} can only be streamed from a folder")
+
     def lookup(self, name: str) -> DataFrame:
         """A table that is expected to be small, marked for broadcasting if it really is."""
         if name not in self._lookups:
@@ -77,6 +82,8 @@ class Source(ABC):
             found = _type_names(self.found_schema(name))
         except AnalysisException as error:
             return [f"{name} cannot be read: {error.getCondition()}"]
+        except Py4JJavaError as error:
+            return [f"{name} cannot be read: {error.java_exception.getMessage()}"]
         return [
             f"{name}.{column} is {found.get(column, 'missing')} but should be {declared}"
             for column, declared in _type_names(StructType.fromDDL(SCHEMAS[name])).items()
@@ -101,7 +108,6 @@ class FolderSource(Source):
         return self.spark.read.parquet(self.location(name).path).schema
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """A table as a stream of the files that arrive in its folder."""
         location = self.location(name)
         # File streams refuse the path of a single file, but accept a pattern that matches it.
         path = f"{self.root.path}/{{{location.name}}}" if location.is_file() else location.path
@@ -187,6 +193,9 @@ class CombinedSource(Source):
     def found_schema(self, name: str) -> StructType:
         return self._holder(name).found_schema(name)
 
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        return self._holder(name).stream(name, files_per_batch)
+
     def _read_lookup(self, name: str) -> DataFrame:
         return self._holder(name).lookup(name)
 

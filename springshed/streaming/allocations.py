@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from springshed.functions.cleansing import first_match
-from springshed.sources.reader import FolderSource
+from springshed.sources.reader import SourceLike, open_source
 from springshed.sources.schemas import SCHEMAS
 from springshed.sources.store import Release, Store
 from springshed.streaming.runner import FILES_PER_BATCH, StreamTable, run_stream
@@ -32,7 +32,7 @@ QUARANTINE = StreamTable(DATASET, "quarantine", f"{SCHEMAS['allocations']}, reas
 
 def stream_site_allocation_totals(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
@@ -60,6 +60,6 @@ def stream_site_allocation_totals(
         )
         TOTALS.add(store, release, amounts)
 
-    allocations = FolderSource(spark, source).stream("allocations", files_per_batch)
+    allocations = open_source(spark, source).stream("allocations", files_per_batch)
     run_stream(allocations.withColumn("reason", first_match(faults)), store, DATASET, add_batch)
     return TOTALS.read(store)

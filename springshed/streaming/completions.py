@@ -6,7 +6,7 @@ A report can be years late and still counts, so no watermark is set and nothing
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from springshed.sources.reader import FolderSource
+from springshed.sources.reader import Source, SourceLike, open_source
 from springshed.sources.store import Release, Store
 from springshed.streaming.runner import FILES_PER_BATCH, StreamTable, first_arrivals, run_stream
 
@@ -47,34 +47,38 @@ MONTHLY_COMPLETIONS = StreamTable(
 )
 
 
-def _dated_reports(source: FolderSource, files_per_batch: int) -> DataFrame:
+def _dated_reports(source: Source, files_per_batch: int) -> DataFrame:
     items = source.stream("cmplnc_items", files_per_batch)
     return items.where("stn_id IS NOT NULL AND cmplt_dt IS NOT NULL")
 
 
 def stream_latest_completion(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each well's latest completion report; an older one that arrives late changes nothing."""
-    store, table = Store(spark, target), LATEST_COMPLETIONS
-    reports = _dated_reports(FolderSource(spark, source), files_per_batch).select("stn_id", *RECENCY)
-    run_stream(reports, store, table.dataset, lambda batch, release: table.add(store, release, batch))
-    return table.read(store)
+    source, store = open_source(spark, source), Store(spark, target)
+
+    def merge_batch(reports: DataFrame, release: Release) -> None:
+        LATEST_COMPLETIONS.add(store, release, reports)
+
+    reports = _dated_reports(source, files_per_batch).select("stn_id", *RECENCY)
+    run_stream(reports, store, LATEST_COMPLETIONS.dataset, merge_batch)
+    return LATEST_COMPLETIONS.read(store)
 
 
 def stream_monthly_completions(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count distinct completions by month and county, revising past months for late reports."""
-    source, store = FolderSource(spark, source), Store(spark, target)
+    source, store = open_source(spark, source), Store(spark, target)
     reports = _dated_reports(source, files_per_batch).select("cmplnc_item_id", "stn_id", "cmplt_dt")
     counties = source.table("stations").select("stn_id", "cnty_id")
 

@@ -11,7 +11,7 @@ from springshed.plans.layers.publishing import read_layer, write_layer
 from springshed.plans.layers.specs import WELL_INVENTORY
 from springshed.plans.layers.well_inventory import inventory_rows
 from springshed.session import empty_table
-from springshed.sources.reader import FolderSource
+from springshed.sources.reader import SourceLike, open_source
 from springshed.sources.store import Release, Store
 from springshed.streaming.runner import FILES_PER_BATCH, StreamTable, first_arrivals, run_stream
 
@@ -29,7 +29,7 @@ BASIN_ALERTS = StreamTable(
 
 def stream_well_inventory_layer(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
@@ -43,7 +43,7 @@ def stream_well_inventory_layer(
         first_id = next((unused for unused in next_ids if unused > 1), 1)
         write_layer(release, WELL_INVENTORY, inventory_rows(wells), first_id)
 
-    wells = FolderSource(spark, source).stream("well_inv", files_per_batch)
+    wells = open_source(spark, source).stream("well_inv", files_per_batch)
     run_stream(wells, store, INVENTORY_LAYER.dataset, append)
     return INVENTORY_LAYER.read(store).select(
         "objectid", "inv_id", "well_name", "well_depth", "loc_method", "shape.x", "shape.y"
@@ -52,13 +52,13 @@ def stream_well_inventory_layer(
 
 def stream_coordinate_quality(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count arriving stations by county and coordinate quality, so lost points show at once."""
-    source, store = FolderSource(spark, source), Store(spark, target)
+    source, store = open_source(spark, source), Store(spark, target)
     pair = records.current_pair()
     outcomes = {
         "located": pair.has_point(),
@@ -83,13 +83,13 @@ def stream_coordinate_quality(
 
 def stream_basin_alerts(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Raise one alert per basin for each arriving site under review, however often it arrives."""
-    source, store = FolderSource(spark, source), Store(spark, target)
+    source, store = open_source(spark, source), Store(spark, target)
     sites = records.located_sites(source, source.stream("proj_sites", files_per_batch))
     in_basins = records.area_index(source, "basin").join(sites)
     new = first_arrivals(in_basins.select("site_id", "area_id", "cur_id", "shape.x", "shape.y"))

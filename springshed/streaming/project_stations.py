@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from springshed.operators.locate import locate
 from springshed.plans import records
-from springshed.sources.reader import FolderSource
+from springshed.sources.reader import SourceLike, open_source
 from springshed.sources.store import Release, Store
 from springshed.streaming.runner import FILES_PER_BATCH, StreamTable, first_arrivals, run_stream
 
@@ -35,7 +35,7 @@ PROJECTS = StreamTable(
 
 def stream_project_station(
     spark: SparkSession,
-    source: str,
+    source: SourceLike,
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
@@ -46,7 +46,7 @@ def stream_project_station(
     sides meet in an ordinary join per batch, which unlike a stream-stream join can split the work
     for a station with very many links.
     """
-    source, store = FolderSource(spark, source), Store(spark, target)
+    source, store = open_source(spark, source), Store(spark, target)
     links = source.stream("proj_stations", files_per_batch).select("cur_id", "stn_id").dropna()
     stations = records.with_labels(
         source, source.stream("stations", files_per_batch), format="crdnt_cd"

@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from springshed.jobs import Job, equivalent_sql
+from springshed.jobs import Job, equivalent_sql, over_records
 from springshed.sources.schemas import SCHEMAS
 
 ASSIGNED_IDS = {"objectid", "row_id", "catalog_id"}
@@ -58,9 +59,13 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def query_records(folder: str, query: str) -> list[tuple]:
+    return tuples(run_sql(folder, over_records(query)))
+
+
 def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     """The rows in a fixed order, with nulls first and floats deciding last."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
+    table = _as_arrow(table)
     order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type))
 
     def key(row: tuple) -> list:
@@ -78,9 +83,9 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     assert len(actual) == len(expected), f"got {len(actual)} rows but expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, job: Job, folder: str) -> None:
+def assert_matches_sql(result: pa.Table | DataFrame, job: Job, folder: str) -> None:
     """The job's result has the columns, types and rows of its SQL, apart from assigned ids."""
-    expected, actual = run_sql(folder, equivalent_sql(job)), result.toArrow()
+    expected, actual = run_sql(folder, equivalent_sql(job)), _as_arrow(result)
     assigned = ASSIGNED_IDS - set(expected.column_names)
     actual = actual.select([name for name in actual.column_names if name not in assigned])
     assert actual.column_names == expected.column_names
@@ -88,7 +93,40 @@ def assert_matches_sql(result: DataFrame, job: Job, folder: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _is_same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-13, abs_tol=1e-7)
     return got == wanted
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a query without shuffles has to decode from its one table."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
