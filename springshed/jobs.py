@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     job.__name__: job
     for job in (
         all_layers.all_layers_refresh,
+        all_layers.layer_width_forecast,
         erp_sites.erp_sites_refresh,
         erp_sites.erp_site_subsets_refresh,
         layouts.well_lookup_layout,
@@ -50,6 +51,7 @@ JOBS: dict[str, Job] = {
         diagnostics.well_permit_diagnostics,
         diagnostics.diagnostic_shape_views,
         diagnostics.diagnostic_attribute_export,
+        diagnostics.diagnostic_move_endpoints,
         diagnostics.movement_lines_layer,
         moves.diagnostic_summary,
         moves.largest_moves_per_county,
@@ -104,6 +106,7 @@ JOBS: dict[str, Job] = {
         compliance.completion_report_findings,
         compliance.compliance_backlog,
         compliance.contractor_scorecard,
+        families.permit_relations,
         families.permit_families,
         families.water_use_permit_hops,
         register.permit_number_pieces,

@@ -7,11 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    ArrayType,
     DataType,
-    DoubleType,
     FractionalType,
-    IntegerType,
     IntegralType,
     StringType,
     StructField,
@@ -21,9 +18,7 @@ from pyspark.sql.types import (
 
 from springshed.errors import SchemaError
 
-_VERTEX = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
-POINT = StructType([*_VERTEX, StructField("srid", IntegerType())])
-LINE = ArrayType(_VERTEX)
+POINT = StructType().add("x", "double").add("y", "double").add("srid", "integer")
 
 
 @dataclass(frozen=True)
@@ -48,13 +43,13 @@ class Layer:
     @property
     def schema(self) -> str:
         """The stored columns as DDL, the id first."""
-        columns = [f"`{field.name}` {field.dataType.simpleString()}" for field in self.stored_fields]
+        columns = [f"`{each.name}` {each.dataType.simpleString()}" for each in self.stored_fields]
         return ", ".join([f"{self.id_column} bigint", *columns])
 
     @property
     def attributes(self) -> list[str]:
         """The fields that are not geometry."""
-        return [name for name, kind in self.fields.items() if kind not in (POINT, LINE)]
+        return [name for name, kind in self.fields.items() if kind != POINT]
 
     @property
     def widths(self) -> dict[str, int]:
@@ -64,16 +59,16 @@ class Layer:
 
 
 def conform(rows: DataFrame, layer: Layer) -> DataFrame:
-    """The layer's fields, in its order and types. Fractions are rounded into whole-number fields."""
+    """The layer's fields, in its order and types. Integer fields round what they are given."""
     found = {field.name: field.dataType for field in rows.schema}
     if missing := [name for name in layer.fields if name not in found]:
         raise SchemaError(f"rows for {layer.name} lack {', '.join(missing)}")
 
     def fitted(field: StructField) -> str:
-        value = f"`{field.name}`"
-        if isinstance(found[field.name], FractionalType) and isinstance(field.dataType, IntegralType):
+        value, kind = f"`{field.name}`", field.dataType
+        if isinstance(found[field.name], FractionalType) and isinstance(kind, IntegralType):
             value = f"round({value})"
-        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+        return f"CAST({value} AS {kind.simpleString()}) AS `{field.name}`"
 
     return rows.selectExpr(*map(fitted, layer.stored_fields))
 
@@ -86,10 +81,15 @@ def any_too_wide(widths: Mapping[str, int]) -> Column:
 
 def too_wide_values(rows: DataFrame, key: str, widths: Mapping[str, int]) -> DataFrame:
     """One row per over-long text: the key, ``field``, ``value``, ``value_length`` and ``width``."""
-    entries = ", ".join(f"'{name}', `{name}`, {width}" for name, width in widths.items())
+    entries = ", ".join(
+        f"named_struct('field', '{name}', 'value', `{name}`, 'width', {width})"
+        for name, width in widths.items()
+    )
+    # As a filter, a test of so many columns would have the optimizer derive a constraint for every
+    # combination of their aliases.
+    suspects = F.when(any_too_wide(widths), F.expr(f"array({entries})"))
     return (
-        rows.where(any_too_wide(widths))
-        .selectExpr(key, f"stack({len(widths)}, {entries}) AS (field, value, width)")
+        rows.select(key, F.inline(suspects))
         .selectExpr(key, "field", "value", "length(value) AS value_length", "width")
         .where("value_length > width")
     )

@@ -124,7 +124,8 @@ def _relax(state: DataFrame) -> DataFrame:
         "node",
         "best",
         """IF(their_best IS NULL, NULL,
-              named_struct('hops', hops + their_best.hops, 'target', their_best.target)) AS offer""",
+              named_struct('hops', hops + their_best.hops, 'target', their_best.target))
+           AS offer""",
         """CASE WHEN size(their_steps) > 1 THEN named_struct('next', next, 'hops', hops)
                 WHEN size(their_steps) = 1
                 THEN named_struct('next', their_steps[0].next, 'hops', hops + their_steps[0].hops)
@@ -133,15 +134,13 @@ def _relax(state: DataFrame) -> DataFrame:
     gathered = outcomes.groupBy("node").agg(
         F.min("best").alias("before"),
         F.min(F.least("best", "offer")).alias("best"),
-        F.collect_set("step").alias("steps"),
+        F.sort_array(F.collect_list("step")).alias("steps"),
     )
 
-    def is_promising(step: Column) -> Column:
-        has_shortcut = F.exists(
-            "steps", lambda other: (other["next"] == step["next"]) & (other["hops"] < step["hops"])
-        )
+    def is_promising(step: Column, index: Column) -> Column:
+        is_detour = step["next"].eqNullSafe(F.get("steps", index - 1)["next"])
         within_reach = step["hops"] <= F.coalesce("best.hops", F.lit(_MAX_HOPS))
-        return (step["next"] != F.col("node")) & within_reach & ~has_shortcut
+        return (step["next"] != F.col("node")) & within_reach & ~is_detour
 
     advanced = gathered.select(
         "node",

@@ -11,7 +11,7 @@ from springshed.operators.polygons import PolygonIndex, outlines
 # The shapes of a crowded cell are compared in groups of about this many, on different tasks.
 SHAPES_PER_TASK = 128
 
-# Pieces narrower than this many metres are rounding noise between edges that coincide.
+# Pieces thinner than this many metres are rounding noise between edges that coincide.
 SLIVER_M = 1e-6
 
 
@@ -109,9 +109,10 @@ def _trapezoids(edges: Column, cuts: Column, heights: Column) -> Column:
 
         def covered_pieces(own: Column) -> Column:
             def piece(west: Column, east: Column) -> Column:
-                centre, area = (west + east) / 2, (east - west) * (north - south)
-                covered = (east - west > SLIVER_M) & planar.odd_count(own, lambda x: x < centre)
-                return F.when(covered, F.struct(centre.alias("x"), y.alias("y"), area.alias("area")))
+                x, width, height = (west + east) / 2, east - west, north - south
+                inside = planar.odd_count(own, lambda passage: passage < x)
+                centre = F.struct(x.alias("x"), y.alias("y"), (width * height).alias("area"))
+                return F.when((F.least(width, height) > SLIVER_M) & inside, centre)
 
             stops = F.sort_array(F.concat(own, passages(cuts)))
             return F.array_compact(planar.consecutive(stops, piece))

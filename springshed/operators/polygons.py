@@ -29,8 +29,8 @@ class PolygonIndex:
     """Shapes cut into grid cells.
 
     ``cells`` has one row per shape and cell that it may cover: the ``keys``, the shape's ``box``,
-    the cell, the ``edges`` that may pass through it, and ``odd``, whether an odd number of the other
-    edges cross the line of the cell's south side further east.
+    the cell, the ``edges`` that may pass through it, and ``odd``, whether an odd number of the
+    other edges cross the line of the cell's south side further east.
     """
 
     cells: DataFrame

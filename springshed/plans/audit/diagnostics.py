@@ -158,10 +158,11 @@ def shape_view(audit: DataFrame, name: str) -> DataFrame:
 
 
 def register_audit_views(audit: DataFrame) -> None:
-    """Offer ``well_permit_audit_new``, ``_old``, ``_salvage`` and ``_attributes`` to SQL users."""
-    for name in POINTS:
-        shape_view(audit, name).createOrReplaceTempView(f"{AUDIT.name}_{name}")
-    attribute_view(audit).createOrReplaceTempView(f"{AUDIT.name}_attributes")
+    """Offer the new, old, salvage, attributes and endpoints views as ``well_permit_audit_*``."""
+    views = {name: shape_view(audit, name) for name in POINTS}
+    views |= {"attributes": attribute_view(audit), "endpoints": move_endpoints(audit)}
+    for name, view in views.items():
+        view.createOrReplaceTempView(f"{AUDIT.name}_{name}")
 
 
 def well_permit_diagnostics(
@@ -215,6 +216,13 @@ def move_endpoints(audit: DataFrame) -> DataFrame:
     )
 
 
+def diagnostic_move_endpoints(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
+    """List both ends of every move in the audit, for tools that draw lines from plain numbers."""
+    return move_endpoints(published_audit(spark, source, Store(spark, target)))
+
+
 def move_lines(endpoints: DataFrame) -> DataFrame:
     """Endpoints as a two-vertex line, ``shape``, that runs from the old point to the new."""
     vertices = [

@@ -2,7 +2,8 @@ SELECT stn_id, pair, format,
        if(format IS NULL, 'Missing', if(sign IS NULL, 'Invalid', 'Valid')) AS status_format,
        CASE WHEN long_no IS NULL THEN 'Missing' WHEN sign IS NULL THEN 'Invalid: Unknown coord code'
             WHEN sign * long_no < west THEN 'Invalid: Too small'
-            WHEN sign * long_no > east THEN 'Invalid: Too large' ELSE 'Valid' END AS status_longitude,
+            WHEN sign * long_no > east THEN 'Invalid: Too large'
+            ELSE 'Valid' END AS status_longitude,
        CASE WHEN lat_no IS NULL THEN 'Missing' WHEN sign IS NULL THEN 'Invalid: Unknown coord code'
             WHEN lat_no < south THEN 'Invalid: Too small'
             WHEN lat_no > north THEN 'Invalid: Too large' ELSE 'Valid' END AS status_latitude,

@@ -10,7 +10,8 @@ WITH measured AS (
     JOIN edge USING (layer, shape_id, ring_no)
     GROUP BY r.shape_id, r.ring_no, r.x, r.y
 )
-SELECT objectid, sum(if(nesting % 2 = 1, -enclosed, enclosed)) AS area_m2, sum(around) AS perimeter_m,
+SELECT objectid, sum(if(nesting % 2 = 1, -enclosed, enclosed)) AS area_m2,
+       sum(around) AS perimeter_m,
        min(west) AS min_x, min(south) AS min_y, max(east) AS max_x, max(north) AS max_y,
        any_value(estimated_proj_size * CASE project_size_units
            WHEN 'Acres' THEN 4046.8564224 WHEN 'Square Feet' THEN 0.09290304

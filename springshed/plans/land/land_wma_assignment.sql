@@ -1,5 +1,6 @@
 SELECT objectid AS source_objectid, region, tract, coalesce(wma, in_region, anywhere) AS wma,
-       CASE WHEN l.wma IS NOT NULL THEN 'recorded' WHEN in_region IS NOT NULL THEN 'region and tract'
+       CASE WHEN l.wma IS NOT NULL THEN 'recorded'
+            WHEN in_region IS NOT NULL THEN 'region and tract'
             WHEN anywhere IS NOT NULL THEN 'tract' ELSE 'unknown' END AS basis
 FROM (
     SELECT *,

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from springshed.operators.conform import conform
 from springshed.operators.joins import union_all
 from springshed.plans.layers.erp_sites import ERP_SITE_REFRESH
-from springshed.plans.layers.publishing import Refresh
+from springshed.plans.layers.publishing import Refresh, width_report
 from springshed.plans.layers.reg_stations import REG_STATION_REFRESH
 from springshed.plans.layers.well_inventory import WELL_INVENTORY_REFRESH
 from springshed.plans.layers.well_permits import WELL_PERMITS_REFRESH
@@ -60,12 +61,14 @@ def create_missing_layers(store: Store) -> None:
     """Publish every layer that does not exist yet, empty and with its declared schema."""
 
     def create(refresh: Refresh) -> None:
-        tables = {layer.name: empty_table(store.spark, layer.schema) for layer in refresh.layers}
-        with store.publish(refresh.layer.name, run_id="created") as release:
-            release.write_all(tables)
+        current = store.current(refresh.layer.name)
+        held = current.tables() if current else []
+        if missing := [layer for layer in refresh.layers if layer.name not in held]:
+            tables = {layer.name: empty_table(store.spark, layer.schema) for layer in missing}
+            with store.publish(refresh.layer.name, run_id="created") as release:
+                release.write_all(tables | {name: current.read(name) for name in held})
 
-    missing = [refresh for name, refresh in REFRESHES.items() if store.current(name) is None]
-    map_concurrently(store.spark, create, missing)
+    map_concurrently(store.spark, create, REFRESHES.values())
 
 
 def layer_counts(store: Store) -> DataFrame:
@@ -89,3 +92,19 @@ def layer_counts(store: Store) -> DataFrame:
             F.count_distinct("objectid").alias("distinct_ids"),
         )
     )
+
+
+def layer_width_forecast(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Count the over-long values that would stop a strict refresh, without publishing anything."""
+    source = open_source(spark, source)
+    values = union_all(
+        width_report(
+            conform(refresh.rows(source, False), refresh.layer).withColumn("layer", F.lit(name)),
+            refresh.layer,
+            key="layer",
+        )
+        for name, refresh in REFRESHES.items()
+    )
+    return values.groupBy("layer", "field", "width").agg(
+        F.count("*").alias("too_wide"), F.max("value_length").alias("longest")
+    )

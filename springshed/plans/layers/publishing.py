@@ -34,11 +34,11 @@ def with_plain_ordinates(rows: DataFrame, layer: Layer) -> DataFrame:
     return rows.selectExpr(layer.id_column, "shape.x", "shape.y", *layer.attributes)
 
 
-def width_report(stored: DataFrame, layer: Layer) -> DataFrame:
-    """The layer's over-long values, including the permit number pieces that were left out."""
+def width_report(rows: DataFrame, layer: Layer, key: str) -> DataFrame:
+    """A layer's over-long values, including the permit number pieces that were left out."""
     if "project_number" in layer.fields:
-        stored = with_raw_pieces(stored, "project_number")
-    return too_wide_values(stored, layer.id_column, layer.widths)
+        rows = with_raw_pieces(rows, "project_number")
+    return too_wide_values(rows, key, layer.widths)
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class Refresh:
     def write(self, release: Release, source: Source, strict: bool, old_rules: bool) -> None:
         """Compute the layer once, then write its report and derived layers from the stored rows."""
         stored = write_layer(release, self.layer, self.rows(source, old_rules))
-        report = width_report(stored, self.layer)
+        report = width_report(stored, self.layer, self.layer.id_column)
         if strict:
             require_none(report, f"{self.layer.name} has text that is wider than its field")
         writes = [partial(release.write, self.report_table, report)]

@@ -24,7 +24,8 @@ SELECT DISTINCT org_x AS x, org_y AS y, s.stn_id::VARCHAR AS station_id,
        (SELECT tp_dsc FROM code WHERE tp_id = use_lvl_3_tp_cd) AS water_use_level_3,
        (SELECT tp_dsc FROM code WHERE tp_id = use_lvl_4_tp_cd) AS water_use_level_4,
        m.station_allocation_gpd::VARCHAR AS station_allocation_gpd,
-       prmt_wtr_alloc_qty AS project_allocation_gpd, new_wtr_alloc_qty AS project_allocation_monthly,
+       prmt_wtr_alloc_qty AS project_allocation_gpd,
+       new_wtr_alloc_qty AS project_allocation_monthly,
        (SELECT alias_tp_dsc FROM code WHERE tp_id = proj_stg_cd) AS application_status,
        timeline.expir_dt AS expiration_date, bsns_nm AS owner_company_name,
        frst_nm AS owner_first_name, last_nm AS owner_last_name,

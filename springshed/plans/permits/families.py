@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from springshed.functions.cleansing import first_match
 from springshed.operators.graph import nearest_targets, with_components
 from springshed.operators.joins import join_skewed
 from springshed.sources.reader import SourceLike, open_source
@@ -13,6 +14,30 @@ def _named_projects() -> Column:
     return F.array_append(F.coalesce("related.rltd_cur_id", F.array()), F.col("cup_cur_id"))
 
 
+def permit_relations(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """List each project's distinct references to other permits, with both permit numbers.
+
+    ``status`` tells sound references from those to the project itself or to no known project.
+    """
+    projects = open_source(spark, source).table("projects")
+    references = projects.selectExpr(
+        "cur_id",
+        "full_app_no AS permit_number",
+        """stack(2, 'related', array_distinct(related.rltd_cur_id), 'water use', array(cup_cur_id))
+           AS (relation, ids)""",
+    ).withColumn("other_id", F.explode("ids"))
+    others = projects.selectExpr(
+        "cur_id AS other_id", "full_app_no AS other_number", "true AS known"
+    )
+    faults = {"unknown project": F.isnull("known"), "itself": F.col("other_id") == F.col("cur_id")}
+    return (
+        references.where("other_id IS NOT NULL")
+        .join(others, "other_id", "left")
+        .withColumn("status", first_match(faults, default="ok"))
+        .select("cur_id", "permit_number", "relation", "other_id", "other_number", "status")
+    )
+
+
 def permit_families(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Group projects that are linked in either direction, each family under its lowest id."""
     projects = open_source(spark, source).table("projects")

@@ -23,7 +23,8 @@ station_use AS (
     FROM proj_stations
 ),
 item AS (
-    SELECT COLUMNS('_id$|_cd$|_dt$'), nullif(COLUMNS('_qty$')::TEXT, 'nan')::DOUBLE FROM cmplnc_items
+    SELECT COLUMNS('_id$|_cd$|_dt$'), nullif(COLUMNS('_qty$')::TEXT, 'nan')::DOUBLE
+    FROM cmplnc_items
 ),
 allocation AS (
     SELECT * REPLACE (nullif(alloc_qty::TEXT, 'nan')::DOUBLE AS alloc_qty) FROM allocations
@@ -131,7 +132,8 @@ station AS (
            county.area_nm AS county, m.tp_dsc AS method,
            CASE WHEN upper(m.tp_dsc) IN ('GPS1', 'GPS2', 'GPS3', 'GPS3S', 'GPS4') THEN 'GPS'
                 WHEN upper(m.tp_dsc) = 'DIGITIZE' THEN 'Digitize'
-                WHEN upper(m.tp_dsc) IN ('CONTROL SURVEY', 'RESOURCE SURVEY', 'MAP', 'OTHER/UNKNOWN')
+                WHEN upper(m.tp_dsc)
+                     IN ('CONTROL SURVEY', 'RESOURCE SURVEY', 'MAP', 'OTHER/UNKNOWN')
                 THEN 'Other' END AS location_method
     FROM (
         SELECT stn_id, inv_id, cnty_id, sect_id, COLUMNS('_cd$'),
@@ -148,7 +150,8 @@ station AS (
 ),
 site AS (
     SELECT site_id, cur_id, nullif(loc_dsc, '') AS loc_dsc,
-           nullif(long_no::TEXT, 'nan')::DOUBLE AS long_no, nullif(lat_no::TEXT, 'nan')::DOUBLE AS lat_no,
+           nullif(long_no::TEXT, 'nan')::DOUBLE AS long_no,
+           nullif(lat_no::TEXT, 'nan')::DOUBLE AS lat_no,
            f.tp_dsc AS label, coalesce(f.tp_dsc, 'DMS') AS format, x, y
     FROM proj_sites s
     LEFT JOIN code f ON f.tp_id = s.crdnt_cd

@@ -2,7 +2,8 @@ WITH square AS (
     SELECT layer, shape_id, cell_x, unnest(grid_rows) AS cell_y
     FROM (
         SELECT layer, shape_id,
-               unnest(generate_series(min(x1)::BIGINT // 1000 - 2, max(x1)::BIGINT // 1000)) AS cell_x,
+               unnest(generate_series(min(x1)::BIGINT // 1000 - 2, max(x1)::BIGINT // 1000))
+                   AS cell_x,
                generate_series(min(y1)::BIGINT // 1000 - 2, max(y1)::BIGINT // 1000) AS grid_rows
         FROM edge
         WHERE layer IN ('basin', 'land')

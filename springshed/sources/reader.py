@@ -171,8 +171,8 @@ class DatabaseSource(Source):
         declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
         schema = StructType()
         for field in self._load(name).schema:
-            wanted = declared.get(field.name.lower())
-            schema.add(field.name, wanted if _stands_for(field.dataType, wanted) else field.dataType)
+            found, wanted = field.dataType, declared.get(field.name.lower())
+            schema.add(field.name, wanted if _stands_for(found, wanted) else found)
         return schema
 
     def _load(self, name: str, **options) -> DataFrame:

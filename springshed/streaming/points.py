@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from springshed.functions.cleansing import first_match
 from springshed.operators.ids import next_id
-from springshed.operators.locate import locate
 from springshed.plans import records
 from springshed.plans.layers.publishing import read_layer, write_layer
 from springshed.plans.layers.specs import WELL_INVENTORY

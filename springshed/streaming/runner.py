@@ -11,7 +11,7 @@ from springshed.sources.store import Release, Store
 
 FILES_PER_BATCH = 1000
 
-# A merged table is written out whole once in this many batches, which bounds the cost of reading it.
+# A merged table is written out whole once in this many batches, so that reading it stays cheap.
 BATCHES_PER_SNAPSHOT = 16
 
 

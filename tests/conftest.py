@@ -18,6 +18,11 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests run thousands of tiny queries, for which the quick JIT compiler is the faster.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows any job that lets it touch a stored time.
             "spark.sql.session.timeZone": "America/Chicago",

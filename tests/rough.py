@@ -60,8 +60,8 @@ def write_rough_tables(clean: str, folder: Path) -> str:
     tables["catalog_columns"].append({"id": -1, "tier": "Legacy", "column_name": "stray"})
     tables["land_projects"] += [{"objectid": -n, "shape": s} for n, s in enumerate(ODD_SHAPES, 1)]
     tables["stations"] += [
-        {"stn_id": -n, "crdnt_cd": UTM_CODE, "long_no": 600000.0 + east, "lat_no": 3400000.0 + north}
-        for n, (east, north) in enumerate([(0, 0), (0, 0), (6, 8), (16, 8), (26.001, 8)], start=1)
+        {"stn_id": -n, "crdnt_cd": UTM_CODE, "long_no": 600000.0 + x, "lat_no": 3400000.0 + y}
+        for n, (x, y) in enumerate([(0, 0), (0, 0), (6, 8), (16, 8), (26.001, 8)], start=1)
     ]
     return write_tables(folder, **tables)
 

@@ -3,13 +3,14 @@
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, VarcharType
 
 from springshed.errors import DataError, SchemaError
 from springshed.functions import cleansing
 from springshed.operators.conform import Layer, conform, copy_mapped, too_wide_values
-from springshed.operators.permit_numbers import with_pieces
+from springshed.operators.permit_numbers import with_pieces, with_raw_pieces
 from springshed.plans.coordinates.conversion import dms_to_degrees
 from springshed.plans.permits.register import permit_number_pieces
 from tests.support import frame, tuples, write_tables
@@ -34,6 +35,14 @@ def test_permit_number_pieces(spark):
     assert {row[0]: row[1:] for row in rows.collect()} == expected
 
 
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(strategies.lists(strategies.text("a-é \n", max_size=14), min_size=60, unique=True))
+def test_pieces_that_all_exist_spell_the_number_again(spark, numbers):
+    rows = with_raw_pieces(frame(spark, "number string", [(n,) for n in numbers]), "number")
+    for number, *pieces in rows.collect():
+        assert ("-".join(pieces) if number.count("-") >= 3 else pieces[-1]) == number
+
+
 def test_strict_jobs_refuse_what_they_would_blank(spark, tmp_path, empty):
     folder = write_tables(
         tmp_path,

@@ -10,8 +10,9 @@ from tests.support import assert_matches_sql
 
 def test_job_parameters_become_options():
     parse = cli.build_parser().parse_args
-    run = parse(["all_layers_refresh", "in", "--target", "out", "--refreshes", "erp_site", "--strict"])
-    assert (run.target, run.refreshes, run.strict, run.old_rules) == ("out", ["erp_site"], True, False)
+    run = parse("all_layers_refresh in --target out --refreshes erp_site --strict".split())
+    assert (run.target, run.refreshes) == ("out", ["erp_site"])
+    assert run.strict and not run.old_rules
     assert parse(["compliance_backlog", "in", "--as-of", "2020-02-03"]).as_of == date(2020, 2, 3)
 
 

@@ -26,7 +26,8 @@ def station(number: int, east: float, depth: float | None = None) -> dict:
 def test_move_quantiles_are_within_half_a_percent_of_their_rank(request, spark, tables):
     folder = request.getfixturevalue(tables)
     moves = "SELECT *, sqrt((x - org_x) ^ 2 + (y - org_y) ^ 2) AS m FROM station WHERE m >= 0.001"
-    exact = dict(query_records(folder, f"SELECT location_method, list(m) FROM ({moves}) GROUP BY 1"))
+    per_method = f"SELECT location_method, list(m) FROM ({moves}) GROUP BY 1"
+    exact = dict(query_records(folder, per_method))
     estimates = approx_move_quantiles(spark, folder).collect()
     assert {row[0]: row.moved for row in estimates} == {key: len(m) for key, m in exact.items()}
     for method, count, *quantiles in estimates:
@@ -67,16 +68,16 @@ def test_the_sample_is_stratified_unbiased_and_repeatable(spark, medium, tmp_pat
     ranks = [(strata[row[1:3]].index(row.stn_id) + 0.5) / row.stratum_size for row in drawn]
     assert abs(np.mean(ranks) - 0.5) <= 1.5 / math.sqrt(len(drawn))
 
-    backwards = write_tables(
-        tmp_path, stations=read_rows(medium, "stations")[::-1], code_dict=read_rows(medium, "code_dict")
-    )
+    reversed_rows = {name: read_rows(medium, name)[::-1] for name in ("stations", "code_dict")}
+    backwards = write_tables(tmp_path, **reversed_rows)
     assert set(planning.field_check_sample(spark, backwards).collect()) == set(drawn)
 
 
 @pytest.mark.parametrize("tables", ["medium", "rough"])
 def test_zones_are_more_compact_than_a_plain_grid(request, spark, tables, target):
     zoned = planning.inspection_zones(spark, request.getfixturevalue(tables), target).toPandas()
-    points, centres = zoned[["x", "y"]].to_numpy(), np.array(planning.published_centres(spark, target))
+    points = zoned[["x", "y"]].to_numpy()
+    centres = np.array(planning.published_centres(spark, target))
     assert set(zoned.zone) == set(range(1, 25))
     assert (zoned[["centre_x", "centre_y"]].to_numpy() == centres[zoned.zone - 1]).all()
     squares = ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -91,7 +92,8 @@ def test_zones_are_more_compact_than_a_plain_grid(request, spark, tables, target
 def test_every_zone_is_used_if_there_are_enough_places(spark, tmp_path, places, zones):
     offsets = [0.01 * place for place in range(places - 1)] + [300_000.0]
     stations = [station(number, east) for number, east in enumerate(offsets * 2)]
-    zoned = planning.inspection_zones(spark, write_tables(tmp_path, stations=stations, code_dict=UTM))
+    folder = write_tables(tmp_path, stations=stations, code_dict=UTM)
+    zoned = planning.inspection_zones(spark, folder)
     assert {row.zone for row in zoned.collect()} == set(range(1, zones + 1))
 
 
@@ -123,7 +125,8 @@ def test_a_station_never_informs_its_own_depth(spark, tmp_path):
 def test_the_use_model_beats_the_commonest_use_and_scores_new_applications(spark, medium, target):
     scored = use_model.well_use_model(spark, medium, target).toPandas()
     known = scored.dropna(subset="actual_use")
-    assert scored.predicted_use.isin(known.actual_use).all() and scored.confidence.between(0, 1).all()
+    assert scored.predicted_use.isin(known.actual_use).all()
+    assert scored.confidence.between(0, 1).all()
     accuracy = (known.actual_use == known.predicted_use).mean()
     commonest = known.actual_use.value_counts(normalize=True).max()
     assert accuracy >= commonest + 0.25

@@ -84,7 +84,10 @@ def test_reachable(spark, edges):
     starts, onward = range(0, 150, 50), successors(edges)
     rows = [(start, end, start in starts) for start, end in edges]
     expected = [
-        (start, end, hops) for start in starts for end, hops in hops_from(start, onward).items() if hops
+        (start, end, hops)
+        for start in starts
+        for end, hops in hops_from(start, onward).items()
+        if hops
     ]
     found = reachable(frame(spark, "start bigint, end bigint, wanted boolean", rows))
     assert tuples(found) == sorted(expected)

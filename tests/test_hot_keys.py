@@ -38,7 +38,8 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark, lopsided):
 def test_a_parent_with_most_children_is_split(spark, lopsided):
     parents = spark.range(200).selectExpr("id % 150 AS key", "id AS parent")
     with settings(spark, MINIATURE_CLUSTER):
-        plain, split = parents.join(lopsided, "key", "left"), join_optional(parents, lopsided, ["key"])
+        plain = parents.join(lopsided, "key", "left")
+        split = join_optional(parents, lopsided, ["key"])
         assert "skew=true" not in final_plan(plain)
         assert "skew=true" in final_plan(split)
         assert_same_rows(split, plain)

@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from springshed.errors import DataError, PublishError, SchemaError
 from springshed.jobs import equivalent_sql
+from springshed.operators.joins import union_all
 from springshed.plans.layers import layouts, legacy_layers, maintenance
-from springshed.plans.layers.all_layers import REFRESHES, all_layers_refresh, layer_counts
+from springshed.plans.layers.all_layers import (
+    REFRESHES,
+    all_layers_refresh,
+    layer_counts,
+    layer_width_forecast,
+)
 from springshed.plans.layers.erp_sites import erp_site_subsets_refresh, erp_sites_refresh
 from springshed.plans.layers.reg_stations import reg_stations_refresh
 from springshed.plans.layers.specs import WELL_INVENTORY
@@ -50,9 +56,8 @@ def one_project(tmp_path) -> str:
         {"site_id": 3, "cur_id": 1, "long_no": 872511.0, "lat_no": 302317.0},
     ]
     items = [{"cmplnc_item_id": number, "cur_id": 1} for number in (1, 2, 3, 3)]
-    return write_tables(
-        tmp_path / "source", code_dict=CODES, projects=[project], proj_sites=sites, cmplnc_items=items
-    )
+    tables = {"code_dict": CODES, "projects": [project], "proj_sites": sites, "cmplnc_items": items}
+    return write_tables(tmp_path / "source", **tables)
 
 
 def test_site_layers_are_published_and_kept_as_one(spark, one_project, target):
@@ -111,10 +116,25 @@ def test_a_full_run_resumes_after_a_failure(spark, rough, one_project, target):
         "well_inventory": (0, 0, 0),
         "well_permits": figures(well_permits_refresh),
     }
+    reports = union_all(
+        store.read(name, refresh.report_table).withColumn("layer", F.lit(name))
+        for name, refresh in REFRESHES.items()
+    )
+    assert_same_rows(
+        layer_width_forecast(spark, rough).where("layer != 'well_inventory'"),
+        reports.groupBy("layer", "field", "width").agg(F.count("*"), F.max("value_length")),
+    )
     next_run = all_layers_refresh(spark, rough, target, refreshes=["well_inventory"])
     assert next_run.where("layer = 'well_inventory'").first()[1:] == figures(well_inventory_refresh)
 
 
+def test_missing_layers_are_created_beside_those_that_exist(spark, one_project, target):
+    erp_sites_refresh(spark, one_project, target)
+    counts = tuples(all_layers_refresh(spark, one_project, target, refreshes=[]))
+    assert counts[0] == ("erp_site", 18, 12, 18)
+    assert [row[1:] for row in counts[1:]] == [(0, 0, 0)] * 7
+
+
 def test_nothing_is_written_if_a_source_is_wrong(spark, tmp_path, target):
     with pytest.raises(SchemaError):
         all_layers_refresh(spark, str(tmp_path), target)
@@ -153,7 +173,8 @@ def test_a_map_window_reads_little_of_the_layer(spark, target):
 def test_the_bulk_update_changes_only_codes_and_only_once(spark, small, target):
     updated = maintenance.salvage_bulk_update(spark, small, target).where("updated")
     release = Store(spark, target).current(maintenance.REPAIRED_STATIONS)
-    assert_same_rows(release.read("changes"), updated.select("stn_id", "crdnt_cd_before", "crdnt_cd"))
+    codes = updated.select("stn_id", "crdnt_cd_before", "crdnt_cd")
+    assert_same_rows(release.read("changes"), codes)
     original = spark.read.parquet(f"{small}/stations.parquet").drop("crdnt_cd")
     assert release.read("stations").drop("crdnt_cd").exceptAll(original).isEmpty()
     assert not updated.isEmpty()
@@ -186,7 +207,9 @@ def test_older_layers_hold_each_site_permit_and_withdrawal_once(spark, rough, ta
         SELECT if(tp_dsc = '40A-4', 'mssw', 'erp'), count(*) {sites}
         JOIN code_dict ON tp_id = fac_rule_id AND tp_dsc IN ('40A-4', '40A-44', '62-330') GROUP BY 1
         UNION ALL SELECT 'wup_permitted', count(*) FROM water_use
-        UNION ALL SELECT if(tp_dsc = 'Well', 'wup_wells', 'wup_surface'), count(DISTINCT (cur_id, stn_id))
+        UNION ALL
+        SELECT if(tp_dsc = 'Well', 'wup_wells', 'wup_surface'), count(DISTINCT (cur_id, stn_id))
         FROM water_use JOIN proj_stations USING (cur_id) JOIN stations USING (stn_id)
         JOIN code_dict ON tp_id = stn_tp_cd AND tp_dsc IN ('Well', 'Pump') GROUP BY 1"""
-    assert_same_rows(features.groupBy("layer").agg(F.count_distinct("objectid")), run_sql(rough, expected))
+    counts = features.groupBy("layer").agg(F.count_distinct("objectid"))
+    assert_same_rows(counts, run_sql(rough, expected))

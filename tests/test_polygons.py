@@ -44,6 +44,15 @@ def edges(shape: list) -> list[tuple]:
     return [(*ring[i - 1], *ring[i]) for ring in shape for i in range(len(ring))]
 
 
+def vertices(shape: list) -> np.ndarray:
+    return np.array([vertex for ring in shape for vertex in ring], dtype=float)
+
+
+def lie_apart(a: list, b: list) -> bool:
+    one, other = vertices(a), vertices(b)
+    return ((one.min(axis=0) > other.max(axis=0)) | (other.min(axis=0) > one.max(axis=0))).any()
+
+
 def covers(shape: list, x, y):
     """Whether the shape covers each of the locations, by a ray that runs north."""
     inside = touching = np.zeros(np.shape(x), dtype=bool)
@@ -61,21 +70,23 @@ def intersect(a: list, b: list) -> bool:
         return turns[0] * turns[1] < 0
 
     def holds_a_vertex(one, other) -> bool:
-        return covers(one, *np.array([vertex for ring in other for vertex in ring]).T).any()
+        return covers(one, *vertices(other).T).any()
 
+    if lie_apart(a, b):
+        return False
     crossing = any(straddles(e, f) and straddles(f, e) for e, f in product(edges(a), edges(b)))
     return crossing or holds_a_vertex(a, b) or holds_a_vertex(b, a)
 
 
 def sampled_shares(shape: list, regions: dict, samples: int) -> dict[int, float]:
     """Shares of a shape's area, from evenly spread sample points."""
-    vertices = np.array([vertex for ring in shape for vertex in ring], dtype=float)
-    low, high = vertices.min(axis=0), vertices.max(axis=0)
+    low, high = vertices(shape).min(axis=0), vertices(shape).max(axis=0)
     spread = (0.5 + np.outer(np.arange(1, samples), [0.7548776662466927, 0.5698402909980532])) % 1
     x, y = (low + spread * (high - low)).T
     inside = covers(shape, x, y) & (high > low).all()
     x, y = x[inside], y[inside]
-    return {key: covers(region, x, y).mean() for key, region in regions.items() if len(x)}
+    near = {key: region for key, region in regions.items() if not lie_apart(shape, region)}
+    return {key: covers(region, x, y).mean() for key, region in near.items() if len(x)}
 
 
 @pytest.mark.parametrize("size", [1.0, 2.5, 7.0, 100.0])
@@ -88,7 +99,9 @@ def test_points_in_polygons_at_any_cell_size(spark, size):
     joined = PolygonIndex.build(as_frame(spark, shapes), ["id"], size).join(points)
     xs, ys = np.array(lattice).T
     expected = [
-        (key, *lattice[i]) for key, shape in shapes.items() for i in covers(shape, xs, ys).nonzero()[0]
+        (key, *lattice[index])
+        for key, shape in shapes.items()
+        for index in np.flatnonzero(covers(shape, xs, ys))
     ]
     assert tuples(joined.select("id", "shape.x", "shape.y")) == sorted(expected)
 
@@ -132,7 +145,8 @@ def test_area_shares_of_simple_shapes_are_exact(spark):
 def test_area_shares_of_tangled_shapes(spark):
     shapes, regions = random_shapes(4, count=25, span=14), random_shapes(5, count=5, span=18)
     index = PolygonIndex.build(as_frame(spark, regions, "region"), ["region"], 4.0)
-    shares = {row[:2]: row.share for row in area_shares(as_frame(spark, shapes), "id", index).collect()}
+    found = area_shares(as_frame(spark, shapes), "id", index)
+    shares = {row[:2]: row.share for row in found.collect()}
     for key, shape in shapes.items():
         sampled = sampled_shares(shape, regions, samples=200_000)
         for region in regions:

@@ -120,9 +120,8 @@ def test_a_database_is_read_in_key_ranges_with_nested_columns(spark, tmp_path, m
     # The engine that ships with Spark runs inside this process, in memory, and opens no port.
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "engine.log"))
     url = "jdbc:derby:memory:permits;create=true"
-    monkeypatch.setitem(
-        SCHEMAS, "projects", "cur_id bigint, proj_nm string, timeline struct<dcsn_dt: timestamp_ntz>"
-    )
+    declared = "cur_id bigint, proj_nm string, timeline struct<dcsn_dt: timestamp_ntz>"
+    monkeypatch.setitem(SCHEMAS, "projects", declared)
     timeline = json.dumps({"dcsn_dt": "0018-02-27T13:45:00"})
     stored = spark.range(40).selectExpr(
         "CAST(nullif(id, 7) AS decimal(20)) AS cur_id", "'' AS proj_nm", f"'{timeline}' AS timeline"
