@@ -43,6 +43,7 @@ class PolygonIndex:
         edge = F.col("edge")
         edges = outlines(shapes, keys).select(*keys, "box", F.explode("edges").alias("edge"))
         crosses_south_line = F.col("westmost") & planar.spans_height(edge, F.col("cell_y") * size)
+        # No group below is larger than the one shape that it comes from.
         on_outline = (
             edge_cells(edges, edge, size)
             .repartition(*keys, "cell_y")

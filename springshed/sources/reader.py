@@ -39,10 +39,14 @@ def list_entries(rows: DataFrame, column: str) -> DataFrame:
 
 
 class Source(ABC):
-    """A place that holds source tables."""
+    """A place that holds source tables.
+
+    Each table is opened once, so its files are listed once and every step sees the same ones.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
+        self._tables: dict[str, DataFrame] = {}
         self._lookups: dict[str, DataFrame] = {}
 
     @abstractmethod
@@ -55,7 +59,9 @@ class Source(ABC):
 
     def table(self, name: str) -> DataFrame:
         """A table ready for use: empty text and NaN are null."""
-        return blanks_as_null(self.stored(name))
+        if name not in self._tables:
+            self._tables[name] = blanks_as_null(self.stored(name))
+        return self._tables[name]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of arriving rows, cleaned like :meth:`table`."""

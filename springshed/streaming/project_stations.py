@@ -23,7 +23,7 @@ def project_totals(links: DataFrame) -> DataFrame:
     )
 
 
-# Stations and links as they first arrived. Only links have a ``cur_id``.
+# Every station, and each link when it first arrives. Only links have a ``cur_id``.
 ARRIVALS = StreamTable(DATASET, "arrivals", "cur_id bigint, stn_id bigint, x double, y double")
 PROJECTS = StreamTable(
     DATASET,
@@ -63,6 +63,6 @@ def stream_project_station(
         matched = open_links.join(known, "stn_id").withColumn("stations", F.lit(1))
         PROJECTS.add(store, release, matched)
 
-    both = first_arrivals(links.unionByName(stations, allowMissingColumns=True))
+    both = first_arrivals(links).unionByName(stations, allowMissingColumns=True)
     run_stream(both, store, DATASET, match, output_mode="update")
     return PROJECTS.read(store)

@@ -4,9 +4,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from springshed.errors import DataError, PublishError, SchemaError
 from springshed.jobs import equivalent_sql
+from springshed.operators.conform import Layer
 from springshed.operators.joins import union_all
 from springshed.plans.layers import layouts, legacy_layers, maintenance
 from springshed.plans.layers.all_layers import (
@@ -16,6 +18,7 @@ from springshed.plans.layers.all_layers import (
     layer_width_forecast,
 )
 from springshed.plans.layers.erp_sites import erp_site_subsets_refresh, erp_sites_refresh
+from springshed.plans.layers.publishing import write_layer
 from springshed.plans.layers.reg_stations import reg_stations_refresh
 from springshed.plans.layers.specs import WELL_INVENTORY
 from springshed.plans.layers.well_inventory import (
@@ -162,6 +165,15 @@ def test_a_lookup_reads_little_of_the_layer(spark, target, key):
     assert rows_scanned(found) < len(values) / 10
 
 
+def test_a_second_lookup_key_skips_most_of_the_layer_too(spark, target, many_partitions):
+    fields = {"tag": StringType(), "number": StringType()}
+    layer = Layer("permits", fields, lookup_keys=("tag", "number"))
+    rows = spark.range(80_000).selectExpr("md5(string(id)) AS tag", "string(id) AS number")
+    with Store(spark, target).publish(layer.name) as release:
+        stored = write_layer(release, layer, rows)
+    assert 0 < rows_scanned(stored.where("number = '54321'")) < 80_000 / 3
+
+
 def test_a_map_window_reads_little_of_the_layer(spark, target):
     layer = layouts.spatial_grid_layout(spark, data_folder("sf0.1"), target)
     window = layouts.stations_in_window(spark, target, (600500, 3400500, 620000, 3420000))
