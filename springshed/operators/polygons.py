@@ -78,15 +78,17 @@ class PolygonIndex:
         """The cells that hold edges."""
         return self.cells.where(F.size("edges") > 0)
 
-    def join(self, rows: DataFrame, point: str = "shape", how: str = "inner") -> DataFrame:
-        """One row per row and shape that covers its point, with the shape's keys added.
+    def join(
+        self, rows: DataFrame, point: str = "shape", how: str = "inner", also: Column | None = None
+    ) -> DataFrame:
+        """Join rows with the keys of the shapes that cover their point and meet ``also``.
 
-        A ``left`` join also keeps the rows that nothing covers.
+        The rows must have no column named like one of ``cells``.
         """
         x, y = F.col(point)["x"], F.col(point)["y"]
         in_cell = [F.col(cell) == F.floor(value / self.size) for cell, value in zip(CELL, (x, y))]
-        joined = rows.join(self.cells, [*in_cell, self._covers(x, y)], how)
-        return joined.drop(*CELL, "box", "edges", "odd")
+        matches = self._covers(x, y) if also is None else also & self._covers(x, y)
+        return rows.join(self.cells, [*in_cell, matches], how).drop(*CELL, "box", "edges", "odd")
 
     def covered_cells(self) -> DataFrame:
         """The closed cells that each shape touches, and whether they lie ``on_outline``."""

@@ -94,16 +94,19 @@ def best_available_permit_point(spark: SparkSession, source: SourceLike) -> Data
     source = open_source(spark, source)
     own = records.current_pair()
     mappable = records.with_format(source, "stations").where(own.has_point())
-    fallbacks = (
+    stored = ("stn_id", "crdnt_cd", "long_no", "lat_no")
+    lowest = (
         source.table("proj_stations")
         .join(mappable, "stn_id")
         .groupBy("cur_id")
-        .agg(F.min(F.struct("stn_id", *own.fields())).alias("other"))
+        .agg(*(F.min_by(name, "stn_id").alias(f"other_{name}") for name in stored))
     )
+    fallbacks = records.with_labels(source, lowest, other_format="other_crdnt_cd")
+    other = Pair.of("other_long_no", "other_lat_no", "other_format")
     options = {
         "station": (F.col("stn_id"), own),
         "salvaged": (F.col("stn_id"), replace(own, format=own.inferred_format())),
-        "other station": (F.col("other.stn_id"), Pair.inside(F.col("other"))),
+        "other station": (F.col("other_stn_id"), other),
         "application": (F.lit(None).cast("bigint"), records.application_pair()),
     }
     candidates = [

@@ -32,19 +32,23 @@ def erp_site_rows(source: Source, old_rules: bool = False) -> DataFrame:
     Repeats are removed from the three inputs, and sites are located, before they multiply. The
     much larger result is then distinct already and is never shuffled.
     """
-    sites = records.with_labels(source, source.table("proj_sites").distinct(), format="crdnt_cd")
-    if old_rules:
-        sites = sites.where(records.current_pair().old_rule_loss(assumed_dms=True).isNull())
-    sites = locate(sites, records.site_pair()).selectExpr(
-        "cur_id", "site_id", "shape", "loc_dsc AS site_location"
-    )
-    with_parties = join_skewed(sites, _project_parties(source), ["cur_id"])
+    with_parties = join_skewed(_sites(source, old_rules), _project_parties(source), ["cur_id"])
     rows = join_optional(
         with_parties, _compliance_items(source), ["cur_id"], keys=source.table("proj_sites")
     )
     return rows.withColumnRenamed("cur_id", "permit_number")
 
 
+def _sites(source: Source, old_rules: bool) -> DataFrame:
+    sites, pair = records.with_format(source, "proj_sites"), records.current_pair()
+    if old_rules:
+        sites = sites.where(pair.old_rule_loss(assumed_dms=True).isNull())
+    routed = sites.withColumn("format", records.site_pair().route()).drop("crdnt_cd")
+    return locate(routed.distinct(), pair).selectExpr(
+        "cur_id", "site_id", "shape", "loc_dsc AS site_location"
+    )
+
+
 def _project_parties(source: Source) -> DataFrame:
     projects = records.with_aliases(
         source, records.erp_projects(source), application_status="proj_stg_cd"

@@ -237,8 +237,9 @@ permit_row AS (
     LEFT JOIN relation USING (cur_id)
     LEFT JOIN item USING (cur_id, stn_id)
 ),
-site_row AS (
-    SELECT DISTINCT x, y, site_id, p.cur_id AS permit_number, full_app_no AS project_number,
+distinct_site_row AS (
+    SELECT DISTINCT site.long_no, site.lat_no,
+           x, y, site_id, p.cur_id AS permit_number, full_app_no AS project_number,
            piece.* EXCLUDE cur_id, stage.alias_tp_dsc AS application_status,
            rule_code, rule_description, proj_nm AS project_name, area_nm AS project_county,
            loc_dsc AS site_location, role AS party_role, bsns_nm AS party_company_name,
@@ -258,6 +259,9 @@ site_row AS (
     LEFT JOIN code item_type ON item_type.tp_id = cmplnc_item_tp_cd
     LEFT JOIN code item_stage ON item_stage.tp_id = item_stg_cd
 ),
+site_row AS (
+    SELECT * EXCLUDE (long_no, lat_no) FROM distinct_site_row
+),
 mean_allocation AS (
     SELECT site_id, proj_wtr_srce_id, stn_id, COLUMNS('^use_lvl'), count(alloc_qty) AS amounts,
            round(avg(alloc_qty))::BIGINT AS station_allocation_gpd

@@ -67,12 +67,13 @@ def basin_edge_sites(
         within=within_m,
         size=max(within_m, records.AREA_CELL_M / 2),
     )
-    return (
-        records.area_index(source, "basin")
-        .join(near, how="left")
-        .groupBy("site_id", "near_id", snap_to_zero(F.col("distance")).alias("distance_m"))
-        .agg(F.bool_or(F.col("area_id").eqNullSafe(F.col("near_id"))).alias("covered"))
-        .withColumnRenamed("near_id", "area_id")
+    same_basin = F.col("area_id") == F.col("near_id")
+    tested = records.area_index(source, "basin").join(near, how="left", also=same_basin)
+    return tested.select(
+        "site_id",
+        F.col("near_id").alias("area_id"),
+        snap_to_zero(F.col("distance")).alias("distance_m"),
+        F.isnotnull("area_id").alias("covered"),
     )
 
 

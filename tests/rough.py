@@ -77,6 +77,9 @@ def _roughen(table: str, rows: list[dict], chance: random.Random) -> list[dict]:
         for column, value in row.items():
             if column not in REQUIRED.get(table, ()):
                 row[column] = _damage(value, chance)
+    if table == "proj_sites":
+        # Rows with the same site id are always exact copies.
+        rows = list({row["site_id"]: row for row in rows}.values())
     if table not in KEYED:
         rows += chance.choices(rows, k=len(rows) // 10)
     chance.shuffle(rows)

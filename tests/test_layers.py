@@ -81,6 +81,14 @@ def test_site_layers_are_published_and_kept_as_one(spark, one_project, target):
         assert tuples(store.read("erp_site", layer).select("site_id").distinct()) == [(3,)]
 
 
+def test_sites_without_a_point_are_told_apart_by_their_ordinates_only(spark, tmp_path):
+    site = {"site_id": 1, "cur_id": 1, "crdnt_cd": 2, "long_no": 0.0, "lat_no": 0.0}
+    sites = [site, site | {"crdnt_cd": None}, site | {"lat_no": 1.0}]
+    projects = [{"cur_id": 1, "fac_rule_id": 1}]
+    folder = write_tables(tmp_path, code_dict=CODES, projects=projects, proj_sites=sites)
+    assert erp_sites_refresh(spark, folder).count() == 2
+
+
 @pytest.mark.parametrize(
     "job, key", [(reg_stations_refresh, "station_id::BIGINT"), (well_permits_refresh, "stn_id")]
 )
