@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What the inventory's method numbers and the permit system's method labels mean on a map.
-# The two vocabularies disagree about land surveys, and each layer keeps its own.
+# The two vocabularies do not line up, and each layer keeps its own.
 INVENTORY_METHODS = {"GIS": (1, 8), "GPS": (2, 3), "Other": (0, 4, 5, 6, 7)}
 STATION_METHODS = {
     "GPS": ("GPS1", "GPS2", "GPS3", "GPS3S", "GPS4"),

@@ -137,9 +137,14 @@ def _settle(points: DataFrame, centres: list[Centre], wanted: int) -> list[Centr
 
 
 def _weighted_mean() -> list[Column]:
+    """A group's ``x``, ``y`` and ``weight``. Rounding never takes the mean beyond the points."""
     weight = F.sum("weight")
-    means = [(F.sum(F.col(axis) * F.col("weight")) / weight).alias(axis) for axis in "xy"]
-    return [*means, weight.alias("weight")]
+
+    def mean(axis: str) -> Column:
+        value = F.sum(F.col(axis) * F.col("weight")) / weight
+        return F.least(F.greatest(value, F.min(axis)), F.max(axis)).alias(axis)
+
+    return [mean("x"), mean("y"), weight.alias("weight")]
 
 
 def _zone_array(centres: list[Centre]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from springshed.operators.conform import conform
 from springshed.operators.joins import union_all
 from springshed.plans.layers.erp_sites import ERP_SITE_REFRESH
-from springshed.plans.layers.publishing import Refresh, width_report
+from springshed.plans.layers.publishing import Refresh, read_layer, width_report
 from springshed.plans.layers.reg_stations import REG_STATION_REFRESH
 from springshed.plans.layers.well_inventory import WELL_INVENTORY_REFRESH
 from springshed.plans.layers.well_permits import WELL_PERMITS_REFRESH
@@ -71,18 +71,30 @@ def create_missing_layers(store: Store) -> None:
     map_concurrently(store.spark, create, REFRESHES.values())
 
 
+def published_layers(store: Store) -> dict[str, DataFrame]:
+    """The eight layers by name. Those of one refresh all come from the same release."""
+    releases = {name: store.require(name) for name in REFRESHES}
+    return {
+        layer.name: read_layer(releases[name], layer)
+        for name, refresh in REFRESHES.items()
+        for layer in refresh.layers
+    }
+
+
+def register_layer_views(store: Store) -> None:
+    """Offer each of the eight layers to SQL users, as a view of the same name."""
+    for name, layer in published_layers(store).items():
+        layer.createOrReplaceTempView(name)
+
+
 def layer_counts(store: Store) -> DataFrame:
     """Rows, points and distinct ids of each published layer; an empty layer gives zeros."""
-    layers = [(name, layer) for name, refresh in REFRESHES.items() for layer in refresh.layers]
+    layers = published_layers(store)
     rows = union_all(
-        store.read(dataset, layer.name, layer.schema).selectExpr(
-            f"'{layer.name}' AS layer", "true AS present", "objectid", "shape.x"
-        )
-        for dataset, layer in layers
-    )
-    names = store.spark.range(1).select(
-        F.explode(F.lit([layer.name for _, layer in layers])).alias("layer")
+        layer.selectExpr(f"'{name}' AS layer", "true AS present", "objectid", "shape.x")
+        for name, layer in layers.items()
     )
+    names = store.spark.tvf.explode(F.lit(list(layers))).toDF("layer")
     return (
         rows.unionByName(names, allowMissingColumns=True)
         .groupBy("layer")

@@ -78,14 +78,18 @@ class Store:
         releases = self.releases(dataset)
         return releases[-1] if releases else None
 
+    def require(self, dataset: str) -> Release:
+        """The current release of a dataset that must have one."""
+        release = self.current(dataset)
+        if release is None:
+            raise PublishError(f"{dataset} has not been published in {self.root.path}")
+        return release
+
     def read(
         self, dataset: str, table: str | None = None, schema: StructType | str | None = None
     ) -> DataFrame:
         """A table of the current release; by default the one that is named like the dataset."""
-        release = self.current(dataset)
-        if release is None:
-            raise PublishError(f"{dataset} has not been published in {self.root.path}")
-        return release.read(table or dataset, schema)
+        return self.require(dataset).read(table or dataset, schema)
 
     def is_from_run(self, dataset: str, run_id: str) -> bool:
         """Whether the dataset's current release was published by the given run."""

@@ -88,10 +88,10 @@ def test_zones_are_more_compact_than_a_plain_grid(request, spark, tables, target
     assert squares.min(axis=1).sum() <= ((points - means) ** 2).sum()
 
 
-@pytest.mark.parametrize("places, zones", [(1, 1), (5, 5), (30, 24)])
-def test_every_zone_is_used_if_there_are_enough_places(spark, tmp_path, places, zones):
-    offsets = [0.01 * place for place in range(places - 1)] + [300_000.0]
-    stations = [station(number, east) for number, east in enumerate(offsets * 2)]
+@pytest.mark.parametrize("places, apart, zones", [(1, 0, 1), (5, 1.2e-10, 5), (30, 0.01, 24)])
+def test_every_zone_is_used_if_there_are_enough_places(spark, tmp_path, places, apart, zones):
+    offsets = [apart * place for place in range(places - 1)] + [300_000.0]
+    stations = [station(number, east) for number, east in enumerate(offsets * 50)]
     folder = write_tables(tmp_path, stations=stations, code_dict=UTM)
     zoned = planning.inspection_zones(spark, folder)
     assert {row.zone for row in zoned.collect()} == set(range(1, zones + 1))

@@ -16,6 +16,7 @@ from springshed.plans.layers.all_layers import (
     all_layers_refresh,
     layer_counts,
     layer_width_forecast,
+    register_layer_views,
 )
 from springshed.plans.layers.erp_sites import erp_site_subsets_refresh, erp_sites_refresh
 from springshed.plans.layers.publishing import write_layer
@@ -144,6 +145,8 @@ def test_missing_layers_are_created_beside_those_that_exist(spark, one_project,
     counts = tuples(all_layers_refresh(spark, one_project, target, refreshes=[]))
     assert counts[0] == ("erp_site", 18, 12, 18)
     assert [row[1:] for row in counts[1:]] == [(0, 0, 0)] * 7
+    register_layer_views(Store(spark, target))
+    assert tuples(spark.sql("SELECT count(shape) FROM erp_site")) == [(12,)]
 
 
 def test_nothing_is_written_if_a_source_is_wrong(spark, tmp_path, target):
