@@ -42,6 +42,7 @@ class Source(ABC):
     """A place that holds source tables.
 
     Each table is opened once, so its files are listed once and every step sees the same ones.
+    Open the source again to see later changes.
     """
 
     def __init__(self, spark: SparkSession):
@@ -162,13 +163,12 @@ class DatabaseSource(Source):
 
     def stored(self, name: str) -> DataFrame:
         schema = StructType.fromDDL(SCHEMAS[name])
-        key = F.col(schema.names[0]).cast("bigint")
-        lowest, highest = self._load(name).agg(F.min(key), F.max(key)).first()
+        lowest, highest = self._key_range(name, schema.names[0])
         rows = self._load(
             name,
             partitionColumn=schema.names[0],
-            lowerBound=lowest or 0,
-            upperBound=highest or 0,
+            lowerBound=lowest,
+            upperBound=highest,
             numPartitions=self.connections,
         )
         return rows.select(*(_from_database(field.name, field.dataType) for field in schema))
@@ -181,6 +181,15 @@ class DatabaseSource(Source):
             schema.add(field.name, wanted if _stands_for(found, wanted) else found)
         return schema
 
+    def _key_range(self, name: str, key: str) -> tuple[int, int]:
+        """A key's lowest and highest value, which the database works out itself."""
+        spelling = {column.lower(): column for column in self._load(name).columns}.get(key, key)
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        column = dialects.get(self.options["url"]).quoteIdentifier(spelling)
+        extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) t"
+        lowest, highest = self._load(extremes).first()
+        return int(lowest or 0), int(highest or 0)
+
     def _load(self, name: str, **options) -> DataFrame:
         return self.spark.read.load(format="jdbc", dbtable=name, **self.options, **options)
 
