@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from springshed.llm.arrays import list_array, struct_array
-from springshed.llm.tables import merge_spans, store_result
+from springshed.llm.tables import merge_spans, store_result, with_fields
 from springshed.llm.text import PLAIN_WORD, TextBlock, text_function
 from springshed.operators.joins import union_all
 
@@ -73,9 +73,9 @@ def find_contamination(
         F.sort_array(found_items).alias("items"),
     )
     n_hit = F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end.word - span.start.word)")
-    row = F.col("row").withField("n_words", F.col("n_words")).withField("n_hit", n_hit)
-    row = row.withField("spans", F.col("spans")).withField("items", F.col("items"))
-    return scanned.select(row.alias("row")).select("row.*")
+    return with_fields(
+        scanned, n_words=F.col("n_words"), n_hit=n_hit, spans=F.col("spans"), items=F.col("items")
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from springshed.llm.arrays import GOLDEN, changes, mix, ranges
+from springshed.llm.tables import bind
 from springshed.llm.text import TextBlock, map_blocks, text_function
 
 SKETCH_SIZE = 64
@@ -77,8 +78,7 @@ def likeness(first: Column | str, second: Column | str, size: int = SKETCH_SIZE)
     def shared(lowest: Column) -> Column:
         return F.size(F.array_intersect(lowest, F.array_intersect(ours, theirs))) / F.size(lowest)
 
-    lowest = F.slice(F.sort_array(F.array_union(ours, theirs)), 1, size)
-    return F.transform(F.array(lowest), shared)[0]
+    return bind(F.slice(F.sort_array(F.array_union(ours, theirs)), 1, size), shared)
 
 
 def phrase_names(docs: DataFrame, min_bytes: int = MIN_PHRASE_BYTES) -> DataFrame:

@@ -18,7 +18,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from springshed.llm.tables import one_row_per_id, store_result
+from springshed.llm.tables import one_row_per_id, store_result, with_fields
 from springshed.llm.text import SPACED_WORD
 from springshed.operators.ids import assign_ids
 from springshed.operators.joins import join_null_safe
@@ -72,10 +72,8 @@ class Mix:
         rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
         opening = F.slice(F.split("row.text", _WORD_END), 1, F.col("taken").cast("int"))
         text = F.when(F.expr("taken < size"), F.concat_ws("", opening)).otherwise(F.col("row.text"))
-        row = F.col("row").withField("text", text)
-        for name in ("epoch", "shard", "seat", "taken"):
-            row = row.withField(name, F.col(name))
-        return rows.join(copies, "doc_id").select(row.alias("row")).select("row.*")
+        added = {name: F.col(name) for name in ("epoch", "shard", "seat", "taken")}
+        return with_fields(rows.join(copies, "doc_id"), text=text, **added)
 
 
 def plan_mix(

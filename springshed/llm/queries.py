@@ -5,19 +5,41 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (`
 document.
 """
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from springshed.llm.decontamination import find_contamination
+from springshed.llm.katz import score_katz, train_katz
 from springshed.llm.licenses import find_licenses
+from springshed.llm.line_dedup import remove_repeated_lines
 from springshed.llm.mixing import cyclic_weights, plan_mix
+from springshed.llm.near_duplicates import near_duplicate_classes
 from springshed.llm.quality import score_quality, train_quality
+from springshed.llm.substring_dedup import remove_repeated_passages
 from springshed.llm.tables import read_table
 from springshed.llm.toxicity import score_toxicity, train_toxicity
 from springshed.llm.training import in_fold
+from springshed.llm.vocabulary import encode
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# White space other than a single blank.
+_UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its class of near duplicates, and say whether it is the one to keep."""
+    classes = near_duplicate_classes(read_table(spark, folder, "documents"))
+    return classes.withColumn("keep", F.col("doc_id") == F.col("class_id"))
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Return every text without the runs of lines that occur earlier, and list those runs."""
+    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Say how many words of each document a mix as large as the corpus takes."""
@@ -46,6 +68,29 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(score_toxicity(docs, model), held_out, threshold=0.5)
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the words that each document repeats from earlier ones, and digest those it keeps."""
+    cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _UNEVEN_SPACE, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a Katz model, with a seventh of them held out from training."""
+    held_out = in_fold(7, 2)
+    corpus = encode(read_table(spark, folder, "documents"), learn=~held_out)
+    train_tokens = F.lit(corpus.vocabulary.counts.n_tokens).cast("bigint")
+    return score_katz(corpus, train_katz(corpus)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        train_tokens.alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """List the licenses that each document mentions in passing (base) or states in full.
 
@@ -78,6 +123,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(score_quality(docs, model), held_out, threshold=0.7)
 
 
+def equivalent_sql(report: Callable) -> str | None:
+    """A DuckDB statement over the folder's tables that gives the report's rows, if there is one."""
+    statement = files(__package__) / f"{report.__name__}.sql"
+    return statement.read_text("utf-8") if statement.is_file() else None
+
+
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -1,6 +1,6 @@
 """Reading corpus tables, and keeping an operator's intermediate tables in the shared folder."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,19 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return chosen.union(docs.where("doc_id IS NULL"))
 
 
+def with_fields(rows: DataFrame, **fields: Column) -> DataFrame:
+    """Unpack the struct ``row``, in which a caller's columns travel, with fields added or replaced."""
+    row = F.col("row")
+    for name, value in fields.items():
+        row = row.withField(name, value)
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even if lambdas in ``use`` refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def merge_spans(spans: Column) -> Column:
     """Sort an array of ``start``, ``end`` structs and unite those that overlap or touch."""
 
@@ -42,8 +55,7 @@ def merge_spans(spans: Column) -> Column:
     edges = F.struct(
         F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")
     )
-    # Passing the sorted edges through a lambda makes Spark sort once and not once per span.
-    return F.transform(F.array(edges), unite)[0]
+    return bind(edges, unite)
 
 
 class Workspace:

@@ -129,12 +129,16 @@ def block_slices(texts: pa.Array) -> Iterator[slice]:
         start = end
 
 
-def text_function(compute: Callable[[TextBlock], pa.Array], result: str) -> Callable[..., Column]:
-    """A column function that hands its texts to ``compute`` block by block."""
-
-    def over_blocks(texts: pa.Array) -> pa.Array:
-        blocks = (TextBlock.of(texts[rows]) for rows in block_slices(texts))
-        return pa.concat_arrays([compute(block) for block in blocks])
+def text_function(compute: Callable[..., pa.Array], result: str) -> Callable[..., Column]:
+    """A column function that hands its texts, and any further columns, to ``compute`` by block."""
+
+    def over_blocks(*columns: pa.Array) -> pa.Array:
+        texts, *others = columns
+        results = [
+            compute(TextBlock.of(texts[rows]), *(column[rows] for column in others))
+            for rows in block_slices(texts)
+        ]
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(over_blocks, result)
 

@@ -102,9 +102,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose score is below ``threshold``."""
+    """The rows of ``docs``, unchanged, whose score is ``threshold`` at most.
+
+    So a model that has seen no labels drops nothing.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return score_toxicity(rows, model).where(F.col("score") < threshold).select("row.*")
+    return score_toxicity(rows, model).where(F.col("score") <= threshold).select("row.*")
 
 
 def window_counts(block: TextBlock, ordinary: bytes, toxic: bytes) -> np.ndarray:
