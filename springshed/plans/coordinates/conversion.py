@@ -87,8 +87,8 @@ def dms_to_degrees(spark: SparkSession, source: SourceLike, *, strict: bool = Fa
     Minutes or seconds of 60 and more are an ``overflow`` but still convert. A value that is ``out
     of range`` gives no degrees, or an error if ``strict``.
     """
-    wells = open_source(spark, source).table("well_inv")
-    ordinates = wells.unpivot("inv_id", ["longitude", "latitude"], "axis", "raw_value")
+    inventory = open_source(spark, source).table("well_inv")
+    ordinates = inventory.unpivot("inv_id", ["longitude", "latitude"], "axis", "raw_value")
     value = F.col("raw_value")
     _, minutes, seconds = dms_parts(value)
     out_of_range = F.abs(value) > MAX_PACKED_DMS

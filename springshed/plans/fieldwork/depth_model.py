@@ -1,8 +1,8 @@
 """Well depth as a function of position.
 
-Depth follows the aquifer, so nearby wells predict it. The model is the mean log depth in grid cells
-of several sizes. Going from coarse to fine, each cell's wells correct the estimate of the larger
-cell around it, and the more wells there are, the more they do.
+Depth follows the aquifer, so neighbours predict it. The model is the mean log depth in grid cells
+of several sizes. Going from coarse to fine, each cell's depths correct the estimate of the larger
+cell around it, and the more depths there are, the more they do.
 """
 
 import math
@@ -23,8 +23,8 @@ MODEL = "well_depth_model"
 FINEST_CELL_M = 4000.0
 LEVELS = (16, 4, 3, 2, 0)
 
-# A coarser estimate counts as much as this many wells of the finer cell.
-PRIOR_WELLS = 2.0
+# A coarser estimate counts as much as this many depths of the finer cell.
+PRIOR_COUNT = 2.0
 
 # The estimate before any well is known, in feet.
 PRIOR_DEPTH_FT = 150.0
@@ -38,25 +38,25 @@ def _with_finest_cell(points: DataFrame) -> DataFrame:
     return points.withColumns({f"fine_{a}": F.floor(F.col(a) / FINEST_CELL_M) for a in "xy"})
 
 
-def fit_depths(wells: DataFrame) -> DataFrame:
-    """The model for wells with ``x``, ``y``, ``fold`` and ``actual_depth``; the map bounds it."""
+def fit_depths(stations: DataFrame) -> DataFrame:
+    """The model for rows with ``x``, ``y``, ``fold`` and ``actual_depth``; the map bounds it."""
     finest = (
-        _with_finest_cell(wells.where(F.col("actual_depth") < math.inf))
+        _with_finest_cell(stations.where(F.col("actual_depth") < math.inf))
         .groupBy("fold", "fine_x", "fine_y")
-        .agg(F.count("*").alias("wells"), F.sum(F.ln("actual_depth")).alias("log_sum"))
+        .agg(F.count("*").alias("well_count"), F.sum(F.ln("actual_depth")).alias("log_sum"))
     )
     return (
         for_other_folds(finest)
         .withColumn("level", F.explode(F.lit(list(LEVELS))))
         .groupBy("fold", "level", *_cell("level"))
-        .agg(F.sum("wells").alias("wells"), F.sum("log_sum").alias("log_sum"))
+        .agg(F.sum("well_count").alias("well_count"), F.sum("log_sum").alias("log_sum"))
     )
 
 
 def predict_depths(points: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_depth`` to rows with ``x``, ``y`` and ``fold``."""
     estimate = F.col("estimate")
-    corrected = (F.col("log_sum") + PRIOR_WELLS * estimate) / (F.col("wells") + PRIOR_WELLS)
+    corrected = (F.col("log_sum") + PRIOR_COUNT * estimate) / (F.col("well_count") + PRIOR_COUNT)
     rows = _with_finest_cell(points).withColumn("estimate", F.lit(math.log(PRIOR_DEPTH_FT)))
     kept = [*points.columns, "fine_x", "fine_y"]
     for level in LEVELS:

@@ -23,7 +23,7 @@ STATION_GRID = "station_grid"
 def well_lookup_layout(
     spark: SparkSession, source: SourceLike, target: str | None = None, *, key: str = "inv_id"
 ) -> DataFrame:
-    """Store the inventory sorted by ``inv_id`` or ``state_id``, and fetch the wells of stations."""
+    """Store the inventory sorted by ``inv_id`` or ``state_id``, and fetch stations' records."""
     source, layer = open_source(spark, source), _lookup_layer(key)
     with Store(spark, target).publish(layer.name) as release:
         stored = write_layer(release, layer, inventory_rows(source.table("well_inv")))
@@ -32,8 +32,8 @@ def well_lookup_layout(
     return found.select("inv_id", "state_id", "well_name", "shape.x", "shape.y")
 
 
-def look_up_wells(spark: SparkSession, target: str, key: str, value: int | str) -> DataFrame:
-    """The wells with one id, from what :func:`well_lookup_layout` stored for that key."""
+def look_up_inventory(spark: SparkSession, target: str, key: str, value: int | str) -> DataFrame:
+    """The records with one id, from what :func:`well_lookup_layout` stored for that key."""
     layer = _lookup_layer(key)
     return Store(spark, target).read(layer.name, schema=layer.schema).where(F.col(key) == value)
 

@@ -104,7 +104,7 @@ def legacy_layers_refresh(
 
     ``mssw`` has the sites under the surface water rule and ``erp`` the other ERP sites.
     ``wup_permitted`` has each water-use permit at its lowest station, if it has one; ``wup_wells``
-    and ``wup_surface`` have its wells and pumps. The layers' fields differ, so the result gives
+    and ``wup_surface`` have its well and pump stations. The layers' fields differ, so the result gives
     them as JSON ``attributes``.
     """
     source = open_source(spark, source)

@@ -1,4 +1,4 @@
-"""The layer of regulated stations: wells, pumps and gauges with their permits and allocations."""
+"""The layer of regulated stations: each well, pump or gauge with its permits and allocations."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -27,9 +27,9 @@ LAYER_NAMES = {
 CONFORMED_DATASET = "well_inventory_conformed"
 
 
-def inventory_rows(wells: DataFrame) -> DataFrame:
+def inventory_rows(inventory: DataFrame) -> DataFrame:
     """Exactly one layer row for each inventory row."""
-    located = locate(wells, records.inventory_pair()).withColumnsRenamed(LAYER_NAMES)
+    located = locate(inventory, records.inventory_pair()).withColumnsRenamed(LAYER_NAMES)
     return located.withColumn("loc_method", inventory_method(F.col("loc_method")))
 
 
@@ -57,11 +57,11 @@ def well_inventory_conform(
     """
     source = open_source(spark, source)
     source.check(["well_inv"])
-    wells = source.table("well_inv").withColumnsRenamed(LAYER_NAMES)
-    widths = {name: WELL_INVENTORY.widths[name] for name, kind in wells.dtypes if kind == "string"}
+    rows = source.table("well_inv").withColumnsRenamed(LAYER_NAMES)
+    widths = {name: WELL_INVENTORY.widths[name] for name, kind in rows.dtypes if kind == "string"}
     source_names = {new: old for old, new in LAYER_NAMES.items()}
     with Store(spark, target).publish(CONFORMED_DATASET) as release:
-        write_layer(release, WELL_INVENTORY, inventory_rows(wells.where(~any_too_wide(widths))))
-        unfit = wells.where(any_too_wide(widths)).withColumnsRenamed(source_names)
+        write_layer(release, WELL_INVENTORY, inventory_rows(rows.where(~any_too_wide(widths))))
+        unfit = rows.where(any_too_wide(widths)).withColumnsRenamed(source_names)
         quarantine = release.write("quarantine", unfit)
     return too_wide_values(quarantine.withColumnsRenamed(LAYER_NAMES), "inv_id", widths)

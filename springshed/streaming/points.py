@@ -1,4 +1,4 @@
-"""Streams of things on the map: inventory wells, stations and permit sites."""
+"""Streams of things on the map: inventory records, stations and permit sites."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +36,14 @@ def stream_well_inventory_layer(
     """Append arriving inventory rows to a stored layer, with ids above all earlier ones."""
     store = Store(spark, target)
 
-    def append(wells: DataFrame, release: Release) -> None:
+    def append(batch: DataFrame, release: Release) -> None:
         earlier = reversed(store.releases(INVENTORY_LAYER.dataset))
         next_ids = (next_id(read_layer(batch, WELL_INVENTORY), "objectid") for batch in earlier)
         first_id = next((unused for unused in next_ids if unused > 1), 1)
-        write_layer(release, WELL_INVENTORY, inventory_rows(wells), first_id)
+        write_layer(release, WELL_INVENTORY, inventory_rows(batch), first_id)
 
-    wells = open_source(spark, source).stream("well_inv", files_per_batch)
-    run_stream(wells, store, INVENTORY_LAYER.dataset, append)
+    inventory = open_source(spark, source).stream("well_inv", files_per_batch)
+    run_stream(inventory, store, INVENTORY_LAYER.dataset, append)
     return INVENTORY_LAYER.read(store).select(
         "objectid", "inv_id", "well_name", "well_depth", "loc_method", "shape.x", "shape.y"
     )

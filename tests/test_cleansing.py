@@ -78,7 +78,7 @@ def test_dates_before_year_100_are_dropped(spark):
 
 
 def test_conform_orders_converts_and_never_cuts(spark):
-    layer = Layer("wells", {"depth": LongType(), "tag": VarcharType(2)})
+    layer = Layer("inventory", {"depth": LongType(), "tag": VarcharType(2)})
     rows = frame(spark, "extra int, tag bigint, depth double", [(0, 12345, 2.5)])
     assert tuples(conform(rows, layer)) == [(3, "12345")]
     with pytest.raises(SchemaError, match="depth"):

@@ -159,10 +159,10 @@ def test_fitting_and_quarantined_rows_add_up(spark, rough, target):
     well_inventory_conform(spark, rough, target)
     release = Store(spark, target).current(CONFORMED_DATASET)
     fitting, quarantine = release.read(WELL_INVENTORY.name), release.read("quarantine")
-    wells = read_rows(rough, "well_inv")
+    inventory = read_rows(rough, "well_inv")
     assert fitting.columns == ["objectid", *WELL_INVENTORY.fields]
-    assert quarantine.columns == list(wells[0])
-    assert 0 < quarantine.count() == len(wells) - fitting.count()
+    assert quarantine.columns == list(inventory[0])
+    assert 0 < quarantine.count() == len(inventory) - fitting.count()
 
 
 @pytest.mark.parametrize("key", ["inv_id", "state_id"])
@@ -171,7 +171,7 @@ def test_a_lookup_reads_little_of_the_layer(spark, target, key):
     values = [well[key] for well in read_rows(folder, "well_inv")]
     wanted = next(filter(None, values[len(values) // 2 :]))
     layouts.well_lookup_layout(spark, folder, target, key=key)
-    found = layouts.look_up_wells(spark, target, key, wanted)
+    found = layouts.look_up_inventory(spark, target, key, wanted)
     assert found.count() == values.count(wanted)
     assert rows_scanned(found) < len(values) / 10
 

@@ -13,7 +13,7 @@ from tests.support import assert_matches_sql, read_rows, tuples, write_tables
 
 
 def entry(number: int, tier: str, column: str) -> dict:
-    return {"id": number, "tier": tier, "table_name": "wells", "column_name": column}
+    return {"id": number, "tier": tier, "table_name": "bores", "column_name": column}
 
 
 def test_a_later_load_adds_only_new_names_and_links(spark, tmp_path, target):
