@@ -25,6 +25,9 @@ POINT = StructType().add("x", "double").add("y", "double").add("srid", "integer"
 class Layer:
     """A published table: its fields in order, its id column and the keys it is searched by.
 
+    The table is sorted by the first of its ``lookup_keys``. ``indexed`` names further text or point
+    fields to search by, which go into an index table beside it.
+
     A ``VarcharType`` field is stored as plain text. Values beyond its width are reported, not cut.
     """
 
@@ -32,6 +35,7 @@ class Layer:
     fields: Mapping[str, DataType]
     id_column: str = "objectid"
     lookup_keys: tuple[str, ...] = ()
+    indexed: tuple[str, ...] = ()
 
     @property
     def stored_fields(self) -> list[StructField]:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from springshed.operators.joins import join_skewed
+from springshed.operators.joins import join_skewed, union_all
 from springshed.sources.scratch import WorkingTable, materialize
 
 # Hop counts are reported as ``int``; a walk that is longer is circling.
@@ -20,6 +20,9 @@ _MAX_HOPS = 2**31 - 1
 # The most links that one pass of ``reachable`` follows. It bounds the table of shortcuts.
 _MAX_STRIDE = 256
 
+# The most edges that a task merges at a time, however large its partition is.
+_EDGES_PER_MERGE = 2**20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its members) for every end of the edges ``a``, ``b``.
@@ -31,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     while True:
         both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
-        merged = both_ways.mapInArrow(
+        merged = both_ways.sortWithinPartitions("a").mapInArrow(
             _partition_merger(seed=len(levels)), "node bigint, root bigint, rank bigint"
         )
         roots = materialize(merged)
@@ -69,11 +72,19 @@ def _partition_merger(seed: int) -> Callable:
     ids shrinks as fast as any other. The task is a closure, so executors need not import anything
     of this package.
     """
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [(batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches]
-        if not columns:
-            return
+    limit = _EDGES_PER_MERGE
+
+    def merge_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns, size = [], 0
+        for batch in batches:
+            columns.append((batch["a"].to_numpy(), batch["b"].to_numpy()))
+            if (size := size + len(batch)) >= limit:
+                yield merge(columns)
+                columns, size = [], 0
+        if columns:
+            yield merge(columns)
+
+    def merge(columns: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         ends = np.concatenate([a for a, _ in columns] + [b for _, b in columns])
         scrambled = (ends.view(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
         scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
@@ -87,9 +98,9 @@ def _partition_merger(seed: int) -> Callable:
             np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
             while ((above := root[root]) != root).any():
                 root = above
-        yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
+        return pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
 
-    return merge
+    return merge_in_turn
 
 
 def nearest_targets(nodes: DataFrame) -> DataFrame:
@@ -98,7 +109,8 @@ def nearest_targets(nodes: DataFrame) -> DataFrame:
     ``nodes`` has one row per ``node`` with ``is_target`` and an array of ``successors``. Each node
     holds its best answer so far and the steps that might still beat it. A step onto a node with
     one way onward is replaced by that way, so the distance covered along a chain doubles per pass
-    while no node ever holds more steps than it began with.
+    while no node ever holds more steps than it began with. A node without steps is settled: its
+    answer is set aside, and it stays in the search only while a step still leads to it.
     """
     table = WorkingTable()
     state = nodes.selectExpr(
@@ -108,16 +120,20 @@ def nearest_targets(nodes: DataFrame) -> DataFrame:
                array_distinct(array_compact(coalesce(successors, array()))),
                next -> named_struct('next', next, 'hops', 1L))) AS steps""",
     )
+    settled = [state.where("size(steps) = 0").select("node", "best")]
     while True:
-        state = table.replace(_relax(state.where("best IS NOT NULL OR size(steps) > 0")))
+        state = table.replace(_relax(state))
+        answers = state.where("improved IS NOT NULL")
         if state.where("improved").isEmpty():
-            found = state.where("best IS NOT NULL")
+            found = union_all([*settled, answers.select("node", "best")]).where("best IS NOT NULL")
             return found.selectExpr("node", "best.target", "int(best.hops) AS hops")
+        settled.append(materialize(answers.where("size(steps) = 0").select("node", "best")))
         state = state.drop("improved")
 
 
 def _relax(state: DataFrame) -> DataFrame:
-    """One pass of :func:`nearest_targets`, flagging the nodes whose answer ``improved``."""
+    """One pass of :func:`nearest_targets`. ``improved`` is null for nodes settled before it."""
+    state = state.where("best IS NOT NULL OR size(steps) > 0")
     ahead = state.selectExpr("node AS next", "best AS their_best", "steps AS their_steps")
     walks = state.selectExpr("node", "best", "inline(steps)").join(ahead, "next", "left")
     outcomes = walks.selectExpr(
@@ -148,7 +164,9 @@ def _relax(state: DataFrame) -> DataFrame:
         F.filter("steps", is_promising).alias("steps"),
         F.expr("best IS DISTINCT FROM before").alias("improved"),
     )
-    return advanced.unionByName(state.where("size(steps) = 0").withColumn("improved", F.lit(False)))
+    stepped_on = state.select(F.explode("steps.next").alias("node")).distinct()
+    needed = state.where("size(steps) = 0").join(stepped_on, "node", "left_semi")
+    return union_all([advanced, needed], fill=True)
 
 
 def reachable(edges: DataFrame) -> DataFrame:
@@ -157,16 +175,15 @@ def reachable(edges: DataFrame) -> DataFrame:
     ``edges`` holds ``start``, ``end`` and ``wanted``, which is true for all edges of the nodes to
     start from. Paths from the other nodes serve as shortcuts. They are doubled in length for as
     long as they stay as few as on plain chains; after that the search goes on at a fixed stride.
+    A pass writes only the paths that are new, and goes on from the longest of those.
     """
-    table = WorkingTable()
-    paths = table.replace(edges.where("start != end").distinct().withColumn("hops", F.lit(1)))
+    paths = materialize(edges.where("start != end").distinct().withColumn("hops", F.lit(1)))
+    newest = short = paths
     edge_count = paths.count()
     reach = stride = 1
     while True:
-        frontier = paths.where(F.col("hops") == reach).withColumnRenamed("end", "via")
-        shortcuts = paths.where(F.col("hops") <= stride).selectExpr(
-            "start AS via", "end", "hops AS further"
-        )
+        frontier = newest.where(F.col("hops") == reach).withColumnRenamed("end", "via")
+        shortcuts = short.selectExpr("start AS via", "end", "hops AS further")
         fan_out = join_skewed(frontier, shortcuts.groupBy("via").count(), ["via"])
         work = dict(fan_out.groupBy("wanted").sum("count").collect())
         if not work.get(True):
@@ -178,7 +195,10 @@ def reachable(edges: DataFrame) -> DataFrame:
             .where("start != end")
             .selectExpr("start", "end", "wanted", "hops + further AS hops")
         )
-        shortest = paths.unionByName(longer).groupBy("start", "end", "wanted")
-        paths = table.replace(shortest.agg(F.min("hops").alias("hops")))
-        reach += stride
-        stride = reach if doubling else stride
+        shortest = longer.groupBy("start", "end").agg(
+            F.max("wanted").alias("wanted"), F.min("hops").alias("hops")
+        )
+        newest = materialize(shortest.join(paths, ["start", "end"], "left_anti"))
+        paths, reach = paths.unionByName(newest), reach + stride
+        if doubling:
+            short, stride = paths, reach

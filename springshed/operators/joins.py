@@ -5,18 +5,23 @@ shuffle, nothing above reuses that partitioning, and the large side is not the o
 outer join. The helpers here give a join that form.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from springshed.errors import SchemaError
 
+# A tile pairs about this many rows of either side, and a task makes about this many result rows.
+TILE_SIDE = 128
+ROWS_PER_TASK = 2**21
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all parts, matched by column name; repeats stay."""
-    return reduce(lambda first, second: first.unionByName(second), parts)
+
+def union_all(parts: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """The rows of all parts, matched by column name; with ``fill``, missing columns are null."""
+    return reduce(lambda first, second: first.unionByName(second, fill), parts)
 
 
 def join_skewed(
@@ -53,3 +58,28 @@ def join_optional(
     keys = (parents if keys is None else keys).select(*on).distinct()
     childless = keys.join(children.select(*on).distinct(), list(on), "left_anti")
     return join_skewed(parents, children.unionByName(childless, allowMissingColumns=True), on)
+
+
+def tile_parts(rows: Column) -> Column:
+    """Into how many parts :func:`in_tiles` should cut a side with so many rows for one key."""
+    return F.greatest(F.ceil(rows / TILE_SIDE), F.lit(1))
+
+
+def in_tiles(
+    rows: DataFrame, key: str, cuts: Mapping[str, Sequence[str]], n_tasks: int
+) -> DataFrame:
+    """Prepare one side of a many-to-many join whose result is far larger than its inputs.
+
+    Adaptive execution goes by input size, and would leave such a key to one task. Each of ``cuts``
+    names a column that holds a key's number of parts, and is replaced by the row's part: a hash of
+    the given columns or, if there are none, every part in turn. Join on ``key`` and all the cuts.
+    """
+    for cut, dealt_by in cuts.items():
+        every_part = F.explode(F.sequence(F.lit(0), F.col(cut) - 1))
+        rows = rows.withColumn(cut, F.pmod(F.xxhash64(*dealt_by), cut) if dealt_by else every_part)
+    return rows.repartition(n_tasks, key, *cuts).hint("merge")
+
+
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """How many tasks should share the making of so many rows."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), ceil(n_rows / ROWS_PER_TASK))

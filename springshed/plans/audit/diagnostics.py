@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ from springshed.operators.joins import union_all
 from springshed.operators.locate import locate, with_costly_columns
 from springshed.plans import records
 from springshed.plans.layers.publishing import read_layer, write_layer
+from springshed.plans.layers.search import write_index
 from springshed.plans.layers.specs import INTEGER, NUMBER, WELL_PERMITS
 from springshed.plans.layers.well_permits import (
     WELL_PERMITS_REFRESH,
     permit_positions,
     with_application,
 )
+from springshed.session import map_concurrently
 from springshed.sources.reader import Source, SourceLike, open_source
 from springshed.sources.store import Store
 
@@ -61,6 +64,7 @@ AUDIT = Layer(
         **FINDINGS,
     },
     id_column="row_id",
+    indexed=("permit_number", "legacy_permit_number", *POINTS.values()),
 )
 MOVEMENT_LINES = "well_permit_moves"
 EXPORT = "well_permit_audit_export"
@@ -130,11 +134,16 @@ def _findings() -> dict[str, Column]:
 
 
 def publish_audit(source: Source, store: Store, old_rules: bool = False) -> DataFrame:
-    """Rebuild the audit table and publish it, provided that ``row_id`` is unique."""
+    """Rebuild the audit table and publish it with its index, provided that ``row_id`` is unique."""
     source.check(WELL_PERMITS_REFRESH.tables)
     with store.publish(AUDIT.name) as release:
         audit = write_layer(release, AUDIT, audit_rows(source, old_rules))
-        require_none(broken_keys(audit, ["row_id"], primary=True), "row_id is not unique")
+        repeated_ids = broken_keys(audit, ["row_id"], primary=True)
+        steps = (
+            partial(require_none, repeated_ids, "row_id is not unique"),
+            partial(write_index, release, AUDIT, audit),
+        )
+        map_concurrently(source.spark, lambda step: step(), steps)
     return audit
 
 

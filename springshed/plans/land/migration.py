@@ -9,14 +9,20 @@ from springshed.functions.cleansing import first_match
 from springshed.operators.conform import copy_mapped
 from springshed.operators.integrity import values_outside_domains, with_allowing_subtypes
 from springshed.operators.joins import join_skewed
+from springshed.operators.overlay import area_shares
+from springshed.operators.polygons import PolygonIndex
+from springshed.plans.records import AREA_CELL_M
 from springshed.sources.reader import SourceLike, open_source
 from springshed.sources.store import Store
 
 LAYER = "land_project"
+ASSIGNED_LAYER = "land_project_with_wma"
+
+# What every copied row keeps, whatever the field map says.
+CARRIED_FIELDS = [("objectid", "source_objectid"), ("shape", "shape")]
 
 # Fields that the new model names differently.
 RENAMED_FIELDS = {
-    "objectid": "source_objectid",
     "project_type": "type",
     "estimated_proj_size": "size_estimate",
     "project_size_units": "units",
@@ -44,9 +50,12 @@ def value_lists(dictionary: DataFrame) -> DataFrame:
     return codes.selectExpr("domain_nm", "tp_dsc AS value").dropna()
 
 
-def standard_field_map(projects: DataFrame) -> list[tuple[str, str]]:
-    """Every old field with its name in the new model."""
-    return [(name, RENAMED_FIELDS.get(name, name)) for name in projects.columns]
+def migrated_rows(projects: DataFrame, field_map: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+    """The projects' ids, mapped attributes and shapes. By default every attribute is mapped."""
+    (old_id, shape), renamed = CARRIED_FIELDS, RENAMED_FIELDS | dict(CARRIED_FIELDS)
+    field_map = field_map or [(name, renamed.get(name, name)) for name in projects.columns]
+    attributes = [pair for pair in map(tuple, field_map) if pair not in CARRIED_FIELDS]
+    return copy_mapped(projects, [old_id, *attributes, shape])
 
 
 def domain_violations(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -89,9 +98,8 @@ def land_projects_migration(
     """
     source = open_source(spark, source)
     source.check(["land_projects", "code_dict"])
-    projects = source.table("land_projects")
     tables = {
-        LAYER: copy_mapped(projects, field_map or standard_field_map(projects)),
+        LAYER: migrated_rows(source.table("land_projects"), field_map),
         "value_lists": value_lists(source.table("code_dict")),
         "domain_violations": domain_violations(spark, source),
         "subtype_violations": subtype_violations(spark, source),
@@ -102,13 +110,18 @@ def land_projects_migration(
     return layer.withColumn("vertices", F.zeroifnull(vertices).cast("bigint")).drop("shape")
 
 
-def fill_management_areas(projects: DataFrame) -> DataFrame:
-    """Fill a missing ``wma`` from the other projects on the same tract, and note the ``basis``.
+def fill_management_areas(projects: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Fill in a missing ``wma`` and note the ``basis``; a recorded area is never changed.
 
-    A tract lies in one management area, so the area that its projects name most often within the
-    region is taken. Failing that, a tract whose projects all agree needs no region. An area that
-    has been recorded is never changed.
+    The area whose ``outlines`` cover the largest part of the project is taken. Without one, the
+    tract decides, since it lies in one area: first what its projects record most often within the
+    region, then what they all agree on.
     """
+    named = PolygonIndex.build(outlines.dropna(subset="wma_nm"), ["wma_id", "wma_nm"], AREA_CELL_M)
+    shares = area_shares(projects.where("wma IS NULL"), "source_objectid", named.stored())
+    shares = shares.groupBy("source_objectid", "wma_nm").agg(F.sum("share").alias("share"))
+    largest = F.min(F.struct(-F.round(F.least("share", F.lit(1.0)), 9), "wma_nm"))["wma_nm"]
+    covering = shares.groupBy("source_objectid").agg(largest.alias("outline_wma"))
     votes = projects.dropna(subset=["tract", "wma"]).groupBy("region", "tract", "wma").count()
     in_region = votes.groupBy("region", "tract").agg(
         F.min(F.struct(-F.col("count"), "wma"))["wma"].alias("region_wma")
@@ -118,7 +131,13 @@ def fill_management_areas(projects: DataFrame) -> DataFrame:
     )
     joined = join_skewed(projects, in_region, ["region", "tract"], "left")
     joined = join_skewed(joined, anywhere, ["tract"], "left")
-    bases = {"recorded": "wma", "region and tract": "region_wma", "tract": "tract_wma"}
+    joined = joined.join(covering, "source_objectid", "left")
+    bases = {
+        "recorded": "wma",
+        "outline": "outline_wma",
+        "region and tract": "region_wma",
+        "tract": "tract_wma",
+    }
     basis = first_match({name: F.isnotnull(column) for name, column in bases.items()}, "unknown")
     filled = joined.withColumns({"basis": basis, "wma": F.coalesce(*bases.values())})
     return filled.select(*projects.columns, "basis")
@@ -127,20 +146,16 @@ def fill_management_areas(projects: DataFrame) -> DataFrame:
 def land_wma_assignment(
     spark: SparkSession, source: SourceLike, target: str | None = None
 ) -> DataFrame:
-    """Fill in missing management areas in the migrated land layer, and list every project's area.
+    """Publish the migrated land layer with its management areas filled in, and list those areas.
 
-    The layer is published again with its other tables unchanged and with the list as
-    ``wma_assignments``. If the target has no migrated layer, the projects come from the source.
+    The filled layer, with the ``basis`` of each area, is a dataset of its own. So the migrated rows
+    stay as recorded, a new migration does not empty it, and no guess ever counts as a record. If
+    the target has no migrated layer, the projects come from the source.
     """
-    store = Store(spark, target)
-    if current := store.current(LAYER):
-        tables = {name: current.read(name) for name in current.tables()}
-    else:
-        projects = open_source(spark, source).table("land_projects")
-        tables = {LAYER: copy_mapped(projects, standard_field_map(projects))}
-    filled = fill_management_areas(tables[LAYER])
-    tables[LAYER] = filled.drop("basis")
-    tables["wma_assignments"] = filled.select("source_objectid", "region", "tract", "wma", "basis")
-    with store.publish(LAYER) as release:
-        stored = release.write_all(tables)
-    return stored["wma_assignments"]
+    source, store = open_source(spark, source), Store(spark, target)
+    migrated = store.current(LAYER)
+    projects = migrated.read(LAYER) if migrated else migrated_rows(source.table("land_projects"))
+    filled = fill_management_areas(projects, source.table("wma_areas"))
+    with store.publish(ASSIGNED_LAYER) as release:
+        stored = release.write(ASSIGNED_LAYER, filled)
+    return stored.select("source_objectid", "region", "tract", "wma", "basis")

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from springshed.operators.conform import conform
 from springshed.operators.joins import union_all
 from springshed.plans.layers.erp_sites import ERP_SITE_REFRESH
-from springshed.plans.layers.publishing import Refresh, read_layer, width_report
+from springshed.plans.layers.publishing import (
+    PLACEHOLDER_RUN,
+    Refresh,
+    read_layer,
+    width_report,
+    write_layer,
+)
 from springshed.plans.layers.reg_stations import REG_STATION_REFRESH
 from springshed.plans.layers.well_inventory import WELL_INVENTORY_REFRESH
 from springshed.plans.layers.well_permits import WELL_PERMITS_REFRESH
@@ -42,31 +48,42 @@ def all_layers_refresh(
 
     Nothing is written unless all source schemas are right. Each refresh is published whole or not
     at all, one that fails does not stop the others, and the run then ends with an error. Running it
-    again does only the refreshes that are left; a new ``run_id`` does them all afresh.
+    again does only the refreshes that are left. A changed source, other options or a new ``run_id``
+    do them all afresh.
     """
     if unknown := sorted(set(refreshes) - set(REFRESHES)):
         raise ValueError(f"unknown refreshes {unknown}; choose from {list(REFRESHES)}")
     source, store = open_source(spark, source), Store(spark, target)
-    source.check(table for name in refreshes for table in REFRESHES[name].tables)
+    tables = sorted({table for name in refreshes for table in REFRESHES[name].tables})
+    source.check(tables)
     create_missing_layers(store)
     writers = {
         name: partial(REFRESHES[name].write, source=source, strict=strict, old_rules=old_rules)
         for name in refreshes
     }
-    store.publish_all("refresh", writers, run_id)
+    if writers:
+        store.publish_all("refresh", writers, str([source.state(tables), strict, old_rules]), run_id)
     return layer_counts(store)
 
 
 def create_missing_layers(store: Store) -> None:
-    """Publish every layer that does not exist yet, empty and with its declared schema."""
+    """Publish every layer that does not exist yet, with its declared schema.
+
+    A missing subset is derived from the master that the store holds. Other layers start empty.
+    """
 
     def create(refresh: Refresh) -> None:
-        current = store.current(refresh.layer.name)
+        master, current = refresh.layer, store.current(refresh.layer.name)
         held = current.tables() if current else []
-        if missing := [layer for layer in refresh.layers if layer.name not in held]:
-            tables = {layer.name: empty_table(store.spark, layer.schema) for layer in missing}
-            with store.publish(refresh.layer.name, run_id="created") as release:
-                release.write_all(tables | {name: current.read(name) for name in held})
+        if all(layer.name in held for layer in refresh.layers):
+            return
+        tables = {master.name: empty_table(store.spark, master.schema)}
+        tables |= {name: current.read(name) for name in held}
+        with store.publish(master.name, current.run_id if current else PLACEHOLDER_RUN) as release:
+            stored = release.write_all(tables)[master.name]
+            for layer, derive in refresh.derived:
+                if layer.name not in held:
+                    write_layer(release, layer, derive(stored if current else stored.limit(0)))
 
     map_concurrently(store.spark, create, REFRESHES.values())
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from springshed.district import FORESTRY_RULE
 from springshed.functions.cleansing import at_midnight, plausible_date
-from springshed.operators.joins import join_optional, join_skewed, union_all
+from springshed.operators.joins import in_tiles, tasks_for, tile_parts, union_all
 from springshed.operators.locate import locate
 from springshed.operators.permit_numbers import with_pieces
 from springshed.plans import records
 from springshed.plans.layers.publishing import Refresh, read_layer, with_plain_ordinates
 from springshed.plans.layers.specs import ERP_SITE, ERP_SITE_SUBSETS
 from springshed.sources.reader import Source, SourceLike, list_entries
+from springshed.sources.scratch import materialize_lookup
 from springshed.sources.store import Store
 
 # The column and values that select each subset. A site can be in two subsets, or in none.
@@ -25,27 +26,60 @@ SUBSET_RULES = {
     "forestry": ("rule_description", [FORESTRY_RULE]),
 }
 
+_TILE = ["cur_id", "site_part", "item_part"]
+_ITEM_FIELDS = ["item_number", "item_type", "item_stage", "review_date"]
+
 
 def erp_site_rows(source: Source, old_rules: bool = False) -> DataFrame:
     """Every distinct combination of an ERP site with a party and a compliance item of its project.
 
-    Repeats are removed from the three inputs, and sites are located, before they multiply. The
-    much larger result is then distinct already and is never shuffled.
+    The three inputs are narrowed to ERP projects and made distinct, and sites are located, before
+    they multiply. The much larger result is then distinct already and is never shuffled. A project
+    with many sites or items is cut into tiles, so that no task makes much more of it than another.
     """
-    with_parties = join_skewed(_sites(source, old_rules), _project_parties(source), ["cur_id"])
-    rows = join_optional(
-        with_parties, _compliance_items(source), ["cur_id"], keys=source.table("proj_sites")
+    sizes = materialize_lookup(_project_sizes(source))
+    n_tasks = tasks_for(source.spark, sizes.agg(F.sum("n_rows")).first()[0] or 0)
+    projects, tile = sizes.select(*_TILE), partial(in_tiles, key="cur_id", n_tasks=n_tasks)
+    sites, items = _sites(source, projects, old_rules), _compliance_items(source, projects)
+    items = items.unionByName(sizes.where("n_items = 0").select(*_TILE), allowMissingColumns=True)
+    parties = _project_parties(source).join(projects, "cur_id")
+    rows = (
+        tile(sites, cuts={"site_part": ["site_id"], "item_part": []})
+        .join(tile(parties, cuts={"site_part": [], "item_part": []}), _TILE)
+        .join(tile(items, cuts={"site_part": [], "item_part": _ITEM_FIELDS}), _TILE)
+    )
+    return rows.drop("site_part", "item_part").withColumnRenamed("cur_id", "permit_number")
+
+
+def _project_sizes(source: Source) -> DataFrame:
+    """The ERP projects that have sites, with at most how many rows each makes and in what parts."""
+    n_parties = F.greatest(F.array_size("parties"), F.lit(1))
+    counted = (
+        records.erp_projects(source).select("cur_id", n_parties.alias("parties")),
+        source.table("proj_sites").selectExpr("cur_id", "1 AS site"),
+        source.table("cmplnc_items").selectExpr("cur_id", "1 AS item"),
+    )
+    by_project = union_all(counted, fill=True).groupBy("cur_id")
+    totals = by_project.agg(
+        (F.count("site") * F.max("parties")).alias("n_sites"), F.count("item").alias("n_items")
+    )
+    return totals.where("n_sites > 0").select(
+        "cur_id",
+        "n_items",
+        F.expr("double(n_sites) * greatest(n_items, 1) AS n_rows"),
+        tile_parts(F.col("n_sites")).alias("site_part"),
+        tile_parts(F.col("n_items")).alias("item_part"),
     )
-    return rows.withColumnRenamed("cur_id", "permit_number")
 
 
-def _sites(source: Source, old_rules: bool) -> DataFrame:
-    sites, pair = records.with_format(source, "proj_sites"), records.current_pair()
+def _sites(source: Source, projects: DataFrame, old_rules: bool) -> DataFrame:
+    sites = records.with_format(source, "proj_sites").join(projects, "cur_id")
+    pair = records.current_pair()
     if old_rules:
         sites = sites.where(pair.old_rule_loss(assumed_dms=True).isNull())
     routed = sites.withColumn("format", records.site_pair().route()).drop("crdnt_cd")
     return locate(routed.distinct(), pair).selectExpr(
-        "cur_id", "site_id", "shape", "loc_dsc AS site_location"
+        *_TILE, "site_id", "shape", "loc_dsc AS site_location"
     )
 
 
@@ -76,15 +110,15 @@ def _project_parties(source: Source) -> DataFrame:
     return with_pieces(parties.drop("prty_role_tp_cd").distinct(), "project_number")
 
 
-def _compliance_items(source: Source) -> DataFrame:
+def _compliance_items(source: Source, projects: DataFrame) -> DataFrame:
     items = records.with_labels(
         source,
-        source.table("cmplnc_items"),
+        source.table("cmplnc_items").join(projects, "cur_id"),
         item_type="cmplnc_item_tp_cd",
         item_stage="item_stg_cd",
     )
     return items.select(
-        "cur_id",
+        *_TILE,
         F.col("cmplnc_item_id").alias("item_number"),
         "item_type",
         "item_stage",
@@ -108,6 +142,14 @@ ERP_SITE_REFRESH = replace(
 )
 
 
+def site_refresh_for(store: Store) -> Refresh:
+    """The refresh of the master layer, and of the subsets too if the store has them."""
+    current = store.current(ERP_SITE.name)
+    published = current.tables() if current else []
+    has_subsets = any(layer.name in published for layer in ERP_SITE_SUBSETS.values())
+    return ERP_SITE_REFRESH if has_subsets else MASTER_REFRESH
+
+
 def erp_sites_refresh(
     spark: SparkSession,
     source: SourceLike,
@@ -121,11 +163,7 @@ def erp_sites_refresh(
     If the target also holds the subsets they are rebuilt too, so they never disagree with it.
     """
     store = Store(spark, target)
-    current = store.current(ERP_SITE.name)
-    published = current.tables() if current else []
-    has_subsets = any(layer.name in published for layer in ERP_SITE_SUBSETS.values())
-    refresh = ERP_SITE_REFRESH if has_subsets else MASTER_REFRESH
-    release = refresh.run(spark, source, store, strict, old_rules)
+    release = site_refresh_for(store).run(spark, source, store, strict, old_rules)
     return with_plain_ordinates(read_layer(release, ERP_SITE), ERP_SITE)
 
 

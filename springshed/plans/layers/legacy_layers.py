@@ -7,7 +7,7 @@ from pyspark.sql.types import VarcharType as Text
 from springshed.district import ERP_RULES
 from springshed.functions.cleansing import plausible_date, station_method
 from springshed.operators.codes import keep_labels
-from springshed.operators.conform import POINT, Layer
+from springshed.operators.conform import POINT, Layer, too_wide_values
 from springshed.operators.joins import union_all
 from springshed.operators.locate import locate
 from springshed.plans import records
@@ -20,13 +20,12 @@ from springshed.sources.scratch import materialize
 from springshed.sources.store import Store
 
 DATASET = "legacy_layers"
-TABLES = ("projects", "proj_sites", "stations", "proj_stations", "code_dict")
+TABLES = ("projects", "proj_sites", "stations", "proj_stations", "proj_applications", "code_dict")
 
 # The rule for the management and storage of surface waters (MSSW).
 MSSW_RULE = "40A-4"
 
-# Each layer's fields in order, with their type and the value that fills them. The permit system
-# keeps neither the date an application was received nor a daily maximum, so those stay null.
+# Each layer's fields in order, with their type and the value that fills them.
 _WATER_USE_HOLDER = {
     "cu_apnum": (INTEGER, "cur_id"),
     "cu_permit": (Text(35), "permit"),
@@ -60,7 +59,7 @@ FIELDS = {
         "appl_last_name": (Text(30), "last_nm"),
         "applicant_company_name": (Text(150), "bsns_nm"),
         "project_name": (Text(200), "proj_nm"),
-        "appl_received": (DATE, "NULL"),
+        "appl_received": (DATE, "received"),
     },
     "wup_permitted": {
         "permit_number": (INTEGER, "offcl_id"),
@@ -82,7 +81,7 @@ FIELDS = {
     "wup_wells": {
         **_WATER_USE_HOLDER,
         "diameter": (NUMBER, "nomnl_csng_dmtr_qty"),
-        "pmtmaxgpd": (NUMBER, "NULL"),
+        "pmtmaxgpd": (NUMBER, "max_day_alloc_qty"),
         **_WATER_USE_TERMS,
         "fluwid": (Text(50), "fl_unq_well_id"),
         "wps_permit": (Text(10), "well_prmt_no"),
@@ -105,7 +104,8 @@ def legacy_layers_refresh(
     ``mssw`` has the sites under the surface water rule and ``erp`` the other ERP sites.
     ``wup_permitted`` has each water-use permit at its lowest station, if it has one; ``wup_wells``
     and ``wup_surface`` have its well and pump stations. The layers' fields differ, so the result gives
-    them as JSON ``attributes``.
+    them as JSON ``attributes``. Text that is wider than its field is kept whole and listed in a
+    table ``<layer>_too_wide``.
     """
     source = open_source(spark, source)
     source.check(TABLES)
@@ -116,6 +116,8 @@ def legacy_layers_refresh(
         def write(name: str) -> DataFrame:
             values = [f"{value} AS {field}" for field, (_, value) in FIELDS[name].items()]
             stored = write_layer(release, LAYERS[name], rows[name].selectExpr("shape", *values))
+            too_wide = too_wide_values(stored, "objectid", LAYERS[name].widths)
+            release.write(f"{name}_too_wide", too_wide)
             attributes = F.to_json(F.struct(*FIELDS[name])).alias("attributes")
             return stored.select(
                 F.lit(name).alias("layer"), "objectid", "shape.x", "shape.y", attributes
@@ -170,6 +172,7 @@ def _permits(source: Source) -> DataFrame:
         .groupBy("cur_id")
         .agg(*(F.min_by(name, "pos").alias(name) for name in ("bsns_nm", "frst_nm", "last_nm")))
     )
+    projects = projects.join(source.table("proj_applications"), "cur_id", "left")
     return projects.select(
         "cur_id",
         "offcl_id",
@@ -180,6 +183,8 @@ def _permits(source: Source) -> DataFrame:
         "secondary_use",
         "prmt_wtr_alloc_qty",
         "new_wtr_alloc_qty",
+        "max_day_alloc_qty",
+        plausible_date(F.col("rcvd_dt")).alias("received"),
         F.coalesce("lgcy_app_no", "full_app_no").alias("permit"),
         plausible_date(F.col("timeline.dcsn_dt")).alias("issued"),
         plausible_date(F.col("timeline.expir_dt")).alias("expires"),

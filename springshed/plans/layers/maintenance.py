@@ -22,6 +22,7 @@ from springshed.sources.store import Store
 PERMIT_POINTS = Layer(
     "permit_points", {"shape": POINT, "cur_id": LongType(), "permit_number": StringType()}
 )
+HIGHEST_ID = "highest_id"
 DRILL_LAYER = Layer("drill_stations", {"shape": POINT, "stn_id": LongType()})
 REPAIRED_STATIONS = "repaired_stations"
 
@@ -78,8 +79,9 @@ def permit_points_merge(
     """Move a permit layer from application points to station points, and list each row's fate.
 
     A target without the layer first gets one at the application points. Rows that stay keep their
-    ``objectid``, so whatever refers to them keeps working. The new layer and the list of
-    ``actions`` are published together.
+    ``objectid``, so whatever refers to them keeps working, and the id of a deleted row is never
+    given out again. The new layer, the list of ``actions`` and the ``highest_id`` so far are
+    published together.
     """
     source, store, layer = open_source(spark, source), Store(spark, target), PERMIT_POINTS
     permits = records.live_permits(source)
@@ -87,12 +89,17 @@ def permit_points_merge(
         with store.publish(layer.name) as release:
             write_layer(release, layer, _permits_at(permits, records.application_pair()))
 
-    held = store.read(layer.name, schema=layer.schema)
-    actions = _merge_actions(held, _permits_at(permits, records.current_pair()))
+    current = store.require(layer.name)
+    held = current.read(layer.name, layer.schema)
+    used = current.read(HIGHEST_ID) if HIGHEST_ID in current.tables() else held.select("objectid")
+    incoming = _permits_at(permits, records.current_pair())
+    actions = _merge_actions(held, incoming, first_id=next_id(used, "objectid"))
     with store.publish(layer.name) as release:
         actions = release.write("actions", actions)
         remaining = actions.where(F.col("action") != "delete")
         release.write(layer.name, remaining.select(layer.id_column, *layer.fields))
+        used = used.union(actions.select("objectid"))
+        release.write(HIGHEST_ID, used.agg(F.max("objectid").alias("objectid")))
     return actions.select("cur_id", "permit_number", "action", "shape.x", "shape.y")
 
 
@@ -101,11 +108,11 @@ def _permits_at(permits: DataFrame, pair: Pair) -> DataFrame:
     return located.selectExpr("cur_id", "full_app_no AS permit_number", "shape")
 
 
-def _merge_actions(held: DataFrame, incoming: DataFrame) -> DataFrame:
+def _merge_actions(held: DataFrame, incoming: DataFrame, first_id: int) -> DataFrame:
     """Each permit on either side with its ``action`` and the row that the layer should hold."""
     old, new = F.col("shape"), F.col("new_shape")
     incoming = incoming.withColumnsRenamed({"shape": "new_shape", "permit_number": "new_number"})
-    both = stamp_ids(held.join(incoming, "cur_id", "full"), "unused_id", next_id(held, "objectid"))
+    both = stamp_ids(held.join(incoming, "cur_id", "full"), "unused_id", first_id)
     action = first_match(
         {"insert": old.isNull(), "delete": new.isNull(), "update": has_moved(old, new)}, "keep"
     )

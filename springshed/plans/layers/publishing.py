@@ -10,15 +10,19 @@ from springshed.operators.conform import Layer, conform, too_wide_values
 from springshed.operators.ids import stamp_ids
 from springshed.operators.integrity import require_none
 from springshed.operators.permit_numbers import with_raw_pieces
+from springshed.plans.layers.search import write_index
 from springshed.session import map_concurrently
-from springshed.sources.layout import lookup_options, sorted_ranges
+from springshed.sources.layout import SKIPPABLE, lookup_options, sorted_ranges
 from springshed.sources.reader import Source, SourceLike, open_source
 from springshed.sources.store import Release, Store
 
+# The run id of a layer that was only created, without rows, so that its readers find it.
+PLACEHOLDER_RUN = "created"
+
 
 def write_layer(release: Release, layer: Layer, rows: DataFrame, first_id: int = 1) -> DataFrame:
     """Fit rows to a layer, lay them out for its lookup keys, number them and write them."""
-    rows, options = conform(rows, layer), {}
+    rows, options = conform(rows, layer), SKIPPABLE if layer.indexed else {}
     if layer.lookup_keys:
         rows = sorted_ranges(rows, layer.lookup_keys[:1])
         options = lookup_options(layer.lookup_keys)
@@ -61,6 +65,11 @@ class Refresh:
     def report_table(self) -> str:
         return f"{self.layer.name}_too_wide"
 
+    def built(self, store: Store) -> Release | None:
+        """The current release, unless there is none or it is a placeholder."""
+        release = store.current(self.layer.name)
+        return release if release and release.run_id != PLACEHOLDER_RUN else None
+
     def run(
         self,
         spark: SparkSession,
@@ -77,12 +86,14 @@ class Refresh:
         return release
 
     def write(self, release: Release, source: Source, strict: bool, old_rules: bool) -> None:
-        """Compute the layer once, then write its report and derived layers from the stored rows."""
+        """Compute the layer once, then write all that goes with it from the stored rows."""
         stored = write_layer(release, self.layer, self.rows(source, old_rules))
         report = width_report(stored, self.layer, self.layer.id_column)
         if strict:
             require_none(report, f"{self.layer.name} has text that is wider than its field")
         writes = [partial(release.write, self.report_table, report)]
+        if self.layer.indexed:
+            writes.append(partial(write_index, release, self.layer, stored))
         for layer, derive in self.derived:
             writes.append(partial(write_layer, release, layer, derive(stored)))
         map_concurrently(source.spark, lambda write: write(), writes)

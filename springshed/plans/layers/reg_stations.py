@@ -29,16 +29,24 @@ REPORTING_FLAGS = {
 
 
 def reg_station_rows(source: Source, old_rules: bool = False) -> DataFrame:
-    """One row per distinct station, permit, applicant and water use, at the original point."""
-    uses = _station_uses(source).join(_allocations(source), list(WITHDRAWAL), "left")
-    rows = uses.join(_applicants(source), "cur_id")
-    rows = join_skewed(rows, _stations(source, old_rules), ["stn_id"])
-
-    kind = F.col("station_type")
-    diameter = F.when(kind == "Pump", F.col("intake")).when(kind == "Well", F.col("casing"))
-    unpublished = ["cur_id", "site_id", "proj_wtr_srce_id", "intake", "casing"]
-    distinct = rows.withColumn("diameter", diameter).drop(*unpublished).distinct()
-    return with_pieces(distinct, "project_number").withColumnRenamed("stn_id", "station_id")
+    """One row per distinct station, permit, applicant and water use, at the original point.
+
+    Repeats are removed before the station's own columns are joined. The intake shows for pumps
+    only, so each use is kept both with its intake and without, and the station's type picks one.
+    """
+    uses = _station_uses(source).join(_applicants(source), "cur_id")
+    uses = uses.join(_allocations(source), list(WITHDRAWAL), "left")
+    both = "inline(array(struct(intake, true), struct(double(NULL) AS intake, false)))"
+    uses = uses.selectExpr("*", f"{both} AS (shown_intake, for_pump)")
+    uses = uses.drop("cur_id", "site_id", "proj_wtr_srce_id", "intake")
+    distinct = uses.groupBy(uses.columns[:-1]).agg(F.bool_or("for_pump").alias("for_pump"))
+
+    kind, intake = F.col("station_type"), F.col("shown_intake")
+    rows = join_skewed(distinct, _stations(source, old_rules), ["stn_id"])
+    rows = rows.where(F.when(kind == "Pump", F.col("for_pump")).otherwise(intake.isNull()))
+    diameter = F.when(kind == "Pump", intake).when(kind == "Well", F.col("casing"))
+    rows = rows.withColumn("diameter", diameter).withColumnRenamed("stn_id", "station_id")
+    return with_pieces(rows, "project_number")
 
 
 def _station_uses(source: Source) -> DataFrame:

@@ -17,13 +17,14 @@ def source_snapshot_extract(
     """Copy the permit system's tables unchanged into a snapshot, and account for their rows.
 
     The source may be a folder or a JDBC URL, and the target can then serve as a source itself. It
-    becomes usable only when every table is complete; a restart copies just the unfinished ones.
-    The key figures are those of each table's first column, counted from the snapshot.
+    becomes usable only when every table is complete; a restart copies just the unfinished ones,
+    unless the source has changed since. The key figures are those of each table's first column,
+    counted from the snapshot.
     """
     source, store = open_source(spark, source), Store(spark, target)
     source.check(PERMIT_SYSTEM_TABLES)
     writers = {name: partial(_copy, source, name) for name in PERMIT_SYSTEM_TABLES}
-    store.publish_all(SNAPSHOT_RUN, writers, run_id)
+    store.publish_all(SNAPSHOT_RUN, writers, source.state(PERMIT_SYSTEM_TABLES), run_id)
     snapshot = SnapshotSource(spark, store.root.path)
     return union_all(_key_figures(name, snapshot.stored(name)) for name in PERMIT_SYSTEM_TABLES)
 

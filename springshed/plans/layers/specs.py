@@ -113,6 +113,8 @@ WELL_INVENTORY = Layer(
         "calc_trans": INTEGER,
         "loc_method": Text(30),
     },
+    lookup_keys=("inv_id",),
+    indexed=("state_id",),
 )
 
 WELL_PERMITS = Layer(

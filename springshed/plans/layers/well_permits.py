@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from springshed.functions.cleansing import flag_label, station_method
-from springshed.operators.joins import join_optional
+from springshed.operators.joins import union_all
 from springshed.operators.locate import locate
 from springshed.plans import records
 from springshed.plans.layers.publishing import Refresh, read_layer, with_plain_ordinates
 from springshed.plans.layers.specs import WELL_PERMITS
 from springshed.sources.reader import Source, SourceLike, list_entries
+from springshed.sources.scratch import materialize
 from springshed.sources.store import Store
 
 # Application columns that the layer shows unchanged, with their field names.
@@ -46,26 +47,50 @@ APPLICATION_LABELS = {
 def permit_positions(source: Source) -> DataFrame:
     """One row per live permit, related entry and completion report, with both stored pairs.
 
-    The joins that change key run on these narrow rows. The many attributes of the application are
-    shuffled only once, by :func:`with_application`.
+    The live permits are picked out first and stored as narrow rows, on which the joins that change
+    key run. The many attributes of the application are shuffled only once, by
+    :func:`with_application`.
     """
     applications = records.with_old_pair(source, records.live_applications(source)).select(
         "cur_id", "cup_cur_id", "related", "old_long_no", "old_lat_no", "old_format"
     )
-    reported = join_optional(
-        records.representative_stations(source), _completion_reports(source), ["cur_id", "stn_id"]
+    reports = _completion_reports(source)
+    permits = materialize(applications.join(_lowest_stations(source, reports), "cur_id"))
+    # An inner join can be split on either side, should one permit have most of the reports.
+    reported = permits.where("reported").join(reports, ["cur_id", "stn_id"])
+    rows = union_all([reported, permits.where("NOT reported")], fill=True)
+    rows = rows.join(_stations(source), "stn_id")
+    rows = list_entries(rows.join(_referenced_numbers(source, permits), "cur_id", "left"), "related")
+    related = {
+        "related_permit_1": F.try_element_at("numbers", "rltd_cur_id"),
+        "related_permit_2": F.col("rltd_txt"),
+        "cu_permit": F.try_element_at("numbers", "cup_cur_id"),
+    }
+    return rows.withColumns(related).drop("numbers", "reported", "rltd_cur_id", "cup_cur_id")
+
+
+def _lowest_stations(source: Source, reports: DataFrame) -> DataFrame:
+    """Each ``cur_id`` with its lowest ``stn_id``, and whether that station is ``reported`` for it."""
+    links = source.table("proj_stations").selectExpr("cur_id", "stn_id", "false AS is_report")
+    pairs = links.union(reports.selectExpr("cur_id", "stn_id", "true")).dropna()
+    pairs = pairs.groupBy("cur_id", "stn_id").agg(
+        F.bool_and("is_report").alias("unlinked"), F.bool_or("is_report").alias("reported")
     )
-    related = with_related_permits(source, applications)
-    return related.join(reported, "cur_id").join(_stations(source), "stn_id")
+    linked = pairs.where("NOT unlinked").groupBy("cur_id")
+    return linked.agg(F.min("stn_id").alias("stn_id"), F.min_by("reported", "stn_id").alias("reported"))
 
 
-def with_related_permits(source: Source, projects: DataFrame) -> DataFrame:
-    """Each project once per related entry, with the numbers of the permits that it refers to."""
-    entries = list_entries(projects, "related").withColumnRenamed("rltd_txt", "related_permit_2")
-    numbers = source.table("projects").select("cur_id", "full_app_no")
-    for other_id, name in (("rltd_cur_id", "related_permit_1"), ("cup_cur_id", "cu_permit")):
-        entries = entries.join(numbers.toDF(other_id, name), other_id, "left").drop(other_id)
-    return entries
+def _referenced_numbers(source: Source, permits: DataFrame) -> DataFrame:
+    """For each permit that refers to known projects, a map from their ids to their ``numbers``.
+
+    Most references are null. The inner join drops those before it shuffles.
+    """
+    ids = F.array_append(F.coalesce("related.rltd_cur_id", F.array()), F.col("cup_cur_id"))
+    references = permits.select("cur_id", F.explode(F.array_distinct(ids)).alias("other_id"))
+    numbers = source.table("projects").selectExpr("cur_id AS other_id", "full_app_no")
+    entries = F.collect_list(F.struct("other_id", "full_app_no"))
+    found = references.join(numbers, "other_id").groupBy("cur_id")
+    return found.agg(F.map_from_entries(entries).alias("numbers"))
 
 
 def _completion_reports(source: Source) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Loading typed entries and links into the stored catalog."""
+"""Loading typed entries and links into the stored catalog, and the views that it serves."""
+
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ NAME_WIDTH = 30
 LOADED = "loaded"
 _NATURAL_KEY = ["tier", *NAMES]
 _LINK_KEY = ["from_catalog_id", "to_catalog_id"]
+_STORED_LINKS = "from_catalog_id bigint, to_catalog_id bigint, comments string"
+_STORED_ENTRIES = """catalog_id bigint, owner_name string, table_name string, column_name string,
+                     description string, comments string"""
 
 
 def upper_cased(entries: DataFrame) -> DataFrame:
@@ -39,12 +44,64 @@ def lineage_catalog_load(
     return load_catalog(Store(spark, target), entries, links)
 
 
+def lineage_catalog_reports(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
+    """Load the catalog tier by tier, and list its mappings and gaps from what it then holds.
+
+    The legacy and hosted entries go in first and the derived ones in a second load, in the order in
+    which a migration gets to know them.
+    """
+    source, store = open_source(spark, source), Store(spark, target)
+    for tiers in (TIERS[:-1], TIERS):
+        entries = source.table("catalog_columns", F.col("tier").isin(*tiers))
+        load_catalog(store, entries, source.table("catalog_links"))
+    views = [
+        view.withColumns({"hop": F.lit(hop), "report": F.lit(report)})
+        for (hop, report), view in catalog_views(store.require(CATALOG)).items()
+    ]
+    ends = ("from", "to")
+    return union_all(views, fill=True).select(
+        "hop",
+        "report",
+        *(f"{end}_{name}" for end in ends for name in ("owner", "table", "column")),
+        *_LINK_KEY,
+        *(f"{end}_{name}" for end in ends for name in ("description", "comments")),
+        "mapping_comments",
+    )
+
+
+def catalog_views(catalog: Release) -> dict[tuple[str, str], DataFrame]:
+    """The six views of a stored catalog, which SQL users know as ``catalog_<hop>_<report>``.
+
+    A hop leads from one tier to the next. Its ``mapping`` lists the links between the two, its
+    ``no_target`` the feeding entries without such a link, and its ``no_source`` the fed ones.
+    """
+
+    def entries(tier: str, end: str) -> DataFrame:
+        stored = catalog.read(f"{tier}_columns", _STORED_ENTRIES)
+        return stored.toDF(*(f"{end}_{name.removesuffix('_name')}" for name in stored.columns))
+
+    def unlinked(own: DataFrame, key: str, linked: DataFrame) -> DataFrame:
+        return own.join(linked.select(key).distinct(), key, "left_anti")
+
+    links = catalog.read("links", _STORED_LINKS).withColumnRenamed("comments", "mapping_comments")
+    (from_id, to_id), views = _LINK_KEY, {}
+    for tier, following in pairwise(TIERS):
+        hop, feeding, fed = f"{tier}_{following}", entries(tier, "from"), entries(following, "to")
+        views[hop, "mapping"] = links.join(feeding, from_id).join(fed, to_id)
+        views[hop, "no_target"] = unlinked(feeding, from_id, links.join(fed, to_id))
+        views[hop, "no_source"] = unlinked(fed, to_id, links.join(feeding, from_id))
+    return views
+
+
 def load_catalog(store: Store, entries: DataFrame, links: DataFrame) -> DataFrame:
     """Add new names and links to the catalog, all or nothing, and return each entry's outcome.
 
     Of entries with the same tier and names, the lowest ``id`` is loaded. Names that the catalog
     already holds keep their stored row and ``catalog_id``. What is refused is published beside the
-    catalog with the reason, as ``refused_entries`` and ``refused_links``.
+    catalog with the reason, as ``refused_entries`` and ``refused_links``. Afterwards the
+    :func:`catalog_views` show all loads so far.
     """
     _refuse_catalog_ids(entries.columns)
     held = store.current(CATALOG)
@@ -68,6 +125,8 @@ def load_catalog(store: Store, entries: DataFrame, links: DataFrame) -> DataFram
     tables["refused_links"] = resolved.where("reason IS NOT NULL").select(*links.columns, "reason")
     with store.publish(CATALOG) as release:
         release.write_all(tables)
+    for (hop, report), view in catalog_views(release).items():
+        view.createOrReplaceTempView(f"catalog_{hop}_{report}")
 
     fed = accepted.groupBy(F.col("from_id").alias("id")).agg(F.count_distinct("to_id").alias("fed"))
     return judged.join(fed, "id", "left").select(

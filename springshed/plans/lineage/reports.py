@@ -16,8 +16,9 @@ from springshed.sources.scratch import materialize
 _TABLE = ["tier", "owner_name", "table_name"]
 
 
-def catalog_entries(source: Source) -> DataFrame:
-    return upper_cased(source.table("catalog_columns"))
+def catalog_entries(source: Source, tiers: Sequence[str] = ()) -> DataFrame:
+    """The entries of the given tiers, which the scan picks out, or all entries."""
+    return upper_cased(source.table("catalog_columns", F.col("tier").isin(*tiers) if tiers else None))
 
 
 def mappings(source: Source) -> DataFrame:
@@ -30,8 +31,8 @@ def mappings(source: Source) -> DataFrame:
         .groupBy("from_id", "to_id")
         .agg(F.min("comments").alias("mapping_comments"))
     )
-    entries = catalog_entries(source).select("id", "tier", *NAMES, "description", "comments")
-    for end in ("from", "to"):
+    for end, tiers in (("from", TIERS[:-1]), ("to", TIERS[1:])):
+        entries = catalog_entries(source, tiers)
         named = entries.toDF(*(f"{end}_{name.removesuffix('_name')}" for name in entries.columns))
         links = join_skewed(links, named, [f"{end}_id"])
     next_tier = first_match({to: F.col("from_tier") == tier for tier, to in pairwise(TIERS)})
@@ -76,7 +77,7 @@ def lineage_no_source(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def _gaps(source: Source, tiers: Sequence[str], end: str, view: str) -> DataFrame:
     mapped = mappings(source).select(F.col(end).alias("id")).distinct()
-    entries = catalog_entries(source).where(F.col("tier").isin(*tiers))
+    entries = catalog_entries(source, tiers)
     gaps = entries.join(mapped, "id", "left_anti")
     for tier in tiers:
         gaps.where(F.col("tier") == tier).createOrReplaceTempView(f"lineage_{tier}_{view}")
@@ -87,7 +88,7 @@ def lineage_end_to_end(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Trace each legacy column to the derived columns it ends in, showing where the trail stops."""
     source = open_source(spark, source)
     mapped = materialize(mappings(source).select("from_tier", "from_id", "to_id", "to_column"))
-    legacy = catalog_entries(source).where("tier = 'legacy'")
+    legacy = catalog_entries(source, TIERS[:1])
     legacy = legacy.selectExpr("id AS legacy_id", "column_name AS legacy_column")
     first_hop = mapped.where("from_tier = 'legacy'").selectExpr(
         "from_id AS legacy_id", "to_id AS hosted_id"

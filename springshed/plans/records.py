@@ -132,7 +132,7 @@ def permit_points(source: Source) -> DataFrame:
 
 
 def areas_of_kind(source: Source, kind: str) -> DataFrame:
-    return source.table("areas").where(F.col("kind") == kind)
+    return source.table("areas", F.col("kind") == kind)
 
 
 def area_index(source: Source, kind: str) -> PolygonIndex:

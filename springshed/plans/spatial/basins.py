@@ -7,10 +7,10 @@ from springshed.functions.cleansing import plausible_date
 from springshed.functions.movement import snap_to_zero
 from springshed.operators.polygons import near_outlines
 from springshed.plans import records
-from springshed.plans.layers.erp_sites import MASTER_REFRESH
+from springshed.plans.layers.erp_sites import site_refresh_for
 from springshed.plans.layers.publishing import read_layer
 from springshed.plans.layers.specs import ERP_SITE
-from springshed.sources.reader import SourceLike, open_source
+from springshed.sources.reader import Source, SourceLike, open_source
 from springshed.sources.store import Store
 
 _COMPLIANCE_FIELDS = ("review_date", "item_number", "item_type", "item_stage")
@@ -20,18 +20,24 @@ def basin_sites(spark: SparkSession, source: SourceLike, target: str | None = No
     """List the published site rows that lie in a basin, and offer them as view ``basin_sites``.
 
     Exemptions and forestry are left out. The site layer is built first if the target has none.
-    ``longitude`` and ``latitude`` hold metres, which is what the view's users expect.
+    ``longitude`` and ``latitude`` hold metres, which is what the view's users expect. The view also
+    has the ``shape``, for map clients.
     """
-    source, store = open_source(spark, source), Store(spark, target)
-    release = store.current(ERP_SITE.name) or MASTER_REFRESH.run(spark, source, store)
+    view = basin_view(open_source(spark, source), Store(spark, target))
+    view.createOrReplaceTempView("basin_sites")
+    return view.drop("shape")
+
+
+def basin_view(source: Source, store: Store) -> DataFrame:
+    """The rows of :func:`basin_sites` with their ``shape``."""
+    refresh = site_refresh_for(store)
+    release = refresh.built(store) or refresh.run(source.spark, source, store)
     sites = records.under_basin_review(read_layer(release, ERP_SITE))
     attributes = [name for name in ERP_SITE.attributes if name not in _COMPLIANCE_FIELDS]
     in_basins = records.area_index(source, "basin").join(sites)
-    view = in_basins.selectExpr(
-        "area_id", "objectid", *attributes, "shape.x AS longitude", "shape.y AS latitude"
+    return in_basins.selectExpr(
+        "shape", "area_id", "objectid", *attributes, "shape.x AS longitude", "shape.y AS latitude"
     )
-    view.createOrReplaceTempView("basin_sites")
-    return view
 
 
 def basin_permit_summary(spark: SparkSession, source: SourceLike) -> DataFrame:

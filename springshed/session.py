@@ -14,6 +14,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
 SETTINGS = {
     # Joins on hot keys count on adaptive execution to split oversized partitions.
     "spark.sql.adaptive.enabled": "true",
@@ -21,9 +23,7 @@ SETTINGS = {
     # Recording a Python call site for each column expression makes plans far slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams remember every key they have seen, which is more than executor memory holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ SKIPPABLE = {"parquet.block.row.count.limit": "131072", "parquet.page.row.count.
 # Bits of each cell number that take part in the map order: 65,536 cells along either axis.
 MAP_ORDER_BITS = 16
 
+# The most key ranges that are handed to a scan.
+MAX_SCAN_RANGES = 64
+
 
 def sorted_ranges(rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
     """Sort rows across partitions, even if most of them are equal in ``order_by``.
@@ -33,6 +38,21 @@ def lookup_options(keys: Sequence[str]) -> dict[str, str]:
     return options | {f"parquet.bloom.filter.enabled#{key}": "true" for key in keys[1:]}
 
 
+def near_keys(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Narrow a table that is sorted by an integer ``key`` to ranges that hold all wanted keys.
+
+    A few keys then cost a few pages. However many there are, only the ends of a bounded number of
+    ranges are collected. ``wanted`` is read twice, and the exact join is left to the caller.
+    """
+    keys = wanted.select(key).dropna()
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return stored.limit(0)
+    part = F.width_bucket(key, F.lit(float(lowest)), F.lit(highest + 1.0), MAX_SCAN_RANGES)
+    ranges = keys.groupBy(part).agg(F.min(key), F.max(key)).collect()
+    return stored.where(reduce(or_, (F.col(key).between(low, high) for _, low, high in ranges)))
+
+
 def map_order(cell_x: str = "cell_x", cell_y: str = "cell_y") -> Column:
     """A grid cell's place on the Z-order curve, along which nearby cells mostly stay together."""
     bits = [

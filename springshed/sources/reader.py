@@ -1,7 +1,7 @@
 """Source tables, read with their declared schemas from a folder, a snapshot or a database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -19,6 +19,9 @@ from springshed.sources.store import Store
 # The dataset under which a store records its complete snapshots.
 SNAPSHOT_RUN = "snapshot"
 
+# Dictionaries whose files are no larger than this are broadcast without decoding them first.
+_HAND_MADE_BYTES = 2**18
+
 
 def blanks_as_null(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Turn empty text and NaN into null, in the given top-level columns or in all."""
@@ -58,11 +61,20 @@ class Source(ABC):
     def found_schema(self, name: str) -> StructType:
         """The schema that a table really has, in the declared types where they are equivalent."""
 
-    def table(self, name: str) -> DataFrame:
-        """A table ready for use: empty text and NaN are null."""
+    @abstractmethod
+    def state(self, names: Sequence[str]) -> str:
+        """A text that names this source and changes when any of the tables does."""
+
+    def table(self, name: str, where: Column | None = None) -> DataFrame:
+        """A table ready for use: empty text and NaN are null.
+
+        ``where`` filters the values as they are stored, so that the scan itself can apply it. A
+        later filter on a text or decimal column cannot reach the scan through the cleaning.
+        """
         if name not in self._tables:
-            self._tables[name] = blanks_as_null(self.stored(name))
-        return self._tables[name]
+            self._tables[name] = self.stored(name)
+        stored = self._tables[name]
+        return blanks_as_null(stored if where is None else stored.where(where))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """A table as a stream of arriving rows, cleaned like :meth:`table`."""
@@ -114,6 +126,11 @@ class FolderSource(Source):
     def found_schema(self, name: str) -> StructType:
         return self.spark.read.parquet(self.location(name).path).schema
 
+    def state(self, names: Sequence[str]) -> str:
+        paths = [self.location(name).path for name in names]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         location = self.location(name)
         # File streams refuse the path of a single file, but accept a pattern that matches it.
@@ -122,7 +139,10 @@ class FolderSource(Source):
         return blanks_as_null(reader.option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
     def _read_lookup(self, name: str) -> DataFrame:
-        return broadcast_if_small(self.table(name), self.location(name))
+        # These tables are typed in by hand and do not grow with the records.
+        is_small = self.location(name).size() <= _HAND_MADE_BYTES
+        table = self.table(name)
+        return F.broadcast(table) if is_small else broadcast_if_small(table, self.location(name))
 
 
 class SnapshotSource(FolderSource):
@@ -163,7 +183,7 @@ class DatabaseSource(Source):
 
     def stored(self, name: str) -> DataFrame:
         schema = StructType.fromDDL(SCHEMAS[name])
-        lowest, highest = self._key_range(name, schema.names[0])
+        lowest, highest, _ = self._key_figures(name)
         rows = self._load(
             name,
             partitionColumn=schema.names[0],
@@ -181,14 +201,18 @@ class DatabaseSource(Source):
             schema.add(field.name, wanted if _stands_for(found, wanted) else found)
         return schema
 
-    def _key_range(self, name: str, key: str) -> tuple[int, int]:
-        """A key's lowest and highest value, which the database works out itself."""
+    def state(self, names: Sequence[str]) -> str:
+        """Databases keep no common record of changes, so edits within rows go unnoticed."""
+        return str([self.options["url"], *map(self._key_figures, names)])
+
+    def _key_figures(self, name: str) -> list[int]:
+        """The leading key's lowest and highest value and the row count, as the database has them."""
+        key = StructType.fromDDL(SCHEMAS[name]).names[0]
         spelling = {column.lower(): column for column in self._load(name).columns}.get(key, key)
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         column = dialects.get(self.options["url"]).quoteIdentifier(spelling)
-        extremes = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {name}) t"
-        lowest, highest = self._load(extremes).first()
-        return int(lowest or 0), int(highest or 0)
+        figures = f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT(*) AS total"
+        return [int(figure or 0) for figure in self._load(f"(SELECT {figures} FROM {name}) t").first()]
 
     def _load(self, name: str, **options) -> DataFrame:
         return self.spark.read.load(format="jdbc", dbtable=name, **self.options, **options)
@@ -208,6 +232,9 @@ class CombinedSource(Source):
     def found_schema(self, name: str) -> StructType:
         return self._holder(name).found_schema(name)
 
+    def state(self, names: Sequence[str]) -> str:
+        return str([self._holder(name).state([name]) for name in names])
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         return self._holder(name).stream(name, files_per_batch)
 

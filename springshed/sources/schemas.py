@@ -79,6 +79,11 @@ SCHEMAS = {
         upland_wetland string, project_location string, last_review_date timestamp_ntz,
         has_notification string, comments string, shape {SHAPE}
     """,
+    "wma_areas": f"wma_id bigint, wma_nm string, shape {SHAPE}",
+    "proj_applications": "cur_id bigint, rcvd_dt timestamp_ntz, max_day_alloc_qty double",
+    "layer_releases": """
+        layer string, release_no int, objectid bigint, record_id bigint, x double, y double
+    """,
 }
 
 # Tables that the hosted permit system owns. The district keeps the others itself.

@@ -4,16 +4,21 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from springshed.errors import SpringshedError
 from springshed.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Parquet tables up to this many bytes are broadcast; larger ones are joined by shuffling.
+# A table is broadcast only within both limits: on its Parquet files, and on its rows in memory.
 BROADCAST_LIMIT_BYTES = 8 * 2**20
+BROADCAST_LIMIT_DECODED_BYTES = 32 * 2**20
+
+# What a hash table needs per row, besides the row.
+_ENTRY_BYTES = 48
 
 _open_scopes: list[list[OwnFolder]] = []
 
@@ -70,8 +75,30 @@ class WorkingTable:
 
 
 def broadcast_if_small(table: DataFrame, stored_at: Location) -> DataFrame:
-    """Mark a stored table for broadcasting if its files are within the limit."""
-    return F.broadcast(table) if stored_at.size() <= BROADCAST_LIMIT_BYTES else table
+    """Mark a stored table for broadcasting if it is within the limits, and else for shuffling.
+
+    Spark's own choice goes by file size, which says little about a table that compresses well.
+    """
+    if stored_at.size() <= BROADCAST_LIMIT_BYTES:
+        row_bytes = _ENTRY_BYTES + _decoded_bytes(F.struct("*"), table.schema)
+        if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_DECODED_BYTES:
+            return F.broadcast(table)
+    return table.hint("merge")
+
+
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        content = sum(_decoded_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(
+            value, F.lit(0.0), lambda total, each: total + _decoded_bytes(each, kind.elementType)
+        )
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    else:
+        return F.lit(8)
+    return 16 + F.coalesce(content, F.lit(0))
 
 
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:

@@ -13,6 +13,7 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 
 MARKERS = "_published"
 
+# How the run id of a release begins if it holds only what one batch of a stream has added.
+BATCH_RUN = "batch-"
+
 
 @dataclass(frozen=True)
 class Release:
@@ -89,7 +93,10 @@ class Store:
         self, dataset: str, table: str | None = None, schema: StructType | str | None = None
     ) -> DataFrame:
         """A table of the current release; by default the one that is named like the dataset."""
-        return self.require(dataset).read(table or dataset, schema)
+        release = self.require(dataset)
+        if release.run_id.startswith(BATCH_RUN):
+            raise PublishError(f"{dataset} is stored batch by batch; use StreamTable.read")
+        return release.read(table or dataset, schema)
 
     def is_from_run(self, dataset: str, run_id: str) -> bool:
         """Whether the dataset's current release was published by the given run."""
@@ -117,14 +124,17 @@ class Store:
         self,
         run: str,
         writers: Mapping[str, Callable[[Release], object]],
+        inputs: str,
         run_id: str | None = None,
     ) -> None:
         """Publish several datasets independently, then record under ``run`` that all are done.
 
-        Datasets that the same run id has published are skipped. The default id changes only when a
-        run completes, so calling again after a stop or a failure does just the work that is left.
+        ``inputs`` describes all that the writers depend on. Datasets that the same run id has
+        published from the same inputs are skipped. The default id changes only when a run
+        completes, so calling again after a stop or a failure does just the work that is left.
         """
         run_id = run_id or f"{run}-{self._next_number(run)}"
+        run_id += f"-{sha256(inputs.encode()).hexdigest()[:12]}"
         failures: dict[str, Exception] = {}
 
         def attempt(dataset: str) -> None:

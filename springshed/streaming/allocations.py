@@ -36,6 +36,7 @@ def stream_site_allocation_totals(
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    merged_copy: bool = False,
 ) -> DataFrame:
     """Keep running totals of the water allowed per site and year.
 
@@ -62,4 +63,4 @@ def stream_site_allocation_totals(
 
     allocations = open_source(spark, source).stream("allocations", files_per_batch)
     run_stream(allocations.withColumn("reason", first_match(faults)), store, DATASET, add_batch)
-    return TOTALS.read(store)
+    return TOTALS.result(store, merged_copy)

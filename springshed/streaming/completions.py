@@ -58,6 +58,7 @@ def stream_latest_completion(
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    merged_copy: bool = False,
 ) -> DataFrame:
     """Keep each well's latest completion report; an older one that arrives late changes nothing."""
     source, store = open_source(spark, source), Store(spark, target)
@@ -67,7 +68,7 @@ def stream_latest_completion(
 
     reports = _dated_reports(source, files_per_batch).select("stn_id", *RECENCY)
     run_stream(reports, store, LATEST_COMPLETIONS.dataset, merge_batch)
-    return LATEST_COMPLETIONS.read(store)
+    return LATEST_COMPLETIONS.result(store, merged_copy)
 
 
 def stream_monthly_completions(
@@ -76,6 +77,7 @@ def stream_monthly_completions(
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    merged_copy: bool = False,
 ) -> DataFrame:
     """Count distinct completions by month and county, revising past months for late reports."""
     source, store = open_source(spark, source), Store(spark, target)
@@ -95,4 +97,4 @@ def stream_monthly_completions(
 
     new = first_arrivals(reports.where("cmplnc_item_id IS NOT NULL"))
     run_stream(new, store, MONTHLY_COMPLETIONS.dataset, count_new, output_mode="update")
-    return MONTHLY_COMPLETIONS.read(store)
+    return MONTHLY_COMPLETIONS.result(store, merged_copy)

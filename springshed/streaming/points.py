@@ -36,11 +36,11 @@ def stream_well_inventory_layer(
     """Append arriving inventory rows to a stored layer, with ids above all earlier ones."""
     store = Store(spark, target)
 
-    def append(batch: DataFrame, release: Release) -> None:
+    def append(arrivals: DataFrame, release: Release) -> None:
         earlier = reversed(store.releases(INVENTORY_LAYER.dataset))
         next_ids = (next_id(read_layer(batch, WELL_INVENTORY), "objectid") for batch in earlier)
         first_id = next((unused for unused in next_ids if unused > 1), 1)
-        write_layer(release, WELL_INVENTORY, inventory_rows(batch), first_id)
+        write_layer(release, WELL_INVENTORY, inventory_rows(arrivals), first_id)
 
     inventory = open_source(spark, source).stream("well_inv", files_per_batch)
     run_stream(inventory, store, INVENTORY_LAYER.dataset, append)

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from springshed.operators.locate import locate
 from springshed.plans import records
+from springshed.sources.layout import near_keys
 from springshed.sources.reader import SourceLike, open_source
 from springshed.sources.store import Release, Store
 from springshed.streaming.runner import FILES_PER_BATCH, StreamTable, first_arrivals, run_stream
 
 DATASET = "stream_project_station"
-WAITING = "waiting_links"
+
+# The links that a batch tried to match. Those with a null in ``stations`` still wait.
+LINKS = "links"
 
 
 def project_totals(links: DataFrame) -> DataFrame:
@@ -23,8 +26,7 @@ def project_totals(links: DataFrame) -> DataFrame:
     )
 
 
-# Every station, and each link when it first arrives. Only links have a ``cur_id``.
-ARRIVALS = StreamTable(DATASET, "arrivals", "cur_id bigint, stn_id bigint, x double, y double")
+STATIONS = StreamTable(DATASET, "stations", "stn_id bigint, x double, y double", sorted_by="stn_id")
 PROJECTS = StreamTable(
     DATASET,
     "projects",
@@ -39,12 +41,14 @@ def stream_project_station(
     target: str | None = None,
     *,
     files_per_batch: int = FILES_PER_BATCH,
+    merged_copy: bool = False,
 ) -> DataFrame:
     """Keep each project's lowest station, its point and the number of its stations current.
 
     A link whose station has not arrived waits in a stored table for as long as it takes. The two
     sides meet in an ordinary join per batch, which unlike a stream-stream join can split the work
-    for a station with very many links.
+    for a station with very many links. Earlier stations are stored in order, and only those near
+    the ids that the batch asks for are read.
     """
     source, store = open_source(spark, source), Store(spark, target)
     links = source.stream("proj_stations", files_per_batch).select("cur_id", "stn_id").dropna()
@@ -54,15 +58,16 @@ def stream_project_station(
     stations = locate(stations, records.current_pair()).select("stn_id", "shape.x", "shape.y")
 
     def match(batch: DataFrame, release: Release) -> None:
-        new = ARRIVALS.add(store, release, batch)
-        known = ARRIVALS.read(store).unionByName(new).where("cur_id IS NULL").drop("cur_id")
-        open_links = new.where("cur_id IS NOT NULL").select("cur_id", "stn_id")
+        arrivals = release.write("arrivals", batch)
+        new_stations = STATIONS.add(store, release, arrivals.where("cur_id IS NULL").drop("cur_id"))
+        open_links = arrivals.where("cur_id IS NOT NULL").select("cur_id", "stn_id")
+        known = near_keys(STATIONS.read(store), open_links, "stn_id").unionByName(new_stations)
         if previous := store.current(DATASET):
-            open_links = open_links.unionByName(previous.read(WAITING, open_links.schema))
-        release.write(WAITING, open_links.join(known, "stn_id", "left_anti"))
-        matched = open_links.join(known, "stn_id").withColumn("stations", F.lit(1))
-        PROJECTS.add(store, release, matched)
+            waiting = previous.read(LINKS).where("stations IS NULL")
+            open_links = open_links.union(waiting.select("cur_id", "stn_id"))
+        joined = open_links.join(known.withColumn("stations", F.lit(1)), "stn_id", "left")
+        PROJECTS.add(store, release, release.write(LINKS, joined).where("stations = 1"))
 
     both = first_arrivals(links).unionByName(stations, allowMissingColumns=True)
     run_stream(both, store, DATASET, match, output_mode="update")
-    return PROJECTS.read(store)
+    return PROJECTS.result(store, merged_copy)

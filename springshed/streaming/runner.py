@@ -1,17 +1,20 @@
 """Running a stream so that each batch is published exactly once, and reading what it published."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from springshed.session import empty_table
-from springshed.sources.store import Release, Store
+from springshed.session import SETTINGS, STATE_STORE_SETTING, empty_table
+from springshed.sources.layout import SKIPPABLE, sorted_ranges
+from springshed.sources.store import BATCH_RUN, Release, Store
 
 FILES_PER_BATCH = 1000
 
-# A merged table is written out whole once in this many batches, so that reading it stays cheap.
+# This many batches are compacted into one snapshot, as many such snapshots into the next, and so on.
+# So a table stays cheap to read, and a row is rewritten only a logarithmic number of times.
 BATCHES_PER_SNAPSHOT = 16
 
 
@@ -29,26 +32,40 @@ def run_stream(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id}"
+        run_id = f"{'whole-' if output_mode == 'complete' else BATCH_RUN}{batch_id}"
         if store.is_from_run(dataset, run_id):
             batch.write.format("noop").mode("append").save()
             return
         with store.publish(dataset, run_id) as release:
             write_batch(batch, release)
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", (store.root / dataset / "_checkpoint").path)
-        .trigger(availableNow=True)
-        .foreachBatch(publish)
-        .start()
-    )
+    with _state_on_disk(stream.sparkSession):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", (store.root / dataset / "_checkpoint").path)
+            .trigger(availableNow=True)
+            .foreachBatch(publish)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have streams that start in the block keep their state in RocksDB, unless the session chose."""
+    is_unset = spark.conf.get(STATE_STORE_SETTING, None) is None
+    if is_unset:
+        spark.conf.set(STATE_STORE_SETTING, SETTINGS[STATE_STORE_SETTING])
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch where it first arrives; for update mode.
 
@@ -72,42 +89,56 @@ class StreamTable:
     """A table to which every batch of a stream adds rows, at a cost that depends on the batch only.
 
     Without ``merge`` the rows are simply appended. With it, rows that share a key are merged when
-    the table is read; it must give the same result for any order and grouping of the rows.
+    the table is read; it must give the same result for any order and grouping of the rows. With
+    ``sorted_by`` each part is stored in that order, so that a search for a few keys reads little.
     """
 
     dataset: str
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    sorted_by: str | None = None
 
     def add(self, store: Store, release: Release, rows: DataFrame) -> DataFrame:
         """Write a batch's rows into its release, and return them as stored."""
-        added = release.write(self.name, self.merge(rows) if self.merge else rows)
-        if self.merge and release.number % BATCHES_PER_SNAPSHOT == 0:
-            release.write(self._snapshot, self.merge(self._parts(store).unionByName(added)))
+        added, span = self._write(release, self.name, rows), 1
+        while release.number % (span * BATCHES_PER_SNAPSHOT) == 0:
+            span *= BATCHES_PER_SNAPSHOT
+        if span > 1 and (self.merge or self.sorted_by):
+            earlier = self._parts(store, store.releases(self.dataset)[1 - span :])
+            self._write(release, f"{self._snapshot}{span}", earlier.unionByName(added))
         return added
 
     def read(self, store: Store) -> DataFrame:
         """The table as of the last published batch."""
-        parts = self._parts(store)
+        parts = self._parts(store, store.releases(self.dataset))
         return self.merge(parts) if self.merge else parts
 
+    def result(self, store: Store, merged_copy: bool) -> DataFrame:
+        """Like :meth:`read`. A ``merged_copy`` is first published, whole, as ``<dataset>_merged``."""
+        if not merged_copy:
+            return self.read(store)
+        with store.publish(f"{self.dataset}_merged") as release:
+            return release.write(f"{self.dataset}_merged", self.read(store))
+
     @property
     def _snapshot(self) -> str:
-        return f"{self.name}_snapshot"
-
-    def _parts(self, store: Store) -> DataFrame:
-        paths = self._paths(store.releases(self.dataset))
+        return f"{self.name}_last_"
+
+    def _write(self, release: Release, table: str, rows: DataFrame) -> DataFrame:
+        rows = self.merge(rows) if self.merge else rows
+        if self.sorted_by:
+            return release.write(table, sorted_ranges(rows, [self.sorted_by]), SKIPPABLE)
+        return release.write(table, rows)
+
+    def _parts(self, store: Store, releases: Sequence[Release]) -> DataFrame:
+        """What the releases added, from the newest backwards in the longest snapshots there are."""
+        paths, left = [], len(releases)
+        while left > 0:
+            release = releases[left - 1]
+            snapshot = next((t for t in release.tables() if t.startswith(self._snapshot)), None)
+            paths.append((release.folder / (snapshot or self.name)).path)
+            left -= int(snapshot.removeprefix(self._snapshot)) if snapshot else 1
         if not paths:
             return empty_table(store.spark, self.schema)
         return store.spark.read.schema(self.schema).parquet(*paths)
-
-    def _paths(self, releases: Sequence[Release]) -> list[str]:
-        """The latest snapshot, if there is one, and all that was added since."""
-        paths = []
-        for release in reversed(releases):
-            snapshot = release.folder / self._snapshot
-            if self.merge and snapshot.exists():
-                return [*paths, snapshot.path]
-            paths.append((release.folder / self.name).path)
-        return paths

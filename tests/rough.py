@@ -18,8 +18,20 @@ REQUIRED = {
     "areas": {"area_id", "kind"},
     "catalog_columns": {"id", "tier"},
     "land_projects": {"objectid"},
+    "wma_areas": {"wma_id"},
+    "proj_applications": {"cur_id"},
+    "layer_releases": {"release_no", "objectid"},
+}
+KEYED = {
+    "projects",
+    "stations",
+    "code_dict",
+    "areas",
+    "catalog_columns",
+    "land_projects",
+    "wma_areas",
+    "proj_applications",
 }
-KEYED = {"projects", "stations", "code_dict", "areas", "catalog_columns", "land_projects"}
 
 # In each of these columns, one value takes over a third of the rows.
 HOT = {
@@ -30,6 +42,7 @@ HOT = {
     "allocations": ["site_id"],
     "well_inv": ["inv_id"],
     "catalog_links": ["to_id"],
+    "layer_releases": ["record_id"],
 }
 
 ODD_TEXTS = ["", " ", "-", "A--C-", "A-B-C-D-E", "x\ny", "é" * 31, "𝒲" * 8]

@@ -16,10 +16,12 @@ from pyspark.sql.types import StructType
 from springshed.jobs import Job, equivalent_sql, over_records
 from springshed.sources.schemas import SCHEMAS
 
-ASSIGNED_IDS = {"objectid", "row_id", "catalog_id"}
+ASSIGNED_IDS = {"objectid", "row_id", "catalog_id", "from_catalog_id", "to_catalog_id"}
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

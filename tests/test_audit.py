@@ -1,16 +1,19 @@
 """The stored audit table and what is made from it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from springshed.errors import DataError
 from springshed.operators.integrity import append_attributes
 from springshed.plans.audit import diagnostics
+from springshed.plans.layers.all_layers import all_layers_refresh
 from springshed.plans.layers.erp_sites import erp_sites_refresh
+from springshed.plans.layers.search import find_by_key, find_in_window, read_index
 from springshed.plans.layers.specs import WELL_PERMITS
 from springshed.plans.layers.well_permits import well_permits_refresh
 from springshed.plans.spatial.basins import basin_sites
 from springshed.sources.store import Store
-from tests.support import assert_matches_sql, frame, tuples
+from tests.support import assert_matches_sql, data_folder, frame, rows_scanned, tuples
 
 
 @pytest.fixture(scope="module")
@@ -63,5 +66,29 @@ def test_the_basin_view_reads_the_published_sites(spark, small, target):
     ids = erp_sites_refresh(spark, small, target).select("objectid", "site_id")
     basin_sites(spark, small, target)
     assert Store(spark, target).current("erp_site").number == 1
-    assert_matches_sql(spark.table("basin_sites"), basin_sites, small)
+    assert_matches_sql(spark.table("basin_sites").drop("shape"), basin_sites, small)
+    assert tuples(spark.sql("SELECT DISTINCT shape.x = longitude FROM basin_sites")) == [(True,)]
     assert spark.table("basin_sites").select(ids.columns).subtract(ids).isEmpty()
+
+
+def test_the_basin_view_does_not_take_a_placeholder_for_the_site_layer(spark, small, target):
+    all_layers_refresh(spark, small, target, refreshes=["well_inventory"])
+    assert_matches_sql(basin_sites(spark, small, target), basin_sites, small)
+    assert not Store(spark, target).read("erp_site", "erp_site_62_330").isEmpty()
+
+
+def test_searches_read_little_of_the_audit_and_of_its_index(spark, target):
+    diagnostics.well_permit_diagnostics(spark, data_folder("sf0.1"), target)
+    layer, release = diagnostics.AUDIT, Store(spark, target).current(diagnostics.AUDIT.name)
+    audit, index = release.read(layer.name), read_index(release, layer)
+    for field in layer.indexed:
+        value = audit.dropna(subset=field).orderBy(F.xxhash64(field)).first()[field]
+        if isinstance(value, str):
+            found, entries = find_by_key(release, layer, field, value), F.col("text") == value
+        else:
+            found = find_in_window(release, layer, field, (value.x, value.y, value.x, value.y))
+            entries = (F.col("x") == value.x) & (F.col("y") == value.y)
+        entries = index.where((F.col("field") == field) & entries)
+        expected = [row.row_id for row in audit.select("row_id", field).collect() if row[1] == value]
+        assert sorted(row.row_id for row in found.collect()) == sorted(expected)
+        assert rows_scanned(found) < audit.count() / 5 and rows_scanned(entries) < index.count() / 10

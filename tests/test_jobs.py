@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from springshed.jobs import JOBS, equivalent_sql
 from tests.support import ASSIGNED_IDS, assert_matches_sql, run_sql
@@ -13,20 +14,38 @@ TABLES = ("medium", "rough", "empty")
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # Columns within whose values an assigned id is unique.
-ID_SCOPES = ("layer", "view_name", "area_id")
+ID_SCOPES = ("layer", "view_name", "area_id", "search", "window_id", "from_catalog_id", "to_catalog_id")
+
+
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def guarded_writes():
+    """Hold the plan of every table that a job writes to the same rule as that of its result."""
+    write = DataFrameWriter.parquet
+
+    def guarded(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", guarded)
+        yield
 
 
 def check_job(spark, name: str, folder: str) -> None:
     job = JOBS[name]
     result = job(spark, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_scalable(result)
     rows = result.toArrow()
     if sql := equivalent_sql(job):
         assert_matches_sql(rows, job, folder)
         stated = run_sql(folder, f"DESCRIBE {sql}")["column_name"].to_pylist()
         for assigned in ASSIGNED_IDS & set(rows.column_names) - set(stated):
-            key = [column for column in (assigned, *ID_SCOPES) if column in rows.column_names]
+            key = [column for column in {assigned, *ID_SCOPES} if column in rows.column_names]
             ids = rows.select(key).drop_null()
             assert ids.group_by(key).aggregate([]).num_rows == ids.num_rows
 

@@ -36,6 +36,7 @@ def test_a_later_load_adds_only_new_names_and_links(spark, tmp_path, target):
     assert refused == [(2, "duplicate"), (4, "too long"), (5, "bad tier")]
     reasons = tuples(release.read("refused_links").select("from_id", "reason"))
     assert reasons == [(None, "null end"), (1, "unknown end"), (2, "refused end")]
+    assert spark.table("catalog_hosted_derived_no_target").first().from_catalog_id == 2
 
     second = write_tables(
         tmp_path / "second",
@@ -53,6 +54,9 @@ def test_a_later_load_adds_only_new_names_and_links(spark, tmp_path, target):
     names = [tuples(rows.select("catalog_id", "column_name")) for rows in held]
     assert names == [[(1, "DEPTH")], [(2, "DEPTH")], [(3, "FEET")]]
     assert tuples(release.read("links")) == [(1, 2, "a"), (2, 3, None)]
+    for hop, link in [("legacy_hosted", ("DEPTH", "DEPTH")), ("hosted_derived", ("DEPTH", "FEET"))]:
+        assert tuples(spark.sql(f"SELECT from_column, to_column FROM catalog_{hop}_mapping")) == [link]
+        assert all(spark.table(f"catalog_{hop}_{gap}").isEmpty() for gap in ("no_target", "no_source"))
 
 
 def test_supplied_catalog_ids_are_refused(spark, small, target):
@@ -83,12 +87,28 @@ def test_a_repeated_migration_copies_each_shape_once_and_unchanged(spark, small,
     stored = release.read(migration.LAYER).orderBy("source_objectid").toArrow()
     originals = sorted(read_rows(small, "land_projects"), key=lambda row: row["objectid"])
     assert stored["shape"].to_pylist() == [row["shape"] for row in originals]
-    assert stored["wma"].null_count < sum(not row["wma"] for row in originals)
+    assert stored["wma"].null_count == sum(not row["wma"] for row in originals)
     assert ("Units", "Acres") in tuples(release.read("value_lists"))
     for check in (migration.domain_violations, migration.subtype_violations):
         assert_matches_sql(release.read(check.__name__), check, small)
 
 
+def test_a_field_map_of_attributes_alone_keeps_ids_and_shapes(spark, small, target):
+    migration.land_projects_migration(spark, small, target, field_map=[("name", "title")])
+    with pytest.raises(SchemaError, match="twice"):
+        migration.land_projects_migration(spark, small, target, field_map=[("name", "Shape")])
+    assert Store(spark, target).read(migration.LAYER).columns == ["source_objectid", "title", "shape"]
+
+
+def test_filled_areas_outlive_a_migration_and_never_count_as_recorded(spark, small, target):
+    migration.land_projects_migration(spark, small, target)
+    first = migration.land_wma_assignment(spark, small, target)
+    assert not first.where("wma IS NOT NULL AND basis != 'recorded'").isEmpty()
+    migration.land_projects_migration(spark, small, target)
+    held = Store(spark, target).read(migration.ASSIGNED_LAYER).select(first.columns)
+    assert tuples(held) == tuples(first) == tuples(migration.land_wma_assignment(spark, small, target))
+
+
 @pytest.mark.parametrize(
     "check, dataset", [(key_violations, "key_checked"), (orphan_references, "reference_checked")]
 )

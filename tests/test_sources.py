@@ -106,6 +106,12 @@ def test_a_snapshot_is_usable_only_when_complete_and_resumes(spark, rough, empty
     source_snapshot_extract(spark, recovered, target)
     assert recovered.read == ["stations"]
 
+    with pytest.raises(PublishError):
+        source_snapshot_extract(spark, FlakySource(spark, empty, ["projects"]), target)
+    changed = FlakySource(spark, rough)
+    source_snapshot_extract(spark, changed, target)
+    assert sorted(changed.read) == sorted(PERMIT_SYSTEM_TABLES)
+
     with pytest.raises(PublishError):
         source_snapshot_extract(spark, FlakySource(spark, empty, ["projects"]), target)
     snapshot = open_source(spark, target)

@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from springshed.errors import PublishError
+from springshed.session import STATE_STORE_SETTING
 from springshed.sources.files import Location
+from springshed.sources.layout import near_keys
 from springshed.sources.schemas import SCHEMAS
 from springshed.sources.store import Store
 from springshed.streaming import allocations, completions, points, project_stations, runner
-from tests.support import assert_matches_sql, read_rows, settings
+from tests.support import assert_matches_sql, read_rows, rows_scanned, settings, tuples
 
 STREAMED_TABLES = {
     points.stream_well_inventory_layer: ["well_inv"],
@@ -71,3 +74,31 @@ def test_counted_and_quarantined_allocations_add_up(spark, rough, target):
     counted = totals.groupBy().sum("row_count").first()[0]
     set_aside = allocations.QUARANTINE.read(Store(spark, target)).count()
     assert 0 < set_aside == len(read_rows(rough, "allocations")) - counted
+
+
+def test_a_plain_session_gets_state_on_disk_and_outside_readers_a_merged_copy(spark, small, target):
+    job, dataset = completions.stream_monthly_completions, completions.MONTHLY_COMPLETIONS.dataset
+    with settings(spark, {STATE_STORE_SETTING: ""}):
+        spark.conf.unset(STATE_STORE_SETTING)
+        job(spark, small, target, merged_copy=True)
+        assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert "RocksDBStateStoreProvider" in Path(target, dataset, "_checkpoint/offsets/0").read_text()
+    assert_matches_sql(Store(spark, target).read(f"{dataset}_merged"), job, small)
+    with pytest.raises(PublishError, match="batch by batch"):
+        Store(spark, target).read(dataset, completions.MONTHLY_COMPLETIONS.name)
+
+
+def test_a_few_keys_read_little_of_a_compacted_history(spark, target, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_SNAPSHOT", 2)
+    store, table = Store(spark, target), project_stations.STATIONS
+    for batch in range(7):
+        with store.publish(table.dataset) as release:
+            ids = spark.range(batch, 140_000, 7)
+            table.add(store, release, ids.selectExpr("id AS stn_id", "0D AS x", "0D AS y"))
+    history = table.read(store)
+    assert len({Path(file).parent for file in history.inputFiles()}) == 3
+    assert history.count() == history.distinct().count() == 140_000
+    wanted = spark.range(5, 140_000, 50_000).toDF("stn_id")
+    near = near_keys(history, wanted, "stn_id")
+    assert tuples(near.join(wanted, "stn_id").select("stn_id")) == tuples(wanted)
+    assert rows_scanned(near) < 14_000
