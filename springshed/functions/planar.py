@@ -170,18 +170,28 @@ def edge_distance(edge: Column, x: Column, y: Column) -> Column:
     return F.hypot(east - along * run, north - along * rise)
 
 
-def enclosed_area(edges: Column) -> Column:
-    """The absolute shoelace area of one ring, measured from its first vertex to keep precision."""
+def signed_area(edges: Column) -> Column:
+    """The shoelace area of one ring, positive if it turns counterclockwise.
+
+    It is measured from the first vertex to keep precision.
+    """
     origin = F.get(edges, 0)["x1"]
     strips = F.transform(
         edges,
         lambda edge: ((edge["x1"] - origin) + (edge["x2"] - origin)) * (edge["y2"] - edge["y1"]),
     )
-    return F.abs(array_sum(strips)) / 2
+    return array_sum(strips) / 2
+
+
+def enclosed_area(edges: Column) -> Column:
+    return F.abs(signed_area(edges))
 
 
 def crossing_heights(edges: Column) -> Column:
-    """The heights at which any two of the edges cross; a height may be listed repeatedly."""
+    """The heights at which any two of the edges cross.
+
+    Edges meet in level bands, and a pair only in the band where the higher of the two begins.
+    """
 
     def height(a: Column, b: Column) -> Column:
         a_run, a_rise = a["x2"] - a["x1"], a["y2"] - a["y1"]
@@ -189,26 +199,25 @@ def crossing_heights(edges: Column) -> Column:
         offset = (b["x1"] - a["x1"]) * b_rise - (b["y1"] - a["y1"]) * b_run
         return a["y1"] + a_rise * F.try_divide(offset, a_run * b_rise - a_rise * b_run)
 
-    def within(band: Column) -> Column:
-        def with_later_edges(a: Column, index: Column) -> Column:
-            crossed = F.filter(F.slice(band, index + 2, F.size(band)), lambda b: edges_cross(a, b))
-            return F.transform(crossed, lambda b: height(a, b))
-
-        return F.flatten(F.transform(band, with_later_edges))
+    def within(south: Column, north: Column) -> Column:
+        def begins_here(edge: Column) -> Column:
+            return (edge_box(edge)["min_y"] > south) & (edge_box(edge)["min_y"] <= north)
 
-    return F.flatten(F.transform(level_bands(edges), within))
+        def comes_from_below(edge: Column) -> Column:
+            return (edge_box(edge)["min_y"] <= south) & (edge_box(edge)["max_y"] > south)
 
+        def crossings(fresh: Column, passing: Column) -> Column:
+            def with_others(a: Column, index: Column) -> Column:
+                others = F.concat(passing, F.slice(fresh, 1, index))
+                crossed = F.filter(others, lambda b: edges_cross(a, b))
+                return F.transform(crossed, lambda b: height(a, b))
 
-def level_bands(edges: Column) -> Column:
-    """Edges grouped into level bands, so that a long outline is not compared all against all."""
+            return F.flatten(F.transform(fresh, with_others))
 
-    def band(south: Column, north: Column) -> Column:
-        return F.filter(
-            edges,
-            lambda edge: (edge_box(edge)["max_y"] >= south) & (edge_box(edge)["min_y"] <= north),
-        )
+        band = F.array(F.filter(edges, begins_here), F.filter(edges, comes_from_below))
+        return with_value(band, lambda both: crossings(both[0], both[1]))
 
     per_band = F.greatest(F.ceil(2 * F.sqrt(F.size(edges))), F.lit(24))
     cuts = F.filter(F.sort_array(edges["y1"]), lambda _, index: (index + 1) % per_band == 0)
     limits = F.concat(F.lit([float("-inf")]), F.array_distinct(cuts), F.lit([float("inf")]))
-    return consecutive(limits, band)
+    return F.flatten(consecutive(limits, within))

@@ -1,15 +1,15 @@
 """Polygons against polygons: which ones meet, and how much area they share."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from springshed.functions import planar
+from springshed.operators.boxes import CROWD, meeting_boxes
 from springshed.operators.grid import CELL, box_cells
-from springshed.operators.joins import join_skewed
 from springshed.operators.polygons import PolygonIndex, outlines
-
-# The shapes of a crowded cell are compared in groups of about this many, on different tasks.
-SHAPES_PER_TASK = 128
+from springshed.sources.scratch import materialize
 
 # Pieces thinner than this many metres are rounding noise between edges that coincide.
 SLIVER_M = 1e-6
@@ -18,42 +18,47 @@ SLIVER_M = 1e-6
 def intersecting_pairs(shapes: DataFrame, key: str, size: float) -> DataFrame:
     """Keys ``a`` < ``b`` of the shapes that cover a common location; touching counts.
 
-    Two shapes do so exactly if their outlines meet or one covers a whole ring of the other, and for
-    that one vertex per ring is proof enough. ``size`` should be about that of a typical shape.
+    Two shapes do so exactly if their outlines meet or one covers a vertex of the other. Both show
+    in a grid cell that they share, whose side ``size`` should be about that of a typical shape.
     """
-    index = PolygonIndex.build(shapes, [key], size).stored()
-    first_vertices = F.transform(planar.usable_rings(F.col("shape")), lambda ring: F.get(ring, 0))
-    vertices = shapes.select(F.col(key).alias("inner"), F.explode(first_vertices).alias("vertex"))
-    nested = index.join(vertices, "vertex").where(F.col(key) != F.col("inner"))
-    nested = nested.select(F.least(key, "inner").alias("a"), F.greatest(key, "inner").alias("b"))
-    return _meeting_outlines(index, key).unionByName(nested).distinct()
-
-
-def _meeting_outlines(index: PolygonIndex, key: str) -> DataFrame:
-    cells = index.on_outline().select(*CELL, F.struct(key, "box", "edges").alias("part"))
-    shared = cells.groupBy(*CELL).count().where("count > 1")
-    cells = join_skewed(cells, shared, CELL)
-    groups = F.ceil(F.col("count") / SHAPES_PER_TASK)
-    once = cells.select(
-        *CELL, F.pmod(F.xxhash64(f"part.{key}"), groups).alias("group"), F.col("part").alias("a")
-    )
-    in_every_group = cells.select(
-        *CELL, F.explode(F.sequence(F.lit(0), groups - 1)).alias("group"), F.col("part").alias("b")
-    )
+    index = PolygonIndex.build(shapes, [key], size)
     a, b = F.col("a"), F.col("b")
+
+    def covers_a_vertex(outer: Column, inner: Column) -> Column:
+        return F.exists(inner["edges"], lambda edge: index.covers(outer, edge["x1"], edge["y1"]))
+
     edges_meet = F.exists(
         a["edges"], lambda edge: F.exists(b["edges"], lambda other: planar.edges_meet(edge, other))
     )
-    # The work is in the comparisons, not the bytes, so the partitions must not be coalesced.
-    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        once.repartition(tasks, *CELL, "group")
-        .join(in_every_group.hint("merge"), [*CELL, "group"])
-        .where((a[key] < b[key]) & planar.boxes_meet(a["box"], b["box"]) & edges_meet)
+        meeting_boxes(materialize(index.cells), CELL, key)
+        .where(covers_a_vertex(a, b) | covers_a_vertex(b, a) | edges_meet)
         .select(a[key].alias("a"), b[key].alias("b"))
+        .distinct()
     )
 
 
+def self_crossing(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the rows in whose ``ring`` two edges cross.
+
+    The edges of a short ring are compared on the spot, and those of a long one where their boxes
+    meet. Either way a pair is tested once.
+    """
+    edges, is_long = planar.ring_edges(F.col("ring")), F.size("ring") > CROWD
+
+    def has_crossing(each: Column) -> Column:
+        def crosses_an_earlier(edge: Column, index: Column) -> Column:
+            return F.exists(F.slice(each, 1, index), lambda other: planar.edges_cross(edge, other))
+
+        return F.size(F.filter(each, crosses_an_earlier)) > 0
+
+    short = rings.where(~is_long & planar.with_value(edges, has_crossing)).select(*keys)
+    items = rings.where(is_long).select(*keys, F.posexplode(edges).alias("number", "edge"))
+    pairs = meeting_boxes(items.withColumn("box", planar.edge_box(F.col("edge"))), keys, "number")
+    crossing = pairs.where(planar.edges_cross(F.col("a.edge"), F.col("b.edge")))
+    return short.union(crossing.select("a.*").select(*keys).distinct())
+
+
 def area_shares(shapes: DataFrame, key: str, regions: PolygonIndex) -> DataFrame:
     """The ``share`` of each shape's area that lies in each region it reaches into.
 

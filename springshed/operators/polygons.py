@@ -5,7 +5,7 @@ shape into cells. A cell keeps only the edges that pass through it, and one bit
 the others, so testing a point costs the same for a triangle as for a basin of 3,000 vertices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
@@ -101,14 +101,19 @@ class PolygonIndex:
             *self.keys, *CELL, F.explode(F.array_compact(F.array(on_outline))).alias("on_outline")
         )
 
-    def _covers(self, x: Column, y: Column) -> Column:
+    def covers(self, row: Column, x: Column, y: Column) -> Column:
+        """Whether a location lies in the cell of an index row, given as a struct, and in its shape."""
+        in_cell = (row["cell_x"] == F.floor(x / self.size)) & (row["cell_y"] == F.floor(y / self.size))
+        return in_cell & self._covers(x, y, row.getField)
+
+    def _covers(self, x: Column, y: Column, field: Callable[[str], Column] = F.col) -> Column:
         """Whether the shape of an index row covers a location in that row's cell.
 
         This counts the edges east of the location. The cell's own are tested directly. For the
         others ``odd`` gives the count on the south line, and on the way up to the location it
         changes only where one of them joins an edge of the cell.
         """
-        south = F.col("cell_y") * self.size
+        south = field("cell_y") * self.size
 
         def is_passed(vertex_x: Column, vertex_y: Column) -> Column:
             return (vertex_x > x) & ((vertex_y > south) != (vertex_y > y))
@@ -117,10 +122,10 @@ class PolygonIndex:
             one_end_passed = is_passed(edge["x1"], edge["y1"]) != is_passed(edge["x2"], edge["y2"])
             return planar.passes_east_of(edge, x, y) != one_end_passed
 
-        edges = F.col("edges")
-        inside = F.col("odd") != planar.odd_count(edges, flips)
+        edges = field("edges")
+        inside = field("odd") != planar.odd_count(edges, flips)
         on_ring = F.exists(edges, lambda edge: planar.on_edge(edge, x, y))
-        return planar.box_holds(F.col("box"), x, y) & ((F.size(edges) == 0) | inside | on_ring)
+        return planar.box_holds(field("box"), x, y) & ((F.size(edges) == 0) | inside | on_ring)
 
 
 def near_outlines(

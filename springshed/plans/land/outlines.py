@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from springshed.functions import planar
 from springshed.functions.cleansing import all_matches
-from springshed.operators.overlay import area_shares, intersecting_pairs
+from springshed.operators.overlay import area_shares, intersecting_pairs, self_crossing
 from springshed.operators.polygons import PolygonIndex
 from springshed.plans import records
 from springshed.sources.reader import SourceLike, open_source
@@ -64,23 +64,10 @@ def land_shape_defects(spark: SparkSession, source: SourceLike) -> DataFrame:
         "too few vertices": F.array_size(F.array_distinct(ring)) < 3,
     }
     plain = rings.select(*key, F.explode(all_matches(defects)).alias("defect"))
-    crossing = _self_crossing(rings, key).withColumn("defect", F.lit("crosses itself"))
+    crossing = self_crossing(rings, key).withColumn("defect", F.lit("crosses itself"))
     return plain.unionByName(crossing)
 
 
-def _self_crossing(rings: DataFrame, key: list[str]) -> DataFrame:
-    """The keys of rings in which two edges cross. Only edges at the same height are compared."""
-    bands = planar.with_value(planar.ring_edges(F.col("ring")), planar.level_bands)
-    return (
-        rings.select(*key, F.explode(bands).alias("band"))
-        .select(*key, "band", F.explode("band").alias("a"))
-        .select(*key, "a", F.explode("band").alias("b"))
-        .where(planar.edges_cross(F.col("a"), F.col("b")))
-        .select(key)
-        .distinct()
-    )
-
-
 def stations_in_land_projects(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Pair every station with each land project whose outline covers it."""
     source = open_source(spark, source)
