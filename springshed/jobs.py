@@ -7,14 +7,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from springshed.plans.allocations import averages, totals
-from springshed.plans.audit import diagnostics, moves
+from springshed.plans.audit import diagnostics, moves, searches
 from springshed.plans.coordinates import conversion, cross_checks, station_quality
 from springshed.plans.fieldwork import depth_model, planning, use_model
 from springshed.plans.integrity import checks
 from springshed.plans.land import migration, outlines
 from springshed.plans.layers import (
     all_layers,
+    comparison,
+    directory,
     erp_sites,
+    export,
     layouts,
     legacy_layers,
     maintenance,
@@ -48,11 +51,15 @@ JOBS: dict[str, Job] = {
         well_inventory.well_inventory_refresh,
         well_inventory.well_inventory_conform,
         well_permits.well_permits_refresh,
+        comparison.refresh_point_losses,
+        directory.well_tag_directory,
+        export.map_layers_export,
         diagnostics.well_permit_diagnostics,
         diagnostics.diagnostic_shape_views,
         diagnostics.diagnostic_attribute_export,
         diagnostics.diagnostic_move_endpoints,
         diagnostics.movement_lines_layer,
+        searches.diagnostic_lookup_layout,
         moves.diagnostic_summary,
         moves.largest_moves_per_county,
         moves.move_direction_profile,
@@ -67,6 +74,7 @@ JOBS: dict[str, Job] = {
         cross_checks.duplicate_station_clusters,
         cross_checks.township_outliers,
         cross_checks.inventory_station_reconcile,
+        cross_checks.nearest_inventory_records,
         station_quality.lost_station_coordinates,
         station_quality.station_coordinate_status,
         station_quality.station_format_salvage,
@@ -89,6 +97,7 @@ JOBS: dict[str, Job] = {
         outlines.land_project_overlaps,
         outlines.land_basin_overlay,
         catalog.lineage_catalog_load,
+        catalog.lineage_catalog_reports,
         reports.lineage_mapping,
         reports.lineage_no_target,
         reports.lineage_no_source,
