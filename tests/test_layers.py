@@ -1,7 +1,10 @@
 """What refreshes store besides their result, and how they behave when something goes wrong."""
 
+import json
+from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -18,9 +21,12 @@ from springshed.plans.layers.all_layers import (
     layer_width_forecast,
     register_layer_views,
 )
+from springshed.plans.layers.comparison import compare_releases
+from springshed.plans.layers.directory import well_tag_directory
 from springshed.plans.layers.erp_sites import erp_site_subsets_refresh, erp_sites_refresh
 from springshed.plans.layers.publishing import write_layer
 from springshed.plans.layers.reg_stations import reg_stations_refresh
+from springshed.plans.layers.search import find_by_key
 from springshed.plans.layers.specs import WELL_INVENTORY
 from springshed.plans.layers.well_inventory import (
     CONFORMED_DATASET,
@@ -28,8 +34,12 @@ from springshed.plans.layers.well_inventory import (
     well_inventory_refresh,
 )
 from springshed.plans.layers.well_permits import well_permits_refresh
+from springshed.sources.schemas import SCHEMAS
 from springshed.sources.store import Store
+from tests import examples
+from tests.examples import X, Y, at, links, numbered, permit
 from tests.support import (
+    arrow_table,
     assert_same_rows,
     data_folder,
     read_rows,
@@ -101,7 +111,22 @@ def test_the_old_rules_lose_good_utm_stations(spark, small, job, key):
     assert_same_rows(job(spark, small, old_rules=True).drop("objectid"), kept)
 
 
-def test_a_full_run_resumes_after_a_failure(spark, rough, one_project, target):
+def test_a_restart_does_only_the_refreshes_that_are_left(spark, one_project, target):
+    store, chosen = Store(spark, target), ["erp_site", "well_inventory"]
+
+    def inventory_release_after_a_failure() -> int:
+        with pytest.raises(PublishError, match="failed for erp_site$"):
+            all_layers_refresh(spark, one_project, target, refreshes=chosen, strict=True)
+        return store.current("well_inventory").number
+
+    assert inventory_release_after_a_failure() == inventory_release_after_a_failure() == 2
+    arrived = arrow_table(SCHEMAS["well_inv"], [{"inv_id": 1}])
+    pq.write_table(arrived, f"{one_project}/well_inv.parquet")
+    assert inventory_release_after_a_failure() == 3
+    assert store.read("well_inventory").count() == 1
+
+
+def test_a_run_after_a_failure_keeps_nothing_of_another_source(spark, rough, one_project, target):
     store = Store(spark, target)
     with pytest.raises(PublishError, match="failed for erp_site$"):
         all_layers_refresh(
@@ -111,7 +136,7 @@ def test_a_full_run_resumes_after_a_failure(spark, rough, one_project, target):
     created = {name: store.read(name).dtypes for name in REFRESHES}
 
     counts = {row.layer: row[1:] for row in all_layers_refresh(spark, rough, target).collect()}
-    assert [store.current(name).number for name in REFRESHES] == [2, 2, 2, 2]
+    assert [store.current(name).number for name in REFRESHES] == [2, 2, 3, 2]
     assert {name: store.read(name).dtypes for name in REFRESHES} == created
 
     def figures(job, condition: str = "true") -> tuple:
@@ -125,7 +150,7 @@ def test_a_full_run_resumes_after_a_failure(spark, rough, one_project, target):
             for name in ("40a_4", "40a_44", "62_330", "forestry")
         },
         "reg_station": figures(reg_stations_refresh),
-        "well_inventory": (0, 0, 0),
+        "well_inventory": figures(well_inventory_refresh),
         "well_permits": figures(well_permits_refresh),
     }
     reports = union_all(
@@ -133,18 +158,16 @@ def test_a_full_run_resumes_after_a_failure(spark, rough, one_project, target):
         for name, refresh in REFRESHES.items()
     )
     assert_same_rows(
-        layer_width_forecast(spark, rough).where("layer != 'well_inventory'"),
+        layer_width_forecast(spark, rough),
         reports.groupBy("layer", "field", "width").agg(F.count("*"), F.max("value_length")),
     )
-    next_run = all_layers_refresh(spark, rough, target, refreshes=["well_inventory"])
-    assert next_run.where("layer = 'well_inventory'").first()[1:] == figures(well_inventory_refresh)
 
 
 def test_missing_layers_are_created_beside_those_that_exist(spark, one_project, target):
     erp_sites_refresh(spark, one_project, target)
     counts = tuples(all_layers_refresh(spark, one_project, target, refreshes=[]))
-    assert counts[0] == ("erp_site", 18, 12, 18)
-    assert [row[1:] for row in counts[1:]] == [(0, 0, 0)] * 7
+    filled = [("erp_site", 18, 12, 18), ("erp_site_40a_4", 9, 6, 9), ("erp_site_forestry", 9, 6, 9)]
+    assert len(counts) == 8 and [row for row in counts if any(row[1:])] == filled
     register_layer_views(Store(spark, target))
     assert tuples(spark.sql("SELECT count(shape) FROM erp_site")) == [(12,)]
 
@@ -176,6 +199,21 @@ def test_a_lookup_reads_little_of_the_layer(spark, target, key):
     assert rows_scanned(found) < len(values) / 10
 
 
+def test_the_published_inventory_and_tag_directory_answer_lookups_from_few_rows(spark, target):
+    directory = well_tag_directory(spark, data_folder("sf0.1"), target)
+    one_tag = directory.where(F.col("fluwid") == directory.first().fluwid)
+    assert 0 < rows_scanned(one_tag) < directory.count() / 10
+
+    release = Store(spark, target).current(WELL_INVENTORY.name)
+    records = read_rows(data_folder("sf0.1"), "well_inv")
+    for key in ("inv_id", "state_id"):
+        values = [record[key] for record in records]
+        wanted = next(filter(None, values[len(values) // 2 :]))
+        found = find_by_key(release, WELL_INVENTORY, key, wanted)
+        assert found.count() == values.count(wanted)
+        assert rows_scanned(found) < len(values) / 10
+
+
 def test_a_second_lookup_key_skips_most_of_the_layer_too(spark, target, many_partitions):
     fields = {"tag": StringType(), "number": StringType()}
     layer = Layer("permits", fields, lookup_keys=("tag", "number"))
@@ -219,6 +257,57 @@ def test_the_merge_keeps_ids_and_changes_nothing_the_second_time(spark, small, t
     assert inserted and not inserted & set(before.values())
 
 
+def test_a_merge_never_gives_out_the_id_of_a_deleted_row(spark, tmp_path, target):
+    def merge(number: int, *projects: dict) -> dict:
+        tables = {"projects": numbered("cur_id", *projects), "proj_stations": links((1, 1), (2, 2), (3, 1))}
+        stations = numbered("stn_id", at(0, 0), {})
+        source = write_tables(tmp_path / str(number), code_dict=examples.CODES, stations=stations, **tables)
+        maintenance.permit_points_merge(spark, source, target)
+        actions = Store(spark, target).read(maintenance.PERMIT_POINTS.name, "actions")
+        return {row.action: row.objectid for row in actions.collect()}
+
+    first = merge(1, permit(**at(0, 0)), permit(**at(0, 0)))
+    merge(2, permit())
+    assert merge(3, permit(), permit(), permit())["insert"] > max(first["keep"], first["delete"])
+
+
+def test_two_published_releases_show_a_lost_point(spark, tmp_path, target):
+    for number, second in enumerate([at(4, 3), {}]):
+        stations = numbered("stn_id", at(3, 4 + number), second, at(0, 0))
+        tables = examples.PERMITS | {"code_dict": examples.CODES, "stations": stations}
+        well_permits_refresh(spark, write_tables(tmp_path / str(number), **tables), target)
+    changes = compare_releases(*Store(spark, target).releases("well_permits"), "well_permits", ["permit_number"])
+    assert tuples(changes) == [
+        ("A", "moved", X + 3, Y + 4, X + 3, Y + 5, 1.0),
+        ("B", "lost", X + 4, Y + 3, None, None, None),
+    ]
+
+
+def test_older_layers_carry_their_attributes_and_report_wide_text(spark, tmp_path, target):
+    parties = [{"prty_role_tp_cd": examples.AGENT}, {"prty_role_tp_cd": examples.APPLICANT, "frst_nm": "N" * 21}]
+    project = {"fac_rule_id": examples.DAM_RULE, "full_app_no": "P", "prmt_wtr_alloc_qty": 5.0}
+    source = write_tables(
+        tmp_path / "source",
+        code_dict=examples.CODES,
+        projects=numbered("cur_id", project | {"parties": parties}),
+        proj_applications=[(1, datetime(2001, 2, 3), 9.0)],
+        proj_sites=[at(1, 2, site_id=1, cur_id=1)],
+        proj_stations=links((1, 1), (1, 1)),
+        stations=[at(3, 4, stn_id=1, stn_tp_cd=examples.WELL)],
+    )
+    features = legacy_layers.legacy_layers_refresh(spark, source, target).collect()
+    holder = {"cu_apnum": 1, "cu_permit": "P", "ownerfirst": "N" * 21}
+    received = {"appl_received": "2001-02-03T00:00:00.000"}
+    assert {row.layer: (row.x - X, row.y - Y, json.loads(row.attributes)) for row in features} == {
+        "mssw": (1, 2, {"permit_number": "P", "appl_first_name": "N" * 21, **received}),
+        "wup_permitted": (3, 4, {"owner_first_name": "N" * 21, "rule_type": "40A-4"}),
+        "wup_wells": (3, 4, {**holder, "pmtmaxgpd": 9.0, "pmtavggpd": 5.0, "well_key": 1}),
+    }
+    release = Store(spark, target).current(legacy_layers.DATASET)
+    assert release.read("mssw_too_wide").isEmpty()
+    assert release.read("wup_permitted_too_wide").first()[1:] == ("owner_first_name", "N" * 21, 21, 20)
+
+
 def test_older_layers_hold_each_site_permit_and_withdrawal_once(spark, rough, target):
     features = legacy_layers.legacy_layers_refresh(spark, rough, target)
     release = Store(spark, target).current(legacy_layers.DATASET)
