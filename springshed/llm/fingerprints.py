@@ -73,12 +73,15 @@ def with_fingerprints(docs: DataFrame, **options) -> DataFrame:
 
 def likeness(first: Column | str, second: Column | str, size: int = SKETCH_SIZE) -> Column:
     """Estimate from two fingerprints the share of all their phrases that both texts have."""
-    ours, theirs = (F.split(F.substring_index(side, ":", -1), "-") for side in (first, second))
 
-    def shared(lowest: Column) -> Column:
-        return F.size(F.array_intersect(lowest, F.array_intersect(ours, theirs))) / F.size(lowest)
+    def shared(sketches: Column) -> Column:
+        ours, theirs = sketches[0], sketches[1]
+        lowest = F.slice(F.sort_array(F.array_union(ours, theirs)), 1, size)
+        both = F.array_intersect(ours, theirs)
+        return bind(lowest, lambda names: F.size(F.array_intersect(names, both)) / F.size(names))
 
-    return bind(F.slice(F.sort_array(F.array_union(ours, theirs)), 1, size), shared)
+    sketches = (F.split(F.substring_index(side, ":", -1), "-") for side in (first, second))
+    return bind(F.array(*sketches), shared)
 
 
 def phrase_names(docs: DataFrame, min_bytes: int = MIN_PHRASE_BYTES) -> DataFrame:
