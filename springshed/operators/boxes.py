@@ -15,7 +15,7 @@ MAX_STRIPS = 32
 
 
 def meeting_boxes(items: DataFrame, group: Sequence[str], key: str) -> DataFrame:
-    """Rows ``a`` and ``b`` of one ``group`` whose ``box`` columns meet, once, the lower ``key`` first.
+    """Each pair ``a``, ``b`` of a ``group`` whose ``box`` columns meet, the lower ``key`` first.
 
     A crowded group is split into a grid whose cells are no smaller than its typical box, and so on
     until few boxes share a region or they all overlap. Boxes that lie apart therefore cost about
@@ -42,7 +42,7 @@ def meeting_boxes(items: DataFrame, group: Sequence[str], key: str) -> DataFrame
 
 
 def _in_sparse_regions(entries: DataFrame) -> Iterator[DataFrame]:
-    """The entries, level by level, of regions with a ``size`` above 1 that are not split further."""
+    """Level by level, the entries of regions with a ``size`` above 1 that are not split."""
     while True:
         regions = entries.groupBy("region").agg(F.count("*").alias("size"), *map(_strips, "xy"))
         splits = (F.col("size") > CROWD) & (F.col("x.count") * F.col("y.count") > 4)
@@ -55,7 +55,8 @@ def _in_sparse_regions(entries: DataFrame) -> Iterator[DataFrame]:
         for axis in "xy":
             first, last = (_strip(axis, F.col(f"item.box.{end}_{axis}")) for end in ("min", "max"))
             entries = entries.withColumn("strip", F.explode(F.sequence(first, last)))
-            region = F.col("region").withField("path", F.array_append("region.path", F.col("strip")))
+            path = F.array_append("region.path", F.col("strip"))
+            region = F.col("region").withField("path", path)
             begins = F.col(f"begins_{axis}") & (F.col("strip") == first)
             entries = entries.withColumns({"region": region, f"begins_{axis}": begins})
         entries = entries.select("region", "item", "begins_x", "begins_y")

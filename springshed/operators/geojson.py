@@ -49,7 +49,7 @@ def features(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _polygons(shape: Column) -> Column:
-    """A shape's closed rings as polygons: each outer ring counterclockwise, then its holes clockwise.
+    """A shape as polygons of closed rings: the outer one counterclockwise, its holes clockwise.
 
     Rings with under three distinct vertices are dropped. A ring is a hole if it starts inside an
     odd number of others, and goes with the smallest outer ring around its start.
@@ -65,7 +65,7 @@ def _polygons(shape: Column) -> Column:
 
     def encloses(outer: Column, inner: Column) -> Column:
         start, edges = inner["vertices"][0], planar.ring_edges(outer["vertices"])
-        inside = planar.with_value(edges, lambda e: planar.strictly_inside(e, start["x"], start["y"]))
+        inside = planar.strictly_inside(edges, start["x"], start["y"])
         return (outer["number"] != inner["number"]) & inside
 
     def turned(ring: Column, direction: int) -> Column:
@@ -75,9 +75,10 @@ def _polygons(shape: Column) -> Column:
     def nest(outers: Column, holes: Column) -> Column:
         def with_parent(hole: Column) -> Column:
             def fit(outer: Column) -> Column:
-                return F.struct(~encloses(outer, hole), F.abs(outer["area"]), outer["number"].alias("n"))
+                number = outer["number"].alias("number")
+                return F.struct(~encloses(outer, hole), F.abs(outer["area"]), number)
 
-            return hole.withField("parent", F.array_min(F.transform(outers, fit))["n"])
+            return hole.withField("parent", F.array_min(F.transform(outers, fit))["number"])
 
         def polygon(outer: Column, placed: Column) -> Column:
             own = F.filter(placed, lambda hole: hole["parent"] == outer["number"])
@@ -95,7 +96,8 @@ def _polygons(shape: Column) -> Column:
         def is_outer(ring: Column) -> Column:
             return ~planar.odd_count(rings, lambda other: encloses(other, ring))
 
-        return planar.with_value(F.filter(rings, is_outer), lambda outers: nest(outers, holes(outers)))
+        outer_rings = F.filter(rings, is_outer)
+        return planar.with_value(outer_rings, lambda outers: nest(outers, holes(outers)))
 
     kept = F.filter(planar.usable_rings(shape), lambda ring: F.size(F.array_distinct(ring)) >= 3)
     return planar.with_value(F.transform(kept, measured), sort_out)

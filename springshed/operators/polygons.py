@@ -102,8 +102,9 @@ class PolygonIndex:
         )
 
     def covers(self, row: Column, x: Column, y: Column) -> Column:
-        """Whether a location lies in the cell of an index row, given as a struct, and in its shape."""
-        in_cell = (row["cell_x"] == F.floor(x / self.size)) & (row["cell_y"] == F.floor(y / self.size))
+        """Whether a location lies in the cell and the shape of an index row, given as a struct."""
+        column, line = F.floor(x / self.size), F.floor(y / self.size)
+        in_cell = (row["cell_x"] == column) & (row["cell_y"] == line)
         return in_cell & self._covers(x, y, row.getField)
 
     def _covers(self, x: Column, y: Column, field: Callable[[str], Column] = F.col) -> Column:

@@ -50,7 +50,9 @@ def value_lists(dictionary: DataFrame) -> DataFrame:
     return codes.selectExpr("domain_nm", "tp_dsc AS value").dropna()
 
 
-def migrated_rows(projects: DataFrame, field_map: Sequence[tuple[str, str]] | None = None) -> DataFrame:
+def migrated_rows(
+    projects: DataFrame, field_map: Sequence[tuple[str, str]] | None = None
+) -> DataFrame:
     """The projects' ids, mapped attributes and shapes. By default every attribute is mapped."""
     (old_id, shape), renamed = CARRIED_FIELDS, RENAMED_FIELDS | dict(CARRIED_FIELDS)
     field_map = field_map or [(name, renamed.get(name, name)) for name in projects.columns]

@@ -62,7 +62,8 @@ def all_layers_refresh(
         for name in refreshes
     }
     if writers:
-        store.publish_all("refresh", writers, str([source.state(tables), strict, old_rules]), run_id)
+        inputs = str([source.state(tables), strict, old_rules])
+        store.publish_all("refresh", writers, inputs, run_id)
     return layer_counts(store)
 
 

@@ -23,13 +23,19 @@ def refresh_point_losses(spark: SparkSession, source: SourceLike) -> DataFrame:
     releases = rows.select("layer", "release_no").distinct().withColumn("following", following)
     points = _record_points(rows, record)
     before = points.join(materialize_lookup(releases.dropna()), ["layer", "release_no"]).selectExpr(
-        "layer", "following AS release_no", "record_id", "release_no AS previous_release_no", "point"
+        "layer",
+        "following AS release_no",
+        "record_id",
+        "release_no AS previous_release_no",
+        "point",
     )
     return _changes(before, points, record)
 
 
-def compare_releases(before: Release, after: Release, layer: str, record: Sequence[str]) -> DataFrame:
-    """The same comparison for a layer in any two releases, whose rows ``record`` columns identify."""
+def compare_releases(
+    before: Release, after: Release, layer: str, record: Sequence[str]
+) -> DataFrame:
+    """The same comparison for a layer in any two releases; ``record`` identifies a record."""
 
     def points(release: Release) -> DataFrame:
         rows = release.read(layer).select(*record, "shape.x", "shape.y")

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from springshed.operators.joins import join_skewed, union_all
-from springshed.plans.layers.publishing import Refresh, read_layer
 from springshed.plans.layers.reg_stations import REG_STATION_REFRESH
 from springshed.plans.layers.well_inventory import WELL_INVENTORY_REFRESH
 from springshed.plans.layers.well_permits import WELL_PERMITS_REFRESH
@@ -25,12 +24,9 @@ def well_tag_directory(
     that the target lacks is built first.
     """
     source, store = open_source(spark, source), Store(spark, target)
-
-    def published(refresh: Refresh) -> DataFrame:
-        return read_layer(refresh.built(store) or refresh.run(spark, source, store), refresh.layer)
-
     refreshes = (REG_STATION_REFRESH, WELL_PERMITS_REFRESH, WELL_INVENTORY_REFRESH)
-    entries = directory_entries(*map_concurrently(spark, published, refreshes))
+    layers = map_concurrently(spark, lambda refresh: refresh.published(source, store), refreshes)
+    entries = directory_entries(*layers)
     with store.publish(DIRECTORY) as release:
         return release.write(DIRECTORY, sorted_ranges(entries, ["fluwid"]), SKIPPABLE)
 

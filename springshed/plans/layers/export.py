@@ -10,7 +10,6 @@ from springshed.operators import geojson
 from springshed.operators.joins import union_all
 from springshed.plans.audit.diagnostics import MOVEMENT_LINES, movement_lines_layer
 from springshed.plans.land import migration
-from springshed.plans.layers.publishing import read_layer
 from springshed.plans.layers.well_inventory import WELL_INVENTORY_REFRESH
 from springshed.plans.spatial.basins import basin_view
 from springshed.session import map_concurrently
@@ -32,11 +31,6 @@ class Export(NamedTuple):
     label: str
 
 
-def _inventory(source: Source, store: Store) -> DataFrame:
-    refresh = WELL_INVENTORY_REFRESH
-    return read_layer(refresh.built(store) or refresh.run(source.spark, source, store), refresh.layer)
-
-
 def _published_by(job: Callable, dataset: str) -> Callable[[Source, Store], DataFrame]:
     def rows(source: Source, store: Store) -> DataFrame:
         if store.current(dataset) is None:
@@ -48,7 +42,9 @@ def _published_by(job: Callable, dataset: str) -> Callable[[Source, Store], Data
 
 STANDARD_EXPORTS = {
     "basin_sites": Export(basin_view, ["objectid", "area_id"], "site_id", "project_name"),
-    "well_inventory_refresh": Export(_inventory, ["objectid"], "inv_id", "well_name"),
+    "well_inventory_refresh": Export(
+        WELL_INVENTORY_REFRESH.published, ["objectid"], "inv_id", "well_name"
+    ),
     "movement_lines_layer": Export(
         _published_by(movement_lines_layer, MOVEMENT_LINES), ["row_id"], "stn_id", "permit_number"
     ),
@@ -61,7 +57,9 @@ STANDARD_EXPORTS = {
 }
 
 
-def map_layers_export(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def map_layers_export(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Publish basin sites, the inventory, move lines and land projects as GeoJSON, and list them.
 
     Each layer becomes a folder of files with one feature per line. A layer that the target lacks is

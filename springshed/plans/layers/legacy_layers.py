@@ -103,9 +103,9 @@ def legacy_layers_refresh(
 
     ``mssw`` has the sites under the surface water rule and ``erp`` the other ERP sites.
     ``wup_permitted`` has each water-use permit at its lowest station, if it has one; ``wup_wells``
-    and ``wup_surface`` have its well and pump stations. The layers' fields differ, so the result gives
-    them as JSON ``attributes``. Text that is wider than its field is kept whole and listed in a
-    table ``<layer>_too_wide``.
+    and ``wup_surface`` have its well and pump stations. The layers' fields differ, so the result
+    gives them as JSON ``attributes``. Text that is wider than its field is kept whole and listed in
+    a table ``<layer>_too_wide``.
     """
     source = open_source(spark, source)
     source.check(TABLES)

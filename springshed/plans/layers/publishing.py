@@ -65,10 +65,12 @@ class Refresh:
     def report_table(self) -> str:
         return f"{self.layer.name}_too_wide"
 
-    def built(self, store: Store) -> Release | None:
-        """The current release, unless there is none or it is a placeholder."""
+    def published(self, source: Source, store: Store) -> DataFrame:
+        """The layer as the store holds it; it is built first if there is only a placeholder."""
         release = store.current(self.layer.name)
-        return release if release and release.run_id != PLACEHOLDER_RUN else None
+        if release is None or release.run_id == PLACEHOLDER_RUN:
+            release = self.run(store.spark, source, store)
+        return read_layer(release, self.layer)
 
     def run(
         self,

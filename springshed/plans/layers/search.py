@@ -46,7 +46,7 @@ def find_by_key(release: Release, layer: Layer, field: str, value: int | str) ->
 def find_in_window(
     release: Release, layer: Layer, field: str, window: tuple[float, float, float, float]
 ) -> DataFrame:
-    """The layer's rows whose indexed point is in ``(min_x, min_y, max_x, max_y)`` or on its edge."""
+    """The rows whose indexed point is in ``(min_x, min_y, max_x, max_y)`` or on its edge."""
     if field not in layer.indexed:
         raise ValueError(f"{layer.name} has no index on {field}")
     min_x, min_y, max_x, max_y = window

@@ -60,24 +60,24 @@ def permit_positions(source: Source) -> DataFrame:
     reported = permits.where("reported").join(reports, ["cur_id", "stn_id"])
     rows = union_all([reported, permits.where("NOT reported")], fill=True)
     rows = rows.join(_stations(source), "stn_id")
-    rows = list_entries(rows.join(_referenced_numbers(source, permits), "cur_id", "left"), "related")
+    rows = rows.join(_referenced_numbers(source, permits), "cur_id", "left")
     related = {
         "related_permit_1": F.try_element_at("numbers", "rltd_cur_id"),
         "related_permit_2": F.col("rltd_txt"),
         "cu_permit": F.try_element_at("numbers", "cup_cur_id"),
     }
-    return rows.withColumns(related).drop("numbers", "reported", "rltd_cur_id", "cup_cur_id")
+    return list_entries(rows, "related").withColumns(related).drop("numbers")
 
 
 def _lowest_stations(source: Source, reports: DataFrame) -> DataFrame:
-    """Each ``cur_id`` with its lowest ``stn_id``, and whether that station is ``reported`` for it."""
+    """Each ``cur_id`` with its lowest ``stn_id``, and whether it has ``reported`` on that."""
     links = source.table("proj_stations").selectExpr("cur_id", "stn_id", "false AS is_report")
     pairs = links.union(reports.selectExpr("cur_id", "stn_id", "true")).dropna()
     pairs = pairs.groupBy("cur_id", "stn_id").agg(
         F.bool_and("is_report").alias("unlinked"), F.bool_or("is_report").alias("reported")
     )
-    linked = pairs.where("NOT unlinked").groupBy("cur_id")
-    return linked.agg(F.min("stn_id").alias("stn_id"), F.min_by("reported", "stn_id").alias("reported"))
+    lowest = F.min("stn_id").alias("stn_id"), F.min_by("reported", "stn_id").alias("reported")
+    return pairs.where("NOT unlinked").groupBy("cur_id").agg(*lowest)
 
 
 def _referenced_numbers(source: Source, permits: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from springshed.functions.cleansing import first_match
 from springshed.operators.graph import reachable
 from springshed.operators.joins import join_optional, join_skewed
-from springshed.plans.lineage.catalog import NAMES, TIERS, upper_cased
+from springshed.plans.lineage.catalog import TIERS, upper_cased
 from springshed.sources.reader import Source, SourceLike, open_source
 from springshed.sources.scratch import materialize
 
@@ -18,7 +18,8 @@ _TABLE = ["tier", "owner_name", "table_name"]
 
 def catalog_entries(source: Source, tiers: Sequence[str] = ()) -> DataFrame:
     """The entries of the given tiers, which the scan picks out, or all entries."""
-    return upper_cased(source.table("catalog_columns", F.col("tier").isin(*tiers) if tiers else None))
+    chosen = F.col("tier").isin(*tiers) if tiers else None
+    return upper_cased(source.table("catalog_columns", chosen))
 
 
 def mappings(source: Source) -> DataFrame:

@@ -8,7 +8,6 @@ from springshed.functions.movement import snap_to_zero
 from springshed.operators.polygons import near_outlines
 from springshed.plans import records
 from springshed.plans.layers.erp_sites import site_refresh_for
-from springshed.plans.layers.publishing import read_layer
 from springshed.plans.layers.specs import ERP_SITE
 from springshed.sources.reader import Source, SourceLike, open_source
 from springshed.sources.store import Store
@@ -30,9 +29,7 @@ def basin_sites(spark: SparkSession, source: SourceLike, target: str | None = No
 
 def basin_view(source: Source, store: Store) -> DataFrame:
     """The rows of :func:`basin_sites` with their ``shape``."""
-    refresh = site_refresh_for(store)
-    release = refresh.built(store) or refresh.run(source.spark, source, store)
-    sites = records.under_basin_review(read_layer(release, ERP_SITE))
+    sites = records.under_basin_review(site_refresh_for(store).published(source, store))
     attributes = [name for name in ERP_SITE.attributes if name not in _COMPLIANCE_FIELDS]
     in_basins = records.area_index(source, "basin").join(sites)
     return in_basins.selectExpr(

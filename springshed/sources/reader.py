@@ -129,7 +129,8 @@ class FolderSource(Source):
     def state(self, names: Sequence[str]) -> str:
         paths = [self.location(name).path for name in names]
         files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(files.agg(digest).first()[0])
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         location = self.location(name)
@@ -206,13 +207,14 @@ class DatabaseSource(Source):
         return str([self.options["url"], *map(self._key_figures, names)])
 
     def _key_figures(self, name: str) -> list[int]:
-        """The leading key's lowest and highest value and the row count, as the database has them."""
+        """The leading key's extremes and the row count, which the database works out itself."""
         key = StructType.fromDDL(SCHEMAS[name]).names[0]
         spelling = {column.lower(): column for column in self._load(name).columns}.get(key, key)
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         column = dialects.get(self.options["url"]).quoteIdentifier(spelling)
         figures = f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT(*) AS total"
-        return [int(figure or 0) for figure in self._load(f"(SELECT {figures} FROM {name}) t").first()]
+        found = self._load(f"(SELECT {figures} FROM {name}) t").first()
+        return [int(figure or 0) for figure in found]
 
     def _load(self, name: str, **options) -> DataFrame:
         return self.spark.read.load(format="jdbc", dbtable=name, **self.options, **options)

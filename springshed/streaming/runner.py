@@ -13,8 +13,8 @@ from springshed.sources.store import BATCH_RUN, Release, Store
 
 FILES_PER_BATCH = 1000
 
-# This many batches are compacted into one snapshot, as many such snapshots into the next, and so on.
-# So a table stays cheap to read, and a row is rewritten only a logarithmic number of times.
+# This many batches are compacted into a snapshot, as many snapshots into a larger one, and so on.
+# A table then stays cheap to read, and a row is rewritten only a logarithmic number of times.
 BATCHES_PER_SNAPSHOT = 16
 
 
@@ -55,7 +55,7 @@ def run_stream(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams that start in the block keep their state in RocksDB, unless the session chose."""
+    """Keep the state of streams that start in the block in RocksDB, unless told otherwise."""
     is_unset = spark.conf.get(STATE_STORE_SETTING, None) is None
     if is_unset:
         spark.conf.set(STATE_STORE_SETTING, SETTINGS[STATE_STORE_SETTING])
@@ -115,7 +115,7 @@ class StreamTable:
         return self.merge(parts) if self.merge else parts
 
     def result(self, store: Store, merged_copy: bool) -> DataFrame:
-        """Like :meth:`read`. A ``merged_copy`` is first published, whole, as ``<dataset>_merged``."""
+        """Like :meth:`read`. A ``merged_copy`` is first published as ``<dataset>_merged``."""
         if not merged_copy:
             return self.read(store)
         with store.publish(f"{self.dataset}_merged") as release:

@@ -37,7 +37,9 @@ LABELS = {
     CROPS: "Crops",
     TOWN: "Town",
 }
-CODES = [(code, None, label, "Issued" if code == ISSUED else None) for code, label in LABELS.items()]
+CODES = [
+    (code, None, label, "Issued" if code == ISSUED else None) for code, label in LABELS.items()
+]
 
 
 class Example(NamedTuple):
@@ -66,7 +68,10 @@ def numbered(key: str, *rows: dict) -> list[dict]:
 
 def boxes(*corners: tuple) -> list:
     return rings(
-        *([(X + w, Y + s), (X + e, Y + s), (X + e, Y + n), (X + w, Y + n)] for w, s, e, n in corners)
+        *(
+            [(X + w, Y + s), (X + e, Y + s), (X + e, Y + n), (X + w, Y + n)]
+            for w, s, e, n in corners
+        )
     )
 
 
@@ -80,7 +85,9 @@ def timeline(decided: datetime | None, expires: datetime | None) -> dict:
 
 def permit(**more) -> dict:
     dates = timeline(datetime(2020, 1, 10, 15), datetime(2020, 6, 30))
-    return {"fac_rule_id": WELL_RULE, "proj_stg_cd": ISSUED, "proj_rcmmd_cd": APPROVE} | dates | more
+    return {
+        "fac_rule_id": WELL_RULE, "proj_stg_cd": ISSUED, "proj_rcmmd_cd": APPROVE
+    } | dates | more
 
 
 def naming(*ids: int | None) -> list[dict]:
@@ -130,7 +137,15 @@ PERMITS = {
         {"cnty_id": 99},
     ),
     "proj_stations": links(
-        *((n, n) for n in range(1, 7)), (6, 7), (6, 7), (7, 8), (8, 8), (9, 1), (10, 1), (11, 0), (11, 1)
+        *((n, n) for n in range(1, 7)),
+        (6, 7),
+        (6, 7),
+        (7, 8),
+        (8, 8),
+        (9, 1),
+        (10, 1),
+        (11, 0),
+        (11, 1),
     ),
     "cmplnc_items": numbered(
         "cmplnc_item_id",
@@ -139,7 +154,9 @@ PERMITS = {
         report(2, 2, datetime(2020, 1, 7)),
         report(3, 4, datetime(20, 1, 1)),
     ),
-    "areas": [(1, "county", "Leon", boxes((-1, -1, 4, 4))), (2, "basin", "Gulf", boxes((-5, -25, 5, -15)))],
+    "areas": [
+        (1, "county", "Leon", boxes((-1, -1, 4, 4))), (2, "basin", "Gulf", boxes((-5, -25, 5, -15)))
+    ],
     "land_projects": numbered("objectid", {"shape": boxes((1, 1, 4, 3))}, {"shape": None}),
 }
 
@@ -154,7 +171,9 @@ PAIRS = {
         stored(OTHER_FORMAT, X, Y),
         stored(DMS, 900000.0, 330000.0),
     ),
-    "proj_sites": [(1, 1, None, 870000.0, 303000.0), (2, 1, None, -87.0, 30.0), (2, 1, None, -87.0, 30.0)],
+    "proj_sites": [
+        (1, 1, None, 870000.0, 303000.0), (2, 1, None, -87.0, 30.0), (2, 1, None, -87.0, 30.0)
+    ],
 }
 
 ALLOCATIONS = {
@@ -196,7 +215,9 @@ LINEAGE = {
         (6, "derived", "o", "m", "f", "text"),
         (7, "derived", "o", "m", "F"),
     ],
-    "catalog_links": [(1, 4, "y"), (1, 4, "x"), (2, 5), (3, 6), (4, 6), (5, 7), (6, 1), (5, 99), (None, 5)],
+    "catalog_links": [
+        (1, 4, "y"), (1, 4, "x"), (2, 5), (3, 6), (4, 6), (5, 7), (6, 1), (5, 99), (None, 5)
+    ],
 }
 
 # A square with a hole, one in that hole, one that touches its corner, and no shape.
@@ -233,15 +254,27 @@ LAND = {
 OWNERS = [{"prty_role_tp_cd": APPLICANT, "last_nm": "Own"}] * 2 + [{"prty_role_tp_cd": AGENT}]
 REGULATED = {
     "projects": [
-        {"cur_id": 7541, "parties": OWNERS, "full_app_no": "2B-073-123456789-1", "proj_stg_cd": ISSUED},
+        {
+            "cur_id": 7541,
+            "parties": OWNERS,
+            "full_app_no": "2B-073-123456789-1",
+            "proj_stg_cd": ISSUED,
+        },
         {"cur_id": 7542, "parties": OWNERS, "full_app_no": "plain"},
         {"cur_id": 7543, "parties": OWNERS[2:]},
     ],
     "stations": numbered(
         "stn_id",
-        at(9, 9, stn_tp_cd=WELL, nomnl_csng_dmtr_qty=4.0, fl_unq_well_id="T", inv_id=5) | first_at(1, 2),
+        at(
+            9, 9, stn_tp_cd=WELL, nomnl_csng_dmtr_qty=4.0, fl_unq_well_id="T", inv_id=5
+        ) | first_at(1, 2),
         {"stn_tp_cd": PUMP, "nomnl_csng_dmtr_qty": 4.0, "fl_unq_well_id": "T", "inv_id": 5},
-        {"stn_tp_cd": GAUGE, "nomnl_csng_dmtr_qty": 4.0, "fl_unq_well_id": "t", "mthd_dtrmn_cd": GPS},
+        {
+            "stn_tp_cd": GAUGE,
+            "nomnl_csng_dmtr_qty": 4.0,
+            "fl_unq_well_id": "t",
+            "mthd_dtrmn_cd": GPS,
+        },
     ),
     "proj_stations": [
         withdrawal(7541, 1, 1, srce_tp_cd=AQUIFER, en50_cd=1, pmp_intk_dmtr=6.0),
@@ -339,15 +372,36 @@ EXAMPLES = {
                 {"full_app_no": "C"},
             ),
             "proj_stations": links((1, 2), (1, 1), (2, 2)),
-            "stations": numbered("stn_id", {"mthd_dtrmn_cd": GPS}, stored(DD, -87.0, 30.0, cnty_id=1)),
+            "stations": numbered(
+                "stn_id", {"mthd_dtrmn_cd": GPS}, stored(DD, -87.0, 30.0, cnty_id=1)
+            ),
             "cmplnc_items": numbered(
-                "cmplnc_item_id", *[report(1, 1, None, 80.0)] * 2, report(1, 2, None, 9.0), report(2, 1, None, 9.0)
+                "cmplnc_item_id",
+                *[report(1, 1, None, 80.0)] * 2,
+                report(1, 2, None, 9.0),
+                report(2, 1, None, 9.0),
             ),
             "areas": PERMITS["areas"],
         },
         [("A", 1, "C", "see", "B", 80.0, "Issued", "Yes", "No", "No", "GPS", None, None)] * 2
         + [("A", 1, None, None, "B", 80.0, "Issued", "Yes", "No", "No", "GPS", None, None)] * 2
-        + [("B", 2, None, None, None, None, "Issued", "No", "Unknown", "Unknown", None, "Leon", 500000.0)],
+        + [
+            (
+                "B",
+                2,
+                None,
+                None,
+                None,
+                None,
+                "Issued",
+                "No",
+                "Unknown",
+                "Unknown",
+                None,
+                "Leon",
+                500000.0,
+            )
+        ],
         """permit_number, stn_id, related_permit_1, related_permit_2, cu_permit, wcr_well_depth,
            status, exemption, arc, wrca, location_method, well_county, x""",
     ),
@@ -423,9 +477,26 @@ EXAMPLES = {
         [
             (2, "current", "UTM", "Valid", "Valid", "Valid", "Valid", "Missing"),
             (2, "original", "UTM", "Valid", "Valid", "Valid", "Valid", "Valid"),
-            (5, "current", "Other/Unknown", "Invalid", *["Invalid: Unknown coord code"] * 2, "Invalid", "Missing"),
+            (
+                5,
+                "current",
+                "Other/Unknown",
+                "Invalid",
+                *["Invalid: Unknown coord code"] * 2,
+                "Invalid",
+                "Missing",
+            ),
             (5, "original", "Other/Unknown", "Invalid", *["Missing"] * 4),
-            (6, "current", "DMS", "Valid", "Invalid: Too small", "Invalid: Too large", "Invalid", "Missing"),
+            (
+                6,
+                "current",
+                "DMS",
+                "Valid",
+                "Invalid: Too small",
+                "Invalid: Too large",
+                "Invalid",
+                "Missing",
+            ),
             (6, "original", "DMS", "Valid", *["Missing"] * 4),
         ],
     ),
@@ -492,20 +563,29 @@ EXAMPLES = {
     ),
     "stacked_points": Example(
         {
-            "stations": numbered("stn_id", at(5, 5), at(0, 0), at(0, 0), at(0, 0), at(5, 5), at(1, 0), {}, {}),
+            "stations": numbered(
+                "stn_id", at(5, 5), at(0, 0), at(0, 0), at(0, 0), at(5, 5), at(1, 0), {}, {}
+            ),
             "proj_stations": links((1, 2), (1, 3), (1, 3), (2, 4), (3, 6)),
         },
         [(1, "UTM", 2, 0, X + 5, Y + 5), (2, "UTM", 3, 2, X, Y)],
     ),
     "duplicate_station_clusters": Example(
-        {"stations": numbered("stn_id", at(16, 8), at(0, 0), at(6, 8), at(26.001, 8), at(99, 0), at(99, 0))},
+        {
+            "stations": numbered(
+                "stn_id", at(16, 8), at(0, 0), at(6, 8), at(26.001, 8), at(99, 0), at(99, 0)
+            )
+        },
         [(1, 1, 3), (2, 1, 3), (3, 1, 3), (5, 5, 2), (6, 5, 2)],
     ),
     "township_outliers": Example(
         {
             "stations": numbered(
                 "stn_id",
-                *(at(east, 0, twnshp_id="1N", rng_id="2W") for east in (-14995, 0, 0, 10, 10, 15006)),
+                *(
+                    at(east, 0, twnshp_id="1N", rng_id="2W")
+                    for east in (-14995, 0, 0, 10, 10, 15006)
+                ),
                 *(at(east, 0, twnshp_id="1n", rng_id="2W") for east in (0, 0, 0, 90000)),
             )
         },
@@ -519,7 +599,11 @@ EXAMPLES = {
                 *(at(1000 * n, -1) for n in range(6)),
             )
         },
-        [(600, 3401, 4, 600, 3401, 2, 8), (601, 3400, 4, 600, 3401, 2, 8), (605, 3400, 4, 605, 3400, 1, 4)],
+        [
+            (600, 3401, 4, 600, 3401, 2, 8),
+            (601, 3400, 4, 600, 3401, 2, 8),
+            (605, 3400, 4, 605, 3400, 1, 4),
+        ],
     ),
     "inventory_station_reconcile": Example(
         {
@@ -552,7 +636,9 @@ EXAMPLES = {
             "stations": numbered("stn_id", stored(DD, -87.0, 30.0, inv_id=8), {"inv_id": 8}),
             "well_inv": [
                 {"inv_id": inv_id, "longitude": 870000.0, "latitude": 300000.0 + seconds}
-                for inv_id, seconds in [(None, 0), (9, 0), (9, 1), (8, 36), (7, 72), (6, 72), (6, 72)]
+                for inv_id, seconds in [
+                    (None, 0), (9, 0), (9, 1), (8, 36), (7, 72), (6, 72), (6, 72)
+                ]
             ],
         },
         [(1, 1, 9, 0.0, False), (1, 2, 8, 1108.0, True), (1, 3, 6, 2216.0, False)],
@@ -562,10 +648,15 @@ EXAMPLES = {
         {
             "projects": numbered("cur_id", {"fac_rule_id": DAM_RULE}, {"fac_rule_id": WELL_RULE}),
             "proj_sites": [
-                *numbered("site_id", *(at(east, 5000, cur_id=1) for east in (-1000, -1001, 0, 30, 5000))),
+                *numbered(
+                    "site_id", *(at(east, 5000, cur_id=1) for east in (-1000, -1001, 0, 30, 5000))
+                ),
                 at(0, 0, site_id=9, cur_id=2),
             ],
-            "areas": [(1, "basin", "a", boxes((0, 0, 9000, 9000))), (2, "county", "b", boxes((0, 0, 9, 9000)))],
+            "areas": [
+                (1, "basin", "a", boxes((0, 0, 9000, 9000))),
+                (2, "county", "b", boxes((0, 0, 9, 9000))),
+            ],
         },
         [(1, 1, 1000.0, False), (3, 1, 0.0, True), (4, 1, 30.0, True)],
     ),
@@ -608,7 +699,11 @@ EXAMPLES = {
         [
             *(("land", objectid, 600, 3400, True) for objectid in (1, 2, 3)),
             ("land", 3, 601, 3400, True),
-            *(("basin", 7, 600 + e, 3400 + n, bool(e or n)) for e in (-1, 0, 1) for n in (-1, 0, 1)),
+            *(
+                ("basin", 7, 600 + e, 3400 + n, bool(e or n))
+                for e in (-1, 0, 1)
+                for n in (-1, 0, 1)
+            ),
         ],
     ),
     "land_project_measures": Example(
@@ -683,10 +778,20 @@ EXAMPLES = {
     ),
     "undecodable_codes": Example(
         {
-            "projects": [{"cur_id": 1, "arc_cd": 99, "fac_rule_id": DD, "parties": [{"prty_role_tp_cd": 99}] * 2}],
+            "projects": [
+                {
+                    "cur_id": 1,
+                    "arc_cd": 99,
+                    "fac_rule_id": DD,
+                    "parties": [{"prty_role_tp_cd": 99}] * 2,
+                }
+            ],
             "stations": numbered("stn_id", {"crdnt_cd": UNLABELLED}, {"crdnt_cd": None}),
         },
-        [("projects", "prty_role_tp_cd", 99, "unknown code", 2), ("stations", "crdnt_cd", UNLABELLED, "no label", 1)],
+        [
+            ("projects", "prty_role_tp_cd", 99, "unknown code", 2),
+            ("stations", "crdnt_cd", UNLABELLED, "no label", 1),
+        ],
     ),
     "approx_heavy_keys": Example(
         {"allocations": [allocation(site, 1, 1, 1.0) for site in [*range(298), 5, 5, None, None]]},
@@ -705,10 +810,19 @@ EXAMPLES = {
             (8, None, "related", 8, None, "itself"),
         ],
     ),
-    "permit_families": Example(RELATED, [*((n, 1, 5) for n in range(1, 6)), (6, 6, 1), (7, 7, 1), (8, 8, 1)]),
+    "permit_families": Example(
+        RELATED, [*((n, 1, 5) for n in range(1, 6)), (6, 6, 1), (7, 7, 1), (8, 8, 1)]
+    ),
     "water_use_permit_hops": Example(
         RELATED,
-        [(1, 4, 3), (2, 4, 2), (3, 4, 1), (4, 4, 0), (5, 5, 0), *((n, None, None) for n in (6, 7, 8))],
+        [
+            (1, 4, 3),
+            (2, 4, 2),
+            (3, 4, 1),
+            (4, 4, 0),
+            (5, 5, 0),
+            *((n, None, None) for n in (6, 7, 8)),
+        ],
     ),
     "permit_date_defects": Example(
         {
@@ -747,7 +861,10 @@ EXAMPLES = {
     "erp_fanout_forecast": Example(
         {
             "projects": numbered(
-                "cur_id", {"fac_rule_id": DAM_RULE, "parties": OWNERS}, *[{"fac_rule_id": DAM_RULE}] * 2, {}
+                "cur_id",
+                {"fac_rule_id": DAM_RULE, "parties": OWNERS},
+                *[{"fac_rule_id": DAM_RULE}] * 2,
+                {},
             ),
             "proj_sites": [(1, 1), (1, 1), (2, 2), (3, 4)],
             "cmplnc_items": [(1, 2), (1, 2), (2, 3)],
@@ -762,7 +879,10 @@ EXAMPLES = {
                 ("a", 3, 0, None, 0.0, 0.0),
                 ("A", 4, 0, 1, 9.0, 9.0),
                 ("a", 7, 0, 2, 1.0, float("nan")),
-                *(("a", 7, 0, 3, x, y) for x, y in [(3.0, 5.0), (3.0, 4.0), (4.0, 0.0), (0.0, None)]),
+                *(
+                    ("a", 7, 0, 3, x, y)
+                    for x, y in [(3.0, 5.0), (3.0, 4.0), (4.0, 0.0), (0.0, None)]
+                ),
                 ("a", 7, 0, 4, 0.0005, 0.0),
             ]
         },

@@ -89,6 +89,10 @@ def test_searches_read_little_of_the_audit_and_of_its_index(spark, target):
             found = find_in_window(release, layer, field, (value.x, value.y, value.x, value.y))
             entries = (F.col("x") == value.x) & (F.col("y") == value.y)
         entries = index.where((F.col("field") == field) & entries)
-        expected = [row.row_id for row in audit.select("row_id", field).collect() if row[1] == value]
+        expected = [
+            row.row_id for row in audit.select("row_id", field).collect() if row[1] == value
+        ]
         assert sorted(row.row_id for row in found.collect()) == sorted(expected)
-        assert rows_scanned(found) < audit.count() / 5 and rows_scanned(entries) < index.count() / 10
+        assert rows_scanned(found) < audit.count() / 5 and rows_scanned(
+            entries
+        ) < index.count() / 10

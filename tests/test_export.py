@@ -15,7 +15,9 @@ from tests.support import frame, query_records, rings, run_sql, tuples
 
 
 def read_features(folder: str) -> list[dict]:
-    lines = (line for part in Path(folder).glob("part-*") for line in part.read_bytes().splitlines())
+    lines = (
+        line for part in Path(folder).glob("part-*") for line in part.read_bytes().splitlines()
+    )
     return [json.loads(line) for line in lines]
 
 
@@ -26,10 +28,14 @@ def turning(ring: list) -> float:
 
 
 def test_holes_go_with_the_ring_around_them_and_turn_the_other_way(spark, tmp_path):
-    lake, land, pond, island = boxes((10, 10, 90, 90), (0, 0, 99, 99), (40, 40, 50, 50), (20, 20, 60, 60))
+    lake, land, pond, island = boxes(
+        (10, 10, 90, 90), (0, 0, 99, 99), (40, 40, 50, 50), (20, 20, 60, 60)
+    )
     sliver = rings([(X, Y), (X + 5, Y), (X, Y)])
     name = 'a "quoted"\nline é😀'
-    rows = [(1, name, [lake, land[::-1], *sliver, pond[::-1], island + island[:1]]), (2, None, sliver)]
+    rows = [
+        (1, name, [lake, land[::-1], *sliver, pond[::-1], island + island[:1]]), (2, None, sliver)
+    ]
     layer = frame(spark, f"id bigint, name string, shape {SHAPE}", [*rows, (3, None, None)])
     export.export_layer(layer, ["id"], str(tmp_path / "land"))
 
@@ -46,7 +52,9 @@ def test_every_published_row_becomes_a_feature_in_degrees(spark, rough, target):
     listed = export.map_layers_export(spark, rough, target)
     for name, layer in export.STANDARD_EXPORTS.items():
         expected = run_sql(rough, equivalent_sql(JOBS[name])).select([layer.record_id, layer.label])
-        assert tuples(listed.where(listed.layer == name).select("record_id", "label")) == tuples(expected)
+        assert tuples(
+            listed.where(listed.layer == name).select("record_id", "label")
+        ) == tuples(expected)
 
     def rounded(rows) -> Counter:
         return Counter(tuple(round(value, 7) for value in row) for row in rows)

@@ -14,7 +14,9 @@ TABLES = ("medium", "rough", "empty")
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # Columns within whose values an assigned id is unique.
-ID_SCOPES = ("layer", "view_name", "area_id", "search", "window_id", "from_catalog_id", "to_catalog_id")
+ID_SCOPES = (
+    "layer", "view_name", "area_id", "search", "window_id", "from_catalog_id", "to_catalog_id"
+)
 
 
 def assert_scalable(rows: DataFrame) -> None:

@@ -259,9 +259,14 @@ def test_the_merge_keeps_ids_and_changes_nothing_the_second_time(spark, small, t
 
 def test_a_merge_never_gives_out_the_id_of_a_deleted_row(spark, tmp_path, target):
     def merge(number: int, *projects: dict) -> dict:
-        tables = {"projects": numbered("cur_id", *projects), "proj_stations": links((1, 1), (2, 2), (3, 1))}
+        tables = {
+            "projects": numbered("cur_id", *projects),
+            "proj_stations": links((1, 1), (2, 2), (3, 1)),
+        }
         stations = numbered("stn_id", at(0, 0), {})
-        source = write_tables(tmp_path / str(number), code_dict=examples.CODES, stations=stations, **tables)
+        source = write_tables(
+            tmp_path / str(number), code_dict=examples.CODES, stations=stations, **tables
+        )
         maintenance.permit_points_merge(spark, source, target)
         actions = Store(spark, target).read(maintenance.PERMIT_POINTS.name, "actions")
         return {row.action: row.objectid for row in actions.collect()}
@@ -276,7 +281,9 @@ def test_two_published_releases_show_a_lost_point(spark, tmp_path, target):
         stations = numbered("stn_id", at(3, 4 + number), second, at(0, 0))
         tables = examples.PERMITS | {"code_dict": examples.CODES, "stations": stations}
         well_permits_refresh(spark, write_tables(tmp_path / str(number), **tables), target)
-    changes = compare_releases(*Store(spark, target).releases("well_permits"), "well_permits", ["permit_number"])
+    changes = compare_releases(
+        *Store(spark, target).releases("well_permits"), "well_permits", ["permit_number"]
+    )
     assert tuples(changes) == [
         ("A", "moved", X + 3, Y + 4, X + 3, Y + 5, 1.0),
         ("B", "lost", X + 4, Y + 3, None, None, None),
@@ -284,7 +291,10 @@ def test_two_published_releases_show_a_lost_point(spark, tmp_path, target):
 
 
 def test_older_layers_carry_their_attributes_and_report_wide_text(spark, tmp_path, target):
-    parties = [{"prty_role_tp_cd": examples.AGENT}, {"prty_role_tp_cd": examples.APPLICANT, "frst_nm": "N" * 21}]
+    parties = [
+        {"prty_role_tp_cd": examples.AGENT},
+        {"prty_role_tp_cd": examples.APPLICANT, "frst_nm": "N" * 21},
+    ]
     project = {"fac_rule_id": examples.DAM_RULE, "full_app_no": "P", "prmt_wtr_alloc_qty": 5.0}
     source = write_tables(
         tmp_path / "source",
@@ -305,7 +315,9 @@ def test_older_layers_carry_their_attributes_and_report_wide_text(spark, tmp_pat
     }
     release = Store(spark, target).current(legacy_layers.DATASET)
     assert release.read("mssw_too_wide").isEmpty()
-    assert release.read("wup_permitted_too_wide").first()[1:] == ("owner_first_name", "N" * 21, 21, 20)
+    assert release.read("wup_permitted_too_wide").first()[1:] == (
+        "owner_first_name", "N" * 21, 21, 20
+    )
 
 
 def test_older_layers_hold_each_site_permit_and_withdrawal_once(spark, rough, target):

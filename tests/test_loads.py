@@ -55,8 +55,12 @@ def test_a_later_load_adds_only_new_names_and_links(spark, tmp_path, target):
     assert names == [[(1, "DEPTH")], [(2, "DEPTH")], [(3, "FEET")]]
     assert tuples(release.read("links")) == [(1, 2, "a"), (2, 3, None)]
     for hop, link in [("legacy_hosted", ("DEPTH", "DEPTH")), ("hosted_derived", ("DEPTH", "FEET"))]:
-        assert tuples(spark.sql(f"SELECT from_column, to_column FROM catalog_{hop}_mapping")) == [link]
-        assert all(spark.table(f"catalog_{hop}_{gap}").isEmpty() for gap in ("no_target", "no_source"))
+        assert tuples(
+            spark.sql(f"SELECT from_column, to_column FROM catalog_{hop}_mapping")
+        ) == [link]
+        assert all(
+            spark.table(f"catalog_{hop}_{gap}").isEmpty() for gap in ("no_target", "no_source")
+        )
 
 
 def test_supplied_catalog_ids_are_refused(spark, small, target):
@@ -97,7 +101,9 @@ def test_a_field_map_of_attributes_alone_keeps_ids_and_shapes(spark, small, targ
     migration.land_projects_migration(spark, small, target, field_map=[("name", "title")])
     with pytest.raises(SchemaError, match="twice"):
         migration.land_projects_migration(spark, small, target, field_map=[("name", "Shape")])
-    assert Store(spark, target).read(migration.LAYER).columns == ["source_objectid", "title", "shape"]
+    assert Store(spark, target).read(migration.LAYER).columns == [
+        "source_objectid", "title", "shape"
+    ]
 
 
 def test_filled_areas_outlive_a_migration_and_never_count_as_recorded(spark, small, target):
@@ -106,7 +112,9 @@ def test_filled_areas_outlive_a_migration_and_never_count_as_recorded(spark, sma
     assert not first.where("wma IS NOT NULL AND basis != 'recorded'").isEmpty()
     migration.land_projects_migration(spark, small, target)
     held = Store(spark, target).read(migration.ASSIGNED_LAYER).select(first.columns)
-    assert tuples(held) == tuples(first) == tuples(migration.land_wma_assignment(spark, small, target))
+    assert tuples(held) == tuples(first) == tuples(
+        migration.land_wma_assignment(spark, small, target)
+    )
 
 
 @pytest.mark.parametrize(

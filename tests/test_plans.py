@@ -103,7 +103,9 @@ def test_shapes_that_crowd_one_cell_are_not_all_compared(spark, comparisons):
 def test_the_tall_edges_of_a_comb_are_not_all_compared(spark, comparisons):
     comb = [(float(n), 1000.0 * (n % 2)) for n in range(3001)] + [(3000.0, -5.0), (0.0, -5.0)]
     bent = [*comb[:1501], (1504.0, 1000.0), *comb[1502:]]
-    rows = frame(spark, "id int, ring array<struct<x: double, y: double>>", enumerate(rings(comb, bent)))
+    rows = frame(
+        spark, "id int, ring array<struct<x: double, y: double>>", enumerate(rings(comb, bent))
+    )
     assert tuples(self_crossing(rows, ["id"])) == [(1,)]
     assert sum(comparisons) < 40 * 2 * len(comb)
 
@@ -118,6 +120,8 @@ def test_each_reached_node_is_written_once(spark, written):
 
 def test_settled_nodes_are_not_rewritten_while_a_long_search_goes_on(spark, written):
     nodes = [(n, n == 0, [max(n - 1, 0) if n < 60 else 0]) for n in range(5000)]
-    found = nearest_targets(frame(spark, "node bigint, is_target boolean, successors array<bigint>", nodes))
+    found = nearest_targets(
+        frame(spark, "node bigint, is_target boolean, successors array<bigint>", nodes)
+    )
     assert tuples(found) == [(n, 0, n if n < 60 else 1) for n in range(5000)]
     assert len(written) > 8 and max(count for _, count in written[2:]) <= 60
