@@ -102,7 +102,7 @@ def _repeated_edges(paths: DataFrame) -> DataFrame:
 
 
 def _segments(texts: DataFrame, k: int) -> DataFrame:
-    """``doc_id``, ``start``, ``length`` in edges, ``anchor`` and a ``name`` that hashes its edges."""
+    """``doc_id``, ``start``, ``length`` in edges, ``anchor`` and the edges' hash, ``name``."""
     anchor_words = max(k // 3, 1)
 
     def of_block(rows: pa.RecordBatch, block: TextBlock) -> dict:

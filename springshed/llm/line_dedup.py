@@ -74,9 +74,10 @@ def _line_ids(docs: DataFrame, min_lines: int, min_chars: int, workspace: Worksp
     ids = workspace.store(ranked(repeated, ["high", "low"], "symbol"))
 
     stretch = Window.partitionBy("doc_id", "stretch")
-    is_long = (F.count("*").over(stretch) >= min_lines) & (F.sum("chars").over(stretch) >= min_chars)
+    n_lines, n_chars = F.count("*").over(stretch), F.sum("chars").over(stretch)
     numbered = with_stretches(lines.join(ids, ["high", "low"]))
-    return numbered.withColumn("is_long", is_long).where("is_long").select("doc_id", "pos", "symbol")
+    judged = numbered.withColumn("is_long", (n_lines >= min_lines) & (n_chars >= min_chars))
+    return judged.where("is_long").select("doc_id", "pos", "symbol")
 
 
 def _delete(lines: Column, repeats: Column, min_lines: int, min_chars: int) -> Column:

@@ -127,7 +127,7 @@ def _connect(
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A digest and the sizes of each text's shingles, its buckets, and a byte per signature slot."""
+    """The digest and sizes of each text's shingles, its buckets, and a byte per slot."""
 
     def of_block(rows: pa.RecordBatch, block: TextBlock) -> dict:
         shingles = Shingles.of(block, similarity.shingle_words)
@@ -171,7 +171,8 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     """Say of each pair ``a``, ``b`` whether it is ``linked``, by its exact similarity."""
 
     def of_block(block: TextBlock, others: pa.Array) -> pa.Array:
-        sides = [Shingles.of(side, similarity.shingle_words) for side in (block, TextBlock.of(others))]
+        blocks = block, TextBlock.of(others)
+        sides = [Shingles.of(side, similarity.shingle_words) for side in blocks]
         pairs = ([side.of_text(text) for side in sides] for text in range(block.size))
         return pa.array([probability_jaccard(*pair) for pair in pairs], pa.float64())
 
@@ -224,7 +225,8 @@ def _promising(members: DataFrame, profiles: DataFrame, similarity: Similarity)
     extremes = members.groupBy("bucket").agg(
         F.min("weight").alias("lightest"), F.max(F.expr("1 - n_shingles / weight")).alias("repeats")
     )
-    ours, theirs = F.expr("shared_weight / weight"), F.expr("least(repeats + n_shared / lightest, 1)")
+    ours = F.expr("shared_weight / weight")
+    theirs = F.expr("least(repeats + n_shared / lightest, 1)")
     joined = join_skewed(members.where("n_shared > 0"), extremes, ["bucket"])
     return joined.where(_can_reach(ours, theirs, similarity.threshold)).select("bucket", "doc_id")
 
@@ -273,7 +275,8 @@ def _propose(tiles: DataFrame, n_partners: int, similarity: Similarity) -> DataF
 
     def likeliest(ours: dict, i: np.ndarray, theirs: dict, j: np.ndarray) -> pa.RecordBatch:
         most = np.minimum(ours["n_shared"][i], theirs["n_shared"][j])
-        kept = _can_reach(in_common(ours, i, most), in_common(theirs, j, most), similarity.threshold)
+        shares = in_common(ours, i, most), in_common(theirs, j, most)
+        kept = _can_reach(*shares, similarity.threshold)
         kept &= ours["component"][i] != theirs["component"][j]
         i, j = i[kept], j[kept]
         agreeing = np.count_nonzero(ours["signature"][i] == theirs["signature"][j], axis=1)
@@ -281,7 +284,8 @@ def _propose(tiles: DataFrame, n_partners: int, similarity: Similarity) -> DataF
         order = order[agreeing[order] >= similarity.fewest_agreeing]
         counts = np.unique(i[order], return_counts=True)[1]
         chosen = ranges(0, counts) < n_partners
-        ends = np.sort([ours["doc_id"][i[order[chosen]]], theirs["doc_id"][j[order[chosen]]]], axis=0)
+        i, j = i[order[chosen]], j[order[chosen]]
+        ends = np.sort([ours["doc_id"][i], theirs["doc_id"][j]], axis=0)
         has_more = np.repeat(counts > n_partners, counts)[chosen]
         return pa.record_batch({"a": ends[0], "b": ends[1], "has_more": has_more})
 

@@ -27,7 +27,8 @@ class Shingles(NamedTuple):
         padded = np.zeros(len(words.starts) + width * block.size, np.uint64)
         padded[ranges(origins, words.counts)] = words.hashes()
         counts = np.maximum(words.counts - width + 1, 1)
-        hashes, bounds = mix(window_hashes(padded, width)[ranges(origins, counts)]), bounds_of(counts)
+        hashes = mix(window_hashes(padded, width)[ranges(origins, counts)])
+        bounds = bounds_of(counts)
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             hashes[start:end].sort()
         firsts = np.flatnonzero(changes(hashes, owners(bounds)))

@@ -68,7 +68,7 @@ def suffix_array(symbols: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def lcp_array(suffixes: DataFrame, symbols: DataFrame, workspace: Workspace) -> DataFrame:
-    """``slot``, ``doc_id``, ``pos``, ``length`` and ``lcp``: the prefix shared with the slot before.
+    """``slot``, ``doc_id``, ``pos``, ``length`` and the ``lcp`` with the slot before.
 
     The ranks that two suffixes share place their LCP between two powers of two, and only the
     symbols between those are compared. Where a pair of neighbours is still a pair one symbol later,

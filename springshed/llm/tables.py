@@ -31,7 +31,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def with_fields(rows: DataFrame, **fields: Column) -> DataFrame:
-    """Unpack the struct ``row``, in which a caller's columns travel, with fields added or replaced."""
+    """Unpack the struct ``row``, a caller's own columns, with fields added or replaced."""
     row = F.col("row")
     for name, value in fields.items():
         row = row.withField(name, value)

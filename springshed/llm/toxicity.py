@@ -20,7 +20,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from springshed.llm.arrays import bounds_of, group_sums, packed_array, ranges, struct_array, unpacked
+from springshed.llm.arrays import (
+    bounds_of,
+    group_sums,
+    packed_array,
+    ranges,
+    struct_array,
+    unpacked,
+)
 from springshed.llm.tables import Workspace
 from springshed.llm.text import PLAIN_WORD, TextBlock, lower_ascii, text_function
 from springshed.llm.training import labelled_sample, minimise, sigmoid

@@ -24,6 +24,9 @@ ODD_TEXTS = [
     "a" * 70,
 ]
 
+# Invented words that stand in for insults.
+INSULTS = ["zorch", "Wyx", "quazzhjob"]
+
 
 def invented_words(seed: int, count: int) -> list[str]:
     generator = random.Random(seed)
@@ -37,6 +40,14 @@ def prose(seed: int, count: int) -> str:
     return " ".join(invented_words(seed, count))
 
 
+def text_of(seed: int, n_words: int, toxic: bool) -> str:
+    generator = random.Random(seed)
+    words = generator.choices(invented_words(0, 300), k=n_words)
+    for place in range(0, n_words if toxic else 0, 40):
+        words[place] = generator.choice(INSULTS) + generator.choice(["", "!"])
+    return " ".join(words)
+
+
 def very_long_text(seed: int = 99) -> str:
     """A text that is longer than the blocks that tasks work on."""
     return prose(seed, BLOCK_BYTES // 7)
@@ -74,5 +85,7 @@ def corpus_sql(folder: str, sql: str) -> pa.Table:
 
 def held_out_rates(spark: SparkSession, scores: DataFrame, folder: str, label: str) -> dict:
     """For each value of the label, the share of its held-out documents that are predicted as 1."""
-    labelled = scores.where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labelled = scores.where("held_out").join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"
+    )
     return dict(labelled.groupBy(label).avg("predicted").collect())

@@ -47,14 +47,22 @@ def test_hits_items_and_offsets(spark, max_pattern_bytes):
     texts += [*ODD_TEXTS, "la la", "la la", "a Nameless_item", very_long_text() + " Ünï  çODE"]
     texts += ["😀 Who wrote the fourth letter of the year?"]
     result = find_contamination(
-        documents(spark, texts), frame(spark, SCHEMA, ITEMS), ["question", "answer"], 4, max_pattern_bytes
+        documents(spark, texts),
+        frame(spark, SCHEMA, ITEMS),
+        ["question", "answer"],
+        4,
+        max_pattern_bytes,
     )
     for row, text in zip(by_id(result), texts, strict=True):
         covered, items = hits(text, 4)
-        assert (row.n_words, row.n_hit, row["items"]) == (len(plain_words(text)), len(covered), items)
+        assert (row.n_words, row.n_hit, row["items"]) == (
+            len(plain_words(text)), len(covered), items
+        )
         assert {word for a, b in row.spans for word in range(a.word, b.word)} == covered
         for start, end in row.spans:
-            assert plain_words(text[start.char : end.char]) == plain_words(text)[start.word : end.word]
+            assert plain_words(text[start.char : end.char]) == plain_words(text)[
+                start.word : end.word
+            ]
     assert row.spans == [((1, 2), (9, 41))]
 
 
@@ -70,5 +78,7 @@ def test_dropping_keeps_columns_repeats_and_null_ids(spark):
 
 def test_the_report_matches_its_sql(spark, small):
     report = queries.benchmark_contamination(spark, small)
-    assert_same_rows(report, corpus_sql(small, queries.equivalent_sql(queries.benchmark_contamination)))
+    assert_same_rows(
+        report, corpus_sql(small, queries.equivalent_sql(queries.benchmark_contamination))
+    )
     assert not report.where("contaminated").isEmpty()

@@ -22,7 +22,9 @@ def tossed(names: list[int]) -> list[int]:
 
 def test_coin_tossing_gives_neighbours_different_colours_out_of_six():
     generator = random.Random(0)
-    names = list(dict.fromkeys(generator.getrandbits(8) << generator.randrange(57) for _ in range(999)))
+    names = list(
+        dict.fromkeys(generator.getrandbits(8) << generator.randrange(57) for _ in range(999))
+    )
     colours = fingerprints._colours(np.array(names, np.uint64), np.arange(len(names)) == 0)
     assert colours.tolist() == tossed(names)
     assert colours.max() < 6 and (colours[1:] != colours[:-1]).all()
@@ -35,7 +37,9 @@ def test_every_level_covers_the_text_with_at_most_half_the_phrases(text):
     for level in fingerprints._parse(TextBlock.of(pa.array([text]))):
         phrases = [data[start:end] for start, end in zip(level.starts, level.ends)]
         assert b"".join(phrases) == data and len(phrases) <= max(n_phrases // 2, 1)
-        assert all(content.setdefault(name, part) == part for name, part in zip(level.names, phrases))
+        assert all(
+            content.setdefault(name, part) == part for name, part in zip(level.names, phrases)
+        )
         n_phrases = len(phrases)
     assert level.is_root.tolist() == [True]
 
@@ -54,9 +58,13 @@ def test_a_passage_has_the_same_inner_phrases_at_any_offset(spark):
 
 def test_likeness_follows_the_shared_part(spark):
     a, b, c, d = (prose(seed, 300) for seed in range(4))
-    pairs = [(a + b, a + b), (a + b, b + a), (a + b + c, "x" + a + b + d), (a, d), (None, ""), ("a", "b")]
+    pairs = [
+        (a + b, a + b), (a + b, b + a), (a + b + c, "x" + a + b + d), (a, d), (None, ""), ("a", "b")
+    ]
     rows = frame(spark, "one string, other string", pairs)
-    found = [row[0] for row in rows.select(likeness(fingerprint("one"), fingerprint("other"))).collect()]
+    found = [
+        row[0] for row in rows.select(likeness(fingerprint("one"), fingerprint("other"))).collect()
+    ]
     assert found == [1, pytest.approx(0.95, abs=0.1), pytest.approx(0.5, abs=0.15), 0, 1, 0]
 
 
@@ -64,6 +72,8 @@ def test_equal_texts_and_only_those_have_equal_fingerprints(spark):
     texts = [*ODD_TEXTS, "a" * 71, very_long_text(), very_long_text() + "."] * 2
     rows = [(None if n == 0 else n // 2, text) for n, text in enumerate(texts)]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), ["fingerprint"])
-    found = {(row.text or "", row.fingerprint) for row in by_id(with_fingerprints(docs.repartition(3)))}
+    found = {
+        (row.text or "", row.fingerprint) for row in by_id(with_fingerprints(docs.repartition(3)))
+    }
     assert len(found) == len({mark for _, mark in found}) == len({text or "" for text in texts})
     assert with_fingerprints(docs.limit(0)).collect() == phrase_names(docs.limit(0)).collect() == []

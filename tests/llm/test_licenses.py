@@ -32,8 +32,12 @@ def test_the_automaton_accepts_what_the_same_regular_expression_does(spark):
     found = find_licenses(documents(spark, map(" ".join, strings)), [Template("x", "y", markup)])
     for row, letters in zip(by_id(found), strings, strict=True):
         places = range(len(letters) + 1)
-        longest = {a: b for a in places for b in places if a < b and expression.fullmatch(letters, a, b)}
-        assert [(match.start_word, match.end_word) for match in row.matches] == list(longest.items())
+        longest = {
+            a: b for a in places for b in places if a < b and expression.fullmatch(letters, a, b)
+        }
+        assert [
+            (match.start_word, match.end_word) for match in row.matches
+        ] == list(longest.items())
 
 
 def test_mandatory_wording_must_match_exactly(spark):
@@ -44,12 +48,16 @@ def test_mandatory_wording_must_match_exactly(spark):
         "Distributed under the terms of the GNU General Public License, version 3.": {"gpl-3"},
         "under the GNU Lesser General Public License": {"lgpl"},
         "under the MIT licenses": set(),
-        very_long_text() + " (CC BY-SA 4.0) ALL RIGHTS RESERVED": {"cc-by-sa", "all-rights-reserved"},
+        very_long_text() + " (CC BY-SA 4.0) ALL RIGHTS RESERVED": {
+            "cc-by-sa", "all-rights-reserved"
+        },
         "All rights": set(),
         "reserved": set(),
         **{text: set() for text in ODD_TEXTS},
     }
-    rows = by_id(find_licenses(documents(spark, expected).coalesce(1).sortWithinPartitions("doc_id")))
+    rows = by_id(
+        find_licenses(documents(spark, expected).coalesce(1).sortWithinPartitions("doc_id"))
+    )
     assert [{match.label for match in row.matches} for row in rows] == list(expected.values())
     whole = rows[0].matches[0]
     assert MIT_HEADER[whole.start : whole.end] == MIT_HEADER[2:-1]
@@ -57,7 +65,13 @@ def test_mandatory_wording_must_match_exactly(spark):
 
 @pytest.mark.parametrize(
     "markup",
-    ["a <<beginOptional>>b", "a<<endOptional>>", '<<var;match=".{0,3}">>', 'a <<var;match=".+">>', ""],
+    [
+        "a <<beginOptional>>b",
+        "a<<endOptional>>",
+        '<<var;match=".{0,3}">>',
+        'a <<var;match=".+">>',
+        "",
+    ],
 )
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):
@@ -73,7 +87,11 @@ def test_odd_ids_clashing_columns_and_an_empty_table(spark):
 
 
 def test_the_report_counts_every_mention(spark, medium):
-    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    phrases = {
+        "under the mit license": "mit",
+        "apache license version 2": "apache-2",
+        "cc by nc": "cc-by-nc",
+    }
     texts = {row["doc_id"]: row["text"] for row in read_rows(medium, "documents")}
     rows = by_id(queries.license_scan(spark, medium))
     assert len(rows) == len(texts) and any(row.labels != row.base_labels for row in rows)

@@ -45,7 +45,9 @@ def test_suffix_order_lcps_and_earlier_matches(spark, monkeypatch):
     assert [row.lcp for row in array] == [0, *map(shared, order, order[1:])]
     longest = {a: max((shared(a, b) for b in tails if b < a), default=0) for a in tails}
     assert {row[:2]: row.length for row in matches} == {a: n for a, n in longest.items() if n}
-    assert all(row.source < row[:2] and shared(row[:2], row.source) == row.length for row in matches)
+    assert all(
+        row.source < row[:2] and shared(row[:2], row.source) == row.length for row in matches
+    )
 
 
 def test_later_runs_are_deleted_and_the_first_stays(spark):

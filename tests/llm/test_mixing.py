@@ -30,7 +30,9 @@ def rows() -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def mix(spark, rows):
-    weights = weighted(spark, {"big": 1, "small": 9, "twin a": 2, "twin b": 2, None: 1, "absent": 5})
+    weights = weighted(
+        spark, {"big": 1, "small": 9, "twin a": 2, "twin b": 2, None: 1, "absent": 5}
+    )
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(mixing, "_SLICE_ROWS", 7)
         return plan_mix(frame(spark, SCHEMA, rows), weights, block_words=BLOCK, shard_blocks=25)
@@ -53,7 +55,9 @@ def test_seats_go_to_the_highest_quotients_one_by_one(mix):
         expected.append((seat, seat // 25, winner, won[winner]))
         won[winner] += 1
     assert tuples(mix.seats) == expected
-    assert {row[:2]: row.blocks for row in mix.quotas().collect()} == Counter(e[1:3] for e in expected)
+    assert {row[:2]: row.blocks for row in mix.quotas().collect()} == Counter(
+        e[1:3] for e in expected
+    )
 
 
 def test_blocks_are_full_and_an_epoch_takes_each_word_once(mix):
@@ -86,7 +90,9 @@ def test_the_documents_hold_the_words_taken(spark, rows, mix):
 def test_the_seed_and_not_the_partitioning_decides(spark, rows):
     def taken(n_partitions: int, seed: int) -> list:
         docs = frame(spark, SCHEMA, rows).repartition(n_partitions)
-        planned = plan_mix(docs, weighted(spark, {"big": 1}), share=0.3, block_words=BLOCK, seed=seed)
+        planned = plan_mix(
+            docs, weighted(spark, {"big": 1}), share=0.3, block_words=BLOCK, seed=seed
+        )
         return tuples(planned.pieces)
 
     assert taken(1, seed=1) == taken(5, seed=1) != taken(1, seed=2)
@@ -103,7 +109,10 @@ def test_weights_repeat_in_code_point_order_with_null_last(spark):
     [
         ([], []),
         ([(1, None, None), (2, " ", "a")], [0, 0]),
-        ([(1, "a", "s"), (1, "b c", "s"), (None, "d", "s"), (2, very_long_text(), "s")], [2, 74898]),
+        (
+            [(1, "a", "s"), (1, "b c", "s"), (None, "d", "s"), (2, very_long_text(), "s")],
+            [2, 74898],
+        ),
     ],
     ids=["empty", "without words", "odd ids and a long text"],
 )

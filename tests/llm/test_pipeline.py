@@ -4,8 +4,7 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from springshed.llm.tables import store_result
-from tests.llm.corpus import by_id, prose, very_long_text
-from tests.llm.test_toxicity import text_of
+from tests.llm.corpus import by_id, prose, text_of, very_long_text
 from tests.support import arrow_table
 
 DOCUMENTS = "doc_id bigint, text string, source string, n_chars bigint, score string, runs string"
@@ -43,7 +42,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         given, docs = docs, store_result(stage(spark, docs, folder))
         assert docs.dtypes == given.dtypes
-        dropped[name] = {row.doc_id for row in given.collect()} - {row.doc_id for row in docs.collect()}
+        dropped[name] = {row.doc_id for row in given.collect()} - {
+            row.doc_id for row in docs.collect()
+        }
     assert dropped == {
         "toxicity": set(range(25)),
         "line_dedup": {100},
@@ -51,7 +52,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         "decontamination": {103},
     }
     kept = {row.doc_id: row for row in by_id(docs)}
-    assert (kept[30].text, kept[101].text, kept[101].n_chars) == (texts[30], prose(2, 30), len(prose(2, 30)))
+    assert (kept[30].text, kept[101].text, kept[101].n_chars) == (
+        texts[30], prose(2, 30), len(prose(2, 30))
+    )
 
     mixed = corpus_pipeline.mix_sources(spark, docs, folder).collect()
     assert {row.doc_id for row in mixed} <= kept.keys() - {None, 104}

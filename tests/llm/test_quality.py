@@ -34,7 +34,9 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
         good.extend(weights @ labellings / weights.sum())
         np.add.at(moves, steps, weights[:, None] / weights.sum())
         log_partition += np.log(weights.sum())
-    for found, expected in zip(forward_backward(evidence, transitions, bounds), (good, moves, log_partition)):
+    for found, expected in zip(
+        forward_backward(evidence, transitions, bounds), (good, moves, log_partition)
+    ):
         assert found == pytest.approx(expected)
 
 

@@ -17,7 +17,9 @@ TEXTS = st.lists(st.none() | st.text("aaaaaaaB0 \n\t\x00\x1c_-é😀\xa0", max_s
 def test_words_their_places_and_their_hashes(texts, pattern):
     block = TextBlock.of(pa.array(["skipped", *texts], pa.string())[1:])
     words = block.words(pattern)
-    matches = [(n, match) for n, text in enumerate(texts) for match in re.finditer(pattern, text or "")]
+    matches = [
+        (n, match) for n, text in enumerate(texts) for match in re.finditer(pattern, text or "")
+    ]
     expected = [match[0].encode() for _, match in matches]
     assert words.to_arrow().to_pylist() == expected
     assert words.joined()[0] == b"".join(word + b" " for word in expected)

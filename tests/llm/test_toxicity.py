@@ -1,7 +1,5 @@
 """The compression classifier on made-up insults, and its accuracy on held-out documents."""
 
-import random
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,28 +7,18 @@ from springshed.llm import queries
 from springshed.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from springshed.llm.training import in_fold
 from tests.llm.corpus import (
+    INSULTS,
     ODD_TEXTS,
     by_id,
     documents,
     held_out_rates,
-    invented_words,
+    text_of,
     with_clashes,
 )
 from tests.support import data_folder, frame, tuples
 
 LABELS = "doc_id bigint, toxic int"
 
-# Invented words that stand in for insults.
-INSULTS = ["zorch", "Wyx", "quazzhjob"]
-
-
-def text_of(seed: int, n_words: int, toxic: bool) -> str:
-    generator = random.Random(seed)
-    words = generator.choices(invented_words(0, 300), k=n_words)
-    for place in range(0, n_words if toxic else 0, 40):
-        words[place] = generator.choice(INSULTS) + generator.choice(["", "!"])
-    return " ".join(words)
-
 
 @pytest.fixture(scope="module")
 def model(spark):
