@@ -42,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return a row for each copy that the mix takes, with ``epoch``, ``shard``, ``seat``, ``taken``."""
+    """Return each copy that the mix takes, with ``epoch``, ``shard``, ``seat`` and ``taken``."""
     return _recounted(plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents(docs))
 
 
