@@ -4,8 +4,11 @@ Values of several documents lie in one flat array. ``bounds`` has one more entry
 documents, and document ``i`` owns the values from ``bounds[i]`` up to ``bounds[i + 1]``.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -98,3 +101,26 @@ def unpacked(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.nd
     offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.dtype.itemsize
+
+
+def compressed_array(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Like :func:`packed_array`, but compressed.
+
+    A group's first bytes come first, then its second bytes and so on, which suits small or sorted
+    numbers far better than the compression that Spark applies to shuffles.
+    """
+    digits = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    frames = [compress(digits[start:end].T.tobytes()) for start, end in pairwise(bounds)]
+    return pa.array(frames, pa.binary())
+
+
+def decompressed(column: pa.ChunkedArray, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a column from :func:`compressed_array`."""
+    expand, width = zstandard.ZstdDecompressor().decompress, np.dtype(dtype).itemsize
+    frames = column.to_pylist()
+    bounds = bounds_of([zstandard.frame_content_size(frame) // width for frame in frames])
+    digits = np.empty((bounds[-1], width), np.uint8)
+    for frame, (start, end) in zip(frames, pairwise(bounds)):
+        digits[start:end] = np.frombuffer(expand(frame), np.uint8).reshape(width, end - start).T
+    return digits.reshape(-1).view(dtype), bounds

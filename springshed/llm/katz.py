@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from springshed.llm.arrays import bounds_of, group_sums, unpacked
+from springshed.llm.arrays import bounds_of, decompressed, group_sums
 from springshed.llm.ngram_tables import (
     ENTRIES,
     SHARD_TOKENS,
@@ -163,7 +163,8 @@ def _weigh_contexts(counts: NgramTable, discounts: np.ndarray, lower: KatzModel)
         unseen_below = np.maximum(1 - sums[:, 2], np.finfo(float).eps)
         return np.column_stack([total, freed / total / unseen_below])
 
-    shards, n_tokens = counts.rows.withColumnRenamed("shard", "block"), lower.vocabulary.counts.n_tokens
+    shards = counts.rows.withColumnRenamed("shard", "block")
+    n_tokens = lower.vocabulary.counts.n_tokens
     sums = _evaluate(lower, shards, n_tokens, lambda shard: seen(shard)[:, 1:], by_context, ENTRIES)
     return NgramTable(store_result(sum_shards(sums, summing, weigh)), replace(summing, n_values=2))
 
@@ -219,7 +220,8 @@ def _lengths(block: pa.Table) -> np.ndarray:
 
 def _ngrams(block: pa.Table, order: int, words: WordCounts) -> np.ndarray:
     """One row per token, which ends in it; start tokens stand in for what precedes a text."""
-    columns, firsts = [unpacked(block["tokens"], words.dtype)[0]], bounds_of(_lengths(block))[:-1]
+    columns = [decompressed(block["tokens"], words.dtype)[0]]
+    firsts = bounds_of(_lengths(block))[:-1]
     while len(columns) < order:
         columns.insert(0, np.roll(columns[0], 1))
         columns[0][firsts] = words.start

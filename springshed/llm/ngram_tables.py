@@ -1,8 +1,8 @@
 """Summing and looking up n-grams in tables that are partitioned by a hash of the n-gram.
 
 A Spark row per n-gram would be several times as large as the text it came from. Here a row carries
-all the n-grams that go from one block to one shard, packed into a binary column. Each block sends
-an n-gram once, however often it has it, so frequent n-grams make no shard hot. No table is
+all the n-grams that go from one block to one shard, compressed into a binary column. Each block
+sends an n-gram once, however often it has it, so frequent n-grams make no shard hot. No table is
 broadcast or collected.
 """
 
@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from springshed.llm.arrays import changes, mix, packed_array, unpacked
+from springshed.llm.arrays import changes, compressed_array, decompressed, mix
 from springshed.operators.joins import union_all
 
 # A shard is meant for the n-grams of this many tokens, and answers for as many at a time.
-SHARD_TOKENS = 2**21
+SHARD_TOKENS = 2**20
 
 ENTRIES = "shard bigint, keys binary, values binary"
 
@@ -48,10 +48,10 @@ class Layout:
         return keys.view(self.token_type).reshape(-1, self.order)
 
     def read_keys(self, rows: pa.Table) -> np.ndarray:
-        return unpacked(rows["keys"], self.key_type)[0]
+        return decompressed(rows["keys"], self.key_type)[0]
 
     def read_values(self, rows: pa.Table) -> np.ndarray:
-        return unpacked(rows["values"], self.value_type)[0].reshape(-1, self.n_values)
+        return decompressed(rows["values"], self.value_type)[0].reshape(-1, self.n_values)
 
     def deal(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The stable order that groups keys by shard, the shards that get any, and their bounds."""
@@ -67,8 +67,13 @@ class Layout:
         """A row for each shard of the given keys, with the values of equal keys summed."""
         keys, values = _summed(keys, values)
         order, shards, bounds = self.deal(keys)
-        values = packed_array(values[order], bounds * self.n_values)
-        return pa.table({"shard": shards, "keys": packed_array(keys[order], bounds), "values": values})
+        return self.rows(shards, keys[order], values[order], bounds)
+
+    def rows(
+        self, shards: np.ndarray, keys: np.ndarray, values: np.ndarray, bounds: np.ndarray
+    ) -> pa.Table:
+        values = compressed_array(values, bounds * self.n_values)
+        return pa.table({"shard": shards, "keys": compressed_array(keys, bounds), "values": values})
 
 
 @dataclass(frozen=True)
@@ -93,12 +98,11 @@ def map_rows(blocks: DataFrame, compute: Callable[[pa.Table], pa.Table], schema:
 def sum_shards(
     entries: DataFrame, layout: Layout, finish: Callable[[np.ndarray], np.ndarray] = np.asarray
 ) -> DataFrame:
-    """Sum the values of equal keys in rows from :meth:`Layout.entries`, then ``finish`` the sums."""
+    """Sum the values of equal keys in :meth:`Layout.entries`, then ``finish`` the sums."""
 
     def of_shard(rows: pa.Table) -> pa.Table:
         keys, sums = _summed(layout.read_keys(rows), layout.read_values(rows))
-        packed = {"keys": [keys.tobytes()], "values": [finish(sums).tobytes()]}
-        return pa.table({"shard": rows["shard"][:1], **packed})
+        return layout.rows(rows["shard"][:1], keys, finish(sums), np.array([0, len(keys)]))
 
     return entries.groupBy("shard").applyInArrow(of_shard, ENTRIES)
 
@@ -131,20 +135,20 @@ def look_up(
                 "block": np.full(len(shards), block["block"][0].as_py()),
                 "table": np.full(len(shards), number),
                 "shard": shards,
-                "keys": packed_array(keys[order], bounds),
+                "keys": compressed_array(keys[order], bounds),
             }
             requests.append(pa.table(request))
         return pa.concat_tables(requests)
 
     def answer(group: tuple, requests: pa.Table, shard: pa.Table) -> pa.Table:
         layout = layouts[group[0].as_py()]
-        wanted, bounds = unpacked(requests["keys"], layout.key_type)
+        wanted, bounds = decompressed(requests["keys"], layout.key_type)
         found = np.zeros((len(wanted), layout.n_values), layout.value_type)
         if len(keys := layout.read_keys(shard)):
             places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
             found = layout.read_values(shard).take(places, axis=0)
             found[keys[places] != wanted] = 0
-        values = packed_array(found, bounds * layout.n_values)
+        values = compressed_array(found, bounds * layout.n_values)
         return requests.select(["block", "table", "shard"]).append_column("values", values)
 
     def values_of(ngrams: np.ndarray, answers: pa.Table, layout: Layout) -> np.ndarray:

@@ -14,13 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from springshed.llm.arrays import packed_array, unpacked
+from springshed.llm.arrays import compressed_array, decompressed
 from springshed.llm.tables import Workspace, store_result
 from springshed.llm.text import TextBlock, block_slices
 from springshed.operators.ids import assign_ids, stamp_ids
 
 # A block ends with the document that takes it to this many tokens.
-BLOCK_TOKENS = 2**21
+BLOCK_TOKENS = 2**20
 
 UNKNOWN = 0
 
@@ -70,7 +70,7 @@ class Corpus:
     """Encoded documents.
 
     ``blocks`` has one row per ``block``, with arrays of its ``doc_ids``, their ``lengths`` and
-    whether to ``learn`` from them, and all their ``tokens`` packed into one binary value.
+    whether to ``learn`` from them, and all their ``tokens`` compressed into one binary value.
     """
 
     blocks: DataFrame
@@ -78,7 +78,9 @@ class Corpus:
     n_tokens: int
 
 
-def encode(docs: DataFrame, learn: Column | bool = True, vocabulary: Vocabulary | None = None) -> Corpus:
+def encode(
+    docs: DataFrame, learn: Column | bool = True, vocabulary: Vocabulary | None = None
+) -> Corpus:
     """Encode every row of ``docs``; a null text is empty.
 
     Unless a ``vocabulary`` is given, it is made from the rows for which ``learn`` is true.
@@ -91,14 +93,15 @@ def encode(docs: DataFrame, learn: Column | bool = True, vocabulary: Vocabulary
         blocks = workspace.store(stamp_ids(rows.mapInArrow(_local_blocks, schema), "block"))
         vocabulary = vocabulary or _count_words(blocks, workspace)
         uses = blocks.select("block", F.posexplode("words").alias("code", "word"))
-        known = workspace.store(uses.join(vocabulary.table, "word").select("block", "code", "token"))
+        known = uses.join(vocabulary.table, "word").select("block", "code", "token")
+        known = workspace.store(known)
         dtype = vocabulary.counts.dtype
 
         def translate(block: pa.Table, known: pa.Table) -> pa.Table:
-            codes, bounds = unpacked(block["tokens"], np.int32)
+            codes, bounds = decompressed(block["tokens"], np.int32)
             tokens = np.full(codes.max() + 1, UNKNOWN, dtype)
             tokens[known["code"].to_numpy()] = known["token"].to_numpy()
-            packed = packed_array(tokens[codes], bounds)
+            packed = compressed_array(tokens[codes], bounds)
             return block.drop_columns("tokens").append_column("tokens", packed)
 
         paired = blocks.drop("words", "counts").groupBy("block").cogroup(known.groupBy("block"))
@@ -122,7 +125,8 @@ def _local_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for rows in block_slices(batch["text"]):
             words = TextBlock.of(batch["text"][rows]).lower().words()
             documents = batch.drop_columns("text").take(np.arange(rows.start, rows.stop))
-            pieces.append((documents.append_column("n_words", pa.array(words.counts)), words.to_arrow()))
+            documents = documents.append_column("n_words", pa.array(words.counts))
+            pieces.append((documents, words.to_arrow()))
             size += len(words.starts) + len(documents)
             if size >= BLOCK_TOKENS:
                 yield _local_block(*zip(*pieces))
@@ -145,7 +149,7 @@ def _local_block(documents: tuple[pa.RecordBatch], words: tuple[pa.Array]) -> pa
             "doc_ids": one_row(documents["doc_id"]),
             "learn": one_row(documents["learn"]),
             "lengths": one_row(n_words + 1),
-            "tokens": packed_array(codes, np.array([0, len(codes)])),
+            "tokens": compressed_array(codes, np.array([0, len(codes)])),
             "words": one_row(pa.concat_arrays([coded.dictionary, pa.array([b""])])),
             "counts": one_row(np.bincount(learnt, minlength=end + 1)),
         }
