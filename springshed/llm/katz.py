@@ -18,7 +18,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from springshed.llm.arrays import bounds_of, decompressed, group_sums
 from springshed.llm.ngram_tables import (
@@ -33,10 +33,12 @@ from springshed.llm.ngram_tables import (
 from springshed.llm.tables import store_result
 from springshed.llm.vocabulary import UNKNOWN, Corpus, Vocabulary, WordCounts
 
+_SUMMARY = "counts array<bigint>, sizes array<bigint>, discounts array<array<double>>, n_shards int"
+
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A trained model, whose tables lie in the shared folder.
+    """A trained model. Its tables lie in the shared folder until :func:`save_katz` keeps them.
 
     ``discounts[n - 1][r]`` is what a count of ``r`` loses at order ``n``; the last entry, 0, holds
     for all larger counts. For each order from 2, ``tables`` has the counts of its n-grams and then
@@ -64,9 +66,10 @@ def train_katz(corpus: Corpus, order: int = 2, max_discounted: int = 5) -> KatzM
     parallelism = corpus.blocks.sparkSession.sparkContext.defaultParallelism
     n_shards = max(ceil(corpus.n_tokens / SHARD_TOKENS), parallelism)
     while model.order < order:
-        counts = _count_ngrams(corpus, Layout(model.order + 1, words.dtype, n_shards, np.int64, 1))
+        of_counts, of_contexts = _layouts(model.order + 1, words, n_shards)
+        counts = _count_ngrams(corpus, of_counts)
         discounts = good_turing(_frequencies(counts, max_discounted + 1), max_discounted)
-        tables = (*model.tables, counts, _weigh_contexts(counts, discounts, model))
+        tables = (*model.tables, counts, _weigh_contexts(counts, discounts, model, of_contexts))
         model = KatzModel(model.vocabulary, (*model.discounts, discounts), tables)
     return model
 
@@ -105,6 +108,31 @@ def score_katz(corpus: Corpus, model: KatzModel) -> DataFrame:
     )
 
 
+def save_katz(model: KatzModel, folder: str) -> None:
+    """Write a model into a new folder."""
+    model.vocabulary.table.write.parquet(f"{folder}/vocabulary")
+    for number, table in enumerate(model.tables):
+        table.rows.write.parquet(f"{folder}/table_{number}")
+    counts, sizes = (values.tolist() for values in model.vocabulary.counts)
+    n_shards = model.tables[0].layout.n_shards if model.tables else 0
+    summary = (counts, sizes, [losses.tolist() for losses in model.discounts], n_shards)
+    spark = model.vocabulary.table.sparkSession
+    spark.createDataFrame([summary], _SUMMARY).coalesce(1).write.parquet(f"{folder}/summary")
+
+
+def load_katz(spark: SparkSession, folder: str) -> KatzModel:
+    """The model that :func:`save_katz` wrote."""
+    counts, sizes, discounts, n_shards = spark.read.parquet(f"{folder}/summary").first()
+    words = WordCounts(np.array(counts), np.array(sizes))
+    layouts = [each for n in range(2, len(discounts) + 1) for each in _layouts(n, words, n_shards)]
+    tables = tuple(
+        NgramTable(spark.read.parquet(f"{folder}/table_{number}"), layout)
+        for number, layout in enumerate(layouts)
+    )
+    vocabulary = Vocabulary(spark.read.parquet(f"{folder}/vocabulary"), words)
+    return KatzModel(vocabulary, tuple(map(np.array, discounts)), tables)
+
+
 def good_turing(frequencies: dict[int, int], max_discounted: int) -> np.ndarray:
     """What each count from 0 loses, given how many n-grams have each count (Katz 1987).
 
@@ -121,6 +149,12 @@ def good_turing(frequencies: dict[int, int], max_discounted: int) -> np.ndarray:
     return np.pad(np.full(max_discounted, 0.5), 1)
 
 
+def _layouts(order: int, words: WordCounts, n_shards: int) -> tuple[Layout, Layout]:
+    """The layouts of an order's counts and of its contexts."""
+    counts = Layout(order, words.dtype, n_shards, np.int64, n_values=1)
+    return counts, Layout(order - 1, words.dtype, n_shards, np.float64, n_values=2)
+
+
 def _count_ngrams(corpus: Corpus, layout: Layout) -> NgramTable:
     words = corpus.vocabulary.counts
 
@@ -145,10 +179,11 @@ def _frequencies(counts: NgramTable, most: int) -> dict[int, int]:
     return dict(sizes.groupBy("count").sum("size").collect())
 
 
-def _weigh_contexts(counts: NgramTable, discounts: np.ndarray, lower: KatzModel) -> NgramTable:
+def _weigh_contexts(
+    counts: NgramTable, discounts: np.ndarray, lower: KatzModel, contexts: Layout
+) -> NgramTable:
     """Each context's total and backoff weight, from sums over the n-grams seen after it."""
-    layout = counts.layout
-    summing = replace(layout, order=layout.order - 1, value_type=np.float64, n_values=3)
+    layout, summing = counts.layout, replace(contexts, n_values=3)
 
     def seen(shard: pa.Table) -> np.ndarray:
         return layout.ngrams(layout.read_keys(shard))
@@ -166,7 +201,7 @@ def _weigh_contexts(counts: NgramTable, discounts: np.ndarray, lower: KatzModel)
     shards = counts.rows.withColumnRenamed("shard", "block")
     n_tokens = lower.vocabulary.counts.n_tokens
     sums = _evaluate(lower, shards, n_tokens, lambda shard: seen(shard)[:, 1:], by_context, ENTRIES)
-    return NgramTable(store_result(sum_shards(sums, summing, weigh)), replace(summing, n_values=2))
+    return NgramTable(store_result(sum_shards(sums, summing, weigh)), contexts)
 
 
 def _evaluate(

@@ -4,11 +4,15 @@ A Spark row per n-gram would be several times as large as the text it came from.
 all the n-grams that go from one block to one shard, compressed into a binary column. Each block
 sends an n-gram once, however often it has it, so frequent n-grams make no shard hot. No table is
 broadcast or collected.
+
+With very many shards, a block would have next to nothing for each. Rows then travel in several
+hops: a relay merges what many blocks have for a range of shards, and passes it on to narrower
+ranges. Answers return the same way.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,11 @@ from springshed.operators.joins import union_all
 # A shard is meant for the n-grams of this many tokens, and answers for as many at a time.
 SHARD_TOKENS = 2**20
 
+# The most rows that a block or a relay sends for one table.
+MAX_FAN_OUT = 4096
+
+_ROUTE = "block bigint, table bigint, shard bigint"
+_REQUESTS, _ANSWERS = f"{_ROUTE}, keys binary", f"{_ROUTE}, values binary"
 ENTRIES = "shard bigint, keys binary, values binary"
 
 
@@ -53,22 +62,45 @@ class Layout:
     def read_values(self, rows: pa.Table) -> np.ndarray:
         return decompressed(rows["values"], self.value_type)[0].reshape(-1, self.n_values)
 
-    def deal(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The stable order that groups keys by shard, the shards that get any, and their bounds."""
+    @property
+    def spans(self) -> list[int]:
+        """For each hop, the number of shards that one destination stands for. The last is 1."""
+        n_hops = max(ceil(log(self.n_shards, MAX_FAN_OUT)), 1)
+        fan_out = ceil(self.n_shards ** (1 / n_hops))
+        return [fan_out**left for left in reversed(range(n_hops))]
+
+    def deal(self, keys: np.ndarray, hop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The stable order that groups keys by destination, the destinations, and their bounds."""
         hashes = np.zeros(len(keys), np.uint64)
         for tokens in self.ngrams(keys).T:
             hashes = mix(hashes + tokens)
         shards = ((hashes >> 32) * self.n_shards >> 32).astype(np.min_scalar_type(self.n_shards))
+        shards //= self.spans[hop]
         order = np.argsort(shards, kind="stable")
         firsts = np.flatnonzero(changes(shards[order]))
         return order, shards[order[firsts]].astype(np.int64), np.append(firsts, len(keys))
 
-    def entries(self, keys: np.ndarray, values: np.ndarray) -> pa.Table:
-        """A row for each shard of the given keys, with the values of equal keys summed."""
+    def entries(self, keys: np.ndarray, values: np.ndarray, hop: int = 0) -> pa.Table:
+        """A row for each destination of the given keys, with the values of equal keys summed."""
         keys, values = _summed(keys, values)
-        order, shards, bounds = self.deal(keys)
+        order, shards, bounds = self.deal(keys, hop)
         return self.rows(shards, keys[order], values[order], bounds)
 
+    def requests(self, block: int, table: int, keys: np.ndarray, hop: int) -> pa.Table:
+        """A row for each destination of the distinct keys."""
+        keys = np.sort(keys)
+        keys = keys[changes(keys)]
+        order, shards, bounds = self.deal(keys, hop)
+        route = {"block": np.full(len(shards), block), "table": np.full(len(shards), table)}
+        return pa.table({**route, "shard": shards, "keys": compressed_array(keys[order], bounds)})
+
+    def answered(self, keys: np.ndarray, answers: pa.Table, hop: int) -> np.ndarray:
+        """The values of all keys, from the answers to their :meth:`requests`."""
+        keys, places = np.unique(keys, return_inverse=True)
+        asked_at = np.empty(len(keys), np.int64)
+        asked_at[self.deal(keys, hop)[0]] = np.arange(len(keys))
+        return self.read_values(answers.sort_by("shard")).take(asked_at[places], axis=0)
+
     def rows(
         self, shards: np.ndarray, keys: np.ndarray, values: np.ndarray, bounds: np.ndarray
     ) -> pa.Table:
@@ -104,6 +136,16 @@ def sum_shards(
         keys, sums = _summed(layout.read_keys(rows), layout.read_values(rows))
         return layout.rows(rows["shard"][:1], keys, finish(sums), np.array([0, len(keys)]))
 
+    def passed_on(entries: DataFrame, hop: int) -> DataFrame:
+        def of_relay(rows: pa.Table) -> pa.Table:
+            return layout.entries(layout.read_keys(rows), layout.read_values(rows), hop + 1)
+
+        relay = F.pmod(F.xxhash64(F.spark_partition_id(), "keys"), F.lit(layout.spans[hop]))
+        relays = entries.withColumn("relay", relay).groupBy("shard", "relay")
+        return relays.applyInArrow(of_relay, ENTRIES)
+
+    for hop in range(len(layout.spans) - 1):
+        entries = passed_on(entries, hop)
     return entries.groupBy("shard").applyInArrow(of_shard, ENTRIES)
 
 
@@ -125,57 +167,71 @@ def look_up(
         return map_rows(blocks, lambda block: finish(block, []), schema)
     layouts = [table.layout for table in tables]
 
-    def ask(block: pa.Table) -> pa.Table:
-        requests = []
-        for number, (layout, ngrams) in enumerate(zip(layouts, questions(block))):
-            keys = np.sort(layout.keys(ngrams))
-            keys = keys[changes(keys)]
-            order, shards, bounds = layout.deal(keys)
-            request = {
-                "block": np.full(len(shards), block["block"][0].as_py()),
-                "table": np.full(len(shards), number),
-                "shard": shards,
-                "keys": compressed_array(keys[order], bounds),
-            }
-            requests.append(pa.table(request))
-        return pa.concat_tables(requests)
-
-    def answer(group: tuple, requests: pa.Table, shard: pa.Table) -> pa.Table:
-        layout = layouts[group[0].as_py()]
-        wanted, bounds = decompressed(requests["keys"], layout.key_type)
-        found = np.zeros((len(wanted), layout.n_values), layout.value_type)
-        if len(keys := layout.read_keys(shard)):
-            places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            found = layout.read_values(shard).take(places, axis=0)
-            found[keys[places] != wanted] = 0
-        values = compressed_array(found, bounds * layout.n_values)
-        return requests.select(["block", "table", "shard"]).append_column("values", values)
+    def keys_by_table(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+        return enumerate(map(Layout.keys, layouts, questions(block)))
 
-    def values_of(ngrams: np.ndarray, answers: pa.Table, layout: Layout) -> np.ndarray:
-        keys, places = np.unique(layout.keys(ngrams), return_inverse=True)
-        asked_at = np.empty(len(keys), np.int64)
-        asked_at[layout.deal(keys)[0]] = np.arange(len(keys))
-        return layout.read_values(answers.sort_by("shard")).take(asked_at[places], axis=0)
+    def ask(block: pa.Table) -> pa.Table:
+        asker = block["block"][0].as_py()
+        return pa.concat_tables(
+            layouts[table].requests(asker, table, keys, 0) for table, keys in keys_by_table(block)
+        )
 
     def gather(block: pa.Table, answers: pa.Table) -> pa.Table:
         values = [
-            values_of(ngrams, answers.filter(pc.equal(answers["table"], number)), layouts[number])
-            for number, ngrams in enumerate(questions(block))
+            layouts[table].answered(keys, answers.filter(pc.equal(answers["table"], table)), 0)
+            for table, keys in keys_by_table(block)
         ]
         return finish(block, values)
 
     n_copies = max(ceil(n_tokens / SHARD_TOKENS / layouts[0].n_shards), 1)
-    route, group = "block bigint, table bigint, shard bigint", ["table", "shard", "copy"]
-    requests = map_rows(blocks, ask, f"{route}, keys binary")
-    requests = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(n_copies)))
-    shards = union_all(
-        table.rows.selectExpr("*", f"{number}L AS table") for number, table in enumerate(tables)
-    ).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
-    asked = requests.groupBy(*group).cogroup(shards.groupBy(*group))
-    answers = asked.applyInArrow(answer, f"{route}, values binary")
+    answers = _answer(map_rows(blocks, ask, _REQUESTS), tables, n_copies, hop=0)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(gather, schema)
 
 
+def _answer(
+    requests: DataFrame, tables: Sequence[NgramTable], n_copies: int, hop: int
+) -> DataFrame:
+    """A row of values for each request: from its shard on the last hop, else through a relay."""
+    layouts = [table.layout for table in tables]
+    n_servers = n_copies * layouts[0].spans[hop]
+    server = F.expr(f"(shard * {n_servers} + copy) * {len(tables)} + table").alias("server")
+
+    def layout_for(rows: pa.Table) -> Layout:
+        return layouts[rows["table"][0].as_py() if len(rows) else 0]
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        relay, table, layout = rows["server"][0].as_py(), rows["table"][0].as_py(), layout_for(rows)
+        return layout.requests(relay, table, layout.read_keys(rows), hop + 1)
+
+    def reply(rows: pa.Table, known: pa.Table) -> pa.Table:
+        layout = layout_for(rows)
+        wanted, bounds = decompressed(rows["keys"], layout.key_type)
+        if not len(rows) or not len(known):
+            found = np.zeros((len(wanted), layout.n_values), layout.value_type)
+        elif is_last:
+            keys = layout.read_keys(known)
+            places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            found = layout.read_values(known).take(places, axis=0)
+            found[keys[places] != wanted] = 0
+        else:
+            found = layout.answered(wanted, known, hop + 1)
+        values = compressed_array(found, bounds * layout.n_values)
+        return rows.select(["block", "table", "shard"]).append_column("values", values)
+
+    requests = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(n_servers)))
+    by_server = requests.select("*", server).groupBy("server")
+    if is_last := hop == len(layouts[0].spans) - 1:
+        shards = union_all(
+            table.rows.selectExpr("*", f"{number}L AS table") for number, table in enumerate(tables)
+        )
+        copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(n_copies - 1))))
+        known = copies.select(server, "keys", "values")
+    else:
+        known = _answer(by_server.applyInArrow(pass_on, _REQUESTS), tables, n_copies, hop + 1)
+        known = known.withColumnRenamed("block", "server")
+    return by_server.cogroup(known.groupBy("server")).applyInArrow(reply, _ANSWERS)
+
+
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
     keys = keys[order]

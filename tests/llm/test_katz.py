@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from springshed.llm import ngram_tables, queries, vocabulary
-from springshed.llm.katz import good_turing, score_katz, train_katz
+from springshed.llm.katz import good_turing, load_katz, save_katz, score_katz, train_katz
 from springshed.llm.vocabulary import encode
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, spaced_words, very_long_text, with_clashes
 from tests.support import frame
@@ -71,9 +71,11 @@ def test_scores_are_those_of_the_direct_model(spark, monkeypatch, order):
     assert [row[1:] for row in found] == [pytest.approx(direct.scores(text)) for text in texts]
 
 
-def test_a_model_scores_other_documents_whatever_their_ids(spark, monkeypatch):
+def test_a_saved_model_scores_other_documents_through_relays(spark, monkeypatch, target):
+    monkeypatch.setattr(ngram_tables, "MAX_FAN_OUT", 2)
     training, texts = skewed_texts(7, 60), [*skewed_texts(8, 30), None, very_long_text()]
-    model = train_katz(encode(documents(spark, training)))
+    save_katz(train_katz(encode(documents(spark, training))), target)
+    model = load_katz(spark, target)
     monkeypatch.setattr(ngram_tables, "SHARD_TOKENS", 4000)
     rows = [(None, texts[3]), (0, texts[0]), *enumerate(texts)]
     corpus = encode(frame(spark, "doc_id bigint, text string", rows), vocabulary=model.vocabulary)
