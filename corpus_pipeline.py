@@ -7,6 +7,8 @@ rows that share a ``doc_id`` count once; rows without one are kept until the mix
 out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from springshed.llm.near_duplicates import drop_near_duplicates
 from springshed.llm.queries import SOURCE_WEIGHTS
 from springshed.llm.tables import Workspace, read_table, store_result, with_fields
 from springshed.llm.toxicity import drop_toxic, train_toxicity
+from springshed.session import build_session
+from springshed.sources.scratch import scratch_scope
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +75,16 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    arguments = parser.parse_args()
+    with scratch_scope():
+        run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
