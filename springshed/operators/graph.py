@@ -24,27 +24,33 @@ _MAX_STRIDE = 256
 _EDGES_PER_MERGE = 2**20
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """``node`` and ``component`` (one of its members) for every end of the edges ``a``, ``b``.
 
     A pass merges what each partition can see, then links the roots that different partitions chose
     for the same node. Those links are the next, smaller graph. Partitions are rebalanced first, so
-    a node with very many edges is shared among tasks.
+    a node with very many edges is shared among tasks. Once a graph is known to fit a single merge,
+    by counting or from the caller's ``n_edges``, one more pass finishes it.
     """
     levels: list[DataFrame] = []
     while True:
-        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
-        merged = both_ways.sortWithinPartitions("a").mapInArrow(
+        if is_last := n_edges is not None and n_edges < _EDGES_PER_MERGE:
+            dealt = edges.select("a", "b").repartition(1)
+        else:
+            both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+            dealt = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
+        merged = dealt.mapInArrow(
             _partition_merger(seed=len(levels)), "node bigint, root bigint, rank bigint"
         )
         roots = materialize(merged)
         chosen = roots.groupBy("node").agg(
             F.min_by("root", "rank").alias("component"),
             (F.min("root") != F.max("root")).alias("disputed"),
+            F.count("*").alias("n_roots"),
         )
-        levels.append(chosen.drop("disputed"))
+        levels.append(chosen.select("node", "component"))
         disputed = chosen.where("disputed")
-        if disputed.isEmpty():
+        if is_last or not (n_edges := disputed.agg(F.sum("n_roots")).first()[0]):
             break
         edges = roots.join(disputed, "node").selectExpr("root AS a", "component AS b")
         edges = edges.where("a != b").distinct()

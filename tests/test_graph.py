@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from springshed.operators import graph
 from springshed.operators.graph import connected_components, nearest_targets, reachable
 from springshed.operators.proximity import cluster_points, nearest_distances
 from tests.support import frame, tuples
@@ -51,7 +52,8 @@ def groups(labelled) -> set[frozenset]:
     return set(map(frozenset, members.values()))
 
 
-def test_components_across_partitions(spark, many_partitions):
+def test_components_across_partitions(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(graph, "_EDGES_PER_MERGE", 20)
     hub = [(-1, -spoke) for spoke in range(2, 600)]
     edges = [*chain(0, 400), *hub, *tangle(1, 1000, 900, 600), (2**62, -(2**62)), (5000, 5000)]
     labels = connected_components(frame(spark, "a bigint, b bigint", edges)).collect()
