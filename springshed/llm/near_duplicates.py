@@ -5,24 +5,24 @@ the threshold, and a class is what links connect. Only enough links to connect a
 so a group of near copies costs time in proportion to its size:
 
 1. Documents with the same shingles are one original from the start.
-2. Every band of a signature is a bucket. Each original is verified against the leaders of the
-   buckets it is in, which settles most buckets.
-3. In the others, documents that cannot reach the threshold because too many of their shingles are
-   theirs alone are set aside. The rest compare signatures in tiles of bounded size, except within
-   the bucket's largest class, and their likeliest partners are verified. This is repeated with more
-   partners until none is left out.
+2. Every band of a signature is a bucket. A document leaves a bucket if so many of its shingles are
+   its own that it cannot reach the threshold with anything there.
+3. Each document is verified against the leaders, the most typical members, of its buckets. That
+   settles most buckets.
+4. In the others, the documents outside the largest class are verified against all members, in tiles
+   of bounded size. Only links leave a tile, so no pair is missed and none is listed in vain.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil, log, log1p, sqrt
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from springshed.llm.arrays import group_sums, mix, owners, packed_array, ranges, unpacked
+from springshed.llm.arrays import group_sums, mix, owners, packed_array
 from springshed.llm.probminhash import Shingles, probability_jaccard, signatures
 from springshed.llm.tables import Workspace, one_row_per_id, store_result
 from springshed.llm.text import TextBlock, map_blocks, text_function
@@ -30,8 +30,10 @@ from springshed.operators.graph import connected_components
 from springshed.operators.joins import join_skewed
 
 _LEADERS = 2
-_TILE_SIDE = 256
-_FIRST_PARTNERS, _PARTNER_GROWTH = 4, 16
+
+# Either side of a tile has about this many documents, or fewer if they have this many shingles.
+_TILE_DOCS = 128
+_TILE_SHINGLES = 2**17
 
 # Similarities this close below the threshold are rounding errors.
 _TOLERANCE = 1e-9
@@ -58,12 +60,6 @@ class Similarity:
     def n_slots(self) -> int:
         return self.n_bands * self.band_slots
 
-    @property
-    def fewest_agreeing(self) -> float:
-        """Five standard deviations below the slots in which a pair on the threshold agrees."""
-        expected = self.n_slots * self.threshold
-        return expected - 5 * sqrt(expected * (1 - self.threshold))
-
 
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id``, the lowest id of its class.
@@ -99,76 +95,105 @@ def _connect(
 ) -> DataFrame:
     """``node`` and ``component`` of the sketched documents that have a link."""
     members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    members = workspace.store(_in_mixed_buckets(members, "doc_id"))
+    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = workspace.store(join_skewed(members, shared, ["bucket"]))
     texts = workspace.store(texts.join(members.select("doc_id").distinct(), "doc_id"))
-    verified = workspace.store(_verify(_with_leaders(members), texts, similarity))
-    components = connected_components(verified.where("linked"))
-
-    members = _in_mixed_buckets(_classed(members, components), "component")
-    members = workspace.store(members.select("bucket", "doc_id"))
-    unsettled = members.select("doc_id").distinct()
-    profiles = _profiles(texts.join(unsettled, "doc_id"), sketches, similarity)
-    profiles = workspace.store(profiles.join(unsettled, "doc_id"))
-    members = workspace.store(_promising(members, profiles, similarity))
-    n_partners = _FIRST_PARTNERS
-    while True:
-        tiles = _tiles(_classed(members, components), profiles)
-        proposals = workspace.store(_propose(tiles, n_partners, similarity))
-        if proposals.isEmpty():
-            return components
-        fresh = proposals.select("a", "b").distinct().join(verified, ["a", "b"], "left_anti")
-        fresh = workspace.store(_verify(fresh, texts, similarity))
-        verified = verified.union(fresh)
-        if not fresh.where("linked").isEmpty():
-            components = connected_components(verified.where("linked"))
-        if proposals.where("has_more").isEmpty():
-            return components
-        n_partners *= _PARTNER_GROWTH
+    members = workspace.store(members.join(_profiles(texts, similarity), "doc_id"))
+    members = workspace.store(_promising(members, similarity))
+
+    links = workspace.store(_verified(_with_leaders(members), texts, similarity))
+    components = connected_components(links, links.count())
+    crowds = workspace.store(_crowds(members, components))
+    further = workspace.store(_links_in_tiles(_tiles(crowds, texts), similarity))
+    if further.isEmpty():
+        return components
+    links = links.union(further)
+    return connected_components(links, links.count())
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The digest and sizes of each text's shingles, its buckets, and a byte per slot."""
+    """A 128-bit ``digest`` of each text's weighted shingles, and the ``buckets`` of its bands."""
 
     def of_block(rows: pa.RecordBatch, block: TextBlock) -> dict:
         shingles = Shingles.of(block, similarity.shingle_words)
         entries = mix(mix(shingles.hashes) + shingles.weights.view(np.uint64))
         digests = [group_sums(half, shingles.bounds) for half in (entries, mix(entries))]
-        signature = signatures(shingles, similarity.n_slots)
         buckets = mix(np.arange(similarity.n_bands, dtype=np.uint64))
-        for slots in np.hsplit(signature, similarity.band_slots):
+        for slots in np.hsplit(signatures(shingles, similarity.n_slots), similarity.band_slots):
             buckets = mix(buckets + slots)
-        each = np.arange(block.size + 1, dtype=np.int32)
-        buckets = buckets.view(np.int64).ravel()
+        each, buckets = np.arange(block.size + 1, dtype=np.int32), buckets.view(np.int64).ravel()
         return {
             "doc_id": rows["doc_id"],
             "digest": packed_array(np.column_stack(digests), 2 * each),
-            "weight": group_sums(shingles.weights, shingles.bounds),
-            "n_shingles": np.diff(shingles.bounds),
             "buckets": pa.ListArray.from_arrays(similarity.n_bands * each, buckets),
-            "signature": packed_array(signature.astype(np.uint8), similarity.n_slots * each),
         }
 
-    schema = """doc_id bigint, digest binary, weight bigint, n_shingles bigint,
-                buckets array<bigint>, signature binary"""
-    return map_blocks(texts, of_block, schema)
+    return map_blocks(texts, of_block, "doc_id bigint, digest binary, buckets array<bigint>")
+
+
+def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The number and weight of each text's shingles, and of those that another text has too."""
+
+    def of_block(rows: pa.RecordBatch, block: TextBlock) -> dict:
+        hashes, weights, bounds = Shingles.of(block, similarity.shingle_words)
+        doc_ids = rows["doc_id"].take(owners(bounds))
+        return {"doc_id": doc_ids, "shingle": hashes.view(np.int64), "weight": weights}
+
+    uses = map_blocks(texts, of_block, "doc_id bigint, shingle bigint, weight bigint")
+    totals = uses.groupBy("doc_id").agg(
+        F.expr("count(*) AS n_all"), F.expr("sum(weight) AS weight")
+    )
+    shingles = uses.groupBy("shingle").agg(
+        F.count("*").alias("users"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("own")
+    )
+    private = shingles.where("users = 1").groupBy("doc_id")
+    private = private.agg(F.count("*").alias("n_own"), F.sum("own").alias("own_weight"))
+    return totals.join(private, "doc_id", "left").selectExpr(
+        "doc_id",
+        "n_all",
+        "weight",
+        "n_all - coalesce(n_own, 0) AS n_shared",
+        "1 - coalesce(own_weight, 0) / weight AS shared_part",
+    )
+
+
+def _can_reach(
+    ours: Column | np.ndarray, theirs: Column | np.ndarray, threshold: float
+) -> Column | np.ndarray:
+    """Whether texts that have at most these parts of their weight in common can be linked.
+
+    The similarity is at most ``1 / (1 / ours + 1 / theirs - 1)``.
+    """
+    needed = (threshold - 2 * _TOLERANCE) * (ours + theirs - ours * theirs)
+    return (ours > 0) & (ours * theirs >= needed)
+
 
+def _promising(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could be linked with the most favourable partner their bucket can hold.
 
-def _in_mixed_buckets(members: DataFrame, kind: str) -> DataFrame:
-    """The members of buckets that hold more than one ``kind``, with the lowest as ``leader``."""
-    buckets = members.groupBy("bucket").agg(F.min(kind).alias("leader"), F.max(kind).alias("last"))
-    return join_skewed(members, buckets.where("leader < last").drop("last"), ["bucket"])
+    A bucket's ``leader`` is the member with the largest shared part, the lowest of equals.
+    """
+    buckets = members.groupBy("bucket").agg(
+        F.min("weight").alias("lightest"),
+        F.max(F.expr("1 - n_all / weight")).alias("repeats"),
+        F.min(F.struct(-F.col("shared_part"), "doc_id"))["doc_id"].alias("leader"),
+    )
+    ours, theirs = F.col("shared_part"), F.expr("least(repeats + n_shared / lightest, 1)")
+    joined = join_skewed(members, buckets, ["bucket"])
+    promising = joined.where(_can_reach(ours, theirs, similarity.threshold))
+    return promising.select("bucket", "leader", "doc_id", "weight")
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
     """Pair each document ``b`` with the leaders ``a`` that it shares the most buckets with."""
-    shared = members.where("doc_id != leader").groupBy("doc_id", "leader").count()
+    shared = members.where("doc_id != leader").repartition("doc_id").groupBy("doc_id", "leader")
     order = Window.partitionBy("doc_id").orderBy(F.col("count").desc(), "leader")
-    best = shared.withColumn("place", F.row_number().over(order)).where(F.col("place") <= _LEADERS)
-    return best.selectExpr("leader AS a", "doc_id AS b")
+    ranked = shared.count().withColumn("place", F.row_number().over(order))
+    return ranked.where(F.col("place") <= _LEADERS).selectExpr("leader AS a", "doc_id AS b")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Say of each pair ``a``, ``b`` whether it is ``linked``, by its exact similarity."""
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs ``a``, ``b`` whose exact similarity reaches the threshold."""
 
     def of_block(block: TextBlock, others: pa.Array) -> pa.Array:
         blocks = block, TextBlock.of(others)
@@ -179,125 +204,99 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     # The leader joins last, when a hot leader's pairs are heavy enough to be seen and split.
     both = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
     exact = text_function(of_block, "double")("b_text", "a_text")
-    return both.select("a", "b", (exact >= similarity.threshold - _TOLERANCE).alias("linked"))
-
-
-def _classed(members: DataFrame, components: DataFrame) -> DataFrame:
-    joined = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.selectExpr("bucket", "doc_id", "coalesce(component, doc_id) AS component")
+    return both.where(exact >= similarity.threshold - _TOLERANCE).select("a", "b")
 
 
-def _profiles(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add to the sketches ``n_shared`` and ``shared_weight``: the shingles that others have too."""
-
-    def of_block(rows: pa.RecordBatch, block: TextBlock) -> dict:
-        hashes, weights, bounds = Shingles.of(block, similarity.shingle_words)
-        doc_ids = rows["doc_id"].take(owners(bounds))
-        return {"doc_id": doc_ids, "shingle": hashes.view(np.int64), "weight": weights}
+def _crowds(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, and whether they are ``in_largest``.
 
-    uses = map_blocks(texts, of_block, "doc_id bigint, shingle bigint, weight bigint")
-    shingles = uses.groupBy("shingle").agg(
-        F.count("*").alias("users"), F.min("doc_id").alias("doc_id"), F.min("weight").alias("own")
+    Each such bucket is a ``crowd``, except that those which one class fills beyond a tile form a
+    single crowd, so that this class is not compared once per band.
+    """
+    members = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc_id"))
+    buckets = (
+        members.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n_classes")
+        )
     )
-    private = shingles.where("users = 1").groupBy("doc_id")
-    private = private.agg(F.count("*").alias("n_own"), F.sum("own").alias("own_weight"))
-    return sketches.join(private, "doc_id", "left").selectExpr(
+    crowded = join_skewed(members, buckets.where("n_classes > 1"), ["bucket"]).selectExpr(
+        f"IF(largest.count > {_TILE_DOCS}, xxhash64(largest.component), bucket) AS crowd",
+        "component = largest.component AS in_largest",
         "doc_id",
-        "signature",
-        "weight",
-        "n_shingles",
-        "n_shingles - coalesce(n_own, 0) AS n_shared",
-        "weight - coalesce(own_weight, 0) AS shared_weight",
+        "component",
+        f"greatest(weight, {_TILE_SHINGLES // _TILE_DOCS}) AS room",
     )
+    return crowded.distinct()
 
 
-def _can_reach(ours, theirs, threshold: float):
-    """Whether texts that have at most these shares of their weight in common can be linked.
+def _tiles(crowds: DataFrame, texts: DataFrame) -> DataFrame:
+    """Rows of two lists, ``ours`` and ``theirs``, in which all classes of a crowd meet.
 
-    The similarity is at most ``1 / (1 / ours + 1 / theirs - 1)``. Takes columns or arrays.
+    A crowd is dealt into blocks, those of its largest class last. Each block of the others forms a
+    tile with itself and with every later one.
     """
-    return ours * theirs >= (threshold - 2 * _TOLERANCE) * (ours + theirs - ours * theirs)
-
-
-def _promising(members: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could be linked with the most favourable partner their bucket can hold."""
-    members = members.join(profiles.drop("signature"), "doc_id")
-    extremes = members.groupBy("bucket").agg(
-        F.min("weight").alias("lightest"), F.max(F.expr("1 - n_shingles / weight")).alias("repeats")
+    sizes = crowds.groupBy("crowd").agg(
+        F.expr(f"ceil(sum(room) FILTER (WHERE in_largest) / {_TILE_SHINGLES}) AS n_largest"),
+        F.expr(f"ceil(sum(room) FILTER (WHERE NOT in_largest) / {_TILE_SHINGLES}) AS n_others"),
     )
-    ours = F.expr("shared_weight / weight")
-    theirs = F.expr("least(repeats + n_shared / lightest, 1)")
-    joined = join_skewed(members.where("n_shared > 0"), extremes, ["bucket"])
-    return joined.where(_can_reach(ours, theirs, similarity.threshold)).select("bucket", "doc_id")
-
-
-def _tiles(members: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Rows of two lists, ``ours`` and ``theirs``, that meet all pairs of a bucket's classes.
-
-    A bucket's members are dealt into blocks, those of its largest class last. Each block of the
-    others forms a tile with itself and with every later block.
-    """
-    classes = members.groupBy("bucket", "component").count()
-    buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil(F.max("count") / _TILE_SIDE).alias("n_largest"),
-        F.ceil((F.sum("count") - F.max("count")) / _TILE_SIDE).alias("n_others"),
-    )
-    dealt = join_skewed(members, buckets.where("n_others > 0"), ["bucket"]).join(profiles, "doc_id")
+    dealt = join_skewed(crowds, sizes, ["crowd"]).join(texts, "doc_id")
     dealt = dealt.selectExpr(
-        "bucket",
-        "struct(doc_id, component, weight, n_shared, shared_weight, signature) AS doc",
-        """IF(component = largest, n_others + pmod(xxhash64(doc_id), n_largest),
+        "crowd",
+        "struct(component, text) AS doc",
+        """IF(in_largest, n_others + pmod(xxhash64(doc_id), n_largest),
               pmod(xxhash64(doc_id), n_others)) AS block""",
-        "explode(sequence(0, n_others + IF(component = largest, 0, n_largest) - 1)) AS facing",
+        "explode(sequence(0, n_others + IF(in_largest, 0, n_largest) - 1)) AS facing",
     )
-    tiles = dealt.groupBy("bucket", F.least("block", "facing"), F.greatest("block", "facing")).agg(
+    tiles = dealt.groupBy("crowd", F.least("block", "facing"), F.greatest("block", "facing")).agg(
         F.expr("collect_list(IF(block <= facing, doc, NULL)) AS ours"),
         F.expr("collect_list(IF(block >= facing, doc, NULL)) AS theirs"),
     )
     return tiles.select("ours", "theirs")
 
 
-def _propose(tiles: DataFrame, n_partners: int, similarity: Similarity) -> DataFrame:
-    """Pairs ``a``, ``b`` of each of a tile's own documents with its likeliest partners there.
-
-    ``has_more`` says that the document has partners in the tile beyond those proposed.
-    """
-
-    def fields(docs: pa.ListArray) -> dict[str, np.ndarray]:
-        columns = dict(zip(docs.type.value_type.names, docs.flatten().flatten()))
-        slots = unpacked(columns.pop("signature"), np.uint8)[0].reshape(-1, similarity.n_slots)
-        return {"signature": slots, **{name: values.to_numpy() for name, values in columns.items()}}
-
-    def in_common(docs: dict, rows: np.ndarray, most_shingles: np.ndarray) -> np.ndarray:
-        unmatched = docs["n_shared"][rows] - most_shingles
-        return (docs["shared_weight"][rows] - unmatched) / docs["weight"][rows]
-
-    def likeliest(ours: dict, i: np.ndarray, theirs: dict, j: np.ndarray) -> pa.RecordBatch:
-        most = np.minimum(ours["n_shared"][i], theirs["n_shared"][j])
-        shares = in_common(ours, i, most), in_common(theirs, j, most)
-        kept = _can_reach(*shares, similarity.threshold)
-        kept &= ours["component"][i] != theirs["component"][j]
-        i, j = i[kept], j[kept]
-        agreeing = np.count_nonzero(ours["signature"][i] == theirs["signature"][j], axis=1)
-        order = np.lexsort((theirs["doc_id"][j], -agreeing, i))
-        order = order[agreeing[order] >= similarity.fewest_agreeing]
-        counts = np.unique(i[order], return_counts=True)[1]
-        chosen = ranges(0, counts) < n_partners
-        i, j = i[order[chosen]], j[order[chosen]]
-        ends = np.sort([ours["doc_id"][i], theirs["doc_id"][j]], axis=0)
-        has_more = np.repeat(counts > n_partners, counts)[chosen]
-        return pa.record_batch({"a": ends[0], "b": ends[1], "has_more": has_more})
+def _links_in_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links ``a``, ``b`` that connect the classes of each tile as far as its pairs do."""
 
     def over_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ours, theirs = fields(batch["ours"]), fields(batch["theirs"])
-            tile = batch["ours"].value_parent_indices().to_numpy()
-            widths = batch["theirs"].value_lengths().to_numpy()
-            firsts = np.cumsum(widths) - widths
-            for start in range(0, len(tile), _TILE_SIDE):
-                own = tile[start : start + _TILE_SIDE]
-                rows = np.repeat(np.arange(start, start + len(own)), widths[own])
-                yield likeliest(ours, rows, theirs, ranges(firsts[own], widths[own]))
-
-    return tiles.mapInArrow(over_tiles, "a bigint, b bigint, has_more boolean")
+            links = [
+                link
+                for ours, theirs in zip(batch["ours"], batch["theirs"])
+                for link in _tile_links(ours.values, theirs.values, similarity)
+            ]
+            yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+    return tiles.mapInArrow(over_tiles, "a bigint, b bigint")
+
+
+def _tile_links(
+    ours: pa.StructArray, theirs: pa.StructArray, similarity: Similarity
+) -> Iterator[tuple[int, int]]:
+    """Pairs of classes that are linked. Once two are, their documents are not compared again."""
+    our_classes, their_classes = (np.array(side.field("component")) for side in (ours, theirs))
+    if not np.not_equal.outer(our_classes, their_classes).any():
+        return
+    own, other = (
+        Shingles.of(TextBlock.of(side.field("text")), similarity.shingle_words)
+        for side in (ours, theirs)
+    )
+    distinct, places = np.unique(other.hashes, return_inverse=True)
+    their_totals = group_sums(other.weights, other.bounds)
+    for text in range(len(ours)):
+        hashes, weights = own.of_text(text)
+        slots = np.minimum(np.searchsorted(distinct, hashes), len(distinct) - 1)
+        found, by_slot = distinct[slots] == hashes, np.zeros(len(distinct), np.int64)
+        by_slot[slots[found]] = weights[found]
+        matched = by_slot[places]
+        our_parts = group_sums(matched, other.bounds) / weights.sum()
+        their_parts = group_sums(other.weights * (matched > 0), other.bounds) / their_totals
+        for partner in np.flatnonzero(_can_reach(our_parts, their_parts, similarity.threshold)):
+            a, b = our_classes[text], their_classes[partner]
+            pair = own.of_text(text), other.of_text(partner)
+            if a != b and probability_jaccard(*pair) >= similarity.threshold - _TOLERANCE:
+                our_classes[our_classes == a] = their_classes[their_classes == a] = b
+                yield a, b

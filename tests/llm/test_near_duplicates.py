@@ -74,9 +74,10 @@ def test_a_signature_depends_on_neither_its_neighbours_nor_the_scale_of_its_weig
     assert (alone[0] == together[1]).all()
 
 
-def test_classes_are_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_TILE_SIDE", 8)
-    monkeypatch.setattr(near_duplicates, "_FIRST_PARTNERS", 1)
+@pytest.mark.parametrize("n_leaders", [2, 0], ids=["leaders and tiles", "tiles alone"])
+def test_classes_are_those_of_all_pairs(spark, monkeypatch, n_leaders):
+    monkeypatch.setattr(near_duplicates, "_TILE_DOCS", 4)
+    monkeypatch.setattr(near_duplicates, "_LEADERS", n_leaders)
     generator = random.Random(3)
     cloud = [edited(invented_words(1, 120), generator.randint(1, 4), generator) for _ in range(70)]
     chain = [invented_words(2, 60)]
@@ -93,21 +94,21 @@ def test_classes_are_those_of_all_pairs(spark, monkeypatch):
     assert [row.class_id for row in found] == classes_of_all_pairs(texts)
 
 
-def test_a_large_group_of_near_copies_needs_few_verifications(spark, monkeypatch):
-    verify, counts = near_duplicates._verify, []
+def test_a_large_group_of_near_copies_is_settled_by_its_leaders(spark, monkeypatch):
+    links_in_tiles, counts = near_duplicates._links_in_tiles, []
 
-    def counting(pairs, *others):
-        counts.append(pairs.count())
-        return verify(pairs, *others)
+    def counting(tiles, *others):
+        counts.extend(row[0] for row in tiles.selectExpr("size(ours) * size(theirs)").collect())
+        return links_in_tiles(tiles, *others)
 
-    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", counting)
     generator, words = random.Random(0), invented_words(1, 150)
     texts = [" ".join(edited(words, generator.randint(0, 9), generator)) for _ in range(900)]
     found = by_id(near_duplicate_classes(documents(spark, texts)))
     original = weighted_shingles(" ".join(words))
     close = [similarity(original, weighted_shingles(text)) >= 0.8 for text in texts]
     assert len({row.class_id for row, is_close in zip(found, close) if is_close}) == 1
-    assert sum(counts) < 8 * len(texts)
+    assert sum(counts) < len(texts)
 
 
 def test_dropping_keeps_columns_and_settles_odd_ids(spark):
