@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from springshed.functions import planar
 from springshed.operators.boxes import CROWD, meeting_boxes
 from springshed.operators.grid import CELL, box_cells
+from springshed.operators.joins import join_skewed
 from springshed.operators.polygons import PolygonIndex, outlines
 from springshed.sources.scratch import materialize
 
@@ -22,6 +23,8 @@ def intersecting_pairs(shapes: DataFrame, key: str, size: float) -> DataFrame:
     in a grid cell that they share, whose side ``size`` should be about that of a typical shape.
     """
     index = PolygonIndex.build(shapes, [key], size)
+    cells = materialize(index.cells)
+    on_outlines = cells.where(F.size("edges") > 0).select(CELL).distinct()
     a, b = F.col("a"), F.col("b")
 
     def covers_a_vertex(outer: Column, inner: Column) -> Column:
@@ -31,7 +34,7 @@ def intersecting_pairs(shapes: DataFrame, key: str, size: float) -> DataFrame:
         a["edges"], lambda edge: F.exists(b["edges"], lambda other: planar.edges_meet(edge, other))
     )
     return (
-        meeting_boxes(materialize(index.cells), CELL, key)
+        meeting_boxes(join_skewed(cells, on_outlines, CELL), CELL, key)
         .where(covers_a_vertex(a, b) | covers_a_vertex(b, a) | edges_meet)
         .select(a[key].alias("a"), b[key].alias("b"))
         .distinct()

@@ -142,6 +142,10 @@ def test_a_database_is_read_in_key_ranges_with_nested_columns(spark, tmp_path, m
     expected = [(key, None, decided) for key in (None, *range(7), *range(8, 40))]
     assert tuples(projects.select("cur_id", "proj_nm", "timeline.dcsn_dt")) == expected
 
+    state = source.state(["projects"])
+    stored.limit(1).write.jdbc(url, "projects", mode="append")
+    assert source.state(["projects"]) != state
+
     monkeypatch.setitem(SCHEMAS, "projects", "cur_id bigint, proj_nm double")
     with pytest.raises(SchemaError, match="proj_nm is string.*stations cannot be read"):
         source.check(["projects", "stations"])
