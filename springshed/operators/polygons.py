@@ -96,7 +96,7 @@ class PolygonIndex:
         square = planar.make_box(west, south, west + self.size, south + self.size)
         touched = F.exists("edges", lambda edge: planar.edge_meets_box(edge, square))
         on_outline = F.when(touched, True).when(self._covers(west, south), False)
-        # Exploding the verdict drops the untouched cells without evaluating it a second time.
+        # Exploding the answer drops the untouched cells without evaluating it a second time.
         return self.cells.select(
             *self.keys, *CELL, F.explode(F.array_compact(F.array(on_outline))).alias("on_outline")
         )

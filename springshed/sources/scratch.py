@@ -81,7 +81,9 @@ def broadcast_if_small(table: DataFrame, stored_at: Location) -> DataFrame:
     """
     if stored_at.size() <= BROADCAST_LIMIT_BYTES:
         row_bytes = _ENTRY_BYTES + _decoded_bytes(F.struct("*"), table.schema)
-        if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_DECODED_BYTES:
+        # So many rows exceed the limit whatever they hold, so no more need to be measured.
+        measured = table.coalesce(1).limit(BROADCAST_LIMIT_DECODED_BYTES // _ENTRY_BYTES)
+        if (measured.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_DECODED_BYTES:
             return F.broadcast(table)
     return table.hint("merge")
 
