@@ -16,6 +16,7 @@ from springshed.llm.suffix_array import (
 from springshed.llm.tables import (
     Workspace,
     bind,
+    growing,
     merge_spans,
     one_row_per_id,
     store_result,
@@ -48,7 +49,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
         gathered = F.sort_array(F.collect_list(F.struct("start", "end", "source")))
         runs = store_result(maximal.groupBy("doc_id").agg(gathered.alias("repeats")))
 
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(runs, "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(growing(runs), "doc_id", "left")
     outcome = bind(
         F.split("row.text", "\n"),
         lambda lines: _delete(lines, F.coalesce("repeats", F.array()), min_lines, min_chars),

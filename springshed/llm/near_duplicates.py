@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from springshed.llm.arrays import group_sums, mix, owners, packed_array
 from springshed.llm.probminhash import Shingles, probability_jaccard, signatures
-from springshed.llm.tables import Workspace, one_row_per_id, store_result
+from springshed.llm.tables import Workspace, growing, one_row_per_id, store_result
 from springshed.llm.text import TextBlock, map_blocks, text_function
 from springshed.operators.graph import connected_components
 from springshed.operators.joins import join_skewed
@@ -87,7 +87,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """The rows, unchanged, with the lowest id of each class, and those without an id."""
     docs = one_row_per_id(docs)
     later = near_duplicate_classes(docs, similarity).where("doc_id != class_id").select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    return docs.join(growing(later), docs["doc_id"] == later["doc_id"], "left_anti")
 
 
 def _connect(
@@ -97,7 +97,7 @@ def _connect(
     members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
     members = workspace.store(join_skewed(members, shared, ["bucket"]))
-    texts = workspace.store(texts.join(members.select("doc_id").distinct(), "doc_id"))
+    texts = workspace.store(texts.join(growing(members.select("doc_id").distinct()), "doc_id"))
     members = workspace.store(members.join(_profiles(texts, similarity), "doc_id"))
     members = workspace.store(_promising(members, similarity))
 

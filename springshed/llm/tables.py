@@ -30,6 +30,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return chosen.union(docs.where("doc_id IS NULL"))
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a stored table that grows with the corpus, so that a join never broadcasts it.
+
+    Spark would go by the size of its compressed files, which is no bound on its rows in memory.
+    """
+    return table.hint("merge")
+
+
 def with_fields(rows: DataFrame, **fields: Column) -> DataFrame:
     """Unpack the struct ``row``, a caller's own columns, with fields added or replaced."""
     row = F.col("row")
