@@ -17,13 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from springshed.llm.arrays import list_array, struct_array
-from springshed.llm.tables import merge_spans, store_result, with_fields
+from springshed.llm.tables import Workspace, growing, merge_spans, store_result, with_fields
 from springshed.llm.text import PLAIN_WORD, TextBlock, text_function
+from springshed.llm.window_sieve import window_sieve
 from springshed.operators.joins import union_all
 
 # The most pattern text in one automaton, which takes up to 50 times as much memory in each task.
 MAX_PATTERN_BYTES = 2**23
 
+# An item is cut into pieces of this many windows, so that a long one overfills no automaton.
+_PIECE_WINDOWS = 256
+
 _PLACE = "struct<word: bigint, char: bigint>"
 _FINDINGS = (
     f"n_words bigint, spans array<struct<start: {_PLACE}, end: {_PLACE}>>, items array<string>"
@@ -49,32 +53,24 @@ def find_contamination(
     columns pass through unless they bear one of the four names.
 
     The benchmark is measured before it is broadcast. One with more than ``max_pattern_bytes`` is
-    dealt over several automata, each with a scan of its own; the result is the same.
+    dealt over several automata, with the same result. They scan only the texts that pass a Bloom
+    filter of all windows, so ``docs`` is then read twice, however many automata there are.
     """
-    items = benchmark.select(
-        F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
-    ).distinct()
+    items = _pieces(benchmark, fields, window)
     item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = max(1, ceil(item_bytes * window / max_pattern_bytes))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-    first, *others = (items.where(part == number) for number in range(n_parts))
-
+    n_parts = ceil(item_bytes * window / max_pattern_bytes)
     rows = docs.select(F.struct("*").alias("row"), "text")
-    spans, found_items = F.col("found.spans"), F.col("found.items")
-    if others:
-        rows = rows.withColumn("digest", F.sha2("text", 256))
-        rows = rows.join(_findings_by_digest(rows, others, window), "digest", "left")
-        spans = merge_spans(F.concat(spans, F.coalesce("spans", F.array())))
-        found_items = F.array_union(found_items, F.coalesce("items", F.array()))
-    scanned = rows.withColumn("found", _scanner(first, window)).select(
-        "row",
-        "found.n_words",
-        spans.alias("spans"),
-        F.sort_array(found_items).alias("items"),
-    )
+    if n_parts <= 1:
+        found = rows.withColumn("found", _scanner(items, window)).select("row", "found.*")
+    else:
+        found = _scan_in_parts(rows, items, item_bytes, n_parts, window)
     n_hit = F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end.word - span.start.word)")
     return with_fields(
-        scanned, n_words=F.col("n_words"), n_hit=n_hit, spans=F.col("spans"), items=F.col("items")
+        found,
+        n_words=F.col("n_words"),
+        n_hit=n_hit,
+        spans=F.col("spans"),
+        items=F.sort_array("items"),
     )
 
 
@@ -84,15 +80,43 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return find_contamination(rows, benchmark, **options).where("size(spans) = 0").select("row.*")
 
 
-def _findings_by_digest(rows: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
-    """The ``spans`` and ``items`` that the parts of a benchmark have in each distinct text."""
+def _pieces(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
+    """``item_id``, ``text`` and window ``width`` of overlapping pieces that hold every window."""
+    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)))
+    items = texts.withColumn("words", F.regexp_extract_all("col", F.lit(PLAIN_WORD), 0))
+    firsts = f"sequence(1, size(words) - width + 1, {_PIECE_WINDOWS})"
+    piece = f"array_join(slice(words, first, {_PIECE_WINDOWS} + width - 1), ' ')"
+    return (
+        items.where("size(words) > 0")
+        .withColumn("width", F.least(F.size("words"), F.lit(window)))
+        .selectExpr("item_id", "width", f"explode(transform({firsts}, first -> {piece})) AS text")
+        .distinct()
+    )
 
-    def scan(part: DataFrame) -> DataFrame:
-        found = rows.select("digest", F.inline(F.array(_scanner(part, window))))
-        return store_result(found.where("size(spans) > 0").distinct())
 
-    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items"))
-    return union_all(map(scan, parts)).groupBy("digest").agg(*gathered)
+def _scan_in_parts(
+    rows: DataFrame, items: DataFrame, item_bytes: int, n_parts: int, window: int
+) -> DataFrame:
+    """Each ``row`` with the findings of several automata. Only suspects are stored and shuffled."""
+    with Workspace() as workspace:
+        items = workspace.store(items.withColumn("part", F.pmod(F.xxhash64("*"), F.lit(n_parts))))
+        sifted = rows.select("row", F.inline(F.array(window_sieve(items, n_cells=item_bytes))))
+        suspects = store_result(sifted.where("suspect").withColumn("key", F.sha2("row.text", 256)))
+        texts = workspace.store(suspects.select("key", "row.text").distinct())
+
+        def scan(part: int) -> DataFrame:
+            scanner = _scanner(items.where(F.col("part") == part), window)
+            found = texts.select("key", F.inline(F.array(scanner)))
+            return workspace.store(found.where("size(spans) > 0"))
+
+        spans, ids = (F.flatten(F.collect_list(name)) for name in ("spans", "items"))
+        by_text = union_all(map(scan, range(n_parts))).groupBy("key")
+        findings = store_result(
+            by_text.agg(merge_spans(spans).alias("spans"), F.array_distinct(ids).alias("items"))
+        )
+    judged = [suspects.join(growing(findings), "key", "left"), sifted.where("NOT suspect")]
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "items"))
+    return union_all(judged, fill=True).select("row", "n_words", *lists)
 
 
 def _scanner(items: DataFrame, window: int) -> Column:

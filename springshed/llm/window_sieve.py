@@ -1,0 +1,62 @@
+"""A Bloom filter over word windows, which tells the texts that cannot hold any of them.
+
+Each window sets a few bits in one 64-bit cell. Spark unites the cells, of which there is a bounded
+number however many windows there are; an overfull filter only lets more texts through.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from springshed.llm.arrays import mix, ranges, struct_array, window_hashes
+from springshed.llm.text import PLAIN_WORD, TextBlock, map_blocks, text_function
+
+# 64 MiB in each task. With as many windows as cells, about one other window in 30,000 passes.
+MAX_CELLS = 2**23
+
+_BITS_PER_WINDOW = 8
+
+
+def window_sieve(items: DataFrame, n_cells: int) -> Column:
+    """A struct of ``n_words`` in the column ``text``, and whether that is a ``suspect``.
+
+    ``items`` has a ``text`` and the ``width`` of its windows, from 1 to the number of its words.
+    Every text that holds such a window is a suspect, and so are a few others.
+    """
+    n_cells = min(n_cells, MAX_CELLS)
+    widths = [width for (width,) in items.select("width").distinct().collect()]
+
+    def marks_of_items(rows: pa.RecordBatch, block: TextBlock) -> dict:
+        words = block.lower().words(PLAIN_WORD)
+        hashes, windows = words.hashes(), []
+        for width in widths:
+            own = rows["width"].to_numpy() == width
+            starts = ranges(words.bounds[:-1][own], words.counts[own] - width + 1)
+            windows.append(window_hashes(hashes, width)[starts])
+        cell, bits = _marks(np.concatenate(windows), n_cells)
+        return {"cell": cell, "bits": bits}
+
+    marks = map_blocks(items, marks_of_items, "cell int, bits bigint")
+    united = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    filled = np.zeros(n_cells, np.int64)
+    filled[united["cell"].to_numpy()] = united["bits"].to_numpy()
+    cells = items.sparkSession.sparkContext.broadcast(filled)
+
+    def sift(block: TextBlock) -> pa.StructArray:
+        words = block.lower().words(PLAIN_WORD)
+        hashes, suspect = words.hashes(), np.zeros(block.size, bool)
+        for width in widths:
+            cell, bits = _marks(window_hashes(hashes, width), n_cells)
+            suspect[words.text_of(np.flatnonzero(cells.value[cell] & bits == bits))] = True
+        return struct_array(n_words=words.counts, suspect=suspect)
+
+    return text_function(sift, "n_words bigint, suspect boolean")("text")
+
+
+def _marks(windows: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each window hash, and the bits that it sets there."""
+    draws, bits = mix(windows).view(np.int64), np.zeros(len(windows), np.int64)
+    for place in range(_BITS_PER_WINDOW):
+        bits |= 1 << (draws >> 6 * place & 63)
+    return (windows % n_cells).astype(np.int32), bits

@@ -1,17 +1,20 @@
 """Benchmark decontamination against a search for every window."""
 
 import random
+from functools import partial
 
 import pytest
 
 from springshed.llm import queries
 from springshed.llm.decontamination import drop_contaminated, find_contamination
+from springshed.llm.window_sieve import window_sieve
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
     corpus_sql,
     documents,
     plain_words,
+    prose,
     very_long_text,
     with_clashes,
 )
@@ -66,14 +69,42 @@ def test_hits_items_and_offsets(spark, max_pattern_bytes):
     assert row.spans == [((1, 2), (9, 41))]
 
 
-def test_dropping_keeps_columns_repeats_and_null_ids(spark):
-    rows = [(1, "clean"), (1, "clean"), (None, None), (2, "a leak")]
+def test_one_long_item_fills_many_automata_but_the_corpus_is_read_twice(spark):
+    item = prose(7, 1500)
+    texts = [item, " ".join(item.split()[250:262]), *(prose(seed, 40) for seed in range(10, 30))]
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(counting, "doc_id bigint, text string")
+    benchmark = frame(spark, "item_id bigint, text string", [(1, item)])
+    result = by_id(find_contamination(docs, benchmark, max_pattern_bytes=3 * len(item)))
+    assert [row.n_hit for row in result] == [1500, 12] + [0] * 20
+    assert [(len(row.spans), row["items"]) for row in result[:3]] == [(1, ["1"])] * 2 + [(0, [])]
+    assert n_read.value == 2 * len(texts)
+
+
+def test_the_sieve_passes_every_holder_and_few_others(spark):
+    items = [(prose(seed, 100), 10) for seed in range(50)]
+    holders = [" ".join(text.split()[seed : seed + 10]) for seed, (text, _) in enumerate(items)]
+    docs = documents(spark, holders + [prose(seed, 100) for seed in range(100, 600)])
+    sieve = window_sieve(frame(spark, "text string, width int", items), n_cells=50 * 91)
+    passed = [row.sifted.suspect for row in by_id(docs.withColumn("sifted", sieve))]
+    assert all(passed[:50]) and sum(passed[50:]) < 10
+
+
+@pytest.mark.parametrize("max_pattern_bytes", [10_000, 20], ids=["one automaton", "several"])
+def test_dropping_keeps_columns_repeats_and_null_ids(spark, max_pattern_bytes):
+    rows = [(1, "clean"), (1, "clean"), (None, None), (2, "a leak"), (2, "a leak")]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), ["spans", "row", "found"])
     benchmark = frame(spark, "item_id bigint, text string", [(1, "Leak")])
-    kept = drop_contaminated(docs, benchmark)
-    assert_same_rows(kept, docs.where("NOT doc_id <=> 2"))
-    assert_same_rows(drop_contaminated(docs, benchmark.limit(0)), docs)
-    assert drop_contaminated(docs.limit(0), benchmark).collect() == []
+    drop = partial(drop_contaminated, max_pattern_bytes=max_pattern_bytes)
+    assert_same_rows(drop(docs, benchmark), docs.where("NOT doc_id <=> 2"))
+    assert_same_rows(drop(docs, benchmark.limit(0)), docs)
+    assert drop(docs.limit(0), benchmark).collect() == []
 
 
 def test_the_report_matches_its_sql(spark, small):
