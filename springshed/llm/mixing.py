@@ -6,6 +6,9 @@ shard, so every shard has a whole number of blocks from each source, and any num
 shards is mixed in proportion. Then the seats are filled: a source's documents are laid end to end
 in a seeded order, once per epoch, and its n-th seat takes the n-th block of that stream.
 
+A source whose target is less than a block would lose it to rounding, and a long tail of them would
+swell the large sources. Such sources do not bid; each gets one short block after all other seats.
+
 Words are separated by ASCII white space, and a null text has none. A null source is a source like
 any other. Of rows that share a ``doc_id`` the one with the greatest text counts, and rows without
 an id take no part. Neither documents nor sources are ever collected.
@@ -89,8 +92,9 @@ def plan_mix(
 
     ``weights`` has a ``source`` and its ``weight``. Weights of one source add up, and a source
     without a positive one gets nothing. No target exceeds ``max_epochs`` times its source; the
-    excess goes to the other sources by weight. Only a source that runs out ends in a short block.
-    The same documents and ``seed`` give the same mix, however they are partitioned.
+    excess goes to the other sources by weight. Only a source that runs out, or whose target is less
+    than a block, ends in a short one. The same documents and ``seed`` give the same mix, however
+    they are partitioned.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(SPACED_WORD)), F.lit(0)).cast("bigint")
     named = one_row_per_id(docs).where("doc_id IS NOT NULL")
@@ -139,7 +143,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int
 
 def _apportion(sources: DataFrame, max_epochs: int, block_words: int) -> DataFrame:
     """``seat``, ``source`` and ``block`` of the highest quotients; the lower source wins a tie."""
-    total, n_sources = sources.agg(F.sum("target"), F.count("*")).first()
+    bidders = sources.where(F.col("target") >= block_words)
+    total, n_sources = bidders.agg(F.sum("target"), F.count("*")).first()
     n_seats = ceil(round(total or 0) / block_words)
     # Rounding costs each source at most a seat, so no source wins more than this share of the bids.
     bids_per_word = (n_seats + n_sources) / (total or 1)
@@ -148,8 +153,7 @@ def _apportion(sources: DataFrame, max_epochs: int, block_words: int) -> DataFra
         F.ceil(F.col("source_size") * max_epochs / block_words),
     )
     batches = (
-        sources.select("source", "target", n_bids.alias("n_bids"))
-        .where("n_bids > 0")
+        bidders.select("source", "target", n_bids.alias("n_bids"))
         .withColumn("first", F.expr(f"explode(sequence(0L, n_bids - 1, {_SLICE_ROWS}L))"))
         .repartition(sources.sparkSession.sparkContext.defaultParallelism, "source", "first")
     )
@@ -157,7 +161,9 @@ def _apportion(sources: DataFrame, max_epochs: int, block_words: int) -> DataFra
         "block", F.expr(f"explode(sequence(first, least(first + {_SLICE_ROWS}, n_bids) - 1))")
     ).selectExpr("source", "block", "-target / (2 * block + 1) AS negated_quotient")
     ranked = assign_ids(bids, ["negated_quotient", "source", "block"], "seat", start=0)
-    return ranked.where(F.col("seat") < n_seats)
+    small = sources.where(f"round(target) > 0 AND target < {block_words}")
+    last = assign_ids(small.selectExpr("source", "0L AS block"), ["source"], "seat", start=n_seats)
+    return ranked.where(F.col("seat") < n_seats).select(*last.columns).union(last)
 
 
 def _lay_out(sizes: DataFrame, seed: int) -> DataFrame:
@@ -178,10 +184,11 @@ def _lay_out(sizes: DataFrame, seed: int) -> DataFrame:
 
 def _cut_blocks(laid_out: DataFrame, max_epochs: int, block_words: int) -> DataFrame:
     """The part of each document and epoch in each block that its source has a seat for."""
+    quota = f"IF(target < {block_words}, bigint(round(target)), n_blocks * {block_words})"
     copies = (
         laid_out.withColumn("epoch", F.expr(f"explode(sequence(0, {max_epochs - 1}))"))
-        .withColumn("start", F.expr("epoch * source_size + offset"))
-        .where(f"start < n_blocks * {block_words}")
+        .withColumns({"start": F.expr("epoch * source_size + offset"), "quota": F.expr(quota)})
+        .where("start < quota")
     )
     blocks = f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})"
     return copies.withColumn("block", F.explode(F.expr(blocks))).selectExpr(
@@ -191,5 +198,5 @@ def _cut_blocks(laid_out: DataFrame, max_epochs: int, block_words: int) -> DataF
         "size",
         "epoch",
         f"greatest(block * {block_words} - start, 0) AS first_word",
-        f"least((block + 1) * {block_words} - start, size) - first_word AS n_words",
+        f"least((block + 1) * {block_words} - start, quota - start, size) - first_word AS n_words",
     )

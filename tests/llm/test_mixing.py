@@ -120,3 +120,14 @@ def test_odd_tables(spark, given, sizes):
     docs = frame(spark, SCHEMA, given)
     usage = by_id(plan_mix(docs, cyclic_weights(docs, [1]), block_words=100).usage())
     assert [row.size for row in usage] == [row.taken for row in usage] == sizes
+
+
+def test_a_long_tail_of_sources_below_one_block_keeps_its_share(spark):
+    rows = [(n, "word " * 10, "large" if n < 100 else f"small {n // 2}") for n in range(200)]
+    docs = frame(spark, SCHEMA, rows)
+    mix = plan_mix(docs, docs.selectExpr("source", "1D AS weight"), share=1.25)
+    taken = dict(mix.usage().groupBy("source").sum("taken").collect())
+    assert taken.pop("large") == 1280
+    assert list(taken.values()) == [25] * 50
+    assert sorted(row.seat for row in mix.seats.collect()) == list(range(60))
+    assert sum(len(row.text.split()) for row in mix.documents(docs).collect()) == 1280 + 25 * 50
