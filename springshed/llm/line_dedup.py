@@ -3,6 +3,8 @@
 Everything here is DataFrame operations; no Python runs on the executors.
 """
 
+from string import whitespace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,13 @@ from springshed.llm.tables import (
 )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 10) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1) -> DataFrame:
     """Delete from ``text`` every run of lines that also starts earlier in the corpus.
 
     Earlier means in a document with a lower ``doc_id``, or further up in the same one. A run counts
-    if it has ``min_lines`` lines and ``min_chars`` characters, not counting spaces around lines. So
-    a lone blank line or brace stays, and goes only as part of a longer copy. Line feeds separate
-    lines, which compare exactly.
+    if it has ``min_lines`` lines and ``min_chars`` characters, not counting ASCII white space
+    around lines. By default that is every run that is not blank, however short; a blank line goes
+    only as part of a longer copy. Line feeds separate lines, which compare exactly.
 
     Adds ``n_lines``, ``n_removed`` and the maximal ``runs``, each from line ``start`` up to ``end``
     with the ``source`` (``doc_id``, ``pos``) of an earlier copy. Other columns pass through unless
@@ -59,7 +61,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
 
 
 def _weight(line: Column) -> Column:
-    return F.length(F.trim(line))
+    return F.length(F.btrim(line, F.lit(whitespace)))
 
 
 def _line_ids(docs: DataFrame, min_lines: int, min_chars: int, workspace: Workspace) -> DataFrame:

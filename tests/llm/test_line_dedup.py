@@ -2,6 +2,9 @@
 
 import random
 from os.path import commonprefix
+from string import whitespace
+
+import pytest
 
 from springshed.llm import suffix_array as suffixes
 from springshed.llm.line_dedup import remove_repeated_lines
@@ -16,7 +19,8 @@ def without_repeats(texts: list, min_lines: int, min_chars: int) -> list:
         lines, deleted = [] if text is None else text.split("\n"), set()
         for start in range(len(lines)):
             run = max((commonprefix([lines[start:], other]) for other in seen), key=len, default=[])
-            if len(run) >= min_lines and sum(len(line.strip(" ")) for line in run) >= min_chars:
+            chars = sum(len(line.strip(whitespace)) for line in run)
+            if len(run) >= min_lines and chars >= min_chars:
                 deleted.update(range(start, start + len(run)))
             seen.append(lines[start:])
         kept = [line for i, line in enumerate(lines) if i not in deleted]
@@ -50,7 +54,8 @@ def test_suffix_order_lcps_and_earlier_matches(spark, monkeypatch):
     )
 
 
-def test_later_runs_are_deleted_and_the_first_stays(spark):
+@pytest.mark.parametrize("options, min_chars", [({}, 1), ({"min_chars": 10}, 10)])
+def test_later_runs_are_deleted_and_the_first_stays(spark, options, min_chars):
     generator = random.Random(2)
     pool = ["", "}", "end", " menu ", "Subscribe to our letter", "é" * 9, prose(1, 5)]
     texts = [
@@ -58,14 +63,28 @@ def test_later_runs_are_deleted_and_the_first_stays(spark):
         for i in range(50)
     ]
     texts += [*ODD_TEXTS, *ODD_TEXTS, *[texts[3]] * 30, very_long_text(), very_long_text() + "\nz"]
-    found = by_id(remove_repeated_lines(documents(spark, texts)))
-    assert [row[1:4] for row in found] == without_repeats(texts, 1, 10)
+    found = by_id(remove_repeated_lines(documents(spark, texts), **options))
+    assert [row[1:4] for row in found] == without_repeats(texts, 1, min_chars)
     for row in found:
         for start, end, (source, pos) in row.runs:
             copy = texts[row.doc_id].split("\n")[start:end]
             assert copy == texts[source].split("\n")[pos : pos + end - start]
 
 
+def test_short_lines_go_from_every_later_document_and_lone_blank_lines_stay(spark):
+    short, blank = ["Reply", "é", "}"], ["", "  ", "\t", "\r"]
+    texts = [
+        "\n".join(f"{line}\nunique {n} {i}" for i, line in enumerate(short + blank))
+        for n in range(40)
+    ]
+    first, *later = by_id(remove_repeated_lines(documents(spark, texts)))
+    assert (first.text, first.n_removed) == (texts[0], 0)
+    assert [row.n_removed for row in later] == [len(short)] * 39
+    assert [row.text.split("\n") for row in later] == [
+        [line for line in text.split("\n") if line not in short] for text in texts[1:]
+    ]
+
+
 def test_a_minimum_of_lines_with_odd_ids_and_clashing_columns(spark):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a"), (2, "c\na\nb"), (None, "a\nb")]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), ["row", "pos", "runs"])

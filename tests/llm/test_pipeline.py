@@ -62,5 +62,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.epoch for row in mixed} == {0, 1, 2}
 
 
+def test_the_line_stage_removes_short_boilerplate(spark, tmp_path):
+    texts = [*(f"{prose(n, 8)}\nReply" for n in range(30)), "Reply"]
+    rows = [(n, text, "a", len(text), "x", "y") for n, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, rows, [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = by_id(corpus_pipeline.dedup_lines(spark, docs, folder))
+    assert [row.text for row in kept] == [texts[0], *(prose(n, 8) for n in range(1, 30))]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
