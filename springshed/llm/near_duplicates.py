@@ -102,13 +102,13 @@ def _connect(
     members = workspace.store(_promising(members, similarity))
 
     links = workspace.store(_verified(_with_leaders(members), texts, similarity))
-    components = connected_components(links, links.count())
+    components = connected_components(links)
     crowds = workspace.store(_crowds(members, components))
     further = workspace.store(_links_in_tiles(_tiles(crowds, texts), similarity))
     if further.isEmpty():
         return components
     links = links.union(further)
-    return connected_components(links, links.count())
+    return connected_components(links)
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

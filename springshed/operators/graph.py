@@ -24,15 +24,16 @@ _MAX_STRIDE = 256
 _EDGES_PER_MERGE = 2**20
 
 
-def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its members) for every end of the edges ``a``, ``b``.
 
     A pass merges what each partition can see, then links the roots that different partitions chose
     for the same node. Those links are the next, smaller graph. Partitions are rebalanced first, so
-    a node with very many edges is shared among tasks. Once a graph is known to fit a single merge,
-    by counting or from the caller's ``n_edges``, one more pass finishes it.
+    a node with very many edges is shared among tasks. The first pass is always partitioned. Once
+    the graph that a pass leaves fits a single merge, one task finishes it.
     """
     levels: list[DataFrame] = []
+    n_edges = None
     while True:
         if is_last := n_edges is not None and n_edges < _EDGES_PER_MERGE:
             dealt = edges.select("a", "b").repartition(1)

@@ -13,6 +13,7 @@ from springshed.llm import near_duplicates
 from springshed.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from springshed.llm.probminhash import Shingles, probability_jaccard, signatures
 from springshed.llm.text import TextBlock
+from springshed.operators import graph
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
@@ -111,6 +112,21 @@ def test_a_large_group_of_near_copies_is_settled_by_its_leaders(spark, monkeypat
     assert sum(counts) < len(texts)
 
 
+def test_even_few_links_are_first_merged_by_several_tasks(spark, many_partitions, monkeypatch):
+    materialize, n_tasks = graph.materialize, []
+
+    def counting(table):
+        n_tasks.append(table.rdd.getNumPartitions())
+        return materialize(table)
+
+    monkeypatch.setattr(graph, "materialize", counting)
+    words = invented_words(1, 200)
+    texts = [" ".join(words[start : start + 60]) for start in range(0, 120, 4)] + [prose(2, 60)]
+    found = by_id(near_duplicate_classes(documents(spark, texts)))
+    assert [row.class_id for row in found] == classes_of_all_pairs(texts)
+    assert n_tasks[0] > 1
+
+
 def test_dropping_keeps_columns_and_settles_odd_ids(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, "c"), (3, "d"), (None, "a b"), (4, None)]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), ["class_id", "digest"])
