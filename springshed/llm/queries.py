@@ -1,8 +1,8 @@
 """Reports that apply one operator each to the tables of a corpus folder.
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``,
-``quality``, ``toxic``) and ``benchmark`` (``item_id``, ``text``). Every report has one row per
-document.
+``quality``, ``toxic``) and ``benchmark`` (``item_id``, ``text``). Every report but that on filters
+has one row per document. Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names.
 """
 
 from collections.abc import Callable
@@ -11,6 +11,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from springshed.llm import filter_audit
 from springshed.llm.decontamination import find_contamination
 from springshed.llm.katz import score_katz, train_katz
 from springshed.llm.licenses import find_licenses
@@ -20,12 +21,19 @@ from springshed.llm.near_duplicates import near_duplicate_classes
 from springshed.llm.quality import score_quality, train_quality
 from springshed.llm.substring_dedup import remove_repeated_passages
 from springshed.llm.tables import read_table
+from springshed.llm.token_alignment import align_tokenizers
+from springshed.llm.token_counts import count_tokens
+from springshed.llm.tokenizer_files import load_tokenizer
 from springshed.llm.toxicity import score_toxicity, train_toxicity
 from springshed.llm.training import in_fold
 from springshed.llm.vocabulary import encode
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 1024
+
 # White space other than a single blank.
 _UNEVEN_SPACE = r"\s(?:\s+|(?<! ))"
 
@@ -123,6 +131,37 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(score_quality(docs, model), held_out, threshold=0.7)
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Count by source what each of five filters keeps and removes, at every step of every order."""
+    filters = {
+        "A": filter_audit.too_few_words(at_least=50),
+        "B": filter_audit.too_few_distinct_words(percent=65),
+        "C": filter_audit.too_many_capitals(percent=5),
+        "D": filter_audit.matching("[#$%&*|]"),
+        "E": filter_audit.later_copies(),
+    }
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(filter_audit.find_failures(docs, filters), labels)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Line up each document's tokens under two tokenizers, and say how common its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", groups).otherwise(F.sha2(groups, 256))
+
+    tokenizers = map(load_tokenizer, (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    index = align_tokenizers(read_table(spark, folder, "documents"), *tokenizers, keep=digest)
+    return index.scores().withColumnRenamed("groups", "groups_sha256")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each document's bytes and tokens, and flag those that do not fit a model's context."""
+    counted = count_tokens(read_table(spark, folder, "documents"), load_tokenizer(BYTE_TOKENIZER))
+    over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
+    return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
+
+
 def equivalent_sql(report: Callable) -> str | None:
     """A DuckDB statement over the folder's tables that gives the report's rows, if there is one."""
     statement = files(__package__) / f"{report.__name__}.sql"
