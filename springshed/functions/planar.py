@@ -19,16 +19,6 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def consecutive(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """``combine`` applied to each element of an array and the element after it."""
-
-    def pair_up(array: Column) -> Column:
-        length = F.greatest(F.size(array) - 1, F.lit(0))
-        return F.zip_with(F.slice(array, 1, length), F.slice(array, 2, length), combine)
-
-    return with_value(values, pair_up)
-
-
 def odd_count(values: Column, test: Callable[[Column], Column]) -> Column:
     """Whether an odd number of an array's elements pass the test."""
     return F.size(F.filter(values, test)) % 2 == 1
@@ -161,6 +151,13 @@ def edge_length(edge: Column) -> Column:
     return F.hypot(edge["x2"] - edge["x1"], edge["y2"] - edge["y1"])
 
 
+def point_along(edge: Column, metres: Column) -> Column:
+    """The ``x`` and ``y`` that lie so far from an edge's start towards its end."""
+    part = F.try_divide(metres, edge_length(edge))
+    x, y = (edge[f"{axis}1"] + (edge[f"{axis}2"] - edge[f"{axis}1"]) * part for axis in "xy")
+    return F.struct(x.alias("x"), y.alias("y"))
+
+
 def edge_distance(edge: Column, x: Column, y: Column) -> Column:
     """The distance from a location to the nearest place on an edge."""
     run, rise = edge["x2"] - edge["x1"], edge["y2"] - edge["y1"]
@@ -171,7 +168,7 @@ def edge_distance(edge: Column, x: Column, y: Column) -> Column:
 
 
 def signed_area(edges: Column) -> Column:
-    """The shoelace area of one ring, positive if it turns counterclockwise.
+    """The shoelace area of closed rings, positive for those that turn counterclockwise.
 
     It is measured from the first vertex to keep precision.
     """
@@ -187,37 +184,29 @@ def enclosed_area(edges: Column) -> Column:
     return F.abs(signed_area(edges))
 
 
-def crossing_heights(edges: Column) -> Column:
-    """The heights at which any two of the edges cross.
+def measures(edges: Column) -> Column:
+    """``area_m2``, ``perimeter_m``, ``centroid_x`` and ``centroid_y`` of what lies left of edges.
 
-    Edges meet in level bands, and a pair only in the band where the higher of the two begins.
+    The edges must form rings that do not cross. Sums are taken from the first vertex, as above.
     """
 
-    def height(a: Column, b: Column) -> Column:
-        a_run, a_rise = a["x2"] - a["x1"], a["y2"] - a["y1"]
-        b_run, b_rise = b["x2"] - b["x1"], b["y2"] - b["y1"]
-        offset = (b["x1"] - a["x1"]) * b_rise - (b["y1"] - a["y1"]) * b_run
-        return a["y1"] + a_rise * F.try_divide(offset, a_run * b_rise - a_rise * b_run)
-
-    def within(south: Column, north: Column) -> Column:
-        def begins_here(edge: Column) -> Column:
-            return (edge_box(edge)["min_y"] > south) & (edge_box(edge)["min_y"] <= north)
-
-        def comes_from_below(edge: Column) -> Column:
-            return (edge_box(edge)["min_y"] <= south) & (edge_box(edge)["max_y"] > south)
+    def of_edges(each: Column) -> Column:
+        origin = F.get(each, 0)
 
-        def crossings(fresh: Column, passing: Column) -> Column:
-            def with_others(a: Column, index: Column) -> Column:
-                others = F.concat(passing, F.slice(fresh, 1, index))
-                crossed = F.filter(others, lambda b: edges_cross(a, b))
-                return F.transform(crossed, lambda b: height(a, b))
+        def add(sums: Column, edge: Column) -> Column:
+            x1, y1, x2, y2 = (edge[axis + n] - origin[f"{axis}1"] for n in "12" for axis in "xy")
+            area = (x1 * y2 - x2 * y1) / 2
+            terms = area, edge_length(edge), area * (x1 + x2) / 3, area * (y1 + y2) / 3
+            return F.array(*(sums[place] + term for place, term in enumerate(terms)))
 
-            return F.flatten(F.transform(fresh, with_others))
+        def finish(sums: Column) -> Column:
+            return F.struct(
+                sums[0].alias("area_m2"),
+                sums[1].alias("perimeter_m"),
+                (origin["x1"] + F.try_divide(sums[2], sums[0])).alias("centroid_x"),
+                (origin["y1"] + F.try_divide(sums[3], sums[0])).alias("centroid_y"),
+            )
 
-        band = F.array(F.filter(edges, begins_here), F.filter(edges, comes_from_below))
-        return with_value(band, lambda both: crossings(both[0], both[1]))
+        return F.aggregate(each, F.lit([0.0] * 4), add, finish)
 
-    per_band = F.greatest(F.ceil(2 * F.sqrt(F.size(edges))), F.lit(24))
-    cuts = F.filter(F.sort_array(edges["y1"]), lambda _, index: (index + 1) % per_band == 0)
-    limits = F.concat(F.lit([float("-inf")]), F.array_distinct(cuts), F.lit([float("inf")]))
-    return F.flatten(consecutive(limits, within))
+    return with_value(edges, of_edges)

@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from springshed.plans.allocations import averages, totals
-from springshed.plans.audit import diagnostics, moves, searches
+from springshed.plans.audit import diagnostics, moves, paths, searches
 from springshed.plans.coordinates import conversion, cross_checks, station_quality
 from springshed.plans.fieldwork import depth_model, planning, use_model
 from springshed.plans.integrity import checks
@@ -28,7 +28,7 @@ from springshed.plans.layers import (
 )
 from springshed.plans.lineage import catalog, reports
 from springshed.plans.permits import compliance, families, register
-from springshed.plans.spatial import basins, grids
+from springshed.plans.spatial import basins, extracts, grids
 from springshed.streaming import allocations, completions, points, project_stations
 
 Job = Callable[..., DataFrame]
@@ -65,6 +65,8 @@ JOBS: dict[str, Job] = {
         moves.move_direction_profile,
         moves.moves_across_boundaries,
         moves.best_available_permit_point,
+        paths.geodesic_move_lines,
+        paths.move_basin_crossings,
         conversion.locate_records,
         conversion.unlocatable_records,
         conversion.legacy_dropped_rows,
@@ -86,6 +88,8 @@ JOBS: dict[str, Job] = {
         basins.basin_edge_sites,
         basins.basin_allocation_totals,
         grids.polygon_grid_cover,
+        grids.polygon_quadtree_cover,
+        extracts.county_polygon_extracts,
         grids.station_hotspot_regions,
         migration.domain_violations,
         migration.subtype_violations,

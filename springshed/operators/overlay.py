@@ -1,20 +1,17 @@
-"""Polygons against polygons: which ones meet, and how much area they share."""
+"""Polygons against polygons: which ones meet each other, and which cross themselves."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from springshed.functions import planar
 from springshed.operators.boxes import CROWD, meeting_boxes
-from springshed.operators.grid import CELL, box_cells
-from springshed.operators.joins import join_skewed
-from springshed.operators.polygons import PolygonIndex, outlines
+from springshed.operators.grid import CELL
+from springshed.operators.polygons import PolygonIndex
 from springshed.sources.scratch import materialize
 
-# Pieces thinner than this many metres are rounding noise between edges that coincide.
-SLIVER_M = 1e-6
-
 
 def intersecting_pairs(shapes: DataFrame, key: str, size: float) -> DataFrame:
     """Keys ``a`` < ``b`` of the shapes that cover a common location; touching counts.
@@ -23,8 +20,8 @@ def intersecting_pairs(shapes: DataFrame, key: str, size: float) -> DataFrame:
     in a grid cell that they share, whose side ``size`` should be about that of a typical shape.
     """
     index = PolygonIndex.build(shapes, [key], size)
-    cells = materialize(index.cells)
-    on_outlines = cells.where(F.size("edges") > 0).select(CELL).distinct()
+    index = replace(index, cells=materialize(index.cells))
+    on_outlines = index.on_outline().select(CELL).distinct()
     a, b = F.col("a"), F.col("b")
 
     def covers_a_vertex(outer: Column, inner: Column) -> Column:
@@ -34,7 +31,7 @@ def intersecting_pairs(shapes: DataFrame, key: str, size: float) -> DataFrame:
         a["edges"], lambda edge: F.exists(b["edges"], lambda other: planar.edges_meet(edge, other))
     )
     return (
-        meeting_boxes(join_skewed(cells, on_outlines, CELL), CELL, key)
+        meeting_boxes(index.at_cells(on_outlines), CELL, key)
         .where(covers_a_vertex(a, b) | covers_a_vertex(b, a) | edges_meet)
         .select(a[key].alias("a"), b[key].alias("b"))
         .distinct()
@@ -60,71 +57,3 @@ def self_crossing(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
     pairs = meeting_boxes(items.withColumn("box", planar.edge_box(F.col("edge"))), keys, "number")
     crossing = pairs.where(planar.edges_cross(F.col("a.edge"), F.col("b.edge")))
     return short.union(crossing.select("a.*").select(*keys).distinct())
-
-
-def area_shares(shapes: DataFrame, key: str, regions: PolygonIndex) -> DataFrame:
-    """The ``share`` of each shape's area that lies in each region it reaches into.
-
-    A shape is cut into trapezoids that no edge, its own or a region's, runs through. Each lies
-    wholly inside or outside a region, so looking up its centre and adding up areas is exact.
-    """
-    box, edges, cuts = F.col("own_box"), F.col("own_edges"), F.col("cuts")
-    own = outlines(shapes, [key]).withColumnsRenamed({"box": "own_box", "edges": "own_edges"})
-    passing = F.filter("edges", lambda edge: planar.boxes_meet(planar.edge_box(edge), box))
-    region_edges = (
-        box_cells(own.select(key, box), box, regions.size)
-        .join(regions.on_outline(), CELL)
-        .select(key, F.explode(passing).alias("edge"))
-        .groupBy(key)
-        .agg(F.collect_set("edge").alias("cuts"))
-    )
-    # Where no region's edge comes near, any one slab of a shape tells as much as all of it.
-    lowest_slab = F.slice(F.array_sort(F.array_distinct(edges["y1"])), 1, 2)
-    prepared = (
-        own.join(region_edges, key, "left")
-        .withColumn("cuts", F.coalesce(cuts, F.array()))
-        .withColumn("sample", F.when(F.size(cuts) == 0, _trapezoids(edges, cuts, lowest_slab)))
-    )
-    whole = _trapezoids(edges, cuts, _turning_heights(F.concat(edges, cuts), box))
-    cut_up = prepared.select(
-        key, F.when(F.size("sample") > 0, F.col("sample")).otherwise(whole).alias("pieces")
-    )
-    pieces = cut_up.withColumn("total", planar.array_sum(F.col("pieces.area"))).select(
-        key, "total", F.explode("pieces").alias("piece")
-    )
-    share = F.least(F.sum(F.try_divide("piece.area", "total")), F.lit(1.0))
-    return regions.join(pieces, "piece").groupBy(key, *regions.keys).agg(share.alias("share"))
-
-
-def _turning_heights(edges: Column, box: Column) -> Column:
-    """The sorted heights within a box at which an edge ends or two edges cross."""
-    heights = planar.with_value(
-        edges, lambda each: F.concat(each["y1"], each["y2"], planar.crossing_heights(each))
-    )
-    within = F.filter(heights, lambda y: y.between(box["min_y"], box["max_y"]))
-    return F.array_sort(F.array_distinct(within))
-
-
-def _trapezoids(edges: Column, cuts: Column, heights: Column) -> Column:
-    """Centre ``x``, ``y`` and ``area`` of the covered pieces between consecutive heights."""
-
-    def slab(south: Column, north: Column) -> Column:
-        y = (south + north) / 2
-
-        def passages(of: Column) -> Column:
-            spanning = F.filter(of, lambda edge: planar.spans_height(edge, y))
-            return F.transform(spanning, lambda edge: planar.x_at_height(edge, y))
-
-        def covered_pieces(own: Column) -> Column:
-            def piece(west: Column, east: Column) -> Column:
-                x, width, height = (west + east) / 2, east - west, north - south
-                inside = planar.odd_count(own, lambda passage: passage < x)
-                centre = F.struct(x.alias("x"), y.alias("y"), (width * height).alias("area"))
-                return F.when((F.least(width, height) > SLIVER_M) & inside, centre)
-
-            stops = F.sort_array(F.concat(own, passages(cuts)))
-            return F.array_compact(planar.consecutive(stops, piece))
-
-        return planar.with_value(passages(edges), covered_pieces)
-
-    return F.flatten(planar.consecutive(heights, slab))

@@ -3,18 +3,28 @@
 A shape covers what lies on one of its rings or inside by the even-odd rule. The index cuts every
 shape into cells. A cell keeps only the edges that pass through it, and one bit that stands for all
 the others, so testing a point costs the same for a triangle as for a basin of 3,000 vertices.
+
+Cells without edges are merged into the blocks of a quadtree, so a shape's rows grow with its
+perimeter and not with its area. A block of ``level`` n is 2**n cells wide, and is known by its
+south-west cell. A point is looked up once on each level that the index uses.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from springshed.functions import planar
 from springshed.operators.grid import CELL, edge_cells, with_cell
 from springshed.sources.scratch import materialize_lookup
 
+# By default only every third level is used, which saves lookups for a few more rows.
+LEVEL_STEP = 3
+
+_BLOCK = ["level", "block_x", "block_y"]
+
 
 def outlines(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``edges`` and the bounding ``box`` of each row's ``shape``."""
@@ -28,47 +38,35 @@ def outlines(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
 class PolygonIndex:
     """Shapes cut into grid cells.
 
-    ``cells`` has one row per shape and cell that it may cover: the ``keys``, the shape's ``box``,
-    the cell, the ``edges`` that may pass through it, and ``odd``, whether an odd number of the
-    other edges cross the line of the cell's south side further east.
+    ``cells`` has one row per shape and cell or block that it may cover: the ``keys``, the shape's
+    ``box``, the ``level``, the cell, the ``edges`` that may pass through it, each with its
+    ``number`` in the shape, and ``odd``, whether an odd number of the other edges cross the line of
+    the cell's south side further east. Levels are multiples of ``level_step``.
     """
 
     cells: DataFrame
     keys: tuple[str, ...]
     size: float
+    level_step: int = LEVEL_STEP
 
     @classmethod
-    def build(cls, shapes: DataFrame, keys: Sequence[str], size: float) -> "PolygonIndex":
+    def build(
+        cls, shapes: DataFrame, keys: Sequence[str], size: float, level_step: int = LEVEL_STEP
+    ) -> "PolygonIndex":
         """Index the ``shape`` column. ``keys`` identify a shape and are handed on by joins."""
-        edge = F.col("edge")
-        edges = outlines(shapes, keys).select(*keys, "box", F.explode("edges").alias("edge"))
-        crosses_south_line = F.col("westmost") & planar.spans_height(edge, F.col("cell_y") * size)
-        # No group below is larger than the one shape that it comes from.
-        on_outline = (
-            edge_cells(edges, edge, size)
-            .repartition(*keys, "cell_y")
-            .groupBy(*keys, "box", *CELL)
-            .agg(F.collect_list(edge).alias("edges"), F.count_if(crosses_south_line).alias("count"))
-        )
         from_the_east = Window.partitionBy(*keys, "cell_y").orderBy(F.desc("cell_x"))
-        scanned = on_outline.withColumns(
-            {
-                "odd": (F.sum("count").over(from_the_east) - F.col("count")) % 2 == 1,
-                "next_x": F.lag("cell_x").over(from_the_east),
-            }
-        )
-        # Where the count is odd, all cells up to the next one on the outline lie inside.
-        last_x = F.when(F.col("odd"), F.col("next_x") - 1).otherwise(F.col("cell_x"))
-        filled = scanned.withColumn("filled_x", F.explode(F.sequence("cell_x", last_x)))
-        cells = filled.selectExpr(
-            *keys,
-            "box",
-            "filled_x AS cell_x",
-            "cell_y",
-            "IF(filled_x = cell_x, edges, array()) AS edges",
-            "odd",
+        odd = (F.sum("count").over(from_the_east) - F.col("count")) % 2 == 1
+        # No group below is larger than the one shape that it comes from.
+        leaves = _quadtree_leaves(shapes.select(*keys, "shape").repartition(*keys), keys, size)
+        covered = leaves.withColumn("odd", odd).where("odd OR size(edges) > 0")
+        used = f"level - level % {level_step}"
+        corners = (
+            f"explode(sequence({c}, {c} + shiftleft(1L, level) - 1, shiftleft(1L, {used}))) AS {b}"
+            for c, b in zip(CELL, _BLOCK[1:])
         )
-        return cls(cells, tuple(keys), size)
+        cells = covered.selectExpr(*keys, "box", f"{used} AS used", *corners, "edges", "odd")
+        names = dict(zip(["used", *_BLOCK[1:]], ["level", *CELL]))
+        return cls(cells.withColumnsRenamed(names), tuple(keys), size, level_step)
 
     def stored(self) -> "PolygonIndex":
         """The index as a written table, which joins broadcast only if it turns out small."""
@@ -76,30 +74,88 @@ class PolygonIndex:
 
     def on_outline(self) -> DataFrame:
         """The cells that hold edges."""
-        return self.cells.where(F.size("edges") > 0)
+        return self.cells.where(F.size("edges") > 0).drop("level")
+
+    def at_cells(self, rows: DataFrame) -> DataFrame:
+        """Join rows that name a cell with what the index has on that cell, at whatever level."""
+        probes = _in_blocks(rows, self._levels)
+        return probes.join(self._blocks(), _BLOCK).drop(*_BLOCK)
 
-    def join(
-        self, rows: DataFrame, point: str = "shape", how: str = "inner", also: Column | None = None
-    ) -> DataFrame:
-        """Join rows with the keys of the shapes that cover their point and meet ``also``.
+    def join(self, rows: DataFrame, point: str = "shape") -> DataFrame:
+        """Join rows with the keys of the shapes that cover their point.
 
         The rows must have no column named like one of ``cells``.
         """
         x, y = F.col(point)["x"], F.col(point)["y"]
-        in_cell = [F.col(cell) == F.floor(value / self.size) for cell, value in zip(CELL, (x, y))]
-        matches = self._covers(x, y) if also is None else also & self._covers(x, y)
-        return rows.join(self.cells, [*in_cell, matches], how).drop(*CELL, "box", "edges", "odd")
+        found = self.at_cells(with_cell(rows, x, y, self.size)).where(self._covers(x, y))
+        return found.drop(*CELL, "box", "edges", "odd")
 
-    def covered_cells(self) -> DataFrame:
-        """The closed cells that each shape touches, and whether they lie ``on_outline``."""
+    def with_own_cell(self, rows: DataFrame, point: str) -> DataFrame:
+        """For rows that have a shape's keys, add its ``cell`` at their point, or null."""
+        probes = with_cell(rows, F.col(point)["x"], F.col(point)["y"], self.size)
+        for level in self._levels:
+            blocks = self._blocks().where(F.col("level") == level)
+            content = F.struct("box", "edges", "odd").alias(f"level_{level}")
+            key = [*self.keys, *_BLOCK]
+            probes = _in_blocks(probes, [level]).join(blocks.select(*key, content), key, "left")
+        cell = F.coalesce(*(f"level_{level}" for level in self._levels))
+        for name in CELL:
+            cell = cell.withField(name, F.col(name))
+        return probes.select(*rows.columns, cell.alias("cell"))
+
+    def with_covered(self, rows: DataFrame, point: str = "shape") -> DataFrame:
+        """For rows that have a shape's keys, add whether their point is ``covered`` by it."""
+        covered = self.covers(F.col("cell"), F.col(point)["x"], F.col(point)["y"])
+        tested = self.with_own_cell(rows, point)
+        return tested.withColumn("covered", covered.eqNullSafe(True)).drop("cell")
+
+    def edges_near(self, rows: DataFrame, box: str) -> DataFrame:
+        """Join rows with the keys and each ``edge`` that meets their box, and a few more nearby.
+
+        An edge comes once for each cell. A box is looked up in at most 81 blocks, of a level that
+        suits its size, and the cells on outlines are offered under their block of each such level.
+        """
+        extent, ends = self._extent, {}
+        for axis in "xy":
+            sides = F.col(f"{box}.min_{axis}"), F.col(f"{box}.max_{axis}")
+            low, high = (F.floor(side / self.size) for side in sides)
+            ends[f"first_{axis}"] = F.greatest(low, F.lit(extent[f"first_{axis}"]))
+            ends[f"last_{axis}"] = F.least(high, F.lit(extent[f"last_{axis}"]))
+        span = "greatest(last_x - first_x, last_y - first_y, 1)"
+        probes = rows.withColumns(ends).where("first_x <= last_x AND first_y <= last_y")
+        level = f"int((length(bin({span})) - 1) DIV {LEVEL_STEP} * {LEVEL_STEP}) AS level"
+        blocks = (
+            f"explode(sequence(first_{axis} >> level, last_{axis} >> level)) AS block_{axis}"
+            for axis in "xy"
+        )
+        widest = max(extent.last_x - extent.first_x, extent.last_y - extent.first_y, 1)
+        offered = _in_blocks(self.on_outline(), range(0, widest.bit_length(), LEVEL_STEP))
+        return (
+            probes.selectExpr("*", level)
+            .selectExpr("*", *blocks)
+            .join(offered, _BLOCK)
+            .where("cell_x BETWEEN first_x AND last_x AND cell_y BETWEEN first_y AND last_y")
+            .select(*rows.columns, *self.keys, F.explode("edges").alias("edge"))
+            .where(planar.boxes_meet(planar.edge_box(F.col("edge")), F.col(box)))
+        )
+
+    def covered_blocks(self) -> DataFrame:
+        """The closed cells and blocks that each shape touches, and whether ``on_outline``."""
         west, south = F.col("cell_x") * self.size, F.col("cell_y") * self.size
         square = planar.make_box(west, south, west + self.size, south + self.size)
         touched = F.exists("edges", lambda edge: planar.edge_meets_box(edge, square))
         on_outline = F.when(touched, True).when(self._covers(west, south), False)
         # Exploding the answer drops the untouched cells without evaluating it a second time.
-        return self.cells.select(
-            *self.keys, *CELL, F.explode(F.array_compact(F.array(on_outline))).alias("on_outline")
-        )
+        answer = F.explode(F.array_compact(F.array(on_outline))).alias("on_outline")
+        return self.cells.select(*self.keys, "level", *CELL, answer)
+
+    def covered_cells(self) -> DataFrame:
+        """Like :meth:`covered_blocks`, with every block spelled out as its cells."""
+        cells = self.covered_blocks()
+        for name in CELL:
+            each = f"explode(sequence({name}, {name} + shiftleft(1L, level) - 1))"
+            cells = cells.withColumn(name, F.expr(each))
+        return cells.drop("level")
 
     def covers(self, row: Column, x: Column, y: Column) -> Column:
         """Whether a location lies in the cell and the shape of an index row, given as a struct."""
@@ -107,12 +163,41 @@ class PolygonIndex:
         in_cell = (row["cell_x"] == column) & (row["cell_y"] == line)
         return in_cell & self._covers(x, y, row.getField)
 
+    def encloses(self, row: Column, x: Column, y: Column) -> Column:
+        """Whether an odd number of a shape's edges pass east of a location in the row's cell.
+
+        It is false for a null row, which stands for a cell outside the shape.
+        """
+        return self._is_odd(x, y, row.getField).eqNullSafe(True)
+
+    @cached_property
+    def _extent(self) -> Row:
+        """The ``top`` level in use, and the first and last cell along either axis."""
+        figures = {"top": F.max("level")}
+        for axis, cell in zip("xy", CELL):
+            figures |= {f"first_{axis}": F.min(cell), f"last_{axis}": F.max(cell)}
+        return self.cells.agg(*(F.zeroifnull(v).alias(name) for name, v in figures.items())).first()
+
+    @property
+    def _levels(self) -> range:
+        return range(0, self._extent.top + 1, self.level_step)
+
+    def _blocks(self) -> DataFrame:
+        return self.cells.selectExpr("*", *_block_numbers()).drop(*CELL)
+
     def _covers(self, x: Column, y: Column, field: Callable[[str], Column] = F.col) -> Column:
-        """Whether the shape of an index row covers a location in that row's cell.
+        """Whether the shape of an index row covers a location in that row's cell."""
+        edges = field("edges")
+        on_ring = F.exists(edges, lambda edge: planar.on_edge(edge, x, y))
+        inside = (F.size(edges) == 0) | self._is_odd(x, y, field)
+        return planar.box_holds(field("box"), x, y) & (inside | on_ring)
+
+    def _is_odd(self, x: Column, y: Column, field: Callable[[str], Column]) -> Column:
+        """Count the edges east of a location in the cell of an index row.
 
-        This counts the edges east of the location. The cell's own are tested directly. For the
-        others ``odd`` gives the count on the south line, and on the way up to the location it
-        changes only where one of them joins an edge of the cell.
+        The cell's own are tested directly. For the others ``odd`` gives the count on the south
+        line, and on the way up to the location it changes only where one of them joins an edge of
+        the cell.
         """
         south = field("cell_y") * self.size
 
@@ -123,10 +208,52 @@ class PolygonIndex:
             one_end_passed = is_passed(edge["x1"], edge["y1"]) != is_passed(edge["x2"], edge["y2"])
             return planar.passes_east_of(edge, x, y) != one_end_passed
 
-        edges = field("edges")
-        inside = field("odd") != planar.odd_count(edges, flips)
-        on_ring = F.exists(edges, lambda edge: planar.on_edge(edge, x, y))
-        return planar.box_holds(field("box"), x, y) & ((F.size(edges) == 0) | inside | on_ring)
+        return field("odd") != planar.odd_count(field("edges"), flips)
+
+
+def _quadtree_leaves(shapes: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
+    """The cells on each outline, and the largest blocks without edges that lie beside them.
+
+    Those are the empty quarters of the blocks that hold an edge, so no interior cell is ever
+    listed. ``count`` is the number of a cell's edges that are counted there on its south line.
+    """
+    edge, is_cell = F.col("edge"), F.col("level") == 0
+    numbered = outlines(shapes, keys).select(*keys, "box", F.posexplode("edges"))
+    edges = numbered.withColumn("edge", F.col("col").withField("number", F.col("pos")))
+    crosses_south_line = F.col("westmost") & planar.spans_height(edge, F.col("cell_y") * size)
+    # A block that is wider than the shape cannot lie inside it.
+    breadth = F.expr("least(box.max_x - box.min_x, box.max_y - box.min_y)") / size
+    top = F.when(breadth >= 1, F.floor(F.log2(breadth)) + 1).otherwise(0).cast("int")
+    quarter = "getbit(cell_x, level - 1) + 2 * getbit(cell_y, level - 1)"
+    nodes = (
+        edge_cells(edges, edge, size)
+        .withColumn("level", F.explode(F.sequence(F.lit(0), top)))
+        .groupBy(*keys, "box", "level", *map(F.expr, _block_numbers()))
+        .agg(
+            F.collect_list(F.when(is_cell, edge)).alias("edges"),
+            F.count_if(is_cell & crosses_south_line).alias("count"),
+            F.expr(f"bit_or(IF(level = 0, 14, shiftleft(1, {quarter}))) AS taken"),
+        )
+    )
+    # A cell is its own first quarter, and has no others.
+    leaves = nodes.selectExpr("*", "explode(array(0, 1, 2, 3)) AS quarter")
+    leaves = leaves.where("getbit(taken, quarter) = 0")
+    below = "greatest(level - 1, 0)"
+    corners = (
+        f"(block_{axis} << level) + (bigint(getbit(quarter, {bit})) << {below}) AS cell_{axis}"
+        for bit, axis in enumerate("xy")
+    )
+    return leaves.selectExpr(*keys, "box", *corners, f"{below} AS level", "edges", "count")
+
+
+def _block_numbers() -> list[str]:
+    return [f"shiftright(cell_{axis}, level) AS block_{axis}" for axis in "xy"]
+
+
+def _in_blocks(rows: DataFrame, levels: Sequence[int]) -> DataFrame:
+    """Each row that names a cell, once with its block on each of the levels."""
+    level = F.explode(F.lit(list(levels))) if len(levels) > 1 else F.lit(levels[0])
+    return rows.drop(*_BLOCK).withColumn("level", level).selectExpr("*", *_block_numbers())
 
 
 def near_outlines(

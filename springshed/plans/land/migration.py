@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from springshed.functions.cleansing import first_match
+from springshed.operators.clipping import area_shares
 from springshed.operators.conform import copy_mapped
 from springshed.operators.integrity import values_outside_domains, with_allowing_subtypes
 from springshed.operators.joins import join_skewed
-from springshed.operators.overlay import area_shares
 from springshed.operators.polygons import PolygonIndex
 from springshed.plans.records import AREA_CELL_M
 from springshed.sources.reader import SourceLike, open_source
@@ -42,6 +42,9 @@ FIELD_DOMAINS = {
 }
 TRACT_DOMAINS = {1: "Tract - West", 2: "Tract - Central", 3: "Tract - East"}
 
+# Shares of a project's area count as none up to this, and as equal if they differ by no more.
+SHARE_TOLERANCE = 1e-6
+
 
 def value_lists(dictionary: DataFrame) -> DataFrame:
     """``domain_nm`` and ``value`` of all that the layer's restricted fields allow."""
@@ -112,37 +115,31 @@ def land_projects_migration(
     return layer.withColumn("vertices", F.zeroifnull(vertices).cast("bigint")).drop("shape")
 
 
-def fill_management_areas(projects: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Fill in a missing ``wma`` and note the ``basis``; a recorded area is never changed.
+def assign_management_areas(projects: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Each migrated project's ``wma`` and its ``basis``, and its best outline with its ``share``.
 
-    The area whose ``outlines`` cover the largest part of the project is taken. Without one, the
-    tract decides, since it lies in one area: first what its projects record most often within the
-    region, then what they all agree on.
+    A recorded area is never changed. Next comes the named outline that covers most of the project,
+    the lowest ``wma_id`` of equals, and then what the projects of its tract record most often.
     """
+    key, share = "source_objectid", F.col("share")
     named = PolygonIndex.build(outlines.dropna(subset="wma_nm"), ["wma_id", "wma_nm"], AREA_CELL_M)
-    shares = area_shares(projects.where("wma IS NULL"), "source_objectid", named.stored())
-    shares = shares.groupBy("source_objectid", "wma_nm").agg(F.sum("share").alias("share"))
-    largest = F.min(F.struct(-F.round(F.least("share", F.lit(1.0)), 9), "wma_nm"))["wma_nm"]
-    covering = shares.groupBy("source_objectid").agg(largest.alias("outline_wma"))
-    votes = projects.dropna(subset=["tract", "wma"]).groupBy("region", "tract", "wma").count()
-    in_region = votes.groupBy("region", "tract").agg(
-        F.min(F.struct(-F.col("count"), "wma"))["wma"].alias("region_wma")
+    candidates = area_shares(projects, key, named.stored()).where(share > SHARE_TOLERANCE)
+    best = (
+        candidates.withColumn("greatest", F.max(share).over(Window.partitionBy(key)))
+        .where(F.col("greatest") - share <= SHARE_TOLERANCE)
+        .groupBy(key)
+        .agg(F.min(F.struct("wma_id", "wma_nm", "share")).alias("best"))
     )
-    anywhere = votes.groupBy("tract").agg(
-        F.when(F.min("wma") == F.max("wma"), F.min("wma")).alias("tract_wma")
+    votes = projects.dropna(subset=["tract", "wma"]).groupBy("tract", "wma").count()
+    favourite = F.min(F.struct(-F.col("count"), "wma"))["wma"].alias("tract_wma")
+    recorded = projects.select(key, "tract", "wma")
+    joined = join_skewed(recorded, votes.groupBy("tract").agg(favourite), ["tract"], "left")
+    bases = {"recorded": "wma", "outline": "best.wma_nm", "tract": "tract_wma"}
+    basis = first_match({name: F.isnotnull(column) for name, column in bases.items()}, "none")
+    wma = F.coalesce(*bases.values()).alias("wma")
+    return joined.join(best, key, "left").select(
+        key, wma, basis.alias("basis"), "best.wma_id", "best.share"
     )
-    joined = join_skewed(projects, in_region, ["region", "tract"], "left")
-    joined = join_skewed(joined, anywhere, ["tract"], "left")
-    joined = joined.join(covering, "source_objectid", "left")
-    bases = {
-        "recorded": "wma",
-        "outline": "outline_wma",
-        "region and tract": "region_wma",
-        "tract": "tract_wma",
-    }
-    basis = first_match({name: F.isnotnull(column) for name, column in bases.items()}, "unknown")
-    filled = joined.withColumns({"basis": basis, "wma": F.coalesce(*bases.values())})
-    return filled.select(*projects.columns, "basis")
 
 
 def land_wma_assignment(
@@ -150,14 +147,16 @@ def land_wma_assignment(
 ) -> DataFrame:
     """Publish the migrated land layer with its management areas filled in, and list those areas.
 
-    The filled layer, with the ``basis`` of each area, is a dataset of its own. So the migrated rows
-    stay as recorded, a new migration does not empty it, and no guess ever counts as a record. If
-    the target has no migrated layer, the projects come from the source.
+    The filled layer and the ``assignments`` behind it are a dataset of their own. So the migrated
+    rows stay as recorded, a new migration does not empty it, and no guess ever counts as a record.
+    If the target has no migrated layer, the projects come from the source.
     """
-    source, store = open_source(spark, source), Store(spark, target)
+    source, store, key = open_source(spark, source), Store(spark, target), "source_objectid"
     migrated = store.current(LAYER)
     projects = migrated.read(LAYER) if migrated else migrated_rows(source.table("land_projects"))
-    filled = fill_management_areas(projects, source.table("wma_areas"))
+    assigned = assign_management_areas(projects, source.table("wma_areas"))
     with store.publish(ASSIGNED_LAYER) as release:
-        stored = release.write(ASSIGNED_LAYER, filled)
-    return stored.select("source_objectid", "region", "tract", "wma", "basis")
+        assigned = release.write("assignments", assigned)
+        filled = projects.drop("wma").join(assigned.select(key, "wma").hint("merge"), key)
+        release.write(ASSIGNED_LAYER, filled.select(projects.columns))
+    return assigned.withColumnRenamed(key, "objectid")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from springshed.functions import planar
 from springshed.functions.cleansing import all_matches
-from springshed.operators.overlay import area_shares, intersecting_pairs, self_crossing
+from springshed.operators.clipping import area_shares
+from springshed.operators.overlay import intersecting_pairs, self_crossing
 from springshed.operators.polygons import PolygonIndex
 from springshed.plans import records
 from springshed.sources.reader import SourceLike, open_source

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from springshed import district
 from springshed.functions.coordinates import Pair
 from springshed.operators.codes import decode_codes, exclude_labels
-from springshed.operators.joins import join_skewed
+from springshed.operators.joins import join_skewed, union_all
 from springshed.operators.locate import locate
 from springshed.operators.polygons import PolygonIndex
 from springshed.sources.reader import Source
@@ -135,6 +135,23 @@ def areas_of_kind(source: Source, kind: str) -> DataFrame:
     return source.table("areas", F.col("kind") == kind)
 
 
+def polygon_layers(source: Source) -> dict[str, DataFrame]:
+    """The land projects, management areas and river basins. A layer's first column is its id."""
+    return {
+        "land": source.table("land_projects"),
+        "wma": source.table("wma_areas"),
+        "basin": areas_of_kind(source, "basin"),
+    }
+
+
+def layer_shapes(source: Source) -> DataFrame:
+    """``layer``, ``shape_id`` and ``shape`` of every row of the :func:`polygon_layers`."""
+    return union_all(
+        rows.selectExpr(f"'{layer}' AS layer", f"{rows.columns[0]} AS shape_id", "shape")
+        for layer, rows in polygon_layers(source).items()
+    )
+
+
 def area_index(source: Source, kind: str) -> PolygonIndex:
     """The areas of kind ``basin`` or ``county``, ready to give points their ``area_id``."""
     return PolygonIndex.build(areas_of_kind(source, kind), ["area_id"], AREA_CELL_M).stored()

@@ -306,6 +306,31 @@ cover AS (
     GROUP BY ALL
     HAVING bool_or(touches) OR sum(crossings) % 2 = 1
 ),
+square AS (
+    SELECT layer, shape_id, cell_x, unnest(grid_rows) AS cell_y
+    FROM (
+        SELECT layer, shape_id,
+               unnest(generate_series(min(x1)::BIGINT // 1000 - 2, max(x1)::BIGINT // 1000))
+                   AS cell_x,
+               generate_series(min(y1)::BIGINT // 1000 - 2, max(y1)::BIGINT // 1000) AS grid_rows
+        FROM edge
+        WHERE layer IN ('basin', 'land')
+        GROUP BY layer, shape_id
+    )
+),
+grid_cover AS (
+    SELECT s.layer, s.shape_id, cell_x, cell_y,
+           bool_or(least(x1, x2) <= x + 500 AND greatest(x1, x2) >= x - 500
+                   AND abs((x2 - x1) * (y - y1) - (y2 - y1) * (x - x1))
+                       <= 500 * (abs(x2 - x1) + abs(y2 - y1))) AS on_outline
+    FROM (SELECT *, cell_x * 1000 + 500 AS x, cell_y * 1000 + 500 AS y FROM square) s
+    JOIN edge e ON e.layer = s.layer AND e.shape_id = s.shape_id
+               AND least(y1, y2) <= y + 500 AND greatest(y1, y2) >= y - 500
+    GROUP BY ALL
+    HAVING on_outline
+        OR count(*) FILTER ((y1 > y) <> (y2 > y)
+                            AND x < x1 + (x2 - x1) * (y - y1) / (y2 - y1)) % 2 = 1
+),
 
 entry AS (
     SELECT id, tier, upper(nullif(COLUMNS('_name$'), '')),

@@ -65,19 +65,14 @@ def basin_edge_sites(
     sites = source.table("proj_sites").join(records.erp_projects(source), "cur_id", "left_semi")
     near = near_outlines(
         records.located_sites(source, sites).drop("cur_id"),
-        records.areas_of_kind(source, "basin").withColumnRenamed("area_id", "near_id"),
-        ["near_id"],
+        records.areas_of_kind(source, "basin"),
+        ["area_id"],
         within=within_m,
         size=max(within_m, records.AREA_CELL_M / 2),
     )
-    same_basin = F.col("area_id") == F.col("near_id")
-    tested = records.area_index(source, "basin").join(near, how="left", also=same_basin)
-    return tested.select(
-        "site_id",
-        F.col("near_id").alias("area_id"),
-        snap_to_zero(F.col("distance")).alias("distance_m"),
-        F.isnotnull("area_id").alias("covered"),
-    )
+    tested = records.area_index(source, "basin").with_covered(near)
+    distance = snap_to_zero(F.col("distance")).alias("distance_m")
+    return tested.select("site_id", "area_id", distance, "covered")
 
 
 def basin_allocation_totals(spark: SparkSession, source: SourceLike) -> DataFrame:

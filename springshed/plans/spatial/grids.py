@@ -9,21 +9,33 @@ from springshed.operators.grid import CELL, cell_id, neighbouring_cells, with_ce
 from springshed.operators.joins import join_skewed
 from springshed.operators.polygons import PolygonIndex
 from springshed.plans import records
-from springshed.sources.reader import SourceLike, open_source
+from springshed.sources.reader import Source, SourceLike, open_source
 from springshed.sources.scratch import materialize
 
 
 def polygon_grid_cover(spark: SparkSession, source: SourceLike) -> DataFrame:
     """List the grid cells that each basin and land project touches, as a spatial lookup table."""
-    source = open_source(spark, source)
+    return _basins_and_land(open_source(spark, source)).covered_cells()
+
+
+def polygon_quadtree_cover(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Cover each basin and land project with grid cells, merging interior ones into blocks.
+
+    A block of ``level`` n is 2**n cells wide, and ``cell_x`` and ``cell_y`` are its south-west
+    cell. The rows grow with a shape's perimeter and not with its area.
+    """
+    return _basins_and_land(open_source(spark, source)).covered_blocks()
+
+
+def _basins_and_land(source: Source) -> PolygonIndex:
     basins = records.areas_of_kind(source, "basin").selectExpr(
         "'basin' AS layer", "area_id AS shape_id", "shape"
     )
     land = source.table("land_projects").selectExpr(
         "'land' AS layer", "objectid AS shape_id", "shape"
     )
-    index = PolygonIndex.build(basins.unionByName(land), ["layer", "shape_id"], GRID_CELL_M)
-    return index.covered_cells()
+    shapes = basins.unionByName(land)
+    return PolygonIndex.build(shapes, ["layer", "shape_id"], GRID_CELL_M, level_step=1)
 
 
 def station_hotspot_regions(

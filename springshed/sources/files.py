@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -39,10 +40,17 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def touch(self) -> None:
-        """Create an empty file, which is atomic even on object stores. Fails if it exists."""
+    def create(self, text: str = "") -> None:
+        """Create a small file, or fail if it exists. An empty one is atomic on any file system."""
         system, path = self._resolve()
-        system.create(path, False).close()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def text(self) -> str:
+        """What a small file holds."""
+        system, path = self._resolve()
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

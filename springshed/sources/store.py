@@ -9,8 +9,9 @@ a new folder instead, and an empty marker file, created last, makes it the one t
 Published releases are never changed or removed, so a running reader is never disturbed.
 """
 
+import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
@@ -26,6 +27,7 @@ from springshed.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 MARKERS = "_published"
+_SCHEMA_FILE = "_schema.json"
 
 # How the run id of a release begins if it holds only what one batch of a stream has added.
 BATCH_RUN = "batch-"
@@ -49,14 +51,24 @@ class Release:
         return self.folder.children()
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        reader = self.folder.spark.read
-        return (reader.schema(schema) if schema else reader).parquet((self.folder / table).path)
+        reader, folder = self.folder.spark.read, self.folder / table
+        if not schema and (folder / _SCHEMA_FILE).exists():
+            schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).text()))
+        return (reader.schema(schema) if schema else reader).parquet(folder.path)
 
     def write(
-        self, table: str, rows: DataFrame, options: Mapping[str, str] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        options: Mapping[str, str] | None = None,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write a table and return it as stored, so that later steps do not compute it again."""
-        rows.write.options(**(options or {})).parquet((self.folder / table).path)
+        folder = self.folder / table
+        rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder.path)
+        if partition_by:
+            # Folder names have no type, and a table without rows has no file to tell its columns.
+            (folder / _SCHEMA_FILE).create(rows.schema.json())
         return self.read(table, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -117,7 +129,7 @@ class Store:
         except Exception:
             draft.discard()
             raise
-        (self.root / dataset / MARKERS / draft.name).touch()
+        (self.root / dataset / MARKERS / draft.name).create()
         log.info("published %s", draft.path)
 
     def publish_all(

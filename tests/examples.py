@@ -728,11 +728,11 @@ EXAMPLES = {
     "land_wma_assignment": Example(
         LAND,
         [
-            (1, None, None, "Split", "outline"),
-            (2, 1, "T", "Kept", "recorded"),
-            (3, None, None, None, "unknown"),
-            (4, 1, "T", "Kept", "region and tract"),
-            (5, 2, "T", "Kept", "tract"),
+            (1, "Whole", "outline", 2, (40 * 99 - 400) / 9600),
+            (2, "Kept", "recorded", 2, 1.0),
+            (3, None, "none", None, None),
+            (4, "Kept", "tract", None, None),
+            (5, "Kept", "tract", None, None),
         ],
     ),
     "lineage_end_to_end": Example(

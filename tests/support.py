@@ -18,6 +18,11 @@ from springshed.sources.schemas import SCHEMAS
 
 ASSIGNED_IDS = {"objectid", "row_id", "catalog_id", "from_catalog_id", "to_catalog_id"}
 
+# How far floats may differ. The SQL for geodesics uses other series than the job, and where a line
+# grazes a ring, the last bits of its projected ends move the crossing by micrometres.
+TOLERANCE = 1e-7
+TOLERANCES = {"geodesic_move_lines": 1e-5, "move_basin_crossings": 1e-5}
+
 
 def data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
@@ -77,11 +82,14 @@ def tuples(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=key)
 
 
-def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
-    """The same bag of rows, with floats equal to within 1e-7."""
+def assert_same_rows(
+    actual: pa.Table | DataFrame, expected: pa.Table | DataFrame, tolerance: float = TOLERANCE
+) -> None:
+    """The same bag of rows, with floats equal to within the tolerance."""
     actual, expected = tuples(actual), tuples(expected)
     for got, wanted in zip(actual, expected):
-        assert all(map(_is_same, got, wanted)), f"got {got}\nbut expected {wanted}"
+        same = (_is_same(*values, tolerance) for values in zip(got, wanted))
+        assert all(same), f"got {got}\nbut expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows but expected {len(expected)}"
 
 
@@ -92,16 +100,16 @@ def assert_matches_sql(result: pa.Table | DataFrame, job: Job, folder: str) -> N
     actual = actual.select([name for name in actual.column_names if name not in assigned])
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types, (actual.schema, expected.schema)
-    assert_same_rows(actual, expected)
+    assert_same_rows(actual, expected, TOLERANCES.get(job.__name__, TOLERANCE))
 
 
 def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 
 
-def _is_same(got: object, wanted: object) -> bool:
+def _is_same(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-13, abs_tol=1e-7)
+        return math.isclose(got, wanted, rel_tol=1e-13, abs_tol=tolerance)
     return got == wanted
 
 

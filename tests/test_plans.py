@@ -71,7 +71,7 @@ def test_lineage_scans_are_told_their_tiers(spark, small, job):
     assert scans and all(re.search(r"PushedFilters: \[[^\]]*In\(tier", scan) for scan in scans)
 
 
-@pytest.mark.parametrize("side, join", [(20, "BroadcastHashJoin"), (1500, "SortMergeJoin")])
+@pytest.mark.parametrize("side, join", [(20, "BroadcastHashJoin"), (30_000, "SortMergeJoin")])
 def test_an_index_of_many_rows_is_not_broadcast_however_well_it_compresses(spark, side, join):
     shapes = frame(spark, f"id bigint, shape {SHAPE}", [(1, examples.boxes((0, 0, side, side)))])
     points = spark.range(10**7).selectExpr("named_struct('x', id * 1D, 'y', id * 1D) AS shape")

@@ -9,8 +9,10 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from springshed.operators.overlay import area_shares, intersecting_pairs
+from springshed.operators.clipping import area_shares
+from springshed.operators.overlay import intersecting_pairs
 from springshed.operators.polygons import PolygonIndex
 from springshed.plans.land.outlines import land_basin_overlay, land_shape_defects
 from springshed.sources.schemas import SHAPE
@@ -89,14 +91,17 @@ def sampled_shares(shape: list, regions: dict, samples: int) -> dict[int, float]
     return {key: covers(region, x, y).mean() for key, region in near.items() if len(x)}
 
 
-@pytest.mark.parametrize("size", [1.0, 2.5, 7.0, 100.0])
-def test_points_in_polygons_at_any_cell_size(spark, size):
+@pytest.mark.parametrize(
+    "size, level_step", [(0.125, 3), (0.5, 1), (1.0, 3), (2.5, 3), (7.0, 3), (100.0, 3)]
+)
+def test_points_in_polygons_at_any_cell_size(spark, size, level_step):
     shapes = random_shapes(seed=1, count=40, span=18)
     lattice = list(product(np.arange(-7, 13.5, 0.5), repeat=2))
     points = frame(
         spark, "shape struct<x: double, y: double>", [({"x": x, "y": y},) for x, y in lattice]
     )
-    joined = PolygonIndex.build(as_frame(spark, shapes), ["id"], size).join(points)
+    grid = PolygonIndex.build(as_frame(spark, shapes), ["id"], size, level_step).stored()
+    joined = grid.join(points)
     xs, ys = np.array(lattice).T
     expected = [
         (key, *lattice[index])
@@ -104,6 +109,24 @@ def test_points_in_polygons_at_any_cell_size(spark, size):
         for index in np.flatnonzero(covers(shape, xs, ys))
     ]
     assert tuples(joined.select("id", "shape.x", "shape.y")) == sorted(expected)
+    tested = grid.with_covered(points.selectExpr("shape", "explode(sequence(-2L, 5L)) AS id"))
+    assert tested.where("covered IS NOT NULL").count() == 8 * len(lattice)
+    covered = tested.where("covered").select("id", "shape.x", "shape.y")
+    assert tuples(covered) == sorted(row for row in expected if row[0] <= 5)
+
+
+@pytest.mark.parametrize("level_step", [1, 3])
+def test_index_rows_grow_with_the_perimeter_and_not_the_area(spark, level_step):
+    discs = {
+        radius: [[(radius * np.cos(t / 16), radius * np.sin(t / 16)) for t in range(100)]]
+        for radius in (500, 4000)
+    }
+    cells = PolygonIndex.build(as_frame(spark, discs), ["id"], 1.0, level_step).cells
+    figures = cells.groupBy("id").agg(F.count("*"), F.sum(F.pow(4.0, "level")))
+    (_, few, small_area), (_, many, large_area) = tuples(figures)
+    assert large_area / small_area == pytest.approx(64, rel=0.01)
+    assert large_area == pytest.approx(np.pi * 4000**2, rel=0.002)
+    assert many / few < 8.5
 
 
 def test_covered_cells(spark):
