@@ -15,3 +15,7 @@ class DataError(SpringshedError):
 
 class PublishError(SpringshedError):
     """A dataset could not be published, or has not been published yet."""
+
+
+class ReleaseHeld(PublishError):
+    """A release was written whole, but is kept aside because it falls short of the one before."""

@@ -1,6 +1,6 @@
 """Splitting permit numbers such as ``IND-073-12345-2``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The hyphen-separated pieces of a permit number, and the most characters one may have.
@@ -21,6 +21,13 @@ def with_raw_pieces(rows: DataFrame, number: str) -> DataFrame:
     return split.withColumns(dict(zip(PIECES, pieces))).drop("_parts")
 
 
+def has_long_piece(number: str) -> Column:
+    """Whether any of the :func:`with_raw_pieces` is too long; null for a null number."""
+    long, last = f"{{{PIECE_WIDTH + 1}}}", len(PIECES) - 1
+    hyphens = f"(?:[^-]*-){{{last}}}"
+    return F.col(number).rlike(f"(?s)[^-]{long}|^{hyphens}.{long}|^(?!{hyphens}).{long}")
+
+
 def blank_unfit_pieces(rows: DataFrame) -> DataFrame:
     """Turn empty and over-long pieces into null."""
     return rows.withColumns(

@@ -11,6 +11,7 @@ from springshed.operators.joins import union_all
 from springshed.plans.layers.erp_sites import ERP_SITE_REFRESH
 from springshed.plans.layers.publishing import (
     PLACEHOLDER_RUN,
+    PointGuard,
     Refresh,
     read_layer,
     width_report,
@@ -43,6 +44,7 @@ def all_layers_refresh(
     run_id: str | None = None,
     strict: bool = False,
     old_rules: bool = False,
+    min_point_percent: float = 0.0,
 ) -> DataFrame:
     """Run the chosen refreshes side by side, and count what each of the eight layers now holds.
 
@@ -57,12 +59,13 @@ def all_layers_refresh(
     tables = sorted({table for name in refreshes for table in REFRESHES[name].tables})
     source.check(tables)
     create_missing_layers(store)
+    options = {"source": source, "strict": strict, "old_rules": old_rules}
+    guard = partial(PointGuard, store, min_percent=min_point_percent)
     writers = {
-        name: partial(REFRESHES[name].write, source=source, strict=strict, old_rules=old_rules)
-        for name in refreshes
+        name: partial(REFRESHES[name].write, guard=guard(name), **options) for name in refreshes
     }
     if writers:
-        inputs = str([source.state(tables), strict, old_rules])
+        inputs = str([source.state(tables), strict, old_rules, min_point_percent])
         store.publish_all("refresh", writers, inputs, run_id)
     return layer_counts(store)
 

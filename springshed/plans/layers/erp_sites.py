@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from springshed.district import FORESTRY_RULE
 from springshed.functions.cleansing import at_midnight, plausible_date
-from springshed.operators.joins import in_tiles, tasks_for, tile_parts, union_all
+from springshed.operators.joins import in_tiles, join_skewed, tasks_for, tile_parts, union_all
 from springshed.operators.locate import locate
 from springshed.operators.permit_numbers import with_pieces
 from springshed.plans import records
@@ -73,7 +73,7 @@ def _project_sizes(source: Source) -> DataFrame:
 
 
 def _sites(source: Source, projects: DataFrame, old_rules: bool) -> DataFrame:
-    sites = records.with_format(source, "proj_sites").join(projects, "cur_id")
+    sites = join_skewed(records.with_format(source, "proj_sites"), projects, ["cur_id"])
     pair = records.current_pair()
     if old_rules:
         sites = sites.where(pair.old_rule_loss(assumed_dms=True).isNull())
@@ -113,7 +113,7 @@ def _project_parties(source: Source) -> DataFrame:
 def _compliance_items(source: Source, projects: DataFrame) -> DataFrame:
     items = records.with_labels(
         source,
-        source.table("cmplnc_items").join(projects, "cur_id"),
+        join_skewed(source.table("cmplnc_items"), projects, ["cur_id"]),
         item_type="cmplnc_item_tp_cd",
         item_stage="item_stg_cd",
     )
@@ -157,13 +157,15 @@ def erp_sites_refresh(
     *,
     strict: bool = False,
     old_rules: bool = False,
+    min_point_percent: float = 0.0,
 ) -> DataFrame:
     """Rebuild and publish the master layer of permit sites, and return its rows.
 
     If the target also holds the subsets they are rebuilt too, so they never disagree with it.
     """
     store = Store(spark, target)
-    release = site_refresh_for(store).run(spark, source, store, strict, old_rules)
+    refresh = site_refresh_for(store)
+    release = refresh.run(spark, source, store, strict, old_rules, min_point_percent)
     return with_plain_ordinates(read_layer(release, ERP_SITE), ERP_SITE)
 
 
@@ -174,9 +176,11 @@ def erp_site_subsets_refresh(
     *,
     strict: bool = False,
     old_rules: bool = False,
+    min_point_percent: float = 0.0,
 ) -> DataFrame:
     """Publish the master site layer and its four subsets as one, and return the subsets' rows."""
-    release = ERP_SITE_REFRESH.run(spark, source, Store(spark, target), strict, old_rules)
+    store = Store(spark, target)
+    release = ERP_SITE_REFRESH.run(spark, source, store, strict, old_rules, min_point_percent)
     return union_all(
         with_plain_ordinates(read_layer(release, layer), layer).select(
             F.lit(subset).alias("layer"), "*"

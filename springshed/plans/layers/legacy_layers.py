@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType as Text
 
 from springshed.district import ERP_RULES
-from springshed.functions.cleansing import plausible_date, station_method
+from springshed.functions.cleansing import station_method
 from springshed.operators.codes import keep_labels
-from springshed.operators.conform import POINT, Layer, too_wide_values
+from springshed.operators.conform import POINT, Layer
 from springshed.operators.joins import union_all
 from springshed.operators.locate import locate
 from springshed.plans import records
-from springshed.plans.layers.publishing import write_layer
+from springshed.plans.layers.publishing import PointGuard, write_metered, write_width_report
 from springshed.plans.layers.reg_stations import OWNER_ROLE
 from springshed.plans.layers.specs import DATE, INTEGER, NUMBER
 from springshed.session import map_concurrently
@@ -39,7 +39,7 @@ _WATER_USE_TERMS = {
     "other_uses": (Text(100), "secondary_use"),
     "expire_date": (DATE, "expires"),
 }
-FIELDS = {
+_OWN_FIELDS = {
     "erp": {
         "application_number": (INTEGER, "cur_id"),
         "permit_number": (INTEGER, "offcl_id"),
@@ -78,7 +78,7 @@ FIELDS = {
         "swkey": (INTEGER, "stn_id"),
         "loc_method": (Text(100), "location_method"),
     },
-    "wup_wells": {
+    "wup_groundwater": {
         **_WATER_USE_HOLDER,
         "diameter": (NUMBER, "nomnl_csng_dmtr_qty"),
         "pmtmaxgpd": (NUMBER, "max_day_alloc_qty"),
@@ -90,51 +90,71 @@ FIELDS = {
         "loc_method": (Text(100), "location_method"),
     },
 }
+
+# Every layer ends with the project and the site or station that a feature stands for.
+_RECORD = {"cur_id": (INTEGER, "cur_id"), "record_id": (INTEGER, "record_id")}
+FIELDS = {name: fields | _RECORD for name, fields in _OWN_FIELDS.items()}
 LAYERS = {
     name: Layer(name, {"shape": POINT, **{field: kind for field, (kind, _) in fields.items()}})
     for name, fields in FIELDS.items()
 }
 
+# The columns of the list of all features, and the other names that they have in some layers.
+_LISTED = {
+    "first_name": ("applicant_first_name", "appl_first_name", "owner_first_name", "ownerfirst"),
+    "last_name": ("applicant_last_name", "appl_last_name", "owner_last_name", "ownerlast"),
+    "project_name": (),
+    "expiration_date": ("expire_date",),
+    "appl_received": (),
+    "pmtavggpd": (),
+    "primaryuse": (),
+    "pmtmaxmonthly": (),
+    "pmtmaxgpd": (),
+    "fluwid": (),
+}
+
 
 def legacy_layers_refresh(
-    spark: SparkSession, source: SourceLike, target: str | None = None
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    *,
+    strict: bool = False,
+    min_point_percent: float = 0.0,
 ) -> DataFrame:
     """Publish the five older permit and water-use layers together, and list their features.
 
     ``mssw`` has the sites under the surface water rule and ``erp`` the other ERP sites.
-    ``wup_permitted`` has each water-use permit at its lowest station, if it has one; ``wup_wells``
-    and ``wup_surface`` have its well and pump stations. The layers' fields differ, so the result
-    gives them as JSON ``attributes``. Text that is wider than its field is kept whole and listed in
-    a table ``<layer>_too_wide``.
+    ``wup_permitted`` has the sites of water-use permits, ``wup_groundwater`` their well stations
+    and ``wup_surface`` their pumps. A listed column is null for a layer that has no such field.
+    Text that is wider than its field is kept whole and listed in a table ``<layer>_too_wide``.
     """
-    source = open_source(spark, source)
+    source, store = open_source(spark, source), Store(spark, target)
     source.check(TABLES)
-    rows = legacy_rows(source)
+    rows, guard = legacy_rows(source), PointGuard(store, DATASET, min_point_percent)
 
-    with Store(spark, target).publish(DATASET) as release:
+    with store.publish(DATASET) as release:
 
         def write(name: str) -> DataFrame:
             values = [f"{value} AS {field}" for field, (_, value) in FIELDS[name].items()]
-            stored = write_layer(release, LAYERS[name], rows[name].selectExpr("shape", *values))
-            too_wide = too_wide_values(stored, "objectid", LAYERS[name].widths)
-            release.write(f"{name}_too_wide", too_wide)
-            attributes = F.to_json(F.struct(*FIELDS[name])).alias("attributes")
-            return stored.select(
-                F.lit(name).alias("layer"), "objectid", "shape.x", "shape.y", attributes
-            )
+            stored = write_metered(release, LAYERS[name], rows[name].selectExpr("shape", *values))
+            write_width_report(release, LAYERS[name], strict)
+            common = {field: column for column, fields in _LISTED.items() for field in fields}
+            return stored.withColumnsRenamed(common).withColumn("layer", F.lit(name))
 
-        features = map_concurrently(spark, write, LAYERS)
-    return union_all(features)
+        features = union_all(map_concurrently(spark, write, LAYERS), fill=True)
+        for layer in LAYERS.values():
+            guard.judge(release, layer)
+    return features.select("layer", *_RECORD, "objectid", "shape.x", "shape.y", *_LISTED)
 
 
 def legacy_rows(source: Source) -> dict[str, DataFrame]:
     """The rows of each older layer, still under their source names."""
     permits = materialize(_permits(source))
-    water_use = permits.where("prmt_wtr_alloc_qty IS NOT NULL")
+    uses_water, rule = F.isnotnull("prmt_wtr_alloc_qty"), F.col("rule_code")
 
     sites = records.with_labels(source, source.table("proj_sites").distinct(), format="crdnt_cd")
-    sites = sites.join(permits.where(F.col("rule_code").isin(*ERP_RULES)), "cur_id")
-    sites = locate(sites, records.site_pair())
+    sites = locate(sites.join(permits, "cur_id"), records.site_pair())
 
     stations = records.with_labels(
         source, records.with_format(source, "stations"), kind="stn_tp_cd", method="mthd_dtrmn_cd"
@@ -144,16 +164,17 @@ def legacy_rows(source: Source) -> dict[str, DataFrame]:
         .groupBy("cur_id", "stn_id")
         .agg(F.min("well_prmt_no").alias("well_prmt_no"))
     )
-    withdrawals = links.join(water_use, "cur_id").join(stations, "stn_id")
+    withdrawals = links.join(permits.where(uses_water), "cur_id").join(stations, "stn_id")
     withdrawals = locate(withdrawals, records.current_pair())
-    placed = water_use.join(records.representative_stations(source), "cur_id", "left")
+    sites = sites.withColumn("record_id", F.col("site_id"))
+    withdrawals = withdrawals.withColumn("record_id", F.col("stn_id"))
 
     return {
-        "erp": sites.where(F.col("rule_code") != MSSW_RULE),
-        "mssw": sites.where(F.col("rule_code") == MSSW_RULE),
-        "wup_permitted": locate(placed.join(stations, "stn_id", "left"), records.current_pair()),
+        "erp": sites.where(rule.isin(*ERP_RULES) & (rule != MSSW_RULE)),
+        "mssw": sites.where(rule == MSSW_RULE),
+        "wup_permitted": sites.where(uses_water),
         "wup_surface": withdrawals.where(F.col("kind") == "Pump"),
-        "wup_wells": withdrawals.where(F.col("kind") == "Well"),
+        "wup_groundwater": withdrawals.where(F.col("kind") == "Well"),
     }
 
 
@@ -184,8 +205,8 @@ def _permits(source: Source) -> DataFrame:
         "prmt_wtr_alloc_qty",
         "new_wtr_alloc_qty",
         "max_day_alloc_qty",
-        plausible_date(F.col("rcvd_dt")).alias("received"),
+        F.col("rcvd_dt").alias("received"),
         F.coalesce("lgcy_app_no", "full_app_no").alias("permit"),
-        plausible_date(F.col("timeline.dcsn_dt")).alias("issued"),
-        plausible_date(F.col("timeline.expir_dt")).alias("expires"),
+        F.col("timeline.dcsn_dt").alias("issued"),
+        F.col("timeline.expir_dt").alias("expires"),
     ).join(blanks_as_null(applicants), "cur_id", "left")

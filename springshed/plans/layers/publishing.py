@@ -1,14 +1,17 @@
-"""What all layer refreshes share: check the sources, write, report over-long text, publish."""
+"""What all layer refreshes share: check the sources, write and count the rows, judge, publish."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from springshed.errors import ReleaseHeld
 from springshed.operators.conform import Layer, conform, too_wide_values
 from springshed.operators.ids import stamp_ids
 from springshed.operators.integrity import require_none
+from springshed.operators.metering import Figures, Meter
 from springshed.operators.permit_numbers import with_raw_pieces
 from springshed.plans.layers.search import write_index
 from springshed.session import map_concurrently
@@ -20,13 +23,30 @@ from springshed.sources.store import Release, Store
 PLACEHOLDER_RUN = "created"
 
 
-def write_layer(release: Release, layer: Layer, rows: DataFrame, first_id: int = 1) -> DataFrame:
+def write_layer(
+    release: Release, layer: Layer, rows: DataFrame, first_id: int = 1, meter: Meter | None = None
+) -> DataFrame:
     """Fit rows to a layer, lay them out for its lookup keys, number them and write them."""
     rows, options = conform(rows, layer), SKIPPABLE if layer.indexed else {}
     if layer.lookup_keys:
         rows = sorted_ranges(rows, layer.lookup_keys[:1])
         options = lookup_options(layer.lookup_keys)
-    return release.write(layer.name, stamp_ids(rows, layer.id_column, first_id), options)
+    rows = stamp_ids(rows, layer.id_column, first_id)
+    return release.write(layer.name, meter.attach(rows) if meter else rows, options)
+
+
+def write_metered(release: Release, layer: Layer, rows: DataFrame) -> DataFrame:
+    """Like :func:`write_layer`, and note in the release what the writing job has counted."""
+    meter = Meter(layer)
+    stored = write_layer(release, layer, rows, meter=meter)
+    release.note(f"{layer.name}_figures", meter.figures()._asdict())
+    return stored
+
+
+def layer_figures(release: Release, layer: Layer) -> Figures:
+    """A layer's figures as they were noted or, if they were not, from a scan."""
+    noted = release.noted(f"{layer.name}_figures")
+    return Figures(**noted) if noted else Meter(layer).scan(read_layer(release, layer))
 
 
 def read_layer(release: Release, layer: Layer) -> DataFrame:
@@ -45,6 +65,41 @@ def width_report(rows: DataFrame, layer: Layer, key: str) -> DataFrame:
     return too_wide_values(rows, key, layer.widths)
 
 
+def write_width_report(release: Release, layer: Layer, strict: bool) -> None:
+    """Write the table ``<layer>_too_wide`` or, if ``strict``, fail unless it would be empty.
+
+    The layer is read again only if its figures say that there is something to find.
+    """
+    stored = read_layer(release, layer)
+    if layer_figures(release, layer).too_wide:
+        report = width_report(stored, layer, layer.id_column)
+        if strict:
+            require_none(report, f"{layer.name} has text that is wider than its field")
+    else:
+        report = width_report(stored.limit(0), layer, layer.id_column)
+    release.write(f"{layer.name}_too_wide", report)
+
+
+@dataclass(frozen=True)
+class PointGuard:
+    """Holds back a release with under ``min_percent`` of the points that readers now see."""
+
+    store: Store
+    dataset: str
+    min_percent: float
+
+    def judge(self, draft: Release, layer: Layer) -> None:
+        baseline = self.store.current(self.dataset) if self.min_percent > 0 else None
+        if baseline is None or layer.name not in baseline.tables():
+            return
+        before, after = (layer_figures(each, layer).with_point for each in (baseline, draft))
+        if 100 * after < Fraction(str(self.min_percent)) * before:
+            raise ReleaseHeld(
+                f"{layer.name} has {after} points, under {self.min_percent:g}% of the {before} "
+                f"in release {baseline.number}"
+            )
+
+
 @dataclass(frozen=True)
 class Refresh:
     """A layer, the source tables and function that give its rows, and the layers made from it.
@@ -79,23 +134,27 @@ class Refresh:
         store: Store,
         strict: bool = False,
         old_rules: bool = False,
+        min_point_percent: float = 0.0,
     ) -> Release:
         """Replace the published layers. On any error the old ones stay and the error is raised."""
         source = open_source(spark, source)
         source.check(self.tables)
+        guard = PointGuard(store, self.layer.name, min_point_percent)
         with store.publish(self.layer.name) as release:
-            self.write(release, source, strict, old_rules)
+            self.write(release, source, strict, old_rules, guard)
         return release
 
-    def write(self, release: Release, source: Source, strict: bool, old_rules: bool) -> None:
+    def write(
+        self, release: Release, source: Source, strict: bool, old_rules: bool, guard: PointGuard
+    ) -> None:
         """Compute the layer once, then write all that goes with it from the stored rows."""
-        stored = write_layer(release, self.layer, self.rows(source, old_rules))
-        report = width_report(stored, self.layer, self.layer.id_column)
+        stored = write_metered(release, self.layer, self.rows(source, old_rules))
+        writes = [partial(write_width_report, release, self.layer, strict)]
         if strict:
-            require_none(report, f"{self.layer.name} has text that is wider than its field")
-        writes = [partial(release.write, self.report_table, report)]
+            writes.pop()()
         if self.layer.indexed:
             writes.append(partial(write_index, release, self.layer, stored))
         for layer, derive in self.derived:
             writes.append(partial(write_layer, release, layer, derive(stored)))
         map_concurrently(source.spark, lambda write: write(), writes)
+        guard.judge(release, self.layer)

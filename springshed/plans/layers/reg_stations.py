@@ -149,7 +149,9 @@ def reg_stations_refresh(
     *,
     strict: bool = False,
     old_rules: bool = False,
+    min_point_percent: float = 0.0,
 ) -> DataFrame:
     """Rebuild and publish the layer of regulated stations, and return its rows."""
-    release = REG_STATION_REFRESH.run(spark, source, Store(spark, target), strict, old_rules)
+    store = Store(spark, target)
+    release = REG_STATION_REFRESH.run(spark, source, store, strict, old_rules, min_point_percent)
     return with_plain_ordinates(read_layer(release, REG_STATION), REG_STATION)

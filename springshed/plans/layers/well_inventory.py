@@ -40,10 +40,17 @@ WELL_INVENTORY_REFRESH = Refresh(
 
 
 def well_inventory_refresh(
-    spark: SparkSession, source: SourceLike, target: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    *,
+    strict: bool = False,
+    min_point_percent: float = 0.0,
 ) -> DataFrame:
     """Rebuild and publish the well inventory layer, and return its rows."""
-    release = WELL_INVENTORY_REFRESH.run(spark, source, Store(spark, target), strict)
+    release = WELL_INVENTORY_REFRESH.run(
+        spark, source, Store(spark, target), strict, min_point_percent=min_point_percent
+    )
     return with_plain_ordinates(read_layer(release, WELL_INVENTORY), WELL_INVENTORY)
 
 

@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
@@ -45,6 +47,12 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(row.alias("row")).select("row.*")
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Mapping]) -> DataFrame:
+    """A table of a few figures that a job has gathered."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist([*rows], to_arrow_schema(columns)), columns)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -20,6 +20,11 @@ class Location:
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
+    def qualified_path(self) -> str:
+        """The path with its file system, so that nothing can take it as relative."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve()
         return system.exists(path)

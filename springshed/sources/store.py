@@ -6,7 +6,8 @@ a new folder instead, and an empty marker file, created last, makes it the one t
     <target>/<dataset>/<release>/<table>/part-*.parquet
     <target>/<dataset>/_published/<release>
 
-Published releases are never changed or removed, so a running reader is never disturbed.
+Published releases are never changed or removed, so a running reader is never disturbed. A release
+that is held back gets its marker in ``_held`` instead, where no reader looks.
 """
 
 import json
@@ -15,11 +16,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from hashlib import sha256
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from springshed.errors import PublishError
+from springshed.errors import PublishError, ReleaseHeld
 from springshed.session import map_concurrently
 from springshed.sources.files import Location, OwnFolder
 from springshed.sources.scratch import scratch_folder
@@ -27,7 +29,7 @@ from springshed.sources.scratch import scratch_folder
 log = logging.getLogger(__name__)
 
 MARKERS = "_published"
-_SCHEMA_FILE = "_schema.json"
+HELD_MARKERS = "_held"
 
 # How the run id of a release begins if it holds only what one batch of a stream has added.
 BATCH_RUN = "batch-"
@@ -48,13 +50,21 @@ class Release:
         return self.folder.name.partition("-")[2].rpartition("-")[0]
 
     def tables(self) -> list[str]:
-        return self.folder.children()
+        return [name for name in self.folder.children() if not name.startswith("_")]
+
+    def note(self, name: str, value: object) -> None:
+        """Keep a small JSON value with the tables."""
+        (self.folder / f"_{name}.json").create(json.dumps(value))
+
+    def noted(self, name: str) -> Any:
+        file = self.folder / f"_{name}.json"
+        return json.loads(file.text()) if file.exists() else None
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        reader, folder = self.folder.spark.read, self.folder / table
-        if not schema and (folder / _SCHEMA_FILE).exists():
-            schema = StructType.fromJson(json.loads((folder / _SCHEMA_FILE).text()))
-        return (reader.schema(schema) if schema else reader).parquet(folder.path)
+        if not schema and (noted := self.noted(f"{table}_schema")):
+            schema = StructType.fromJson(noted)
+        reader = self.folder.spark.read
+        return (reader.schema(schema) if schema else reader).parquet((self.folder / table).path)
 
     def write(
         self,
@@ -64,11 +74,12 @@ class Release:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write a table and return it as stored, so that later steps do not compute it again."""
-        folder = self.folder / table
-        rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder.path)
+        writer = rows.write.options(**(options or {}))
         if partition_by:
+            writer = writer.partitionBy(*partition_by)
             # Folder names have no type, and a table without rows has no file to tell its columns.
-            (folder / _SCHEMA_FILE).create(rows.schema.json())
+            self.note(f"{table}_schema", rows.schema.jsonValue())
+        writer.parquet((self.folder / table).path)
         return self.read(table, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -90,6 +101,11 @@ class Store:
         folder = self.root / dataset
         return [Release(folder / name) for name in (folder / MARKERS).children()]
 
+    def held(self, dataset: str) -> list[Release]:
+        """The releases that were held back. Each has its ``reason`` as a note."""
+        folder = self.root / dataset
+        return [Release(folder / name) for name in (folder / HELD_MARKERS).children()]
+
     def current(self, dataset: str) -> Release | None:
         releases = self.releases(dataset)
         return releases[-1] if releases else None
@@ -117,7 +133,11 @@ class Store:
 
     @contextmanager
     def publish(self, dataset: str, run_id: str = "single") -> Iterator[Release]:
-        """Yield an empty release, which becomes the current one if the block ends normally."""
+        """Yield an empty release, which becomes the current one if the block ends normally.
+
+        If the block raises :class:`ReleaseHeld` the release is kept aside, and on any other error
+        it is removed.
+        """
         if not run_id.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a run id consists of letters, digits, - and _, unlike {run_id!r}")
         number = self._next_number(dataset)
@@ -126,6 +146,10 @@ class Store:
             yield Release(draft)
             if self._next_number(dataset) != number:
                 raise PublishError(f"another job published {dataset} in the meantime")
+        except ReleaseHeld as held:
+            Release(draft).note("reason", str(held))
+            (self.root / dataset / HELD_MARKERS / draft.name).create()
+            raise
         except Exception:
             draft.discard()
             raise

@@ -5,13 +5,18 @@ import statistics
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from springshed.errors import SchemaError
 from springshed.operators.ids import assign_ids
 from springshed.operators.joins import join_null_safe, join_optional, join_skewed
 from springshed.operators.statistics import exact_medians, heavy_values, top_per_group
+from springshed.plans.layers.erp_sites import erp_site_rows
+from springshed.sources import scratch
 from springshed.sources.layout import sorted_ranges
-from tests.support import assert_same_rows, final_plan, frame, settings, tuples
+from springshed.sources.reader import FolderSource, open_source
+from tests import examples
+from tests.support import assert_same_rows, final_plan, frame, settings, tuples, write_tables
 
 # Thresholds at which a few thousand rows behave like a table that is too large to broadcast.
 MINIATURE_CLUSTER = {
@@ -45,6 +50,30 @@ def test_a_parent_with_most_children_is_split(spark, lopsided):
         assert_same_rows(split, plain)
 
 
+def test_a_hot_project_is_split_in_every_stage_of_the_site_layer(spark, tmp_path, monkeypatch):
+    projects = [{"cur_id": n, "fac_rule_id": examples.DAM_RULE} for n in range(100)]
+    folder = write_tables(tmp_path / "source", code_dict=examples.CODES, projects=projects)
+    source, stored = open_source(spark, folder), FolderSource.stored
+
+    def crowded(source: FolderSource, name: str):
+        if (hot := {"proj_sites": 0, "cmplnc_items": 1}.get(name)) is None:
+            return stored(source, name)
+        empty = stored(source, name)
+        columns = f"id AS {empty.columns[0]}", f"IF(id % 50 > 0, {hot}, 2 + id % 98) AS cur_id"
+        return empty.unionByName(spark.range(0, 30_000, 1, 8).selectExpr(*columns), True)
+
+    monkeypatch.setattr(FolderSource, "stored", crowded)
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 0)
+    distinct, inputs = DataFrame.distinct, []
+    monkeypatch.setattr(DataFrame, "distinct", lambda rows: inputs.append(rows) or distinct(rows))
+    with settings(spark, MINIATURE_CLUSTER):
+        rows = erp_site_rows(source).withColumnRenamed("permit_number", "cur_id")
+        assert final_plan(rows).count("skew=true") == 2
+        for stage in (rows, *inputs[:2], *map(distinct, inputs[:2])):
+            tasks = stage.groupBy(F.spark_partition_id(), "cur_id").count()
+            assert tasks.agg(F.max("count")).first()[0] < 30_000 / 3
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(SchemaError):
         join_skewed(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])

@@ -1,6 +1,5 @@
 """What refreshes store besides their result, and how they behave when something goes wrong."""
 
-import json
 from datetime import datetime
 from pathlib import Path
 
@@ -305,34 +304,40 @@ def test_older_layers_carry_their_attributes_and_report_wide_text(spark, tmp_pat
         proj_stations=links((1, 1), (1, 1)),
         stations=[at(3, 4, stn_id=1, stn_tp_cd=examples.WELL)],
     )
-    features = legacy_layers.legacy_layers_refresh(spark, source, target).collect()
+    legacy_layers.legacy_layers_refresh(spark, source, target)
+    with pytest.raises(DataError, match="wup_permitted has text"):
+        legacy_layers.legacy_layers_refresh(spark, source, target, strict=True)
+    (release,), features = Store(spark, target).releases(legacy_layers.DATASET), {}
+    for name, layer in legacy_layers.LAYERS.items():
+        stored = release.read(name)
+        assert stored.columns == ["objectid", *layer.fields]
+        for row in stored.collect():
+            own = {field: row[field] for field in layer.attributes[:-2] if row[field] is not None}
+            features[name] = (row.shape.x - X, row.shape.y - Y, own)
     holder = {"cu_apnum": 1, "cu_permit": "P", "ownerfirst": "N" * 21}
-    received = {"appl_received": "2001-02-03T00:00:00.000"}
-    assert {row.layer: (row.x - X, row.y - Y, json.loads(row.attributes)) for row in features} == {
+    received = {"appl_received": datetime(2001, 2, 3)}
+    assert features == {
         "mssw": (1, 2, {"permit_number": "P", "appl_first_name": "N" * 21, **received}),
-        "wup_permitted": (3, 4, {"owner_first_name": "N" * 21, "rule_type": "40A-4"}),
-        "wup_wells": (3, 4, {**holder, "pmtmaxgpd": 9.0, "pmtavggpd": 5.0, "well_key": 1}),
+        "wup_permitted": (1, 2, {"owner_first_name": "N" * 21, "rule_type": "40A-4"}),
+        "wup_groundwater": (3, 4, {**holder, "pmtmaxgpd": 9.0, "pmtavggpd": 5.0, "well_key": 1}),
     }
-    release = Store(spark, target).current(legacy_layers.DATASET)
     assert release.read("mssw_too_wide").isEmpty()
     assert release.read("wup_permitted_too_wide").first()[1:] == (
         "owner_first_name", "N" * 21, 21, 20
     )
 
 
-def test_older_layers_hold_each_site_permit_and_withdrawal_once(spark, rough, target):
+def test_older_layers_hold_each_site_and_withdrawal_once(spark, rough, target):
     features = legacy_layers.legacy_layers_refresh(spark, rough, target)
-    release = Store(spark, target).current(legacy_layers.DATASET)
-    for name, layer in legacy_layers.LAYERS.items():
-        assert release.read(name).columns == ["objectid", *layer.fields]
     sites = "FROM (SELECT DISTINCT site_id, cur_id FROM proj_sites) JOIN projects USING (cur_id)"
     expected = f"""
         WITH water_use AS (FROM projects WHERE NOT isnan(prmt_wtr_alloc_qty))
         SELECT if(tp_dsc = '40A-4', 'mssw', 'erp'), count(*) {sites}
         JOIN code_dict ON tp_id = fac_rule_id AND tp_dsc IN ('40A-4', '40A-44', '62-330') GROUP BY 1
-        UNION ALL SELECT 'wup_permitted', count(*) FROM water_use
+        UNION ALL SELECT 'wup_permitted', count(*) {sites} SEMI JOIN water_use USING (cur_id)
         UNION ALL
-        SELECT if(tp_dsc = 'Well', 'wup_wells', 'wup_surface'), count(DISTINCT (cur_id, stn_id))
+        SELECT if(tp_dsc = 'Well', 'wup_groundwater', 'wup_surface'),
+               count(DISTINCT (cur_id, stn_id))
         FROM water_use JOIN proj_stations USING (cur_id) JOIN stations USING (stn_id)
         JOIN code_dict ON tp_id = stn_tp_cd AND tp_dsc IN ('Well', 'Pump') GROUP BY 1"""
     counts = features.groupBy("layer").agg(F.count_distinct("objectid"))
