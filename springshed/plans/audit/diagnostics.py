@@ -20,11 +20,7 @@ from springshed.plans import records
 from springshed.plans.layers.publishing import read_layer, write_layer
 from springshed.plans.layers.search import write_index
 from springshed.plans.layers.specs import INTEGER, NUMBER, WELL_PERMITS
-from springshed.plans.layers.well_permits import (
-    WELL_PERMITS_REFRESH,
-    permit_positions,
-    with_application,
-)
+from springshed.plans.layers.well_permits import WELL_PERMITS_REFRESH, permit_rows
 from springshed.session import map_concurrently
 from springshed.sources.reader import Source, SourceLike, open_source
 from springshed.sources.store import Store
@@ -75,11 +71,15 @@ def audit_rows(source: Source, old_rules: bool = False) -> DataFrame:
 
     A new pair that only lacks its label is salvaged. The old rules never salvaged UTM pairs.
     """
+    return permit_rows(source, partial(_graded, old_rules=old_rules))
+
+
+def _graded(rows: DataFrame, old_rules: bool) -> DataFrame:
     new, old = records.current_pair(), records.application_pair()
     inferred = new.inferred_format()
     if old_rules:
         inferred = F.when(inferred == UTM, INVALID).otherwise(inferred)
-    rows = permit_positions(source).withColumn("diag_coord_code_salvage", inferred)
+    rows = rows.withColumn("diag_coord_code_salvage", inferred)
 
     # A pair is either labelled or a candidate for salvage, so one projection serves both.
     inferred = F.col("diag_coord_code_salvage")
@@ -96,7 +96,7 @@ def audit_rows(source: Source, old_rules: bool = False) -> DataFrame:
         placed[f"diag_{axis}_salvage"] = F.when(candidate, F.col(f"found_{axis}"))
     for columns in (placed, _grades(new, ""), _grades(old, "_old"), _findings()):
         rows = with_costly_columns(rows, columns)
-    return with_application(source, rows)
+    return rows
 
 
 def _grades(pair: Pair, suffix: str) -> dict[str, Column]:

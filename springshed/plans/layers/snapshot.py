@@ -6,13 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from springshed.operators.joins import union_all
-from springshed.sources.reader import SNAPSHOT_RUN, SnapshotSource, Source, SourceLike, open_source
+from springshed.operators.statistics import heavy_values
+from springshed.plans.layers.well_permits import well_permits_refresh
+from springshed.session import map_concurrently, small_table
+from springshed.sources.buckets import Layout, write_bucketed
+from springshed.sources.reader import (
+    SNAPSHOT_RUN,
+    CombinedSource,
+    SnapshotSource,
+    Source,
+    SourceLike,
+    open_source,
+)
 from springshed.sources.schemas import PERMIT_SYSTEM_TABLES
 from springshed.sources.store import Release, Store
 
+# For each key, the tables that are bucketed by it, and those in which one value can be heavy.
+BUCKETED_TABLES = {
+    "cur_id": (("projects", "proj_stations", "cmplnc_items"), ("proj_stations", "cmplnc_items")),
+    "stn_id": (("stations",), ("proj_stations",)),
+}
+
+# The smallest share of a table that the sketch of frequent values can find.
+_LEAST_HEAVY_SHARE = 2e-4
+
 
 def source_snapshot_extract(
-    spark: SparkSession, source: SourceLike, target: str | None = None, *, run_id: str | None = None
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    *,
+    run_id: str | None = None,
+    buckets: int = 0,
 ) -> DataFrame:
     """Copy the permit system's tables unchanged into a snapshot, and account for their rows.
 
@@ -20,17 +45,81 @@ def source_snapshot_extract(
     becomes usable only when every table is complete; a restart copies just the unfinished ones,
     unless the source has changed since. The key figures are those of each table's first column,
     counted from the snapshot.
+
+    With ``buckets``, the tables behind the well permit layer are stored in so many buckets by
+    project or station. That costs one shuffle now, and spares it to every refresh and audit that
+    reads the snapshot. Choose about one bucket for every 256 MB of the largest table.
     """
     source, store = open_source(spark, source), Store(spark, target)
     source.check(PERMIT_SYSTEM_TABLES)
-    writers = {name: partial(_copy, source, name) for name in PERMIT_SYSTEM_TABLES}
-    store.publish_all(SNAPSHOT_RUN, writers, source.state(PERMIT_SYSTEM_TABLES), run_id)
+    layouts = _layouts(source, buckets) if buckets else {}
+    writers = {
+        name: partial(_copy, source, name, layouts.get(name)) for name in PERMIT_SYSTEM_TABLES
+    }
+    inputs = str([source.state(PERMIT_SYSTEM_TABLES), layouts])
+    store.publish_all(SNAPSHOT_RUN, writers, inputs, run_id)
     snapshot = SnapshotSource(spark, store.root.path)
     return union_all(_key_figures(name, snapshot.stored(name)) for name in PERMIT_SYSTEM_TABLES)
 
 
-def _copy(source: Source, name: str, release: Release) -> None:
-    release.write(name, source.stored(name))
+def well_permits_from_snapshot(
+    spark: SparkSession, source: SourceLike, target: str | None = None, *, buckets: int = 0
+) -> DataFrame:
+    """Take a bucketed snapshot, then rebuild and publish the well permit layer from it.
+
+    The snapshot goes to the target's folder ``permit_system``, where later jobs can use it too. By
+    default it has as many ``buckets`` as the session has shuffle partitions.
+    """
+    source, store = open_source(spark, source), Store(spark, target)
+    folder = (store.root / "permit_system").path
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    source_snapshot_extract(spark, source, folder, buckets=buckets)
+    snapshot = CombinedSource(SnapshotSource(spark, folder), source)
+    return well_permits_refresh(spark, snapshot, store.root.path)
+
+
+def source_read_ranges(
+    spark: SparkSession, source: SourceLike, *, connections: int = 16
+) -> DataFrame:
+    """Show how each table of the permit system would be cut up for parallel database reads.
+
+    A database works the counts out itself and sends no rows. For a folder or a snapshot this shows
+    beforehand whether so many ``connections`` can be kept evenly busy.
+    """
+    source = open_source(spark, source)
+    source.check(PERMIT_SYSTEM_TABLES)
+    found = map_concurrently(spark, partial(source.ranges, count=connections), PERMIT_SYSTEM_TABLES)
+    rows = (
+        {"table_name": name, "range_no": number, **each._asdict()}
+        for name, ranges in zip(PERMIT_SYSTEM_TABLES, found)
+        for number, each in enumerate(ranges, start=1)
+    )
+    columns = "table_name string, range_no int, condition string, row_count bigint"
+    return small_table(spark, columns, rows)
+
+
+def _layouts(source: Source, buckets: int) -> dict[str, Layout]:
+    """A key is heavy if it has more of a table's rows than the mean bucket, so few keys can be."""
+    counted = [(key, name) for key, (_, names) in BUCKETED_TABLES.items() for name in names]
+
+    def heavy_keys(place: tuple[str, str]) -> set[tuple[str, int]]:
+        key, name = place
+        found = heavy_values(source.stored(name), key, max(1 / buckets, _LEAST_HEAVY_SHARE))
+        return {(key, row.value) for row in found.collect()}
+
+    heavy = sorted(set().union(*map_concurrently(source.spark, heavy_keys, counted)))
+    return {
+        name: Layout(key, buckets, tuple(value for own, value in heavy if own == key))
+        for key, (names, _) in BUCKETED_TABLES.items()
+        for name in names
+    }
+
+
+def _copy(source: Source, name: str, layout: Layout | None, release: Release) -> None:
+    if layout:
+        write_bucketed(source.stored(name), release.folder / name, layout)
+    else:
+        release.write(name, source.stored(name))
 
 
 def _key_figures(name: str, table: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The layer of well construction permits that were not rescinded, denied or withdrawn."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from springshed.operators.locate import locate
 from springshed.plans import records
 from springshed.plans.layers.publishing import Refresh, read_layer, with_plain_ordinates
 from springshed.plans.layers.specs import WELL_PERMITS
-from springshed.sources.reader import Source, SourceLike, list_entries
+from springshed.sources.reader import Part, Source, SourceLike, list_entries
 from springshed.sources.scratch import materialize
 from springshed.sources.store import Store
 
@@ -44,29 +46,61 @@ APPLICATION_LABELS = {
 }
 
 
-def permit_positions(source: Source) -> DataFrame:
-    """One row per live permit, related entry and completion report, with both stored pairs.
+def permit_rows(source: Source, place: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per live permit, related entry and completion report, with all the layer's sources.
 
-    The live permits are picked out first and stored as narrow rows, on which the joins that change
-    key run. The many attributes of the application are shuffled only once, by
-    :func:`with_application`.
+    ``place`` adds the points while the rows are still narrow and have just the two stored pairs.
+    The many attributes of the application are joined last, so they are shuffled once at most.
     """
-    applications = records.with_old_pair(source, records.live_applications(source)).select(
-        "cur_id", "cup_cur_id", "related", "old_long_no", "old_lat_no", "old_format"
-    )
-    reports = _completion_reports(source)
-    permits = materialize(applications.join(_lowest_stations(source, reports), "cur_id"))
-    # An inner join can be split on either side, should one permit have most of the reports.
-    reported = permits.where("reported").join(reports, ["cur_id", "stn_id"])
-    rows = union_all([reported, permits.where("NOT reported")], fill=True)
-    rows = rows.join(_stations(source), "stn_id")
-    rows = rows.join(_referenced_numbers(source, permits), "cur_id", "left")
     related = {
         "related_permit_1": F.try_element_at("numbers", "rltd_cur_id"),
         "related_permit_2": F.col("rltd_txt"),
         "cu_permit": F.try_element_at("numbers", "cup_cur_id"),
     }
-    return list_entries(rows, "related").withColumns(related).drop("numbers")
+
+    def rows_of(part: Part) -> DataFrame:
+        join = _joined_in_buckets if part.is_bucketed else _joined_by_shuffles
+        permits, rows = join(part.source)
+        rows = rows.join(_referenced_numbers(source, permits), "cur_id", "left")
+        rows = list_entries(rows, "related").withColumns(related).drop("numbers")
+        return _with_application(part.source, place(rows))
+
+    return union_all(map(rows_of, source.parts("projects", "proj_stations", "cmplnc_items")))
+
+
+def _joined_by_shuffles(source: Source) -> tuple[DataFrame, DataFrame]:
+    """The live permits, stored as narrow rows, and the same with their reports and station."""
+    reports = _completion_reports(source)
+    permits = materialize(_applications(source).join(_lowest_stations(source, reports), "cur_id"))
+    # An inner join can be split on either side, should one permit have most of the reports.
+    reported = permits.where("reported").join(reports, ["cur_id", "stn_id"])
+    rows = union_all([reported, permits.where("NOT reported")], fill=True).drop("reported")
+    return permits, rows.join(_stations(source), "stn_id")
+
+
+def _joined_in_buckets(source: Source) -> tuple[DataFrame, DataFrame]:
+    """The same where no stored row has to leave its bucket, and no project is heavy.
+
+    Only pairs of ids travel to the buckets of the stations, and come back with what they find.
+    """
+    permits = _applications(source).join(records.representative_stations(source), "cur_id")
+    wanted = permits.select("cur_id", "stn_id")
+    stations = union_all(
+        wanted.where(part.condition).join(_stations(part.source), "stn_id").drop("stn_id")
+        for part in source.parts("stations")
+    )
+    renamed = {"cur_id": "report_cur_id", "stn_id": "report_stn_id"}
+    reports = _completion_reports(source).withColumnsRenamed(renamed)
+    # Written as a second equality, this would make Spark shuffle both sides by the two keys.
+    is_own = F.expr("cur_id = report_cur_id AND stn_id BETWEEN report_stn_id AND report_stn_id")
+    rows = permits.join(reports, is_own, "left").drop(*renamed.values())
+    return permits, rows.join(stations, "cur_id")
+
+
+def _applications(source: Source) -> DataFrame:
+    return records.with_old_pair(source, records.live_applications(source)).select(
+        "cur_id", "cup_cur_id", "related", "old_long_no", "old_lat_no", "old_format"
+    )
 
 
 def _lowest_stations(source: Source, reports: DataFrame) -> DataFrame:
@@ -120,7 +154,7 @@ def _stations(source: Source) -> DataFrame:
     )
 
 
-def with_application(source: Source, rows: DataFrame) -> DataFrame:
+def _with_application(source: Source, rows: DataFrame) -> DataFrame:
     """Add the layer's fields that describe the application with each row's ``cur_id``."""
     applications = records.with_labels(
         source, records.live_applications(source), **APPLICATION_LABELS
@@ -143,10 +177,13 @@ def with_application(source: Source, rows: DataFrame) -> DataFrame:
 
 def well_permit_rows(source: Source, old_rules: bool = False) -> DataFrame:
     """The layer's rows, at the station's current point, which is also given in degrees."""
-    rows, pair = permit_positions(source), records.current_pair()
-    if old_rules:
-        rows = rows.where(pair.old_rule_loss().isNull())
-    return with_application(source, locate(rows, pair, degrees=("longitude", "latitude")))
+    pair = records.current_pair()
+
+    def place(rows: DataFrame) -> DataFrame:
+        kept = rows.where(pair.old_rule_loss().isNull()) if old_rules else rows
+        return locate(kept, pair, degrees=("longitude", "latitude"))
+
+    return permit_rows(source, place)
 
 
 WELL_PERMITS_REFRESH = Refresh(
@@ -163,7 +200,9 @@ def well_permits_refresh(
     *,
     strict: bool = False,
     old_rules: bool = False,
+    min_point_percent: float = 0.0,
 ) -> DataFrame:
     """Rebuild and publish the layer of live well permits, and return its rows."""
-    release = WELL_PERMITS_REFRESH.run(spark, source, Store(spark, target), strict, old_rules)
+    store = Store(spark, target)
+    release = WELL_PERMITS_REFRESH.run(spark, source, store, strict, old_rules, min_point_percent)
     return with_plain_ordinates(read_layer(release, WELL_PERMITS), WELL_PERMITS)

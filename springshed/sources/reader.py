@@ -2,16 +2,28 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
+from copy import copy
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, NumericType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from springshed.errors import PublishError, SchemaError, SpringshedError
 from springshed.session import map_concurrently
+from springshed.sources.buckets import BucketedTable, read_bucketed
 from springshed.sources.files import Location
+from springshed.sources.ranges import KeyRange, key_ranges
 from springshed.sources.schemas import PERMIT_SYSTEM_TABLES, SCHEMAS
 from springshed.sources.scratch import broadcast_if_small, materialize_lookup
 from springshed.sources.store import Store
@@ -41,6 +53,14 @@ def list_entries(rows: DataFrame, column: str) -> DataFrame:
     return blanks_as_null(rows.select("*", F.inline_outer(column)).drop(column), fields)
 
 
+class Part(NamedTuple):
+    """A ``source`` in which some tables have only the rows whose key meets a ``condition``."""
+
+    source: "Source"
+    condition: Column
+    is_bucketed: bool
+
+
 class Source(ABC):
     """A place that holds source tables.
 
@@ -86,6 +106,31 @@ class Source(ABC):
             self._lookups[name] = self._read_lookup(name)
         return self._lookups[name]
 
+    def bucketed(self, name: str) -> BucketedTable | None:
+        """A table's buckets, if it is stored in such."""
+        return None
+
+    def parts(self, *names: str) -> list[Part]:
+        """Divide tables that are bucketed alike into their buckets and the rows of heavy keys.
+
+        Joining them on that key within each part gives all the rows of the whole join. Tables that
+        are stored in any other way make up a single part.
+        """
+        tables = {name: self.bucketed(name) for name in names}
+        layout, *others = {table and table.layout for table in tables.values()}
+        if others or layout is None:
+            return [Part(self, F.lit(True), False)]
+        buckets, overflow = copy(self), copy(self)
+        buckets._tables = self._tables | {name: table.buckets for name, table in tables.items()}
+        overflow._tables = self._tables | {name: table.overflow for name, table in tables.items()}
+        heavy = [Part(overflow, ~layout.is_bucketed(), False)] if layout.heavy else []
+        return [Part(buckets, layout.is_bucketed(), True), *heavy]
+
+    def ranges(self, name: str, count: int) -> list[KeyRange]:
+        """Cut a table into at most so many ranges with about equally many rows."""
+        rows, columns = self.stored(name), _integer_columns(name)
+        return key_ranges(lambda sql: self.spark.sql(sql, t=rows).collect(), "{t}", columns, count)
+
     def check(self, names: Iterable[str]) -> None:
         """Fail if a table is missing, lacks a declared column or has one of another type."""
         found = map_concurrently(self.spark, self._schema_problems, sorted(set(names)))
@@ -163,11 +208,15 @@ class SnapshotSource(FolderSource):
                 return release.folder / name
         raise SchemaError(f"{name} is not part of the snapshot in {self.root.path}")
 
+    def bucketed(self, name: str) -> BucketedTable | None:
+        return read_bucketed(self.location(name), SCHEMAS[name])
+
 
 class DatabaseSource(Source):
     """A database reached over JDBC, in which structs and lists are columns of JSON text.
 
-    Each table is read over several connections, one per range of its leading key.
+    Each table is read over several connections, one per range of its leading key. The ranges have
+    about equally many rows, and a key with more rows than that is split by the columns after it.
     """
 
     def __init__(
@@ -183,17 +232,15 @@ class DatabaseSource(Source):
         self.connections = connections
 
     def stored(self, name: str) -> DataFrame:
-        schema = StructType.fromDDL(SCHEMAS[name])
-        lowest, highest, _ = self._key_figures(name)
-        rows = self._load(
-            name,
-            partitionColumn=schema.names[0],
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=self.connections,
-        )
+        schema, url = StructType.fromDDL(SCHEMAS[name]), self.options["url"]
+        conditions = [each.condition for each in self.ranges(name, self.connections)]
+        rows = self.spark.read.jdbc(url, name, predicates=conditions, properties=self.options)
         return rows.select(*(_from_database(field.name, field.dataType) for field in schema))
 
+    def ranges(self, name: str, count: int) -> list[KeyRange]:
+        columns = self._quoted(name, _integer_columns(name))
+        return key_ranges(lambda sql: self._load(f"({sql}) t").collect(), name, columns, count)
+
     def found_schema(self, name: str) -> StructType:
         declared = {field.name: field.dataType for field in StructType.fromDDL(SCHEMAS[name])}
         schema = StructType()
@@ -208,16 +255,20 @@ class DatabaseSource(Source):
 
     def _key_figures(self, name: str) -> list[int]:
         """The leading key's extremes and the row count, which the database works out itself."""
-        key = StructType.fromDDL(SCHEMAS[name]).names[0]
-        spelling = {column.lower(): column for column in self._load(name).columns}.get(key, key)
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        column = dialects.get(self.options["url"]).quoteIdentifier(spelling)
+        (column,) = self._quoted(name, StructType.fromDDL(SCHEMAS[name]).names[:1])
         figures = f"MIN({column}) AS lowest, MAX({column}) AS highest, COUNT(*) AS total"
         found = self._load(f"(SELECT {figures} FROM {name}) t").first()
         return [int(figure or 0) for figure in found]
 
-    def _load(self, name: str, **options) -> DataFrame:
-        return self.spark.read.load(format="jdbc", dbtable=name, **self.options, **options)
+    def _quoted(self, name: str, columns: Sequence[str]) -> list[str]:
+        """Columns of a table as the database spells and quotes them."""
+        spellings = {column.lower(): column for column in self._load(name).columns}
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        quote = dialects.get(self.options["url"]).quoteIdentifier
+        return [quote(spellings.get(column, column)) for column in columns]
+
+    def _load(self, name: str) -> DataFrame:
+        return self.spark.read.load(format="jdbc", dbtable=name, **self.options)
 
 
 class CombinedSource(Source):
@@ -240,6 +291,12 @@ class CombinedSource(Source):
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         return self._holder(name).stream(name, files_per_batch)
 
+    def bucketed(self, name: str) -> BucketedTable | None:
+        return self._holder(name).bucketed(name)
+
+    def ranges(self, name: str, count: int) -> list[KeyRange]:
+        return self._holder(name).ranges(name, count)
+
     def _read_lookup(self, name: str) -> DataFrame:
         return self._holder(name).lookup(name)
 
@@ -261,6 +318,11 @@ def open_source(spark: SparkSession, location: SourceLike) -> Source:
     return FolderSource(spark, location)
 
 
+def _integer_columns(name: str) -> list[str]:
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return [field.name for field in schema if isinstance(field.dataType, IntegralType)]
+
+
 def _type_names(schema: StructType) -> dict[str, str]:
     return {field.name.lower(): field.dataType.simpleString() for field in schema}
 

@@ -8,11 +8,19 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from springshed.errors import PublishError, SchemaError, SpringshedError
 from springshed.plans.coordinates.cross_checks import county_mismatches
 from springshed.plans.layers.snapshot import source_snapshot_extract
-from springshed.sources.reader import CombinedSource, FolderSource, SnapshotSource, open_source
+from springshed.session import empty_table
+from springshed.sources.reader import (
+    CombinedSource,
+    DatabaseSource,
+    FolderSource,
+    SnapshotSource,
+    open_source,
+)
 from springshed.sources.schemas import PERMIT_SYSTEM_TABLES, SCHEMAS
 from springshed.sources.scratch import materialize, scratch_folder, scratch_scope
 from springshed.sources.store import Store
@@ -149,3 +157,17 @@ def test_a_database_is_read_in_key_ranges_with_nested_columns(spark, tmp_path, m
     monkeypatch.setitem(SCHEMAS, "projects", "cur_id bigint, proj_nm double")
     with pytest.raises(SchemaError, match="proj_nm is string.*stations cannot be read"):
         source.check(["projects", "stations"])
+
+
+def test_a_third_of_a_database_table_on_one_key_is_shared_by_connections(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "engine.log"))
+    url = "jdbc:derby:memory:skewed;create=true"
+    keys = "IF(id % 3 = 0, 5, id * id * id) AS cur_id", "nullif(id, 3) AS stn_id"
+    columns = empty_table(spark, SCHEMAS["proj_stations"])
+    links = columns.unionByName(spark.range(3000).selectExpr(*keys), allowMissingColumns=True)
+    links.coalesce(1).write.jdbc(url, "proj_stations")
+
+    read = DatabaseSource(spark, url, connections=10).table("proj_stations")
+    sizes = [size for _, size in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 1.25 * 300
+    assert tuples(read.select("cur_id", "stn_id")) == tuples(links.select("cur_id", "stn_id"))
