@@ -1,15 +1,17 @@
 """Loading typed entries and links into the stored catalog, and the views that it serves."""
 
+from collections.abc import Mapping
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from springshed.errors import SchemaError
+from springshed.errors import PublishError, SchemaError
 from springshed.functions.cleansing import first_match
 from springshed.operators.conform import any_too_wide
 from springshed.operators.ids import assign_ids, next_id
 from springshed.operators.joins import join_null_safe, union_all
+from springshed.session import empty_table
 from springshed.sources.reader import SourceLike, open_source
 from springshed.sources.scratch import materialize
 from springshed.sources.store import Release, Store
@@ -21,9 +23,12 @@ TIERS = ("legacy", "hosted", "derived")
 NAMES = ("owner_name", "table_name", "column_name")
 NAME_WIDTH = 30
 
+WORDING = ("description", "comments")
+
 LOADED = "loaded"
-_NATURAL_KEY = ["tier", *NAMES]
-_LINK_KEY = ["from_catalog_id", "to_catalog_id"]
+DELETED = "deleted_entries"
+NATURAL_KEY = ["tier", *NAMES]
+LINK_KEY = ["from_catalog_id", "to_catalog_id"]
 _STORED_LINKS = "from_catalog_id bigint, to_catalog_id bigint, comments string"
 _STORED_ENTRIES = """catalog_id bigint, owner_name string, table_name string, column_name string,
                      description string, comments string"""
@@ -65,12 +70,50 @@ def lineage_catalog_reports(
         "hop",
         "report",
         *(f"{end}_{name}" for end in ends for name in ("owner", "table", "column")),
-        *_LINK_KEY,
+        *LINK_KEY,
         *(f"{end}_{name}" for end in ends for name in ("description", "comments")),
         "mapping_comments",
     )
 
 
+def stored_entries(catalog: Release) -> DataFrame:
+    """The entries of all three tiers, each with its ``tier``."""
+    return union_all(
+        catalog.read(f"{tier}_columns", _STORED_ENTRIES).withColumn("tier", F.lit(tier))
+        for tier in TIERS
+    )
+
+
+def stored_links(catalog: Release) -> DataFrame:
+    return catalog.read("links", _STORED_LINKS)
+
+
+def deleted_entries(catalog: Release) -> DataFrame:
+    """The entries that edits have deleted, which keep their ids out of use."""
+    schema = f"{_STORED_ENTRIES}, tier string"
+    if DELETED not in catalog.tables():
+        return empty_table(catalog.folder.spark, schema)
+    return catalog.read(DELETED, schema)
+
+
+def next_catalog_id(catalog: Release) -> int:
+    return next_id(stored_entries(catalog).unionByName(deleted_entries(catalog)), "catalog_id")
+
+
+def publish_catalog(
+    store: Store, entries: DataFrame, tables: Mapping[str, DataFrame], based_on: Release | None
+) -> None:
+    """Publish the entries by tier and further tables as one, and point the six views at them."""
+    columns = ["catalog_id", *NAMES, *WORDING]
+    tiers = {f"{tier}_columns": entries.where(f"tier = '{tier}'").select(columns) for tier in TIERS}
+    with store.publish(CATALOG) as release:
+        if release.number != (based_on.number if based_on else 0) + 1:
+            raise PublishError(f"another job published {CATALOG} in the meantime")
+        release.write_all({**tiers, **tables})
+    for (hop, report), view in catalog_views(release).items():
+        view.createOrReplaceTempView(f"catalog_{hop}_{report}")
+
+
 def catalog_views(catalog: Release) -> dict[tuple[str, str], DataFrame]:
     """The six views of a stored catalog, which SQL users know as ``catalog_<hop>_<report>``.
 
@@ -85,8 +128,8 @@ def catalog_views(catalog: Release) -> dict[tuple[str, str], DataFrame]:
     def unlinked(own: DataFrame, key: str, linked: DataFrame) -> DataFrame:
         return own.join(linked.select(key).distinct(), key, "left_anti")
 
-    links = catalog.read("links", _STORED_LINKS).withColumnRenamed("comments", "mapping_comments")
-    (from_id, to_id), views = _LINK_KEY, {}
+    links = stored_links(catalog).withColumnRenamed("comments", "mapping_comments")
+    (from_id, to_id), views = LINK_KEY, {}
     for tier, following in pairwise(TIERS):
         hop, feeding, fed = f"{tier}_{following}", entries(tier, "from"), entries(following, "to")
         views[hop, "mapping"] = links.join(feeding, from_id).join(fed, to_id)
@@ -109,28 +152,22 @@ def load_catalog(store: Store, entries: DataFrame, links: DataFrame) -> DataFram
     resolved = materialize(_resolve_links(links, judged))
     accepted = resolved.where("reason IS NULL")
 
-    tables = {
-        f"{tier}_columns": judged.where(F.col("is_new") & (F.col("tier") == tier)).select(
-            "catalog_id", *NAMES, "description", "comments"
-        )
-        for tier in TIERS
-    }
-    tables["links"] = accepted.groupBy(_LINK_KEY).agg(F.min("comments").alias("comments"))
+    all_entries = judged.where("is_new").select("catalog_id", *NATURAL_KEY, *WORDING)
+    tables = {"links": accepted.groupBy(LINK_KEY).agg(F.min("comments").alias("comments"))}
     if held:
-        tables["links"] = tables["links"].join(held.read("links"), _LINK_KEY, "left_anti")
-        tables = {name: held.read(name).unionByName(new) for name, new in tables.items()}
+        new_links = tables["links"].join(stored_links(held), LINK_KEY, "left_anti")
+        tables["links"] = stored_links(held).unionByName(new_links)
+        tables[DELETED] = deleted_entries(held)
+        all_entries = stored_entries(held).unionByName(all_entries)
     tables["refused_entries"] = judged.where(F.col("outcome") != LOADED).select(
         *entries.columns, F.col("outcome").alias("reason")
     )
     tables["refused_links"] = resolved.where("reason IS NOT NULL").select(*links.columns, "reason")
-    with store.publish(CATALOG) as release:
-        release.write_all(tables)
-    for (hop, report), view in catalog_views(release).items():
-        view.createOrReplaceTempView(f"catalog_{hop}_{report}")
+    publish_catalog(store, all_entries, tables, based_on=held)
 
     fed = accepted.groupBy(F.col("from_id").alias("id")).agg(F.count_distinct("to_id").alias("fed"))
     return judged.join(fed, "id", "left").select(
-        "id", *_NATURAL_KEY, "outcome", "catalog_id", F.zeroifnull("fed").alias("links_out")
+        "id", *NATURAL_KEY, "outcome", "catalog_id", F.zeroifnull("fed").alias("links_out")
     )
 
 
@@ -146,17 +183,14 @@ def _judge_entries(entries: DataFrame, held: Release | None) -> DataFrame:
         "too long": any_too_wide(dict.fromkeys(NAMES, NAME_WIDTH)),
     }
     sound = entries.where(first_match(faults).isNull())
-    firsts = sound.groupBy(_NATURAL_KEY).agg(F.min("id").alias("id"))
+    firsts = sound.groupBy(NATURAL_KEY).agg(F.min("id").alias("id"))
     identified, first_id = [], 1
     if held:
-        known = union_all(
-            held.read(f"{tier}_columns").select(F.lit(tier).alias("tier"), *NAMES, "catalog_id")
-            for tier in TIERS
-        )
-        matched = join_null_safe(firsts, known, _NATURAL_KEY)
+        known = stored_entries(held).drop(*WORDING)
+        matched = join_null_safe(firsts, known, NATURAL_KEY)
         identified.append(matched.selectExpr("id", "catalog_id", "false AS is_new"))
-        firsts = join_null_safe(firsts, known, _NATURAL_KEY, "left_anti")
-        first_id = next_id(known, "catalog_id")
+        firsts = join_null_safe(firsts, known, NATURAL_KEY, "left_anti")
+        first_id = next_catalog_id(held)
     numbered = assign_ids(firsts.select("id"), ["id"], "catalog_id", first_id)
     identified.append(numbered.withColumn("is_new", F.lit(True)))
     outcome = first_match({**faults, "duplicate": F.col("catalog_id").isNull()}, default=LOADED)

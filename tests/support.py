@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 from springshed.jobs import Job, equivalent_sql, over_records
 from springshed.sources.schemas import SCHEMAS
 
-ASSIGNED_IDS = {"objectid", "row_id", "catalog_id", "from_catalog_id", "to_catalog_id"}
+ASSIGNED_IDS = {
+    "objectid", "row_id", "catalog_id", "old_catalog_id", "from_catalog_id", "to_catalog_id"
+}
 
 # How far floats may differ. The SQL for geodesics uses other series than the job, and where a line
 # grazes a ring, the last bits of its projected ends move the crossing by micrometres.
