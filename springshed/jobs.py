@@ -11,13 +11,14 @@ from springshed.plans.audit import diagnostics, moves, paths, searches
 from springshed.plans.coordinates import conversion, cross_checks, station_quality
 from springshed.plans.fieldwork import depth_model, planning, use_model
 from springshed.plans.integrity import checks
-from springshed.plans.land import migration, outlines
+from springshed.plans.land import history, migration, outlines
 from springshed.plans.layers import (
     all_layers,
     comparison,
     directory,
     erp_sites,
     export,
+    guarded,
     layouts,
     legacy_layers,
     maintenance,
@@ -26,7 +27,7 @@ from springshed.plans.layers import (
     well_inventory,
     well_permits,
 )
-from springshed.plans.lineage import catalog, reports
+from springshed.plans.lineage import catalog, edits, reports
 from springshed.plans.permits import compliance, families, register
 from springshed.plans.spatial import basins, extracts, grids
 from springshed.streaming import allocations, completions, points, project_stations
@@ -48,10 +49,13 @@ JOBS: dict[str, Job] = {
         maintenance.failed_refresh_recovery,
         reg_stations.reg_stations_refresh,
         snapshot.source_snapshot_extract,
+        snapshot.source_read_ranges,
+        snapshot.well_permits_from_snapshot,
         well_inventory.well_inventory_refresh,
         well_inventory.well_inventory_conform,
         well_permits.well_permits_refresh,
         comparison.refresh_point_losses,
+        guarded.guarded_layer_publish,
         directory.well_tag_directory,
         export.map_layers_export,
         diagnostics.well_permit_diagnostics,
@@ -95,6 +99,7 @@ JOBS: dict[str, Job] = {
         migration.subtype_violations,
         migration.land_projects_migration,
         migration.land_wma_assignment,
+        history.land_layer_history,
         outlines.land_project_measures,
         outlines.land_shape_defects,
         outlines.stations_in_land_projects,
@@ -102,6 +107,7 @@ JOBS: dict[str, Job] = {
         outlines.land_basin_overlay,
         catalog.lineage_catalog_load,
         catalog.lineage_catalog_reports,
+        edits.lineage_catalog_edits,
         reports.lineage_mapping,
         reports.lineage_no_target,
         reports.lineage_no_source,
