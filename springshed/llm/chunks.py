@@ -16,7 +16,7 @@ from springshed.llm.arrays import packed_array, unpacked
 PIECE_BLANK = "▁"
 
 # A task remembers chunks up to about this much memory, reckoned by entry and by byte of a chunk.
-MEMO_BYTES = 2**26
+MEMO_BYTES = 2**27
 _ENTRY_BYTES = 120
 _BYTES_PER_BYTE = 4
 

@@ -2,10 +2,11 @@
 
 A word starts as a linked list of symbols, and a heap holds its adjacent pairs by rank. The lowest
 pair is popped and merged until none is left. Each merge makes one symbol of two, so the count is
-the initial symbols minus the merges, and no id is ever looked up.
+the initial symbols minus the merges, and no ids are put out.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -20,9 +21,14 @@ from springshed.llm.chunks import Chunks, Memo
 from springshed.llm.text import block_slices
 from springshed.llm.tokenizer_files import TokenizerFile
 
-# A task remembers the counts of this many words, of at most this many symbols each.
-_REMEMBERED_WORDS = 2**18
-_SHORT_WORD = 32
+# A task remembers the counts of this many words, from chunks of at most this many bytes.
+_REMEMBERED_WORDS = 2**19
+_SHORT_CHUNK = 48
+
+# A heap entry is one number: a rank times this, plus the place of the pair's left symbol.
+_PLACES = 2**32
+
+MergeTable = defaultdict[int, dict[int, tuple[int, int]]]
 
 
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -59,42 +65,52 @@ def token_count(text: Column | str, tokenizer: TokenizerFile) -> Column:
 
 def chunk_counter(tokenizer: TokenizerFile) -> Callable[[bytes], int]:
     """A function from some UTF-8 text to the number of its tokens."""
-    split, ranks = tokenizer.splitter(), tokenizer.merge_ranks()
+    split, table = tokenizer.splitter(), merge_table(tokenizer.merges())
 
-    def count_word(word: Sequence[str]) -> int:
-        return len(word) - count_merges(word, ranks)
+    def count_word(word: Sequence[int]) -> int:
+        return len(word) - count_merges(word, table)
 
     remembered = lru_cache(_REMEMBERED_WORDS)(count_word)
 
     def count(chunk: bytes) -> int:
         words = split(chunk.decode(errors="replace"))
-        return sum([(count_word if len(w) > _SHORT_WORD else remembered)(w) for w in words])
+        return sum(map(count_word if len(chunk) > _SHORT_CHUNK else remembered, words))
 
     return count
 
 
-def count_merges(word: Sequence[str], ranks: Mapping[tuple[str, str], float]) -> int:
+def merge_table(merges: Iterable[tuple[int, int, int, int]]) -> MergeTable:
+    """By left and right symbol, the rank of their merge, scaled for the heap, and its product."""
+    table = defaultdict(dict)
+    for left, right, rank, product in merges:
+        table[left][right] = rank * _PLACES, product
+    return table
+
+
+def count_merges(word: Sequence[int], table: MergeTable) -> int:
     """How many merges byte-pair encoding makes in a word, the leftmost of equal pairs first."""
-    # The last entry stands both after the word and, as index -1, before it.
-    symbols, rank_of = [*word, None], ranks.get
-    following, preceding = list(range(1, len(word) + 2)), list(range(-1, len(word)))
-    ranked = enumerate(map(rank_of, pairwise(word)))
-    heap = [(rank, left) for left, rank in ranked if rank is not None]
+    # A symbol that never merges stands after the word and, at index -1, before it.
+    symbols = [*word, -1, -1]
+    following, preceding = list(range(1, len(word) + 1)), list(range(-1, len(word)))
+    offers = [table[left].get(right) for left, right in pairwise(symbols)]
+    heap = [offer[0] + place for place, offer in enumerate(offers) if offer]
     heapify(heap)
     merges = 0
     while heap:
-        rank, left = heappop(heap)
-        right = following[left]
+        entry = heappop(heap)
+        offer = offers[left := entry % _PLACES]
         # An entry is out of date if either of its symbols has merged since it was pushed.
-        if rank_of((symbols[left], symbols[right])) != rank:
+        if not offer or offer[0] + left != entry:
             continue
-        merged = symbols[left] = symbols[left] + symbols[right]
-        symbols[right] = None
-        before, after = preceding[left], following[right]
-        following[left], preceding[after] = after, left
-        if (rank := rank_of((symbols[before], merged))) is not None:
-            heappush(heap, (rank, before))
-        if (rank := rank_of((merged, symbols[after]))) is not None:
-            heappush(heap, (rank, left))
+        product = symbols[left] = offer[1]
+        before, right = preceding[left], following[left]
+        after = following[left] = following[right]
+        preceding[after], offers[right] = left, None
+        offer = offers[before] = table[symbols[before]].get(product)
+        if offer:
+            heappush(heap, offer[0] + before)
+        offer = offers[left] = table[product].get(symbols[after])
+        if offer:
+            heappush(heap, offer[0] + left)
         merges += 1
     return merges

@@ -6,11 +6,11 @@ of it. Tokenizers that change a text, or whose tokens can span two of its chunks
 
 import json
 import os
-import re
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
+import regex
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -21,6 +21,10 @@ MAX_FILE_BYTES = 2**26
 
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_WRITTEN = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
+
+# The words that a byte-level tokenizer cuts a text into.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class TokenizerFile(ABC):
@@ -41,11 +45,11 @@ class TokenizerFile(ABC):
         """A function from texts to their ids, with nothing added and special strings as text."""
 
     @abstractmethod
-    def merge_ranks(self) -> dict[tuple[str, str], float]:
-        """The rank of each pair of symbols that can merge; the lowest goes first."""
+    def merges(self) -> Iterator[tuple[int, int, int, int]]:
+        """Each pair of symbols that can merge, its rank and its product. Symbols are numbers."""
 
     @abstractmethod
-    def splitter(self) -> Callable[[str], list[Sequence[str]]]:
+    def splitter(self) -> Callable[[str], list[Sequence[int]]]:
         """A function from a text to the words within which symbols merge, as initial symbols."""
 
 
@@ -81,13 +85,11 @@ class ByteLevelFile(TokenizerFile):
         self.added = sorted((token["content"] for token in added), key=len, reverse=True)
 
     def token_bytes(self) -> list[bytes]:
-        others = sorted(set(range(256)) - set(_PRINTABLE))
-        shown = {0x100 + place: byte for place, byte in enumerate(others)}
         settings = json.loads(self.content)
         entries = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
         for entry, number in settings["model"]["vocab"].items():
             if number not in entries:
-                entries[number] = entry.translate(shown).encode("latin-1")
+                entries[number] = _as_bytes(entry)
         return [entries.get(number, b"") for number in range(max(entries) + 1)]
 
     def encoder(self) -> Callable[[list[str]], Iterable[list[int]]]:
@@ -100,22 +102,38 @@ class ByteLevelFile(TokenizerFile):
         encode = tokenizer.encode_batch_fast
         return lambda texts: (each.ids for each in encode(texts, add_special_tokens=False))
 
-    def merge_ranks(self) -> dict[tuple[str, str], float]:
-        merges = json.loads(self.content)["model"]["merges"]
-        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
-        return {tuple(pair): rank for rank, pair in enumerate(pairs)}
+    def merges(self) -> Iterator[tuple[int, int, int, int]]:
+        model = json.loads(self.content)["model"]
+        symbols = {
+            entry: _as_bytes(entry)[0] if len(entry) == 1 else 256 + number
+            for entry, number in model["vocab"].items()
+        }
+        for rank, merge in enumerate(model["merges"]):
+            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            yield symbols[left], symbols[right], rank, symbols[left + right]
+
+    def splitter(self) -> Callable[[str], list[Sequence[int]]]:
+        around_added = regex.compile("|".join(map(regex.escape, self.added)) or "(?!)").split
+        by_pattern, by_library = regex.compile(_WORDS), ByteLevel(add_prefix_space=False)
+
+        def split(text: str) -> list[Sequence[int]]:
+            if len(stretches := around_added(text)) > 1:
+                # The string of a special token is a word of one symbol.
+                return [word for each in stretches for word in (b"?", *split(each))][1:]
+            if _is_settled(text):
+                return list(map(str.encode, by_pattern.findall(text)))
+            return [_as_bytes(word) for word, _ in by_library.pre_tokenize_str(text)]
 
-    def splitter(self) -> Callable[[str], list[Sequence[str]]]:
-        around_added = re.compile("|".join(map(re.escape, self.added)) or "(?!)").split
-        into_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        return split
 
-        def split(text: str) -> list[Sequence[str]]:
-            stretches = around_added(text)
-            words = [word for stretch in stretches for word, _ in into_words(stretch)]
-            # The string of a special token is a word of one symbol.
-            return words + ["?"] * (len(stretches) - 1)
 
-        return split
+def _is_settled(text: str) -> bool:
+    """Whether a text is free of the newest characters, which not every library knows as letters."""
+    return text.isascii() or text.replace("\n", "").isprintable()
+
+
+def _as_bytes(entry: str) -> bytes:
+    return entry.translate(_WRITTEN).encode("latin-1")
 
 
 class PieceFile(TokenizerFile):
@@ -154,20 +172,18 @@ class PieceFile(TokenizerFile):
 
         return encode
 
-    def merge_ranks(self) -> dict[tuple[str, str], float]:
-        return {
-            (piece[:cut], piece[cut:]): -score
-            for piece, score in self._scores().items()
-            for cut in range(1, len(piece))
-        }
-
-    def splitter(self) -> Callable[[str], list[Sequence[str]]]:
-        known = self._scores()
-
-        def symbols(character: str) -> Iterable[str]:
-            return [character] if character in known else map("<{:#x}>".format, character.encode())
-
-        return lambda text: [tuple(s for c in text.replace(" ", PIECE_BLANK) for s in symbols(c))]
+    def merges(self) -> Iterator[tuple[int, int, int, int]]:
+        scores = self._scores()
+        symbols = {piece: number for number, piece in enumerate(scores, start=256)}
+        for piece, score in scores.items():
+            for left, right in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
+                if left in symbols and right in symbols:
+                    yield symbols[left], symbols[right], -int(score), symbols[piece]
+
+    def splitter(self) -> Callable[[str], list[Sequence[int]]]:
+        known = {piece: [number] for number, piece in enumerate(self._scores(), start=256)}
+        known[" "] = known[PIECE_BLANK]
+        return lambda text: [tuple(s for c in text for s in known.get(c) or c.encode())]
 
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.content)

@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from springshed.llm import chunks, queries
-from springshed.llm.token_counts import count_merges, count_tokens
+from springshed.llm.token_counts import chunk_counter, count_merges, count_tokens, merge_table
 from springshed.llm.tokenizer_files import load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, very_long_text, with_clashes
 from tests.llm.libraries import byte_library, piece_library, tangled_texts
@@ -26,7 +26,15 @@ def test_the_heap_merges_like_a_rescan_for_the_lowest_pair(word, merges):
     while found := [(ranks[p], at) for at, p in enumerate(pairwise(symbols)) if p in ranks]:
         _, at = min(found)
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    assert len(word) - count_merges(word, ranks) == len(symbols)
+    table = merge_table((int(a, 16), int(b, 16), ranks[a, b], int(a + b, 16)) for a, b in merges)
+    assert len(word) - count_merges([int(letter, 16) for letter in word], table) == len(symbols)
+
+
+def test_characters_from_all_of_unicode_are_cut_like_the_library_cuts_them():
+    count = chunk_counter(load_tokenizer(queries.BYTE_TOKENIZER))
+    for code in (*range(0x3100), *range(0x3100, 0xD800, 7), *range(0xE000, 0x34000, 7)):
+        text = f"{chr(code)}'s"
+        assert count(text.encode()) == len(LIBRARIES[queries.BYTE_TOKENIZER](text)), hex(code)
 
 
 @pytest.mark.parametrize("name", LIBRARIES)
