@@ -4,15 +4,21 @@ Byte offsets at which a token of either tokenizer ends cut a text into groups. E
 one, A, is linked with every token of the other, B, in its group.
 """
 
-from array import array
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from springshed.llm.arrays import bounds_of, changes, group_sums, owners, ranges, unpacked
+from springshed.llm.arrays import (
+    bounds_of,
+    changes,
+    group_sums,
+    owners,
+    packed_array,
+    ranges,
+    unpacked,
+)
 from springshed.llm.bitmaps import KEY_BITS
 from springshed.llm.chunks import Chunks, Memo
 from springshed.llm.tokenizer_files import TokenizerFile
@@ -22,19 +28,20 @@ ID_BITS = KEY_BITS // 2
 
 
 class Side(NamedTuple):
-    """One tokenizer's ``ids`` for all texts, and the ``bounds`` of the groups among them."""
+    """One tokenizer's ``ids`` for all texts, the ``bounds`` of the groups, and each id as text."""
 
     ids: np.ndarray
     bounds: np.ndarray
+    numerals: pa.StringArray
 
     def tally(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each group with each of its distinct ids, and how often it holds that."""
-        entries = np.sort(owners(self.bounds) << ID_BITS | self.ids)
+        entries = np.sort(owners(self.bounds) << ID_BITS | self.ids, kind="stable")
         firsts = np.flatnonzero(changes(entries))
         return *np.divmod(entries[firsts], 1 << ID_BITS), np.diff(firsts, append=len(entries))
 
     def listed(self) -> pa.Array:
-        return _joined(pa.array(self.ids).cast(pa.string()), self.bounds, ",")
+        return _joined(self.numerals.take(self.ids), self.bounds, ",")
 
 
 class Groups(NamedTuple):
@@ -76,43 +83,52 @@ class Aligner:
 
     def __init__(self, a: TokenizerFile, b: TokenizerFile):
         self._encoders = _Encoder(a), _Encoder(b)
+        self._memo = Memo(self._packed_ids)
 
     def groups(self, texts: pa.Array) -> Groups:
         """The groups of the texts. One that either side's tokens do not spell out has none."""
         chunks = Chunks.of(texts)
-        encoded = [encoder.encode(chunks.distinct) for encoder in self._encoders]
-        is_faulty = np.any([np.diff(bounds) == 0 for _, bounds in encoded], axis=0)
-        is_sound = group_sums(is_faulty[chunks.uses], chunks.bounds) == 0
-        uses = chunks.uses[is_sound[owners(chunks.bounds)]]
+        packed, bounds = unpacked(pa.array(self._memo(chunks.distinct), pa.binary()), np.int32)
+        counts = np.diff(bounds)[chunks.uses]
+        is_sound = group_sums(counts == 0, chunks.bounds) == 0
+        both = packed[ranges(bounds[chunks.uses], counts * is_sound[owners(chunks.bounds)])]
         text_ends = bounds_of(np.diff(unpacked(texts, np.uint8)[1]) * is_sound)
 
-        ids = [own[ranges(bounds[uses], np.diff(bounds)[uses])] for own, bounds in encoded]
+        ids = both[both >= 0], ~both[both < 0]
         ends = [np.cumsum(encoder.lengths[own]) for encoder, own in zip(self._encoders, ids)]
         sides_ending = np.zeros(text_ends[-1] + 1, np.int8)
         for own in ends:
             sides_ending[own] += 1
         is_cut = sides_ending == 2
         bounds = (np.append(0, np.flatnonzero(is_cut[own]) + 1) for own in ends)
-        of_texts = np.searchsorted(np.flatnonzero(is_cut), text_ends, "right")
-        return Groups(*map(Side, ids, bounds), of_texts)
+        sides = map(Side, ids, bounds, (encoder.numerals for encoder in self._encoders))
+        return Groups(*sides, np.searchsorted(np.flatnonzero(is_cut), text_ends, "right"))
+
+    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
+        """Each chunk's A ids and then its B ids, inverted; nothing if either spell other bytes."""
+        given = pa.array(chunks, pa.binary())
+        texts = [chunk.decode(errors="replace") for chunk in chunks]
+        (a, a_text), (b, b_text) = (encoder.encode(texts) for encoder in self._encoders)
+        sides = (
+            packed_array(a.values.to_numpy(), a.offsets.to_numpy()),
+            packed_array(~b.values.to_numpy(), b.offsets.to_numpy()),
+        )
+        is_sound = pc.and_(pc.equal(a_text, given), pc.equal(b_text, given))
+        packed = pc.if_else(is_sound, pc.binary_join_element_wise(*sides, b""), b"")
+        return packed.to_numpy(zero_copy_only=False).tolist()
 
 
 class _Encoder:
     def __init__(self, tokenizer: TokenizerFile):
-        self._bytes, self._library = tokenizer.token_bytes(), tokenizer.encoder()
-        self._memo = Memo(self._packed_ids)
-        self.lengths = np.array([len(token) for token in self._bytes])
-
-    def encode(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the chunks and their bounds. A chunk has none if they spell other bytes."""
-        return unpacked(pa.array(self._memo(chunks), pa.large_binary()), np.int32)
+        self._bytes, self._library = pa.array(tokenizer.token_bytes()), tokenizer.encoder()
+        self.lengths = pc.binary_length(self._bytes).to_numpy()
+        self.numerals = pa.array(np.arange(len(self._bytes))).cast(pa.string())
 
-    def _packed_ids(self, chunks: list[bytes]) -> Iterator[bytes]:
-        spell = self._bytes.__getitem__
-        encoded = self._library([chunk.decode(errors="replace") for chunk in chunks])
-        for chunk, ids in zip(chunks, encoded):
-            yield array("i", ids).tobytes() if b"".join(map(spell, ids)) == chunk else b""
+    def encode(self, texts: list[str]) -> tuple[pa.ListArray, pa.BinaryArray]:
+        """The ids of each text, and the bytes that they stand for."""
+        ids = pa.array(self._library(texts), pa.list_(pa.int32()))
+        return ids, _joined(self._bytes.take(ids.values), ids.offsets.to_numpy(), b"")
 
 
-def _joined(texts: pa.Array, bounds: np.ndarray, separator: str) -> pa.Array:
+def _joined(texts: pa.Array, bounds: np.ndarray, separator: str | bytes) -> pa.Array:
     return pc.binary_join(pa.LargeListArray.from_arrays(bounds, texts), separator)

@@ -12,6 +12,7 @@ from pathlib import Path
 
 import regex
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -19,6 +20,9 @@ from springshed.llm.chunks import PIECE_BLANK
 
 MAX_FILE_BYTES = 2**26
 
+# The pattern matcher of tiktoken runs out of stack on a very long run of white space.
+_MAX_RANKED_CHARS = 2**12
+
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _WRITTEN = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), start=0x100))
@@ -83,6 +87,13 @@ class ByteLevelFile(TokenizerFile):
         ):
             raise ValueError("only plain byte-level byte-pair tokenizers are supported")
         self.added = sorted((token["content"] for token in added), key=len, reverse=True)
+        # If so, tiktoken gives the same ids several times faster: it merges by id, and merges any
+        # two symbols that spell an entry.
+        products = [product for *_, product in self.merges()]
+        tokenize = Tokenizer.from_buffer(content).model.tokenize
+        self.ids_are_ranks = products == sorted(set(products)) and all(
+            len(tokenize(entry)) == 1 for entry in model["vocab"].keys() - self.added
+        )
 
     def token_bytes(self) -> list[bytes]:
         settings = json.loads(self.content)
@@ -93,14 +104,24 @@ class ByteLevelFile(TokenizerFile):
         return [entries.get(number, b"") for number in range(max(entries) + 1)]
 
     def encoder(self) -> Callable[[list[str]], Iterable[list[int]]]:
-        # Spark has given the task one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = tokenizer.encode_batch_fast
-        return lambda texts: (each.ids for each in encode(texts, add_special_tokens=False))
+
+        def by_library(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
+
+        if not self.ids_are_ranks:
+            return lambda texts: map(by_library, texts)
+        ranks = {_as_bytes(entry): rank for entry, rank in tokenizer.get_vocab(False).items()}
+        ranked = Encoding("own", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+        def by_rank(text: str) -> list[int]:
+            is_fit = len(text) <= _MAX_RANKED_CHARS and _is_settled(text)
+            return ranked.encode_ordinary(text) if is_fit else by_library(text)
+
+        return lambda texts: map(by_rank, texts)
 
     def merges(self) -> Iterator[tuple[int, int, int, int]]:
         model = json.loads(self.content)["model"]

@@ -146,3 +146,13 @@ def test_merged_bitmaps_give_back_what_went_in(entries):
     assert found == expected
     assert dict(zip(keys, n_documents)) == Counter(key for key, _ in expected)
     assert n_links.sum() == expected.total()
+
+
+def test_merging_by_id_gives_the_ids_of_the_library():
+    tokenizer = load_tokenizer(queries.BYTE_TOKENIZER)
+    texts = [*tangled_texts(3000), *(f"a{chr(code)}'s" for code in range(0xE000, 0x34000, 11))]
+    texts.append(" " * 1_100_000 + "a")
+    assert tokenizer.ids_are_ranks
+    by_rank = list(tokenizer.encoder()(texts))
+    tokenizer.ids_are_ranks = False
+    assert by_rank == list(tokenizer.encoder()(texts))
