@@ -1,32 +1,26 @@
-"""Finding benchmark passages in documents with an Aho-Corasick automaton.
+"""Finding benchmark passages in documents with one Aho-Corasick automaton.
 
-Items and documents are normalised alike: A to Z in lower case, and one space for whatever ASCII
-characters other than letters and digits lie between words. Every window of consecutive item words
-is a pattern. A document is scanned once, whatever the number of patterns, and the matches are
-mapped back to its original text.
+Items and documents are normalised alike: A to Z in lower case, and cut into words at ASCII
+characters other than letters and digits. Every window of consecutive item words is a pattern. A
+document is scanned once, whatever the number of patterns, and the matches are mapped back to its
+original text.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
-from math import ceil
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from springshed.errors import DataError
 from springshed.llm.arrays import list_array, struct_array
-from springshed.llm.tables import Workspace, growing, merge_spans, store_result, with_fields
-from springshed.llm.text import PLAIN_WORD, TextBlock, text_function
-from springshed.llm.window_sieve import window_sieve
-from springshed.operators.joins import union_all
+from springshed.llm.tables import with_fields
+from springshed.llm.text import PLAIN_WORD, TextBlock, block_slices, text_function
+from springshed.llm.word_automaton import WordAutomaton
 
-# The most pattern text in one automaton, which takes up to 50 times as much memory in each task.
-MAX_PATTERN_BYTES = 2**23
-
-# An item is cut into pieces of this many windows, so that a long one overfills no automaton.
-_PIECE_WINDOWS = 256
+# The automaton is broadcast, and takes about six times the benchmark's size in each task.
+MAX_BENCHMARK_BYTES = 2**26
 
 _PLACE = "struct<word: bigint, char: bigint>"
 _FINDINGS = (
@@ -39,7 +33,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    max_pattern_bytes: int = MAX_PATTERN_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``spans`` and ``items`` to every row of ``docs``.
 
@@ -49,28 +43,27 @@ def find_contamination(
     of the original text. ``n_hit`` counts their words, and ``items`` holds the distinct ids of the
     items found, as sorted strings. An item without an id is found but not listed.
 
-    A null text has no words. Every row is judged on its own, so ids may be null or repeat. Other
-    columns pass through unless they bear one of the four names.
+    A null or empty text has no words, and one of any length is scanned whole. Every row is judged
+    on its own, so ids may be null or repeat and an empty table stays empty. Other columns pass
+    through unless they bear one of the four names.
 
-    The benchmark is measured before it is broadcast. One with more than ``max_pattern_bytes`` is
-    dealt over several automata, with the same result. They scan only the texts that pass a Bloom
-    filter of all windows, so ``docs`` is then read twice, however many automata there are.
+    The benchmark is measured before it is collected, and refused if it has more than
+    ``max_benchmark_bytes``. Windows never span items, so parts of it can be applied in turn.
     """
-    items = _pieces(benchmark, fields, window)
-    item_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = ceil(item_bytes * window / max_pattern_bytes)
+    item_id, text = F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
+    items = benchmark.select(item_id, text).where("text != ''").distinct()
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws("", *items.columns)))).first()[0] or 0
+    if n_bytes > max_benchmark_bytes:
+        raise DataError(f"the benchmark has {n_bytes} bytes; allow that many, or apply it in parts")
     rows = docs.select(F.struct("*").alias("row"), "text")
-    if n_parts <= 1:
-        found = rows.withColumn("found", _scanner(items, window)).select("row", "found.*")
-    else:
-        found = _scan_in_parts(rows, items, item_bytes, n_parts, window)
+    found = rows.withColumn("found", _scanner(items, window)).select("row", "found.*")
     n_hit = F.expr("aggregate(spans, 0L, (sum, span) -> sum + span.end.word - span.start.word)")
     return with_fields(
         found,
         n_words=F.col("n_words"),
         n_hit=n_hit,
         spans=F.col("spans"),
-        items=F.sort_array("items"),
+        items=F.sort_array(F.array_distinct(F.array_compact("items"))),
     )
 
 
@@ -80,87 +73,39 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return find_contamination(rows, benchmark, **options).where("size(spans) = 0").select("row.*")
 
 
-def _pieces(benchmark: DataFrame, fields: Sequence[str], window: int) -> DataFrame:
-    """``item_id``, ``text`` and window ``width`` of overlapping pieces that hold every window."""
-    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)))
-    items = texts.withColumn("words", F.regexp_extract_all("col", F.lit(PLAIN_WORD), 0))
-    firsts = f"sequence(1, size(words) - width + 1, {_PIECE_WINDOWS})"
-    piece = f"array_join(slice(words, first, {_PIECE_WINDOWS} + width - 1), ' ')"
-    return (
-        items.where("size(words) > 0")
-        .withColumn("width", F.least(F.size("words"), F.lit(window)))
-        .selectExpr("item_id", "width", f"explode(transform({firsts}, first -> {piece})) AS text")
-        .distinct()
-    )
+def compile_items(texts: pa.Array, window: int) -> WordAutomaton:
+    """The automaton over the windows of some texts, which it knows by their numbers."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for rows in block_slices(texts):
+        words = TextBlock.of(texts[rows]).lower().words(PLAIN_WORD)
+        hashes.append(words.hashes())
+        counts.append(words.counts)
+    return WordAutomaton.of(np.concatenate(hashes), np.concatenate(counts), window)
 
 
-def _scan_in_parts(
-    rows: DataFrame, items: DataFrame, item_bytes: int, n_parts: int, window: int
-) -> DataFrame:
-    """Each ``row`` with the findings of several automata. Only suspects are stored and shuffled."""
-    with Workspace() as workspace:
-        items = workspace.store(items.withColumn("part", F.pmod(F.xxhash64("*"), F.lit(n_parts))))
-        sifted = rows.select("row", F.inline(F.array(window_sieve(items, n_cells=item_bytes))))
-        suspects = store_result(sifted.where("suspect").withColumn("key", F.sha2("row.text", 256)))
-        texts = workspace.store(suspects.select("key", "row.text").distinct())
-
-        def scan(part: int) -> DataFrame:
-            scanner = _scanner(items.where(F.col("part") == part), window)
-            found = texts.select("key", F.inline(F.array(scanner)))
-            return workspace.store(found.where("size(spans) > 0"))
-
-        spans, ids = (F.flatten(F.collect_list(name)) for name in ("spans", "items"))
-        by_text = union_all(map(scan, range(n_parts))).groupBy("key")
-        findings = store_result(
-            by_text.agg(merge_spans(spans).alias("spans"), F.array_distinct(ids).alias("items"))
-        )
-    judged = [suspects.join(growing(findings), "key", "left"), sifted.where("NOT suspect")]
-    lists = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "items"))
-    return union_all(judged, fill=True).select("row", "n_words", *lists)
+def _scanner(items: DataFrame, window: int) -> Column:
+    """What the automaton over a bounded table of items finds in the column ``text``."""
+    ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
+    # Plain arrays, because executors could not import the class of a broadcast value.
+    shared = items.sparkSession.sparkContext.broadcast((ids, *compile_items(texts, window)))
 
+    def scan(block: TextBlock) -> pa.StructArray:
+        item_ids, *arrays = shared.value
+        return _scan(block, WordAutomaton(*arrays), item_ids)
 
-def _scanner(items: DataFrame, window: int) -> Column:
-    """What an automaton over a bounded table of items finds in the column ``text``."""
-    patterns = items.sparkSession.sparkContext.broadcast(_compile(items.toArrow(), window))
-    return text_function(lambda block: _scan(block, *patterns.value), _FINDINGS)("text")
-
-
-def _compile(items: pa.Table, window: int) -> tuple[ahocorasick.Automaton, np.ndarray, list]:
-    """The automaton, and by pattern number the count of its words and the ids of its items."""
-    words = TextBlock.of(items["text"]).lower().words(PLAIN_WORD)
-    normalised, edges = words.joined()
-    text, edges = " " + normalised.decode("latin-1"), edges.tolist()
-    holders = defaultdict(set)
-    for item, first, count in zip(items["item_id"].to_pylist(), words.bounds, words.counts):
-        width = min(window, count)
-        for start in range(first, first + count - width + 1) if count else ():
-            holders[text[edges[start] : edges[start + width] + 1]].add(item)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, pattern in enumerate(holders):
-        automaton.add_word(pattern, number)
-    automaton.make_automaton()
-    widths = np.array([pattern.count(" ") - 1 for pattern in holders], np.int64)
-    return automaton, widths, [tuple(ids - {None}) for ids in holders.values()]
-
-
-def _scan(
-    block: TextBlock, automaton: ahocorasick.Automaton, widths: np.ndarray, holders: list
-) -> pa.StructArray:
+    return text_function(scan, _FINDINGS)("text")
+
+
+def _scan(block: TextBlock, automaton: WordAutomaton, item_ids: pa.Array) -> pa.StructArray:
     words = block.lower().words(PLAIN_WORD)
-    normalised, edges = words.joined()
-    # Patterns begin and end with a space, so they match whole words only.
-    matches = automaton.iter(" " + normalised.decode("latin-1")) if holders else ()
-    last_space, pattern = np.fromiter(matches, np.dtype((np.int64, 2))).T
-    ends = np.searchsorted(edges, last_space)
-    starts = ends - widths[pattern]
-    text = words.text_of(starts)
-    within = ends <= words.bounds[text + 1]
+    starts, ends, patterns = automaton.matches(words.hashes(), words.bounds)
 
-    items = [set() for _ in range(block.size)]
-    for number, found in set(zip(text[within].tolist(), pattern[within].tolist())):
-        items[number].update(holders[found])
+    text, patterns = np.divmod(np.unique(words.text_of(starts) << 32 | patterns), 2**32)
+    holders, counts = automaton.holders(patterns)
+    text, holders = np.divmod(np.unique(np.repeat(text, counts) << 32 | holders), 2**32)
+    items = list_array(item_ids.take(holders), text, block.size)
 
-    starts, ends = np.sort(starts[within]), ends[within]
+    starts, ends = np.sort(starts), np.sort(ends)
     opens = np.ones(len(starts), bool)
     opens[1:] = starts[1:] >= ends[:-1]
     starts, ends = starts[opens], ends[np.roll(opens, -1)]
@@ -170,8 +115,5 @@ def _scan(
         start=struct_array(word=starts - words.bounds[text], char=chars[0]),
         end=struct_array(word=ends - words.bounds[text], char=chars[1]),
     )
-    return struct_array(
-        n_words=words.counts,
-        spans=list_array(spans, text, block.size),
-        items=pa.array(map(list, items), pa.list_(pa.string())),
-    )
+    spans = list_array(spans, text, block.size)
+    return struct_array(n_words=words.counts, spans=spans, items=items)

@@ -1,18 +1,24 @@
 """Benchmark decontamination against a search for every window."""
 
 import random
-from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from springshed.errors import DataError
 from springshed.llm import queries
-from springshed.llm.decontamination import drop_contaminated, find_contamination
-from springshed.llm.window_sieve import window_sieve
+from springshed.llm.arrays import bounds_of
+from springshed.llm.decontamination import compile_items, drop_contaminated, find_contamination
+from springshed.llm.word_automaton import WordAutomaton
 from tests.llm.corpus import (
     ODD_TEXTS,
     by_id,
     corpus_sql,
     documents,
+    invented_words,
     plain_words,
     prose,
     very_long_text,
@@ -42,19 +48,14 @@ def hits(text: str | None, window: int) -> tuple[set[int], list[str]]:
     return covered, sorted(found - {"None"})
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [10_000, 150], ids=["one automaton", "several"])
-def test_hits_items_and_offsets(spark, max_pattern_bytes):
+def test_hits_items_and_offsets(spark):
     generator = random.Random(0)
     phrases = ["WHO wrote", "the fourth", "letter-of", "the set", "the year", "la la", "é😀", "box"]
     texts = [", ".join(generator.choices(phrases, k=12)) for _ in range(200)]
     texts += [*ODD_TEXTS, "la la", "la la", "a Nameless_item", very_long_text() + " Ünï  çODE"]
     texts += ["😀 Who wrote the fourth letter of the year?"]
     result = find_contamination(
-        documents(spark, texts),
-        frame(spark, SCHEMA, ITEMS),
-        ["question", "answer"],
-        4,
-        max_pattern_bytes,
+        documents(spark, texts), frame(spark, SCHEMA, ITEMS), ["question", "answer"], window=4
     )
     for row, text in zip(by_id(result), texts, strict=True):
         covered, items = hits(text, 4)
@@ -69,9 +70,41 @@ def test_hits_items_and_offsets(spark, max_pattern_bytes):
     assert row.spans == [((1, 2), (9, 41))]
 
 
-def test_one_long_item_fills_many_automata_but_the_corpus_is_read_twice(spark):
-    item = prose(7, 1500)
-    texts = [item, " ".join(item.split()[250:262]), *(prose(seed, 40) for seed in range(10, 30))]
+@settings(deadline=None, max_examples=300)
+@given(
+    st.lists(st.text("abc", max_size=14), max_size=5),
+    st.lists(st.text("abcd", max_size=12), max_size=3),
+    st.integers(1, 6),
+)
+def test_the_automaton_finds_every_window_of_every_item(items, texts, window):
+    def words(strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        letters = [*"".join(strings).encode()]
+        return np.array(letters, np.uint64), np.array([*map(len, strings)], int)
+
+    texts = [*texts, "".join(items) * 4]
+    automaton, (hashes, counts) = WordAutomaton.of(*words(items), window), words(texts)
+    starts, ends, patterns = automaton.matches(hashes, bounds_of(counts))
+    holders, n_holders = automaton.holders(patterns)
+    assert sorted(zip(starts.repeat(n_holders), ends.repeat(n_holders), holders)) == sorted(
+        (offset + start, offset + start + width, number)
+        for text, offset in zip(texts, bounds_of(counts))
+        for number, item in enumerate(items)
+        if (width := min(window, len(item)))
+        for start in range(len(text) - width + 1)
+        if text[start : start + width] in item
+    )
+
+
+def test_a_benchmark_of_20_mb_is_one_small_automaton_and_one_scan(spark):
+    vocabulary = np.array(invented_words(7, 50_000), object)
+    ranks = np.random.default_rng(0).zipf(1.2, (1800, 1500)) % len(vocabulary)
+    items = [" ".join(words) for words in vocabulary[ranks]]
+    n_bytes = len("".join(items).encode())
+    size = sum(np.asarray(part).nbytes for part in compile_items(pa.array(items), 10))
+    assert n_bytes > 20e6 and size < 6 * n_bytes
+
+    passages = [" ".join(items[n].split()[250:end]) for n, end in ((1799, 262), (5, 259))]
+    texts = [items[1], *passages, *(prose(seed, 40) for seed in range(10, 29))]
     n_read = spark.sparkContext.accumulator(0)
 
     def counting(batches):
@@ -80,31 +113,22 @@ def test_one_long_item_fills_many_automata_but_the_corpus_is_read_twice(spark):
             yield batch
 
     docs = documents(spark, texts).mapInArrow(counting, "doc_id bigint, text string")
-    benchmark = frame(spark, "item_id bigint, text string", [(1, item)])
-    result = by_id(find_contamination(docs, benchmark, max_pattern_bytes=3 * len(item)))
+    benchmark = frame(spark, "item_id bigint, text string", enumerate(items))
+    result = by_id(find_contamination(docs, benchmark))
     assert [row.n_hit for row in result] == [1500, 12] + [0] * 20
-    assert [(len(row.spans), row["items"]) for row in result[:3]] == [(1, ["1"])] * 2 + [(0, [])]
-    assert n_read.value == 2 * len(texts)
-
-
-def test_the_sieve_passes_every_holder_and_few_others(spark):
-    items = [(prose(seed, 100), 10) for seed in range(50)]
-    holders = [" ".join(text.split()[seed : seed + 10]) for seed, (text, _) in enumerate(items)]
-    docs = documents(spark, holders + [prose(seed, 100) for seed in range(100, 600)])
-    sieve = window_sieve(frame(spark, "text string, width int", items), n_cells=50 * 91)
-    passed = [row.sifted.suspect for row in by_id(docs.withColumn("sifted", sieve))]
-    assert all(passed[:50]) and sum(passed[50:]) < 10
+    assert [row["items"] for row in result[:3]] == [["1"], ["1799"], []]
+    assert n_read.value == len(texts)
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [10_000, 20], ids=["one automaton", "several"])
-def test_dropping_keeps_columns_repeats_and_null_ids(spark, max_pattern_bytes):
+def test_dropping_keeps_columns_repeats_and_null_ids(spark):
     rows = [(1, "clean"), (1, "clean"), (None, None), (2, "a leak"), (2, "a leak")]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), ["spans", "row", "found"])
     benchmark = frame(spark, "item_id bigint, text string", [(1, "Leak")])
-    drop = partial(drop_contaminated, max_pattern_bytes=max_pattern_bytes)
-    assert_same_rows(drop(docs, benchmark), docs.where("NOT doc_id <=> 2"))
-    assert_same_rows(drop(docs, benchmark.limit(0)), docs)
-    assert drop(docs.limit(0), benchmark).collect() == []
+    assert_same_rows(drop_contaminated(docs, benchmark), docs.where("NOT doc_id <=> 2"))
+    assert_same_rows(drop_contaminated(docs, benchmark.limit(0)), docs)
+    assert drop_contaminated(docs.limit(0), benchmark).collect() == []
+    with pytest.raises(DataError, match="5 bytes"):
+        drop_contaminated(docs, benchmark, max_benchmark_bytes=4)
 
 
 def test_the_report_matches_its_sql(spark, small):
