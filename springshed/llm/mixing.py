@@ -7,7 +7,9 @@ shards is mixed in proportion. Then the seats are filled: a source's documents a
 in a seeded order, once per epoch, and its n-th seat takes the n-th block of that stream.
 
 A source whose target is less than a block would lose it to rounding, and a long tail of them would
-swell the large sources. Such sources do not bid; each gets one short block after all other seats.
+swell the large sources, so such sources do not bid. They, and any source whose whole blocks miss
+its target by more than a tolerance, are cut at their target: they give up the seats beyond it, or
+get the blocks that they lack after all other seats.
 
 Words are separated by ASCII white space, and a null text has none. A null source is a source like
 any other. Of rows that share a ``doc_id`` the one with the greatest text counts, and rows without
@@ -21,7 +23,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from springshed.llm.tables import one_row_per_id, store_result, with_fields
+from springshed.llm.tables import growing, one_row_per_id, store_result, with_fields
 from springshed.llm.text import SPACED_WORD
 from springshed.operators.ids import assign_ids
 from springshed.operators.joins import join_null_safe
@@ -76,7 +78,7 @@ class Mix:
         opening = F.slice(F.split("row.text", _WORD_END), 1, F.col("taken").cast("int"))
         text = F.when(F.expr("taken < size"), F.concat_ws("", opening)).otherwise(F.col("row.text"))
         added = {name: F.col(name) for name in ("epoch", "shard", "seat", "taken")}
-        return with_fields(rows.join(copies, "doc_id"), text=text, **added)
+        return with_fields(rows.join(growing(copies), "doc_id"), text=text, **added)
 
 
 def plan_mix(
@@ -87,23 +89,25 @@ def plan_mix(
     block_words: int = 128,
     shard_blocks: int = 8192,
     seed: int = 0,
+    tolerance: float = 0.03,
 ) -> Mix:
     """Plan a mix with ``share`` times the words of ``docs``.
 
     ``weights`` has a ``source`` and its ``weight``. Weights of one source add up, and a source
     without a positive one gets nothing. No target exceeds ``max_epochs`` times its source; the
-    excess goes to the other sources by weight. Only a source that runs out, or whose target is less
-    than a block, ends in a short one. The same documents and ``seed`` give the same mix, however
-    they are partitioned.
+    excess goes to the other sources by weight. Only a source that runs out, or that whole blocks
+    would leave further from its target than the share ``tolerance``, ends in a short block. The
+    same documents and ``seed`` give the same mix, however they are partitioned. A document of any
+    length may span many blocks, and an empty table gives an empty mix.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(SPACED_WORD)), F.lit(0)).cast("bigint")
     named = one_row_per_id(docs).where("doc_id IS NOT NULL")
     sizes = store_result(named.select("doc_id", "source", size.alias("size")))
     sources = materialize_lookup(_targets(sizes, weights, share, max_epochs))
     seats = _apportion(sources, max_epochs, block_words)
+    seated = materialize_lookup(_quotas(sources, seats, block_words, tolerance))
+    seats = _fitted(seats, seated, block_words)
     seats = seats.selectExpr("seat", f"seat DIV {shard_blocks} AS shard", "source", "block")
-    won = seats.groupBy("source").agg(F.count("*").alias("n_blocks"))
-    seated = materialize_lookup(join_null_safe(won, sources, ["source"]))
     laid_out = _lay_out(join_null_safe(sizes.where("size > 0"), seated, ["source"]), seed)
     blocks = _cut_blocks(laid_out, max_epochs, block_words)
     pieces = join_null_safe(blocks, seats, ["source", "block"]).select(
@@ -161,9 +165,27 @@ def _apportion(sources: DataFrame, max_epochs: int, block_words: int) -> DataFra
         "block", F.expr(f"explode(sequence(first, least(first + {_SLICE_ROWS}, n_bids) - 1))")
     ).selectExpr("source", "block", "-target / (2 * block + 1) AS negated_quotient")
     ranked = assign_ids(bids, ["negated_quotient", "source", "block"], "seat", start=0)
-    small = sources.where(f"round(target) > 0 AND target < {block_words}")
-    last = assign_ids(small.selectExpr("source", "0L AS block"), ["source"], "seat", start=n_seats)
-    return ranked.where(F.col("seat") < n_seats).select(*last.columns).union(last)
+    return ranked.where(F.col("seat") < n_seats).select("source", "block", "seat")
+
+
+def _quotas(sources: DataFrame, seats: DataFrame, block_words: int, tolerance: float) -> DataFrame:
+    """Add the ``n_blocks`` that each source has won, and its ``quota`` of words."""
+    won = seats.groupBy("source").agg(F.count("*").alias("n_blocks"))
+    words, target = F.col("n_blocks") * block_words, F.col("target")
+    quota = F.when(F.abs(words - target) <= tolerance * target, words).otherwise(F.round(target))
+    counted = join_null_safe(sources, won, ["source"], "left").fillna({"n_blocks": 0})
+    return counted.withColumn("quota", quota.cast("bigint"))
+
+
+def _fitted(seats: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
+    """The seats that the sources' quotas fill, and after them those that the quotas still need."""
+    needs = sources.selectExpr("source", "n_blocks", f"ceil(quota / {block_words}) AS needed")
+    lacking = needs.where("needed > n_blocks").selectExpr(
+        "source", "explode(sequence(n_blocks, needed - 1)) AS block"
+    )
+    last = assign_ids(lacking, ["block", "source"], "seat", start=seats.count())
+    filled = join_null_safe(seats, needs, ["source"]).where("block < needed")
+    return filled.select(last.columns).union(last)
 
 
 def _lay_out(sizes: DataFrame, seed: int) -> DataFrame:
@@ -184,10 +206,9 @@ def _lay_out(sizes: DataFrame, seed: int) -> DataFrame:
 
 def _cut_blocks(laid_out: DataFrame, max_epochs: int, block_words: int) -> DataFrame:
     """The part of each document and epoch in each block that its source has a seat for."""
-    quota = f"IF(target < {block_words}, bigint(round(target)), n_blocks * {block_words})"
     copies = (
         laid_out.withColumn("epoch", F.expr(f"explode(sequence(0, {max_epochs - 1}))"))
-        .withColumns({"start": F.expr("epoch * source_size + offset"), "quota": F.expr(quota)})
+        .withColumn("start", F.expr("epoch * source_size + offset"))
         .where("start < quota")
     )
     blocks = f"sequence(start DIV {block_words}, (start + size - 1) DIV {block_words})"

@@ -131,3 +131,13 @@ def test_a_long_tail_of_sources_below_one_block_keeps_its_share(spark):
     assert list(taken.values()) == [25] * 50
     assert sorted(row.seat for row in mix.seats.collect()) == list(range(60))
     assert sum(len(row.text.split()) for row in mix.documents(docs).collect()) == 1280 + 25 * 50
+
+
+def test_the_report_brings_300_small_sources_to_their_targets(spark, tmp_path):
+    rows = [(n, "word " * 50, f"source {n % 300}") for n in range(1500)]
+    frame(spark, SCHEMA, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.source_mix(spark, str(tmp_path))
+    taken = report.groupBy("source", "target").sum("taken").collect()
+    assert {round(target, 2) for _, target, _ in taken} == {468.75, 187.5, 93.75}
+    assert all(words == pytest.approx(target, rel=0.03) for _, target, words in taken)
+    assert report.where("taken <= 3 * size AND source_size = 250").count() == len(rows)
