@@ -57,8 +57,9 @@ def find_licenses(docs: DataFrame, templates: Sequence[Template] | None = None)
     ``start_word`` up to ``end_word``) and in code points of the text (``start``, ``end``), and the
     number of ``exact_words``, those that no wildcard took. Matches are in text order.
 
-    A null text has no words. Every row is judged on its own, so ids may be null or repeat. Other
-    columns pass through unless they bear one of the two names. Faulty markup raises ``ValueError``.
+    A null or empty text has no words, and one of any length is scanned whole. Every row is judged
+    on its own, so ids may be null or repeat and an empty table stays empty. Other columns pass
+    through unless they bear one of the two names. Faulty markup raises ``ValueError``.
     """
     templates = standard_templates() if templates is None else templates
     numbers: dict[bytes, int] = {}

@@ -48,6 +48,14 @@ def test_mandatory_wording_must_match_exactly(spark):
         "Distributed under the terms of the GNU General Public License, version 3.": {"gpl-3"},
         "under the GNU Lesser General Public License": {"lgpl"},
         "under the MIT licenses": set(),
+        "// SPDX-License-Identifier: GPL-3.0-only": {"gpl-3"},
+        "SPDX-License-Identifier: BSD-3-Clause": {"bsd-3-clause"},
+        "SPDX-License-Identifier: LGPL-3.0-or-later": {"lgpl"},
+        "Dual licensed, GPLv3 or AGPLv3.": {"gpl-3", "agpl"},
+        "Photo: CC BY-ND 4.0": {"cc-by-nd"},
+        "Creative Commons Attribution-NonCommercial 4.0": {"cc-by-nc"},
+        "CC BY-NC-SA": {"cc-by-nc", "cc-by-nc-sa"},
+        "The GPL 3 times, and BSD in 3 clauses": set(),
         very_long_text() + " (CC BY-SA 4.0) ALL RIGHTS RESERVED": {
             "cc-by-sa", "all-rights-reserved"
         },
