@@ -2,7 +2,8 @@
 
 A text is cut into windows of a few words, and each window is compressed with the dictionary of
 ordinary and with that of toxic text. Its gain is the number of bytes that the toxic dictionary
-saves. A calibration turns the windows that reach each gain threshold into a probability.
+saves. A calibration turns the windows that reach each gain threshold, and the gains of the
+strongest runs of windows, into a probability.
 
 Toxic text is mostly ordinary text, so a trainer that goes by frequency fills both dictionaries with
 nearly the same words, and their chance differences drown the signal. The dictionaries here are
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from springshed.llm.arrays import (
     bounds_of,
     group_sums,
+    owners,
     packed_array,
     ranges,
     struct_array,
@@ -37,6 +39,14 @@ WINDOW_WORDS = 16
 # Bytes saved in a window. The calibration learns how much each threshold says.
 GAIN_THRESHOLDS = (1, 2, 3, 4, 6, 8)
 
+# Lengths of the runs, in windows. A toxic passage stands out in these however long its text is.
+RUN_WINDOWS = (1, 8, 32)
+_N_COUNTS = 1 + len(GAIN_THRESHOLDS)
+
+# The calibration also sees each document among so many ordinary ones, at this part of its weight.
+_DILUTIONS = (2, 4, 8, 16, 32, 64)
+_DILUTED_WEIGHT = 0.5
+
 # The length of the sequences that dictionaries are made of, and of the shortest match. Words have
 # two spaces on either side, so that even one of three letters fills a sequence by itself.
 _SEQUENCE_BYTES = 7
@@ -85,7 +95,7 @@ def train_toxicity(
 
         counts = text_function(packed_counts, "binary")("text").alias("counts")
         table = sample.select("draw", "label", "weight", counts).toArrow().sort_by("draw")
-    counts = unpacked(table["counts"], np.int64)[0].reshape(-1, len(GAIN_THRESHOLDS) + 1)
+    counts = unpacked(table["counts"], np.int64)[0].reshape(-1, _N_COUNTS + len(RUN_WINDOWS))
     weights = _calibrate(counts, table["label"].to_numpy(), table["weight"].to_numpy())
     return ToxicityModel(ordinary, toxic, weights)
 
@@ -94,9 +104,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, ``n_windows`` and ``n_gaining`` to every row, in a scan without a shuffle.
 
     ``score`` is the probability of being toxic, and ``n_gaining`` counts the windows that the toxic
-    dictionary compresses better. A null or empty text has no windows and is scored as such. Only
-    the text is read, so ids may be null or repeat. Other columns pass through unless they bear one
-    of the three names.
+    dictionary compresses better. A null or empty text has no windows and is scored as such, and one
+    of any length is scored whole. Only the text is read, so ids may be null or repeat and an empty
+    table stays empty. Other columns pass through unless they bear one of the three names.
     """
 
     def of_block(block: TextBlock) -> pa.StructArray:
@@ -109,16 +119,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose score is ``threshold`` at most.
+    """The rows of ``docs``, unchanged, whose score is below ``threshold``.
 
-    So a model that has seen no labels drops nothing.
+    A model that has seen no labels drops nothing.
     """
+    if not model.weights.any():
+        return docs
     rows = docs.select(F.struct("*").alias("row"), "text")
-    return score_toxicity(rows, model).where(F.col("score") <= threshold).select("row.*")
+    return score_toxicity(rows, model).where(F.col("score") < threshold).select("row.*")
 
 
 def window_counts(block: TextBlock, ordinary: bytes, toxic: bytes) -> np.ndarray:
-    """For each text, the number of its windows and of those that reach each gain threshold."""
+    """For each text its windows, those that reach each threshold, and its best runs' gains."""
     words = block.lower().words(PLAIN_WORD)
     joined, edges = words.joined()
     text = _GAP + joined.replace(b" ", _GAP)
@@ -133,7 +145,13 @@ def window_counts(block: TextBlock, ordinary: bytes, toxic: bytes) -> np.ndarray
         for content in (ordinary, toxic)
     )
     gains, bounds = as_ordinary - as_toxic, bounds_of(n_windows)
-    return np.column_stack([n_windows, *(group_sums(gains >= t, bounds) for t in GAIN_THRESHOLDS)])
+    reaching = [group_sums(gains >= threshold, bounds) for threshold in GAIN_THRESHOLDS]
+    gained, owner = bounds_of(np.maximum(gains, 0)), owners(bounds)
+    best_runs = np.zeros((len(RUN_WINDOWS), block.size), np.int64)
+    for best, length in zip(best_runs, RUN_WINDOWS):
+        ends = np.minimum(np.arange(len(gains)) + length, bounds[owner + 1])
+        np.maximum.at(best, owner, gained[ends] - gained[:-1])
+    return np.column_stack([n_windows, *reaching, *best_runs])
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
@@ -223,14 +241,31 @@ def _overlap(sequences: Sequence[bytes]) -> list[bytes]:
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
-    """How dense and how many the windows at each threshold are, and how long the text is."""
-    windows, reaching = counts[:, :1], counts[:, 1:]
-    density = 4 * np.sqrt(reaching / (windows + 2))
-    return np.hstack([density, np.log1p(reaching), np.log1p(windows), np.full(windows.shape, 4)])
+    """How dense and how many the windows at each threshold are, the best runs, and the length."""
+    windows, reaching, runs = np.hsplit(counts, [1, _N_COUNTS])
+    density, constant = 4 * np.sqrt(reaching / (windows + 2)), np.full(windows.shape, 4)
+    return np.hstack([density, np.log1p(reaching), np.sqrt(runs), np.log1p(windows), constant])
+
+
+def _diluted(counts: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """The counts that each text would have with some ordinary texts put after it."""
+    n_added = np.resize(_DILUTIONS, len(counts))
+    added = ordinary[np.arange(n_added.sum()) % len(ordinary)]
+    firsts = bounds_of(n_added)[:-1]
+    sums = counts + np.add.reduceat(added, firsts)
+    peaks = np.maximum(counts, np.maximum.reduceat(added, firsts))
+    return np.hstack([sums[:, :_N_COUNTS], peaks[:, _N_COUNTS:]])
 
 
 def _calibrate(counts: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Logistic regression, with documents weighted to restore each label's true share."""
+    """Logistic regression, with documents weighted to restore each label's true share.
+
+    Labelled texts are mostly toxic throughout or not at all. Diluted copies teach the model that
+    ordinary text around a passage changes nothing.
+    """
+    if (labels == 0).any():
+        counts = np.vstack([counts, _diluted(counts, counts[labels == 0])])
+        labels, weights = np.tile(labels, 2), np.append(weights, _DILUTED_WEIGHT * weights)
     features, penalty = _features(counts), 0.1
     weights = weights * len(weights) / max(weights.sum(), 1)
 

@@ -1,9 +1,11 @@
 """The compression classifier on made-up insults, and its accuracy on held-out documents."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from springshed.llm import queries
+from springshed.llm import queries, toxicity
 from springshed.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from springshed.llm.training import in_fold
 from tests.llm.corpus import (
@@ -12,6 +14,7 @@ from tests.llm.corpus import (
     by_id,
     documents,
     held_out_rates,
+    plain_words,
     text_of,
     with_clashes,
 )
@@ -42,6 +45,40 @@ def test_new_texts_of_any_length_are_told_apart(spark, model):
     assert [row.score >= 0.5 for row in scored] == [toxic for _, toxic in cases]
 
 
+def test_a_toxic_passage_is_found_among_15_000_clean_words(spark, model):
+    before, after = (text_of(seed, 7500, toxic=False) for seed in (500, 501))
+    texts = [f"{before} {text_of(502, 150, toxic)} {after}" for toxic in (False, True)]
+    clean, spoilt = by_id(score_toxicity(documents(spark, texts), model))
+    assert clean.score < 0.1 and spoilt.score > 0.9
+
+
+def plain_score(text: str | None, model: toxicity.ToxicityModel) -> float:
+    """The score of one text, window by window and without arrays."""
+    ordinary, toxic = map(toxicity._compressor, (model.ordinary, model.toxic))
+    words, size, gains = plain_words(text), toxicity.WINDOW_WORDS, []
+    for start in range(0, len(words), size):
+        window = b"  ".join([b"", *words[start : start + size], bytes(24)])
+        gains.append(max(len(ordinary(window)) - len(toxic(window)), 0))
+    reaching = [sum(gain >= least for gain in gains) for least in toxicity.GAIN_THRESHOLDS]
+    starts = range(len(gains) + 1)
+    features = [
+        *(4 * math.sqrt(count / (len(gains) + 2)) for count in reaching),
+        *map(math.log1p, reaching),
+        *(math.sqrt(max(sum(gains[at : at + n]) for at in starts)) for n in toxicity.RUN_WINDOWS),
+        math.log1p(len(gains)),
+        4,
+    ]
+    return 1 / (1 + math.exp(-sum(x * w for x, w in zip(features, model.weights, strict=True))))
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, model):
+    texts = [*ODD_TEXTS, *(text_of(600 + n, n * n, toxic=n % 2 == 0) for n in range(40))]
+    scores = [row.score for row in by_id(score_toxicity(documents(spark, texts), model))]
+    assert scores == pytest.approx([plain_score(text, model) for text in texts], abs=1e-12)
+    kept = drop_toxic(documents(spark, texts), model, threshold=scores[-2])
+    assert len(texts) - 2 not in [row.doc_id for row in kept.collect()]
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     rows = [(None, None), *((1, text) for text in ODD_TEXTS)]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), ["score", "row"])
@@ -50,6 +87,7 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     assert drop_toxic(docs.limit(0), model).collect() == []
     untrained = train_toxicity(docs.limit(0), frame(spark, LABELS, []))
     assert {row.score for row in score_toxicity(docs, untrained).collect()} == {0.5}
+    assert tuples(drop_toxic(docs, untrained)) == tuples(docs)
 
 
 def test_held_out_accuracy(spark):
