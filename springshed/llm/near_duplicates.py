@@ -9,8 +9,10 @@ so a group of near copies costs time in proportion to its size:
    its own that it cannot reach the threshold with anything there.
 3. Each document is verified against the leaders, the most typical members, of its buckets. That
    settles most buckets.
-4. In the others, the documents outside the largest class are verified against all members, in tiles
-   of bounded size. Only links leave a tile, so no pair is missed and none is listed in vain.
+4. Pages that share only a template crowd the same buckets. Their buckets are replaced by those of
+   their rarest shingles, one of which two linked documents must share.
+5. In what is left, the documents outside the largest class are verified against all members, in
+   tiles of bounded size. Only links leave a tile, so no pair is missed and none is listed in vain.
 """
 
 from collections.abc import Iterator
@@ -31,6 +33,9 @@ from springshed.operators.joins import join_skewed
 
 _LEADERS = 2
 
+# A bucket with more documents than this outside its largest class is regrouped by rare shingles.
+_DENSE_CROWD = 16
+
 # Either side of a tile has about this many documents, or fewer if they have this many shingles.
 _TILE_DOCS = 128
 _TILE_SHINGLES = 2**17
@@ -67,19 +72,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     Words are separated by ASCII white space, with A to Z in lower case, and a shingle weighs as
     much as it occurs. A text shorter than a shingle matches the same words only, and null and empty
     texts are one class. Of rows that share an id the one with the greatest text counts, and rows
-    without an id are in no class. No other column is read.
+    without an id are in no class. Ids must be integers. Texts of any length are compared whole, an
+    empty table has no classes, and no other column is read.
     """
     texts = one_row_per_id(docs.selectExpr("bigint(doc_id) AS doc_id", "text"))
     texts = texts.where("doc_id IS NOT NULL")
     with Workspace() as workspace:
         sketches = workspace.store(_sketches(texts, similarity))
         originals = workspace.store(sketches.groupBy("digest").agg(F.min("doc_id").alias("node")))
+        originals = growing(originals)
         distinct = sketches.join(originals.selectExpr("node AS doc_id"), "doc_id", "left_semi")
         components = _connect(texts, distinct, similarity, workspace)
         lowest = components.groupBy("component").agg(F.min("node").alias("class_id"))
-        classes = join_skewed(components, lowest, ["component"])
-        classes = originals.join(classes, "node", "left")
-        labelled = sketches.select("doc_id", "digest").join(classes, "digest")
+        classes = join_skewed(growing(components), lowest, ["component"])
+        classes = originals.join(growing(classes), "node", "left")
+        labelled = sketches.select("doc_id", "digest").join(growing(classes), "digest")
         return store_result(labelled.selectExpr("doc_id", "coalesce(class_id, node) AS class_id"))
 
 
@@ -96,14 +103,15 @@ def _connect(
     """``node`` and ``component`` of the sketched documents that have a link."""
     members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = workspace.store(join_skewed(members, shared, ["bucket"]))
+    members = workspace.store(join_skewed(members, growing(shared), ["bucket"]))
     texts = workspace.store(texts.join(growing(members.select("doc_id").distinct()), "doc_id"))
-    members = workspace.store(members.join(_profiles(texts, similarity), "doc_id"))
+    members = workspace.store(members.join(growing(_profiles(texts, similarity)), "doc_id"))
     members = workspace.store(_promising(members, similarity))
 
     links = workspace.store(_verified(_with_leaders(members), texts, similarity))
     components = connected_components(links)
     crowds = workspace.store(_crowds(members, components))
+    crowds = _thinned(crowds, texts, components, similarity, workspace)
     further = workspace.store(_links_in_tiles(_tiles(crowds, texts), similarity))
     if further.isEmpty():
         return components
@@ -131,15 +139,20 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_blocks(texts, of_block, "doc_id bigint, digest binary, buckets array<bigint>")
 
 
-def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The number and weight of each text's shingles, and of those that another text has too."""
+def _uses(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with each distinct ``shingle`` of its text, and its ``weight`` there."""
 
     def of_block(rows: pa.RecordBatch, block: TextBlock) -> dict:
         hashes, weights, bounds = Shingles.of(block, similarity.shingle_words)
         doc_ids = rows["doc_id"].take(owners(bounds))
         return {"doc_id": doc_ids, "shingle": hashes.view(np.int64), "weight": weights}
 
-    uses = map_blocks(texts, of_block, "doc_id bigint, shingle bigint, weight bigint")
+    return map_blocks(texts, of_block, "doc_id bigint, shingle bigint, weight bigint")
+
+
+def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The number and weight of each text's shingles, and of those that another text has too."""
+    uses = _uses(texts, similarity)
     totals = uses.groupBy("doc_id").agg(
         F.expr("count(*) AS n_all"), F.expr("sum(weight) AS weight")
     )
@@ -148,7 +161,7 @@ def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     private = shingles.where("users = 1").groupBy("doc_id")
     private = private.agg(F.count("*").alias("n_own"), F.sum("own").alias("own_weight"))
-    return totals.join(private, "doc_id", "left").selectExpr(
+    return totals.join(growing(private), "doc_id", "left").selectExpr(
         "doc_id",
         "n_all",
         "weight",
@@ -179,7 +192,7 @@ def _promising(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.min(F.struct(-F.col("shared_part"), "doc_id"))["doc_id"].alias("leader"),
     )
     ours, theirs = F.col("shared_part"), F.expr("least(repeats + n_shared / lightest, 1)")
-    joined = join_skewed(members, buckets, ["bucket"])
+    joined = join_skewed(members, growing(buckets), ["bucket"])
     promising = joined.where(_can_reach(ours, theirs, similarity.threshold))
     return promising.select("bucket", "leader", "doc_id", "weight")
 
@@ -202,7 +215,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         return pa.array([probability_jaccard(*pair) for pair in pairs], pa.float64())
 
     # The leader joins last, when a hot leader's pairs are heavy enough to be seen and split.
-    both = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
+    both = pairs.join(growing(texts.toDF("b", "b_text")), "b")
+    both = both.join(growing(texts.toDF("a", "a_text")), "a")
     exact = text_function(of_block, "double")("b_text", "a_text")
     return both.where(exact >= similarity.threshold - _TOLERANCE).select("a", "b")
 
@@ -213,7 +227,8 @@ def _crowds(members: DataFrame, components: DataFrame) -> DataFrame:
     Each such bucket is a ``crowd``, except that those which one class fills beyond a tile form a
     single crowd, so that this class is not compared once per band.
     """
-    members = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    known = growing(components.withColumnRenamed("node", "doc_id"))
+    members = members.join(known, "doc_id", "left")
     members = members.withColumn("component", F.coalesce("component", "doc_id"))
     buckets = (
         members.groupBy("bucket", "component")
@@ -223,7 +238,7 @@ def _crowds(members: DataFrame, components: DataFrame) -> DataFrame:
             F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n_classes")
         )
     )
-    crowded = join_skewed(members, buckets.where("n_classes > 1"), ["bucket"]).selectExpr(
+    crowded = join_skewed(members, growing(buckets.where("n_classes > 1")), ["bucket"]).selectExpr(
         f"IF(largest.count > {_TILE_DOCS}, xxhash64(largest.component), bucket) AS crowd",
         "component = largest.component AS in_largest",
         "doc_id",
@@ -233,6 +248,46 @@ def _crowds(members: DataFrame, components: DataFrame) -> DataFrame:
     return crowded.distinct()
 
 
+def _thinned(
+    crowds: DataFrame,
+    texts: DataFrame,
+    components: DataFrame,
+    similarity: Similarity,
+    workspace: Workspace,
+) -> DataFrame:
+    """Replace the dense crowds by others, in which any two of their linked documents meet too."""
+    sizes = crowds.where("NOT in_largest").groupBy("crowd").count()
+    dense = growing(workspace.store(sizes.where(F.col("count") > _DENSE_CROWD).select("crowd")))
+    if dense.isEmpty():
+        return crowds
+    crowded = join_skewed(crowds, dense, ["crowd"]).select("doc_id").distinct()
+    uses = workspace.store(_uses(texts.join(growing(crowded), "doc_id"), similarity))
+    rarest = workspace.store(_rarest_shingles(uses, similarity))
+    # The shingles of one passage have nearly the same users, so those with one leader are merged.
+    groups = rarest.groupBy("shingle").agg(
+        F.max("part").alias("best"), F.xxhash64(F.min("doc_id"), F.lit(0)).alias("bucket")
+    )
+    members = join_skewed(rarest, growing(groups), ["shingle"])
+    members = members.where(_can_reach(F.col("part"), F.col("best"), similarity.threshold))
+    members = workspace.store(members.select("bucket", "doc_id", "weight").distinct())
+    sparse = join_skewed(crowds, dense, ["crowd"], "left_anti")
+    return workspace.store(sparse.unionByName(_crowds(members, components)).distinct())
+
+
+def _rarest_shingles(uses: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles that can be the rarest one that a text shares with a near duplicate.
+
+    If a shingle is that one, the text shares at most the ``part`` of its ``weight`` that remains
+    without all rarer shingles, and the similarity is no greater than this part.
+    """
+    users = growing(uses.groupBy("shingle").agg(F.count("*").alias("users")))
+    text = Window.partitionBy("doc_id")
+    total = F.sum("weight").over(text)
+    part = F.sum("weight").over(text.orderBy(F.desc("users"), "shingle")) / total
+    ordered = join_skewed(uses, users, ["shingle"]).withColumns({"part": part, "weight": total})
+    return ordered.where(f"users > 1 AND part >= {similarity.threshold - 2 * _TOLERANCE}")
+
+
 def _tiles(crowds: DataFrame, texts: DataFrame) -> DataFrame:
     """Rows of two lists, ``ours`` and ``theirs``, in which all classes of a crowd meet.
 
@@ -243,7 +298,7 @@ def _tiles(crowds: DataFrame, texts: DataFrame) -> DataFrame:
         F.expr(f"ceil(sum(room) FILTER (WHERE in_largest) / {_TILE_SHINGLES}) AS n_largest"),
         F.expr(f"ceil(sum(room) FILTER (WHERE NOT in_largest) / {_TILE_SHINGLES}) AS n_others"),
     )
-    dealt = join_skewed(crowds, sizes, ["crowd"]).join(texts, "doc_id")
+    dealt = join_skewed(crowds, growing(sizes), ["crowd"]).join(growing(texts), "doc_id")
     dealt = dealt.selectExpr(
         "crowd",
         "struct(component, text) AS doc",

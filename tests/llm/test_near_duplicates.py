@@ -8,8 +8,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from springshed.llm import near_duplicates
+from springshed.llm import near_duplicates, queries
 from springshed.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from springshed.llm.probminhash import Shingles, probability_jaccard, signatures
 from springshed.llm.text import TextBlock
@@ -112,6 +113,42 @@ def test_a_large_group_of_near_copies_is_settled_by_its_leaders(spark, monkeypat
     assert sum(counts) < len(texts)
 
 
+def templated_pages(count: int) -> list[str]:
+    """Pages of one template with three paragraphs each, which a few other pages have too."""
+    generator = random.Random(count)
+    paragraphs = [prose(1000 + n, 17) for n in range(count)]
+    return [" ".join([prose(1, 150), *generator.sample(paragraphs, 3)]) for _ in range(count)]
+
+
+def test_pages_that_share_a_template_are_compared_near_linearly(spark, monkeypatch):
+    links_in_tiles, counts = near_duplicates._links_in_tiles, []
+
+    def counting(tiles, *others):
+        counts.append(tiles.selectExpr("sum(size(ours) * size(theirs))").first()[0])
+        return links_in_tiles(tiles, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", counting)
+    for texts in (templated_pages(2000), templated_pages(250)):
+        found = by_id(near_duplicate_classes(documents(spark, texts)))
+    assert [row.class_id for row in found] == classes_of_all_pairs(texts) != list(range(250))
+    assert counts[0] < 10 * counts[1] and counts[0] < 50 * 2000, counts
+
+
+def test_the_report_keeps_one_of_each_class_and_broadcasts_nothing(spark, tmp_path, monkeypatch):
+    texts = [prose(1, 99), prose(2, 99), prose(1, 100), prose(1, 99)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    write, plans = DataFrameWriter.parquet, []
+
+    def noting(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    report = by_id(queries.near_duplicates(spark, str(tmp_path)))
+    assert report == [(0, 0, True), (1, 1, True), (2, 0, False), (3, 0, False)]
+    assert len(plans) > 8 and not [plan for plan in plans if "Broadcast" in plan]
+
+
 def test_even_few_links_are_first_merged_by_several_tasks(spark, many_partitions, monkeypatch):
     materialize, n_tasks = graph.materialize, []
 
