@@ -67,7 +67,10 @@ def fingerprint(
 
 
 def with_fingerprints(docs: DataFrame, **options) -> DataFrame:
-    """Add or replace the column ``fingerprint`` in every row; ids may be null or repeat."""
+    """Add or replace the column ``fingerprint`` in every row.
+
+    Ids may be null or repeat, a text of any length is parsed whole, and an empty table stays empty.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", **options))
 
 

@@ -12,6 +12,7 @@ freed is the probability of an unknown word. A context whose counts are all too
 discounted counts one more event, so that nothing is impossible.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from math import ceil
@@ -33,6 +34,8 @@ from springshed.llm.ngram_tables import (
 from springshed.llm.tables import store_result
 from springshed.llm.vocabulary import UNKNOWN, Corpus, Vocabulary, WordCounts
 
+log = logging.getLogger(__name__)
+
 _SUMMARY = "counts array<bigint>, sizes array<bigint>, discounts array<array<double>>, n_shards int"
 
 
@@ -146,6 +149,7 @@ def good_turing(frequencies: dict[int, int], max_discounted: int) -> np.ndarray:
             shares = (1 - mass[1:] / mass[:-1]) / (1 - mass[-1] / mass[0])
             if ((shares > 0) & (shares < 1)).all():
                 return np.pad(counts[:-1] * shares, 1)
+    log.warning("counts are too irregular for Good-Turing discounts; each small one loses a half")
     return np.pad(np.full(max_discounted, 0.5), 1)
 
 

@@ -38,7 +38,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     with the ``source`` (``doc_id``, ``pos``) of an earlier copy. Other columns pass through unless
     they bear one of these names. A null text stays null and has no lines, and a text that loses all
     lines becomes empty. Of rows that share an id, the one with the greatest text is returned. Rows
-    without an id are left alone.
+    without an id are left alone. A text of any length is read whole, and an empty table stays
+    empty.
     """
     docs = one_row_per_id(docs)
     with Workspace() as workspace:
@@ -78,7 +79,7 @@ def _line_ids(docs: DataFrame, min_lines: int, min_chars: int, workspace: Worksp
 
     stretch = Window.partitionBy("doc_id", "stretch")
     n_lines, n_chars = F.count("*").over(stretch), F.sum("chars").over(stretch)
-    numbered = with_stretches(lines.join(ids, ["high", "low"]))
+    numbered = with_stretches(lines.join(growing(ids), ["high", "low"]))
     judged = numbered.withColumn("is_long", (n_lines >= min_lines) & (n_chars >= min_chars))
     return judged.where("is_long").select("doc_id", "pos", "symbol")
 

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from springshed.llm.arrays import group_sums, list_array, packed_array, struct_array
 from springshed.llm.de_bruijn import repeated_walks
-from springshed.llm.tables import Workspace, merge_spans, one_row_per_id, store_result, with_fields
+from springshed.llm.tables import (
+    Workspace,
+    growing,
+    merge_spans,
+    one_row_per_id,
+    store_result,
+    with_fields,
+)
 from springshed.llm.text import TextBlock, Words, map_blocks, text_function
 from springshed.operators.joins import join_skewed
 
@@ -36,7 +43,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     ``end`` with the ``source_id`` and ``source_start`` of an earlier copy; spans may overlap. Other
     columns pass through unless they bear one of these names. A null text stays null and has no
     words. Of rows that share an id, the one with the greatest text is returned. Rows without an id
-    are left alone.
+    are left alone. Ids must be integers. A text of any length is read whole, and an empty table
+    stays empty.
     """
     if window < 2:
         raise ValueError("a window needs at least two words")
@@ -56,10 +64,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
         spans = workspace.store(spans)
         digests = workspace.store(_source_digests(texts, spans.select(*_SOURCE).distinct()))
         claim = F.struct("start", "end", "source_id", "source_start", "digest")
-        claims = spans.join(digests, _SOURCE).groupBy("doc_id")
+        claims = spans.join(growing(digests), _SOURCE).groupBy("doc_id")
         claims = store_result(claims.agg(F.sort_array(F.collect_list(claim)).alias("claims")))
 
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(claims, "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(growing(claims), "doc_id", "left")
     outcome = text_function(_verify_and_cut, _OUTCOME)("row.text", "claims")
     added = {name: outcome[name] for name in ("n_words", "n_removed", "spans")}
     return with_fields(rows, text=F.coalesce(outcome["text"], "row.text"), **added)
@@ -81,7 +89,7 @@ def _source_digests(texts: DataFrame, sources: DataFrame) -> DataFrame:
         return {**wanted, "digest": _digests(words, starts, ends)}
 
     schema = "source_id bigint, source_start int, source_end int, digest binary"
-    return map_blocks(texts.join(requests, "doc_id"), of_block, schema)
+    return map_blocks(texts.join(growing(requests), "doc_id"), of_block, schema)
 
 
 def _digests(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from springshed.llm.tables import Workspace, bind
+from springshed.llm.tables import Workspace, bind, growing
 from springshed.operators.ids import assign_ids, stamp_ids
 from springshed.operators.joins import union_all
 from springshed.sources.layout import sorted_ranges
@@ -56,7 +56,7 @@ def suffix_array(symbols: DataFrame, workspace: Workspace) -> DataFrame:
         counted = pairs.groupBy("rank", "ahead").count()
         names = workspace.store(ranked(counted, ["rank", "ahead"], "new_rank"))
         depth *= 2
-        doubled = pairs.join(names, ["rank", "ahead"]).selectExpr(
+        doubled = pairs.join(growing(names), ["rank", "ahead"]).selectExpr(
             "doc_id",
             "stretch",
             "pos",

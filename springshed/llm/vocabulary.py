@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from springshed.llm.arrays import compressed_array, decompressed
-from springshed.llm.tables import Workspace, store_result
+from springshed.llm.tables import Workspace, growing, store_result
 from springshed.llm.text import TextBlock, block_slices
 from springshed.operators.ids import assign_ids, stamp_ids
 
@@ -83,7 +83,9 @@ def encode(
 ) -> Corpus:
     """Encode every row of ``docs``; a null text is empty.
 
-    Unless a ``vocabulary`` is given, it is made from the rows for which ``learn`` is true.
+    Unless a ``vocabulary`` is given, it is made from the rows for which ``learn`` is true. Texts of
+    any length are encoded whole, and an empty table gives an empty corpus. Ids must be integers,
+    and may be null or repeat. All other columns are dropped.
     """
     learn = F.coalesce(F.lit(learn), F.lit(False)).alias("learn")
     rows = docs.select(F.col("doc_id").cast("bigint"), learn, "text")
@@ -93,7 +95,7 @@ def encode(
         blocks = workspace.store(stamp_ids(rows.mapInArrow(_local_blocks, schema), "block"))
         vocabulary = vocabulary or _count_words(blocks, workspace)
         uses = blocks.select("block", F.posexplode("words").alias("code", "word"))
-        known = uses.join(vocabulary.table, "word").select("block", "code", "token")
+        known = uses.join(growing(vocabulary.table), "word").select("block", "code", "token")
         known = workspace.store(known)
         dtype = vocabulary.counts.dtype
 

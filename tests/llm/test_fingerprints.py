@@ -1,12 +1,15 @@
 """Locally consistent parsing, and the fingerprints made from it."""
 
 import random
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from springshed.llm import fingerprints
+from springshed.llm.arrays import GOLDEN, mix
 from springshed.llm.fingerprints import fingerprint, likeness, phrase_names, with_fingerprints
 from springshed.llm.text import TextBlock
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, very_long_text, with_clashes
@@ -20,6 +23,37 @@ def tossed(names: list[int]) -> list[int]:
     return names
 
 
+def plain_names(text: str | None) -> tuple[int, set[int]]:
+    """The root's name and the upper halves of all names that count, one phrase at a time."""
+
+    def named(runs: list[tuple]) -> tuple[int, int]:
+        seeds = [name + (n << 8 | place) * int(GOLDEN) for place, (name, n, _) in enumerate(runs)]
+        name = int(mix(np.array([seed % 2**64 for seed in seeds], np.uint64)).sum())
+        return name, sum(size for _, _, size in runs)
+
+    phrases, found = [(byte, 1) for byte in (text or "").encode() + b"\n"], set()
+    while True:
+        equal = (list(same) for _, same in groupby(phrases))
+        runs = [(same[0][0], len(same), len(same) * same[0][1]) for same in equal]
+        colours = tossed([name for name, _, _ in runs])
+        peaks = [n for n in range(2, len(runs) - 1) if colours[n - 1] < colours[n] > colours[n + 1]]
+        phrases = [named(runs[start:end]) for start, end in pairwise([0, *peaks, len(runs)])]
+        found |= {name >> 32 for name, size in phrases if size >= 12 or len(phrases) == 1}
+        if len(phrases) == 1:
+            return phrases[0][0], found
+
+
+def test_fingerprints_and_likeness_equal_those_of_a_plain_parse(spark):
+    texts = [*ODD_TEXTS, "ab" * 99, *(f"{prose(n, 20 * n)} {prose(9, 200)}" for n in range(5))]
+    docs = with_fingerprints(documents(spark, texts))
+    docs = docs.withColumn("last", fingerprint(F.lit(texts[-1])))
+    _, theirs = plain_names(texts[-1])
+    for row, text in zip(by_id(docs.withColumn("near", likeness("fingerprint", "last"))), texts):
+        root, ours = plain_names(text)
+        assert row.fingerprint == f"{root:016x}:" + "-".join(f"{n:08x}" for n in sorted(ours)[:64])
+        assert row.near == np.mean([name in ours & theirs for name in sorted(ours | theirs)[:64]])
+
+
 def test_coin_tossing_gives_neighbours_different_colours_out_of_six():
     generator = random.Random(0)
     names = list(

@@ -6,6 +6,7 @@ from string import whitespace
 
 import pytest
 
+from springshed.llm import queries
 from springshed.llm import suffix_array as suffixes
 from springshed.llm.line_dedup import remove_repeated_lines
 from springshed.llm.tables import Workspace
@@ -99,3 +100,10 @@ def test_a_minimum_of_lines_with_odd_ids_and_clashing_columns(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
+
+
+def test_the_report_gives_the_texts_without_their_repeats(spark, tmp_path):
+    texts = ["a\nb\nc", None, "x\nb\nc\n\ny", "c\n\nz"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(queries.line_dedup(spark, str(tmp_path)))
+    assert [(row.text, row.n_lines, row.n_removed) for row in rows] == without_repeats(texts, 1, 1)

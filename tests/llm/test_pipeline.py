@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from springshed.llm import queries
 from springshed.llm.tables import store_result
-from tests.llm.corpus import by_id, prose, text_of, very_long_text
-from tests.support import arrow_table
+from tests.llm.corpus import by_id, corpus_sql, prose, text_of, very_long_text
+from tests.support import arrow_table, read_rows
 
 DOCUMENTS = "doc_id bigint, text string, source string, n_chars bigint, score string, runs string"
 BOILERPLATE, LEAK = "Subscribe to our made-up newsletter", prose(1, 12)
@@ -71,5 +72,17 @@ def test_the_line_stage_removes_short_boilerplate(spark, tmp_path):
     assert [row.text for row in kept] == [texts[0], *(prose(n, 8) for n in range(1, 30))]
 
 
+def test_a_whole_run_leaves_no_repeated_line_and_no_benchmark_passage(spark, small, tmp_path):
+    mix = corpus_pipeline.run(spark, small).where("epoch = 0").toArrow()
+    lines = [line for text in mix["text"].to_pylist() for line in text.split("\n") if line.strip()]
+    assert len(lines) == len(set(lines))
+    assert 0.6 < mix.num_rows / len(read_rows(small, "documents")) < 1
+    pq.write_table(mix, tmp_path / "documents.parquet")
+    for name in ("labels", "benchmark"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small}/{name}.parquet")
+    leaks = f"FROM ({queries.equivalent_sql(queries.benchmark_contamination)}) WHERE contaminated"
+    assert corpus_sql(small, leaks).num_rows > 0 == corpus_sql(str(tmp_path), leaks).num_rows
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).collect() == []
