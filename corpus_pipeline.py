@@ -2,9 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder that holds
 the ``labels`` and ``benchmark`` tables. All but the last return the columns they were given, extra
-ones included. Null texts count as empty, and an empty table stays empty. From the second stage on,
-rows that share a ``doc_id`` count once; rows without one are kept until the mix, which leaves them
-out.
+ones included. Null texts count as empty, texts of any length are judged whole, and an empty table
+stays empty. From the second stage on, rows that share a ``doc_id`` count once; rows without one are
+kept until the mix, which leaves them out.
 """
 
 import argparse
@@ -46,7 +46,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each copy that the mix takes, with ``epoch``, ``shard``, ``seat`` and ``taken``."""
+    """Return each copy that the mix takes, with ``epoch``, ``shard``, ``seat`` and ``taken``.
+
+    Columns of the documents that bear one of these names are replaced.
+    """
     return _recounted(plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents(docs))
 
 
