@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from springshed.llm.arrays import (
+    bounds_of,
     changes,
     group_sums,
     list_array,
@@ -43,10 +44,14 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _N_FEATURES = len(_BYTE_KINDS) + 8
+_LOG_LENGTH = len(_BYTE_KINDS)
 
 # Evidence is limited to these log odds, which keeps products of probabilities above zero.
 _MAX_EVIDENCE = 200.0
 
+# Each good training document is repeated with one bad line in it, at this part of its weight.
+_SPLICED_WEIGHT = 0.05
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -79,14 +84,16 @@ def train_quality(
 ) -> QualityModel:
     """Fit the field to documents whose ``column`` in ``labels`` is 1 (good) or 0 (bad).
 
-    Lines inherit their document's label. The sample has at most ``max_rows`` whole documents per
-    label and ``max_lines`` lines, of which only the features are collected. ``penalty`` is the L2
-    penalty on the weights. Without any labelled document, the model scores everything 0.5.
+    Lines inherit their document's label, so documents spliced from both kinds are added to show the
+    field a change of label. The sample has at most ``max_rows`` whole documents per label and
+    ``max_lines`` lines, of which only the features are collected, and is weighted to restore each
+    label's true share. ``penalty`` is the L2 penalty on the weights. Without any labelled document,
+    the model scores everything 0.5.
     """
     encode = text_function(_packed_features, "binary")
     with Workspace() as workspace:
         sample = labelled_sample(docs, labels, column, max_rows)
-        sample = workspace.store(sample.select("draw", "label", encode("text").alias("lines")))
+        sample = workspace.store(sample.withColumn("lines", encode("text")).drop("text"))
         sizes = sample.select("draw", F.length("lines") / (4 * _N_FEATURES)).collect()
         room, excess = max_lines, []
         for draw, n_lines in sorted(sizes):
@@ -97,16 +104,37 @@ def train_quality(
         table = sample.where(~F.col("draw").isin(excess)).toArrow().sort_by("draw")
     values, bounds = unpacked(table["lines"], np.float32)
     bounds = bounds // _N_FEATURES
-    line_labels = np.repeat(table["label"].to_numpy(), np.diff(bounds))
-    return fit_field(values.reshape(-1, _N_FEATURES).astype(float), line_labels, bounds, penalty)
+    features, known = values.reshape(-1, _N_FEATURES).astype(float), table["label"].to_numpy()
+    line_labels, weights = known[owners(bounds)], table["weight"].to_numpy()
+    hosts, lines = _splices(known, bounds, np.exp(features[:, _LOG_LENGTH]))
+    lines = np.append(np.arange(len(features)), lines)
+    bounds = bounds_of(np.append(np.diff(bounds), np.diff(bounds)[hosts] + 1))
+    weights = np.append(weights, _SPLICED_WEIGHT * weights[hosts])
+    return fit_field(features[lines], line_labels[lines], bounds, weights, penalty)
+
+
+def _splices(labels: np.ndarray, bounds: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The good documents, and the lines of each with one line of a bad document put in.
+
+    That line is drawn by its length, since the short lines of bad documents are often harmless.
+    """
+    odds, chance = lengths * (labels[owners(bounds)] == 0), np.random.default_rng(0)
+    if not odds.any():
+        return np.zeros(0, int), np.zeros(0, int)
+    hosts = np.flatnonzero(labels == 1)
+    sizes = np.diff(bounds)[hosts]
+    bad_lines = chance.choice(len(odds), len(hosts), p=odds / odds.sum())
+    places = bounds_of(sizes)[:-1] + chance.integers(sizes + 1)
+    return hosts, np.insert(ranges(bounds[hosts], sizes), places, bad_lines)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``line_scores`` to every row, in a scan without a shuffle.
 
     ``line_scores`` holds each line's probability of being good. Line feeds separate lines, and a
-    line weighs its UTF-8 bytes plus one. A null or empty text is one empty line. Only the text is
-    read, so ids may be null or repeat. Other columns pass through unless they bear those names.
+    line weighs its UTF-8 bytes plus one. A null or empty text is one empty line, and one of any
+    length is scored whole. Only the text is read, so ids may be null or repeat and an empty table
+    stays empty. Other columns pass through unless they bear those names.
     """
 
     def of_block(block: TextBlock) -> pa.StructArray:
@@ -151,9 +179,13 @@ def line_features(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def fit_field(
-    features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, penalty: float
+    features: np.ndarray,
+    labels: np.ndarray,
+    bounds: np.ndarray,
+    weights: np.ndarray,
+    penalty: float,
 ) -> QualityModel:
-    """Maximise the penalised conditional likelihood of the lines' labels."""
+    """Maximise the penalised conditional likelihood of the lines' labels, weighted by document."""
     n_features = features.shape[1]
     if not len(features):
         zeros = np.zeros((3, n_features))
@@ -161,13 +193,15 @@ def fit_field(
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
     context = _with_neighbours((features - centre) / spread, bounds)
     follows = np.flatnonzero(ranges(0, np.diff(bounds)))
-    seen = np.bincount(2 * labels[follows - 1] + labels[follows], minlength=4)
+    weights = np.repeat(weights / weights.mean(), np.diff(bounds))
+    seen = np.bincount(2 * labels[follows - 1] + labels[follows], weights[follows], minlength=4)
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         evidence = np.clip(context @ point[:-5] + point[-5], -_MAX_EVIDENCE, _MAX_EVIDENCE)
-        good, expected, log_partition = forward_backward(evidence, point[-4:].reshape(2, 2), bounds)
-        value = log_partition - evidence @ labels - point[-4:] @ seen
-        error = good - labels
+        transitions = point[-4:].reshape(2, 2)
+        good, expected, log_partition = forward_backward(evidence, transitions, bounds, weights)
+        value = log_partition - evidence @ (weights * labels) - point[-4:] @ seen
+        error = weights * (good - labels)
         gradient = np.concatenate([error @ context, [error.sum()], expected.ravel() - seen])
         return value + penalty * (point @ point) / 2, gradient + penalty * point
 
@@ -176,11 +210,12 @@ def fit_field(
 
 
 def forward_backward(
-    evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray
+    evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray, weights: np.ndarray | int = 1
 ) -> tuple[np.ndarray, np.ndarray, float]:
     """Each line's marginal of being good, the expected transitions, and the log partition sum.
 
-    ``evidence`` is the score of a line's being good; being bad scores 0.
+    ``evidence`` is the score of a line's being good; being bad scores 0. In the two sums, each
+    line counts with its entry of ``weights``.
     """
     counts = np.diff(bounds)
     before = ranges(0, counts)
@@ -198,8 +233,8 @@ def forward_backward(
     arriving = np.roll(forward, 1, axis=1)[:, None] * steps
     pairs = arriving * backward
     pairs /= pairs.sum(axis=(0, 1))
-    log_partition = np.log(arriving.sum(axis=(0, 1))).sum()
-    return pairs[:, 1].sum(axis=0), pairs @ (before > 0), log_partition
+    log_partition = (weights * np.log(arriving.sum(axis=(0, 1)))).sum()
+    return pairs[:, 1].sum(axis=0), pairs @ (weights * (before > 0)), log_partition
 
 
 def _running_products(matrices: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -1,15 +1,18 @@
 """The conditional random field against enumeration, and its accuracy on held-out documents."""
 
-from itertools import product
+import string
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from springshed.llm import queries
 from springshed.llm.arrays import bounds_of
 from springshed.llm.quality import forward_backward, score_quality, train_quality
+from springshed.llm.training import in_fold
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, held_out_rates, prose, with_clashes
-from tests.support import frame
+from tests.support import frame, tuples
 
 LABELS = "doc_id bigint, quality int"
 
@@ -57,6 +60,64 @@ def test_a_document_scores_the_length_weighted_mean_of_its_lines(spark, model):
     assert both.score == pytest.approx(np.average(both.line_scores, weights=lengths))
 
 
+def test_one_junk_line_stands_out_among_good_ones(spark, model):
+    text = "\n".join([good_lines(300, 5), bad_lines(301, 1), good_lines(302, 5)])
+    (row,) = score_quality(documents(spark, [text]), model).collect()
+    assert [score < 0.5 for score in row.line_scores] == [line == 5 for line in range(11)]
+
+
+def plain_features(line: bytes) -> list[float]:
+    kinds = [string.ascii_uppercase, string.digits, " \t\r\v\f", ".,;:'\"-()", "!?"]
+    kinds.append(set(string.punctuation) - set("".join(kinds)))
+    words, size = line.lower().split(), len(line) + 1
+    n_words = max(len(words), 1)
+    return [
+        *(np.sqrt(sum(chr(byte) in kind for byte in line) / size) for kind in kinds),
+        np.log(size),
+        np.log1p(sum(map(len, words)) / n_words),
+        sum(len(word) <= 3 for word in words) / n_words,
+        sum(a == b for a, b in pairwise(words)) / n_words,
+        (len(words) - len(set(words))) / n_words,
+        not words,
+        line[:1].isupper(),
+        line.endswith((b".", b"!", b"?", b'"', b"'")),
+    ]
+
+
+def plain_score(text: str | None, model) -> float:
+    """The score of a text of few lines, as a sum over all ways to label them."""
+    lines = (text or "").encode().split(b"\n")
+    features = (np.array([*map(plain_features, lines)]) - model.centre) / model.spread
+    padded = np.pad(features, [(1, 1), (0, 0)])
+    evidence = [(padded[n : n + 3] * model.weights).sum() + model.bias for n in range(len(lines))]
+    labellings = np.array(list(product((0, 1), repeat=len(lines))))
+    moves = model.transitions[labellings[:, :-1], labellings[:, 1:]].sum(axis=1)
+    good = np.average(labellings, axis=0, weights=np.exp(labellings @ evidence + moves))
+    return np.average(good, weights=[len(line) + 1 for line in lines])
+
+
+def test_scores_equal_those_of_a_plain_scorer(spark, model):
+    doubtful = ["So so ### SO. 12", "", good_lines(400, 1)[:30] + " ###", "a # a # b!"]
+    texts = [*ODD_TEXTS, *map("\n".join, product(doubtful, repeat=3))]
+    scores = [row.score for row in by_id(score_quality(documents(spark, texts), model))]
+    assert scores == pytest.approx([plain_score(text, model) for text in texts], abs=1e-9)
+
+
+def test_a_bounded_sample_keeps_the_balance_of_the_labels(spark):
+    docs = documents(spark, ["No telling."] * 200)
+    labels = frame(spark, LABELS, [(n, int(n >= 30)) for n in range(200)])
+    assert score_quality(docs, train_quality(docs, labels, max_rows=30)).first().score > 0.75
+
+
+def test_held_out_labels_change_no_score(spark, small, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{small}/documents.parquet")
+    flipped = F.when(in_fold(4, 2), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = spark.read.parquet(f"{small}/labels.parquet").withColumn("quality", flipped)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    scores = [tuples(queries.quality_scores(spark, folder)) for folder in (small, str(tmp_path))]
+    assert scores[0] == scores[1]
+
+
 def test_odd_rows_all_get_a_score(spark, model):
     rows = [(None, None), *((1, text) for text in ODD_TEXTS)]
     docs = with_clashes(frame(spark, "doc_id bigint, text string", rows), ["score"])
