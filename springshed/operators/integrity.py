@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from springshed.errors import DataError
 from springshed.functions.cleansing import first_match
@@ -31,6 +32,20 @@ def broken_keys(rows: DataFrame, key: Sequence[str], *, primary: bool) -> DataFr
     )
 
 
+def require_key(rows: DataFrame, key: str) -> None:
+    """Raise a :class:`DataError` unless a column's values are all present and distinct.
+
+    Integers are checked 64 neighbours at a time, as the bits of one word, so of ids that run on
+    only a 64th part is shuffled.
+    """
+    if isinstance(rows.schema[key].dataType, IntegralType):
+        distinct = F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, int(`{key}` & 63))")))
+        words = rows.groupBy(F.shiftright(key, 6))
+        if words.agg(distinct.eqNullSafe(F.count("*")).alias("fits")).where("NOT fits").isEmpty():
+            return
+    require_none(broken_keys(rows, [key], primary=True), f"{key} is not a key")
+
+
 def orphans(references: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
     """Non-null values of ``column`` that no parent has as its ``key``.
 
@@ -83,5 +98,5 @@ def with_allowing_subtypes(
 
 def append_attributes(rows: DataFrame, attributes: DataFrame, key: str) -> DataFrame:
     """Add another table's columns by its key, failing if that would multiply rows."""
-    require_none(broken_keys(attributes, [key], primary=True), f"{key} is not a key")
+    require_key(attributes, key)
     return rows.join(attributes, key, "left")

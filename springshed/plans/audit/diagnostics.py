@@ -13,7 +13,7 @@ from springshed.functions.cleansing import first_match
 from springshed.functions.coordinates import INVALID, VALID, Pair, pair_status, shape_status
 from springshed.functions.movement import MOVED, move_bearing, move_distance, move_status
 from springshed.operators.conform import POINT, Layer
-from springshed.operators.integrity import append_attributes, broken_keys, require_none
+from springshed.operators.integrity import append_attributes, require_key
 from springshed.operators.joins import union_all
 from springshed.operators.locate import locate, with_costly_columns
 from springshed.plans import records
@@ -138,11 +138,7 @@ def publish_audit(source: Source, store: Store, old_rules: bool = False) -> Data
     source.check(WELL_PERMITS_REFRESH.tables)
     with store.publish(AUDIT.name) as release:
         audit = write_layer(release, AUDIT, audit_rows(source, old_rules))
-        repeated_ids = broken_keys(audit, ["row_id"], primary=True)
-        steps = (
-            partial(require_none, repeated_ids, "row_id is not unique"),
-            partial(write_index, release, AUDIT, audit),
-        )
+        steps = partial(require_key, audit, "row_id"), partial(write_index, release, AUDIT, audit)
         map_concurrently(source.spark, lambda step: step(), steps)
     return audit
 

@@ -2,13 +2,16 @@
 
 import random
 import statistics
+from collections import Counter
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from springshed.errors import SchemaError
+from springshed.errors import DataError, SchemaError
 from springshed.operators.ids import assign_ids
+from springshed.operators.integrity import require_key
 from springshed.operators.joins import join_null_safe, join_optional, join_skewed
 from springshed.operators.statistics import exact_medians, heavy_values, top_per_group
 from springshed.plans.layers.erp_sites import erp_site_rows
@@ -50,6 +53,7 @@ def test_a_parent_with_most_children_is_split(spark, lopsided):
         assert_same_rows(split, plain)
 
 
+@pytest.mark.usefixtures("many_partitions")
 def test_a_hot_project_is_split_in_every_stage_of_the_site_layer(spark, tmp_path, monkeypatch):
     projects = [{"cur_id": n, "fac_rule_id": examples.DAM_RULE} for n in range(100)]
     folder = write_tables(tmp_path / "source", code_dict=examples.CODES, projects=projects)
@@ -59,7 +63,7 @@ def test_a_hot_project_is_split_in_every_stage_of_the_site_layer(spark, tmp_path
         if (hot := {"proj_sites": 0, "cmplnc_items": 1}.get(name)) is None:
             return stored(source, name)
         empty = stored(source, name)
-        columns = f"id AS {empty.columns[0]}", f"IF(id % 50 > 0, {hot}, 2 + id % 98) AS cur_id"
+        columns = f"id AS {empty.columns[0]}", f"IF(id % 50 > 0, {hot}, id DIV 50 % 100) AS cur_id"
         return empty.unionByName(spark.range(0, 30_000, 1, 8).selectExpr(*columns), True)
 
     monkeypatch.setattr(FolderSource, "stored", crowded)
@@ -69,9 +73,11 @@ def test_a_hot_project_is_split_in_every_stage_of_the_site_layer(spark, tmp_path
     with settings(spark, MINIATURE_CLUSTER):
         rows = erp_site_rows(source).withColumnRenamed("permit_number", "cur_id")
         assert final_plan(rows).count("skew=true") == 2
-        for stage in (rows, *inputs[:2], *map(distinct, inputs[:2])):
-            tasks = stage.groupBy(F.spark_partition_id(), "cur_id").count()
-            assert tasks.agg(F.max("count")).first()[0] < 30_000 / 3
+        for stage in (*inputs[:2], *map(distinct, inputs[:2]), rows):
+            placed = stage.withColumn("task", F.spark_partition_id()).collect()
+            projects = Counter(row.cur_id for row in placed)
+            tasks = Counter((row.task, row.cur_id) for row in placed)
+            assert max(tasks.values()) < max(projects.values()) / 4
 
 
 def test_keys_of_different_types_are_refused(spark):
@@ -79,6 +85,13 @@ def test_keys_of_different_types_are_refused(spark):
         join_skewed(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
 
 
+@pytest.mark.parametrize("extra", [[], [-1], [63], [None], [2**63 - 1]])
+def test_a_key_is_checked_word_by_word(spark, extra):
+    rows = frame(spark, "id bigint", [(n,) for n in (*range(-130, 130), 2**63 - 1, *extra)])
+    with pytest.raises(DataError, match="not a key") if extra else nullcontext():
+        require_key(rows, "id")
+
+
 def test_sorting_spreads_a_hot_value(lopsided, many_partitions):
     sizes = sorted_ranges(lopsided, ["key"]).groupBy(F.spark_partition_id()).count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 4
