@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from springshed.errors import SpringshedError
-from springshed.jobs import JOBS, Job
+from springshed.jobs import JOBS, TARGET_JOBS, Job
 from springshed.session import build_session
 from springshed.sources.reader import CombinedSource, open_source
 from springshed.sources.scratch import scratch_scope
@@ -33,7 +33,7 @@ _OPTION_FORMS = {
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="springshed", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in (JOBS | TARGET_JOBS).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -46,25 +46,31 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("source", help="a folder of Parquet tables, a snapshot or a JDBC URL")
-    command.add_argument("--district-tables", help="where the tables lie that the source lacks")
+    if job.__name__ in TARGET_JOBS:
+        command.add_argument("target", help="the folder that was published in")
+    else:
+        command.add_argument("source", help="a folder of Parquet tables, a snapshot or a JDBC URL")
+        command.add_argument("--district-tables", help="where the tables lie that the source lacks")
     command.add_argument("--output", help="a new folder for the result; without it, show a preview")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if (form := _OPTION_FORMS.get(parameter.annotation)) is not None:
             about = "the folder to publish in" if name == "target" else "default: %(default)s"
             option = "--" + name.replace("_", "-")
-            command.add_argument(option, default=parameter.default, help=about, **form)
+            if parameter.default is parameter.empty:
+                command.add_argument(option, required=True, **form)
+            else:
+                command.add_argument(option, default=parameter.default, help=about, **form)
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job, write or show its result, and remove its scratch tables."""
     options = dict(vars(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
+    job, output = (JOBS | TARGET_JOBS)[options.pop("job")], options.pop("output")
     with scratch_scope():
-        source = open_source(spark, options.pop("source"))
-        if district_tables := options.pop("district_tables"):
-            source = CombinedSource(source, open_source(spark, district_tables))
-        result = job(spark, source, **options)
+        if district_tables := options.pop("district_tables", None):
+            parts = (open_source(spark, place) for place in (options["source"], district_tables))
+            options["source"] = CombinedSource(*parts)
+        result = job(spark, **options)
         if output:
             result.write.parquet(output)
         else:

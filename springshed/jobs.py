@@ -11,9 +11,10 @@ from springshed.plans.audit import diagnostics, moves, paths, searches
 from springshed.plans.coordinates import conversion, cross_checks, station_quality
 from springshed.plans.fieldwork import depth_model, planning, use_model
 from springshed.plans.integrity import checks
-from springshed.plans.land import history, migration, outlines
+from springshed.plans.land import migration, outlines
 from springshed.plans.layers import (
     all_layers,
+    archive,
     comparison,
     directory,
     erp_sites,
@@ -99,7 +100,6 @@ JOBS: dict[str, Job] = {
         migration.subtype_violations,
         migration.land_projects_migration,
         migration.land_wma_assignment,
-        history.land_layer_history,
         outlines.land_project_measures,
         outlines.land_shape_defects,
         outlines.stations_in_land_projects,
@@ -107,7 +107,6 @@ JOBS: dict[str, Job] = {
         outlines.land_basin_overlay,
         catalog.lineage_catalog_load,
         catalog.lineage_catalog_reports,
-        edits.lineage_catalog_edits,
         reports.lineage_mapping,
         reports.lineage_no_target,
         reports.lineage_no_source,
@@ -146,6 +145,11 @@ JOBS: dict[str, Job] = {
     )
 }
 
+# Jobs that work on what a target already holds, and so take that in place of a source.
+TARGET_JOBS: dict[str, Job] = {
+    job.__name__: job for job in (archive.archive_layer, edits.apply_catalog_edits)
+}
+
 _SHARED_SQL = Path(__file__).parent / "plans" / "records.sql"
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from springshed.errors import DataError
@@ -70,3 +70,22 @@ class Archive:
         tables = [own.read(self.layer).withColumn(RELEASE, F.lit(own.number)) for own in new]
         if tables:
             self.add(union_all(tables).drop(*ignore), [own.number for own in new])
+
+
+def archive_layer(
+    spark: SparkSession,
+    target: str,
+    *,
+    layer: str,
+    key: Sequence[str],
+    dataset: str | None = None,
+    ignore: Sequence[str] = ("objectid",),
+) -> DataFrame:
+    """Add a published layer's new releases to its history, and return the log of all changes.
+
+    The ``key`` columns identify a record, and those to ``ignore`` are left out. Name the
+    ``dataset`` if the layer is published under another's name, as a subset is.
+    """
+    archive = Archive(Store(spark, target), layer, key)
+    archive.catch_up(dataset, ignore)
+    return archive.changes()

@@ -2,17 +2,13 @@
 
 import pytest
 
+from springshed.cli import main
 from springshed.errors import PublishError
 from springshed.plans.lineage import catalog
-from springshed.plans.lineage.edits import (
-    ENTRY_EDITS,
-    LINK_EDITS,
-    edit_catalog,
-    lineage_catalog_edits,
-)
+from springshed.plans.lineage.edits import ENTRY_EDITS, LINK_EDITS, edit_catalog
 from springshed.sources.schemas import SCHEMAS
 from springshed.sources.store import Release, Store
-from tests.support import frame, tuples, write_tables
+from tests.support import frame, tuples
 
 ENTRIES = """catalog_id bigint, tier string, column_name string, description string,
              owner_name string, table_name string, comments string"""
@@ -87,9 +83,10 @@ def test_keys_are_judged_on_the_final_state(spark, target):
     assert tuples(view) == [("B", "x"), ("E", None), ("G", "fresh")]
 
 
-def test_the_id_of_a_deleted_entry_is_never_given_out_again(spark, target):
+def test_the_id_of_a_deleted_entry_is_never_given_out_again(spark, tmp_path, target):
     store = stocked(spark, target, [(1, "legacy", "A"), (2, "legacy", "B")])
-    edit_catalog(store, frame(spark, "action string, entry_id int", [("delete", 2)]))
+    (tmp_path / "edits.csv").write_text("action,entry_id\ndelete,2\n")
+    assert main(["apply_catalog_edits", target, "--entry-edits", str(tmp_path / "edits.csv")]) == 0
     entries = frame(spark, SCHEMAS["catalog_columns"], [(7, "legacy", None, None, "b")])
     catalog.load_catalog(store, entries, frame(spark, SCHEMAS["catalog_links"], []))
     assert names(store) == [(1, "A"), (3, "B")]
@@ -112,17 +109,8 @@ def test_a_catalog_is_stored_whole_and_never_over_a_newer_one(spark, target, mon
     assert names(store) == [(1, "A")]
 
 
-def test_a_refusal_spreads_along_a_long_chain_but_not_round_a_cycle(spark, tmp_path):
-    entries = [(n, "legacy", None, f"t{n % 2}", f"c{n}", "x" if n else None) for n in range(6000)]
-    entries.append((9000, "hosted", None, None, None, "text"))
-    source = write_tables(tmp_path, catalog_columns=entries, catalog_links=[(0, 9000), (2, 4)])
-    rows = sorted(lineage_catalog_edits(spark, source).collect())
-    assert all(row.catalog_id == row.old_catalog_id for row in rows)
-    assert [row[2:5] for row in rows] == [
-        ("delete refused", "C0", 1),
-        *(
-            ("renamed", f"C{(n + 2) % 6000}", 0) if n % 2 else ("rename refused", f"C{n}", 0)
-            for n in range(1, 6000)
-        ),
-        ("unchanged", None, 1),
-    ]
+def test_a_refusal_spreads_along_a_long_chain_but_not_round_a_cycle(spark, target, many_partitions):
+    store = stocked(spark, target, [(n, "legacy", f"C{n}") for n in range(6000)])
+    shifted = [("rename", n, f"c{(n + 2) % 6000}") for n in range(1, 6000)]
+    edit_catalog(store, frame(spark, "action string, entry_id int, column_name string", shifted))
+    assert names(store) == [(n, f"C{(n + 2) % 6000 if n % 2 else n}") for n in range(6000)]

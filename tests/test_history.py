@@ -4,13 +4,11 @@ import random
 
 import pytest
 
+from springshed.cli import main
 from springshed.errors import DataError, SchemaError
-from springshed.plans.land.history import land_archive, land_layer_history, layer_by_year
-from springshed.plans.land.migration import migrated_rows
 from springshed.plans.layers.archive import Archive
-from springshed.sources.reader import open_source
 from springshed.sources.store import Store
-from tests.support import assert_matches_sql, frame, tuples
+from tests.support import frame, tuples
 
 ROWS = "release int, id int, a int, b string"
 
@@ -68,16 +66,7 @@ def test_a_published_layer_is_archived_without_its_row_ids(spark, target):
         schema = "objectid int, tag string, shape struct<x: double>"
         with store.publish("gauges") as release:
             release.write("gauges", frame(spark, schema, [(number, "A", {"x": x})]))
-    archive.catch_up()
+    assert main(["archive_layer", target, "--layer", "gauges", "--key", "tag"]) == 0
     archive.catch_up()
     assert tuples(archive.changes()) == [("A", 3, "shape", "{1.0}", "{2.5}")]
     assert len(store.releases(archive.dataset)) == 1
-
-
-def test_a_later_year_extends_the_land_archive(spark, small, target):
-    land_layer_history(spark, small, target, last_year=2012)
-    assert_matches_sql(land_layer_history(spark, small, target), land_layer_history, small)
-    migrated = migrated_rows(open_source(spark, small).table("land_projects"))
-    expected = layer_by_year(migrated, [2016]).drop("release").collect()
-    archived = land_archive(Store(spark, target)).as_of(2016).collect()
-    assert sorted(archived) == sorted(expected) != []
