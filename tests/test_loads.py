@@ -111,10 +111,11 @@ def test_filled_areas_outlive_a_migration_and_never_count_as_recorded(spark, sma
     first = migration.land_wma_assignment(spark, small, target)
     assert not first.where("wma IS NOT NULL AND basis != 'recorded'").isEmpty()
     migration.land_projects_migration(spark, small, target)
-    held = Store(spark, target).read(migration.ASSIGNED_LAYER).select(first.columns)
-    assert tuples(held) == tuples(first) == tuples(
-        migration.land_wma_assignment(spark, small, target)
-    )
+    held = Store(spark, target).require(migration.ASSIGNED_LAYER)
+    filled = held.read(migration.ASSIGNED_LAYER).select("source_objectid", "wma")
+    assert tuples(filled) == tuples(first.select("objectid", "wma"))
+    assert tuples(held.read("assignments")) == tuples(first)
+    assert tuples(migration.land_wma_assignment(spark, small, target)) == tuples(first)
 
 
 @pytest.mark.parametrize(

@@ -39,7 +39,7 @@ def deliver(tables: list[str], origin: str, inbox: Path, part: int) -> None:
 def test_a_stream_survives_stops_on_either_side_of_publishing(
     spark, rough, tmp_path, target, monkeypatch, job
 ):
-    streamed, mark_published = STREAMED_TABLES[job], Location.touch
+    streamed, create = STREAMED_TABLES[job], Location.create
     for name in SCHEMAS.keys() - streamed:
         (tmp_path / f"{name}.parquet").symlink_to(f"{rough}/{name}.parquet")
     monkeypatch.setattr(runner, "BATCHES_PER_SNAPSHOT", 2)
@@ -47,10 +47,10 @@ def test_a_stream_survives_stops_on_either_side_of_publishing(
     def stop_before(marker: Location) -> None:
         if marker.name.startswith("0000000002"):
             raise OSError("stopped")
-        mark_published(marker)
+        create(marker)
 
     def stop_after(marker: Location) -> None:
-        mark_published(marker)
+        create(marker)
         raise OSError("stopped")
 
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -58,7 +58,7 @@ def test_a_stream_survives_stops_on_either_side_of_publishing(
         deliver(streamed, rough, tmp_path, part=1)
         for stop in (stop_before, stop_after):
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-                patch.setattr(Location, "touch", stop)
+                patch.setattr(Location, "create", stop)
                 job(spark, str(tmp_path), target, files_per_batch=1)
         deliver(streamed, rough, tmp_path, part=2)
         result = job(spark, str(tmp_path), target).toArrow()
