@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from springshed.sources.layout import sorted_ranges
@@ -28,12 +28,16 @@ def assign_ids(rows: DataFrame, order_by: Sequence[str], name: str, start: int =
     The rows are sorted across partitions and stored; only one count per partition is collected.
     """
     stored = materialize(stamp_ids(sorted_ranges(rows, order_by), "_slot", start=0))
-    partition = F.shiftright("_slot", _PLACE_BITS).cast("int")
+    return stored.withColumn(name, without_gaps(stored, "_slot", start)).drop("_slot")
+
+
+def without_gaps(stored: DataFrame, name: str, start: int) -> Column:
+    """Ids that count up from ``start``, for a stored table whose ids were stamped from 0."""
+    partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(stored.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     first_ids = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})")
-    place = F.col("_slot") % 2**_PLACE_BITS
-    return stored.withColumn(name, F.get(first_ids, partition) + place).drop("_slot")
+    return F.get(first_ids, partition) + F.col(name) % 2**_PLACE_BITS
 
 
 def next_id(rows: DataFrame, name: str) -> int:
