@@ -1,4 +1,4 @@
-"""Cutting polygons and lines at the borders of regions.
+"""Cutting polygons and lines at the borders of regions, to keep what lies inside or outside.
 
 A shape is paired with the regions that it reaches into, and each pair gets only those of the
 region's edges that come near the shape. A pair with many edges is dealt into level slabs, which
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from springshed.functions import planar
 from springshed.operators.grid import CELL, edge_cells
-from springshed.operators.joins import tasks_for, union_all
+from springshed.operators.joins import join_skewed, tasks_for, union_all
 from springshed.operators.polygons import PolygonIndex, outlines
-from springshed.operators.sweep import linked_rings, shared_boundary
+from springshed.operators.sweep import bare_boundary, linked_rings, shared_boundary
 from springshed.sources.scratch import materialize
 
 # A pair with more edges than this is dealt into slabs of about this many.
@@ -48,6 +48,36 @@ def clip_shapes(
     return _trace(pairs.join(own, list(keys)), pair, regions, slab_edges)
 
 
+def erase_shapes(
+    shapes: DataFrame, keys: Sequence[str], regions: PolygonIndex, slab_edges: int = SLAB_EDGES
+) -> DataFrame:
+    """The ground of each ``shape`` that no region covers, drawn as :func:`clip_shapes` draws it.
+
+    A shape is swept once, against all regions together. So they may overlap or share borders, and
+    no sliver is left between them. Their edges are gathered only slab by slab, however many of them
+    lie in one shape. A shape of which nothing is left gives no row.
+    """
+    own, region = _windowed(shapes, keys), F.xxhash64(*regions.keys).alias("region")
+    near = regions.edges_near(own.drop("own"), "window").select(*keys, "window", region, "edge.*")
+    sides = own.select(*keys, "window", F.inline("own")), near.distinct().drop("number")
+    edges = materialize(union_all(sides, fill=True))
+    height = _slab_height(F.count("*"), F.expr("sum(abs(y2 - y1))"), slab_edges)
+    heights = edges.groupBy(*keys, "window").agg(height.alias("height")).drop("window")
+    slabs = materialize(_slabs(join_skewed(edges, heights.hint("merge"), keys), keys))
+
+    corners = slabs.select(*keys, "slab", _corner().alias("corner"))
+    enclosing = regions.join_enclosing(corners, "corner").groupBy(*keys, "slab")
+    enclosing = enclosing.agg(F.collect_list(region).alias("around")).hint("merge")
+    slabs = slabs.join(enclosing, [*keys, "slab"], "left")
+    around, x, y = F.coalesce("around", F.array()), F.col("window.min_x"), F.col("window.min_y")
+    known = F.filter("border", lambda edge: planar.passes_east_of(edge, x, y))["region"]
+    beyond = F.concat(around, known)
+    segments = bare_boundary(F.col("own"), F.col("border"), F.col("window"), beyond)
+    # A region that encloses a slab's corner and has no edge in it leaves nothing of the slab.
+    exposed = slabs.where(F.size(F.array_except(around, "border.region")) == 0)
+    return _drawn(_gathered(exposed.select(*keys, segments.alias("segments")), keys), keys)
+
+
 def clean_shapes(
     shapes: DataFrame, keys: Sequence[str], slab_edges: int = SLAB_EDGES
 ) -> DataFrame:
@@ -91,42 +121,59 @@ def _trace(
     pairs, pair = pairs.withColumn("is_whole", F.size("border") == 0), [*pair, "is_whole"]
     fits = F.size("own") + F.size("border") <= slab_edges
     slabs = _swept(_dealt_into_slabs(pairs.where(~fits), pair, slab_edges), pair, regions)
-    # No group is larger than the piece that it becomes.
-    gathered = slabs.groupBy(*pair).agg(F.flatten(F.collect_list("segments")).alias("segments"))
-    rings = linked_rings(F.col("segments")).alias("rings")
     at_once = _swept(pairs.where(fits), pair, regions)
-    pieces = (each.select(*pair, rings) for each in (at_once, gathered))
-    drawn = F.explode(F.when(F.size("rings") > 0, F.array("rings"))).alias("shape")
-    return union_all(pieces).select(*pair, drawn)
+    return union_all(_drawn(each, pair) for each in (at_once, _gathered(slabs, pair)))
 
 
-def _dealt_into_slabs(pairs: DataFrame, pair: Sequence[str], slab_edges: int) -> DataFrame:
-    """Each pair as several rows, whose windows lie one above the other.
+def _gathered(slabs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``segments`` of all slabs of a piece. No group is larger than the piece it becomes."""
+    return slabs.groupBy(*keys).agg(F.flatten(F.collect_list("segments")).alias("segments"))
 
-    Slabs are no lower than the mean edge is tall, so on average an edge goes to two at most. Their
-    height is a power of two, by which heights divide exactly. A slab owns its north side.
-    """
-    south, north, height = F.col("window.min_y"), F.col("window.max_y"), F.col("height")
+
+def _drawn(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``shape`` of the pieces whose ``segments`` enclose anything."""
+    linked = pieces.select(*keys, linked_rings(F.col("segments")).alias("rings"))
+    return linked.selectExpr(*keys, "explode(IF(size(rings) > 0, array(rings), NULL)) AS shape")
+
+
+def _dealt_into_slabs(pairs: DataFrame, pair: Sequence[str], slab_edges: int) -> DataFrame:
+    """Each pair as several rows, whose windows lie one above the other."""
     ends = "'x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2"
     tagged = [
-        F.expr(f"transform({side}, e -> named_struct('is_own', {side == 'own'}, {ends}))")
-        for side in ("own", "border")
+        F.expr(f"transform({side}, e -> named_struct({ends}, 'region', bigint({region})))")
+        for side, region in (("own", "NULL"), ("border", "0"))
     ]
-    rises = F.transform("edges", lambda edge: F.abs(edge["y2"] - edge["y1"]))
-    needed = F.greatest((north - south) * slab_edges, planar.array_sum(rises)) / F.size("edges")
+    rises = planar.array_sum(F.transform("edges", lambda edge: F.abs(edge["y2"] - edge["y1"])))
+    height = _slab_height(F.size("edges"), rises, slab_edges)
+    measured = pairs.withColumn("edges", F.concat(*tagged)).withColumn("height", height)
+    return _slabs(measured.select(*pair, "window", "height", F.inline("edges")), pair)
+
+
+def _slab_height(n_edges: Column, rises: Column, slab_edges: int) -> Column:
+    """How high the slabs of a ``window`` are: a power of two, by which heights divide exactly.
+
+    They are no lower than the mean edge is tall, so on average an edge goes to two at most.
+    """
+    needed = F.greatest(F.expr("window.max_y - window.min_y") * slab_edges, rises) / n_edges
+    return F.pow(2.0, F.ceil(F.log2(needed)))
+
+
+def _slabs(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gather edges into slabs of their ``height``. A slab owns its north side.
+
+    Edges without a ``region`` become its ``own``, and the others its ``border``.
+    """
+    south, north, height = F.col("window.min_y"), F.col("window.max_y"), F.col("height")
     reach = F.greatest(F.least("y1", "y2"), south), F.least(F.greatest("y1", "y2"), north)
-    edge, slab = F.struct("x1", "y1", "x2", "y2"), F.col("slab")
+    ends, slab = ("x1", "y1", "x2", "y2"), F.col("slab")
     window = F.col("window").withField("min_y", F.greatest(south, (slab - 1) * height))
     return (
-        pairs.withColumn("edges", F.concat(*tagged))
-        .withColumn("height", F.pow(2.0, F.ceil(F.log2(needed))))
-        .select(*pair, "window", "height", F.inline("edges"))
-        .withColumn("slab", F.explode(F.sequence(*(F.ceil(end / height) for end in reach))))
-        .repartition(tasks_for(pairs.sparkSession, 0), *pair, "slab")
-        .groupBy(*pair, "slab", "window", "height")
+        edges.withColumn("slab", F.explode(F.sequence(*(F.ceil(end / height) for end in reach))))
+        .repartition(tasks_for(edges.sparkSession, 0), *keys, "slab")
+        .groupBy(*keys, "slab", "window", "height")
         .agg(
-            F.collect_list(F.when(F.col("is_own"), edge)).alias("own"),
-            F.collect_list(F.when(~F.col("is_own"), edge)).alias("border"),
+            F.collect_list(F.when(F.isnull("region"), F.struct(*ends))).alias("own"),
+            F.collect_list(F.when(~F.isnull("region"), F.struct(*ends, "region"))).alias("border"),
         )
         .withColumn("window", window.withField("max_y", F.least(north, slab * height)))
     )

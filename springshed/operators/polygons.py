@@ -86,9 +86,11 @@ class PolygonIndex:
 
         The rows must have no column named like one of ``cells``.
         """
-        x, y = F.col(point)["x"], F.col(point)["y"]
-        found = self.at_cells(with_cell(rows, x, y, self.size)).where(self._covers(x, y))
-        return found.drop(*CELL, "box", "edges", "odd")
+        return self._join_where(rows, point, self._covers)
+
+    def join_enclosing(self, rows: DataFrame, point: str) -> DataFrame:
+        """Like :meth:`join`, but a point on a ring falls to one side, as for :meth:`encloses`."""
+        return self._join_where(rows, point, self._is_odd)
 
     def with_own_cell(self, rows: DataFrame, point: str) -> DataFrame:
         """For rows that have a shape's keys, add its ``cell`` at their point, or null."""
@@ -151,11 +153,7 @@ class PolygonIndex:
 
     def covered_cells(self) -> DataFrame:
         """Like :meth:`covered_blocks`, with every block spelled out as its cells."""
-        cells = self.covered_blocks()
-        for name in CELL:
-            each = f"explode(sequence({name}, {name} + shiftleft(1L, level) - 1))"
-            cells = cells.withColumn(name, F.expr(each))
-        return cells.drop("level")
+        return as_cells(self.covered_blocks())
 
     def covers(self, row: Column, x: Column, y: Column) -> Column:
         """Whether a location lies in the cell and the shape of an index row, given as a struct."""
@@ -182,6 +180,13 @@ class PolygonIndex:
     def _levels(self) -> range:
         return range(0, self._extent.top + 1, self.level_step)
 
+    def _join_where(
+        self, rows: DataFrame, point: str, test: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        x, y = F.col(point)["x"], F.col(point)["y"]
+        found = self.at_cells(with_cell(rows, x, y, self.size)).where(test(x, y))
+        return found.drop(*CELL, "box", "edges", "odd")
+
     def _blocks(self) -> DataFrame:
         return self.cells.selectExpr("*", *_block_numbers()).drop(*CELL)
 
@@ -192,7 +197,7 @@ class PolygonIndex:
         inside = (F.size(edges) == 0) | self._is_odd(x, y, field)
         return planar.box_holds(field("box"), x, y) & (inside | on_ring)
 
-    def _is_odd(self, x: Column, y: Column, field: Callable[[str], Column]) -> Column:
+    def _is_odd(self, x: Column, y: Column, field: Callable[[str], Column] = F.col) -> Column:
         """Count the edges east of a location in the cell of an index row.
 
         The cell's own are tested directly. For the others ``odd`` gives the count on the south
@@ -211,6 +216,14 @@ class PolygonIndex:
         return field("odd") != planar.odd_count(field("edges"), flips)
 
 
+def as_cells(blocks: DataFrame) -> DataFrame:
+    """Each row of an index once for every cell of its block."""
+    for name in CELL:
+        each = f"explode(sequence({name}, {name} + shiftleft(1L, level) - 1))"
+        blocks = blocks.withColumn(name, F.expr(each))
+    return blocks.drop("level")
+
+
 def _quadtree_leaves(shapes: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
     """The cells on each outline, and the largest blocks without edges that lie beside them.
 

@@ -8,7 +8,7 @@ the same location get the same number. Locations are ``(y, x)``, which is the or
 import sys
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from heapq import heappop, heappush
 from itertools import accumulate, chain, pairwise
@@ -25,11 +25,34 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Tasks carry this code with them, so executors do not have to have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The bits of a label, which says what covers the ground between two neighbouring edges.
-_SHAPE, _REGION, _BOTH = 1, 2, 3
+# A label says what covers the ground between two neighbouring edges. This bit stands for the shape,
+# and each higher one for a region.
+_SHAPE = 1
 
 _ENDS = ("x1", "y1", "x2", "y2")
 _CUTS = ("cut1", "cut2")
+_SEGMENT = pa.struct(dict.fromkeys(_ENDS, pa.float64()) | dict.fromkeys(_CUTS, pa.int8()))
+_SEGMENTS = pa.list_(_SEGMENT)
+
+Rule = Callable[[int], bool]
+
+
+def in_any_region(label: int) -> bool:
+    return label & _SHAPE == _SHAPE and label != _SHAPE
+
+
+def in_no_region(label: int) -> bool:
+    return label == _SHAPE
+
+
+class Region(NamedTuple):
+    """What a slab knows of a region: at least those of its ``edges`` that meet the window.
+
+    ``beyond`` says whether an odd number of the others cross the south side's line further east.
+    """
+
+    edges: Sequence[tuple]
+    beyond: bool
 
 
 class Segment(NamedTuple):
@@ -51,19 +74,49 @@ def shared_boundary(own: Column, border: Column, window: Column, beyond: Column)
     """The segments, within a box, around the ground that both a shape and a region cover.
 
     ``own`` are the shape's edges at the heights of the ``window``, all between its west and east
-    sides. ``border`` has at least those of the region that meet the window, and ``beyond`` says
-    whether an odd number of its other edges cross the line of the south side further east.
+    sides. ``border`` and ``beyond`` describe the :class:`Region`.
     """
-    kind = pa.struct(dict.fromkeys(_ENDS, pa.float64()) | dict.fromkeys(_CUTS, pa.int8()))
 
     def sweep_batch(
         own: pa.Array, border: pa.Array, window: pa.Array, beyond: pa.Array
     ) -> pa.Array:
-        sides = _fields(window, ("min_x", "min_y", "max_y"))
-        slabs = zip(_lists(own, _ENDS), _lists(border, _ENDS), sides, beyond.to_pylist())
-        return pa.array([list(sweep_slab(*slab)) for slab in slabs], pa.list_(kind))
+        regions = ([region] for region in regions_of(border, beyond))
+        return _sweep_slabs(own, regions, window, in_any_region)
+
+    return F.arrow_udf(sweep_batch, from_arrow_type(_SEGMENTS))(own, border, window, beyond)
 
-    return F.arrow_udf(sweep_batch, from_arrow_type(pa.list_(kind)))(own, border, window, beyond)
+
+def bare_boundary(own: Column, border: Column, window: Column, beyond: Column) -> Column:
+    """Like :func:`shared_boundary`, around the ground of a shape that lies outside all regions.
+
+    Each edge of the ``border`` names its ``region``. ``beyond`` lists a region an odd number of
+    times to say what :class:`Region` says by that name.
+    """
+
+    def by_region(edges: list[tuple], beyond: list[int]) -> list[Region]:
+        listed, found = Counter(beyond), {region: [] for region in beyond}
+        for *ends, region in edges:
+            found.setdefault(region, []).append(ends)
+        return [Region(own, listed[region] % 2 == 1) for region, own in found.items()]
+
+    def sweep_batch(
+        own: pa.Array, border: pa.Array, window: pa.Array, beyond: pa.Array
+    ) -> pa.Array:
+        regions = map(by_region, _lists(border, (*_ENDS, "region")), beyond.to_pylist())
+        return _sweep_slabs(own, regions, window, in_no_region)
+
+    return F.arrow_udf(sweep_batch, from_arrow_type(_SEGMENTS))(own, border, window, beyond)
+
+
+def regions_of(edges: pa.ListArray, beyond: pa.BooleanArray) -> Iterator[Region]:
+    return map(Region, _lists(edges, _ENDS), beyond.to_pylist())
+
+
+def _sweep_slabs(
+    own: pa.ListArray, regions: Iterable[list[Region]], windows: pa.StructArray, keeps: Rule
+) -> pa.Array:
+    slabs = zip(_lists(own, _ENDS), regions, _fields(windows, ("min_x", "min_y", "max_y")))
+    return pa.array([list(sweep_slab(*slab, keeps)) for slab in slabs], _SEGMENTS)
 
 
 def linked_rings(segments: Column) -> Column:
@@ -111,8 +164,8 @@ class _Edge:
 class _Sweep:
     """The edges on the sweep line from west to east, and the labels before, between and after."""
 
-    def __init__(self, edges: Iterable[_Edge], west: int, south: int, beyond: bool):
-        self.west, self.line, self.beginning = west, [], {}
+    def __init__(self, edges: Iterable[_Edge], west: int, south: int, beyond: int, keeps: Rule):
+        self.west, self.keeps, self.line, self.beginning = west, keeps, [], {}
         for edge in edges:
             self.beginning.setdefault(edge.top, [])
             if edge.y > south:
@@ -122,13 +175,18 @@ class _Sweep:
                 self.line.append(edge)
         self.line.sort(key=lambda edge: (edge.since, edge))
         bits = (edge.bit for edge in reversed(self.line))
-        self.labels = list(accumulate(bits, xor, initial=_REGION * beyond))[::-1]
+        self.labels = list(accumulate(bits, xor, initial=beyond))[::-1]
         self.events = sorted(self.beginning)
         # Counted up for covered ground to the west and down for the east, so that seams cancel.
         self.boundary = Counter()
         for place in range(len(self.line)):
             self._watch(place)
 
+    def close_south(self) -> None:
+        """Count the sweep line itself as boundary where the ground above it is kept."""
+        for (western, eastern), label in zip(pairwise(self.line), self.labels[1:]):
+            self.boundary[western.since, eastern.since, False] += self.keeps(label)
+
     def run_to(self, north: int) -> None:
         while self.events and self.events[0][0] <= north:
             self._pass(heappop(self.events))
@@ -147,18 +205,18 @@ class _Sweep:
             last += 1
         leaving.sort()
         between = list(accumulate((edge.bit for edge in leaving), xor, initial=labels[first]))
-        is_loose_end, end = between[-1] != labels[last], first + len(leaving)
+        loose_ends, end = between[-1] ^ labels[last], first + len(leaving)
         line[first:last], labels[first : last + 1] = leaving, between
-        if is_loose_end:
-            # The region's outline goes on outside the window, so only labels further out change.
+        if loose_ends:
+            # A region's outline goes on outside the window, so only labels further out change.
             outer = slice(end + 1, None) if x > self.west else slice(end + 1)
-            labels[outer] = [label ^ _REGION for label in labels[outer]]
+            labels[outer] = [label ^ loose_ends for label in labels[outer]]
         self._watch(first)
         self._watch(end)
 
     def _note(self, place: int, until: tuple, is_cut: bool) -> None:
         edge = self.line[place]
-        if side := (self.labels[place] == _BOTH) - (self.labels[place + 1] == _BOTH):
+        if side := self.keeps(self.labels[place]) - self.keeps(self.labels[place + 1]):
             self.boundary[edge.since, until, is_cut] += side
         edge.since = until
 
@@ -171,20 +229,32 @@ class _Sweep:
 
 
 def sweep_slab(
-    own: Sequence[tuple], border: Sequence[tuple], sides: tuple, beyond: bool
+    own: Sequence[tuple],
+    regions: Sequence[Region],
+    sides: tuple,
+    keeps: Rule = in_any_region,
+    closed: bool = False,
 ) -> Iterator[Segment]:
-    """One row of :func:`shared_boundary`. ``sides`` are the window's west, south and north."""
-    ratios = {value: value.as_integer_ratio() for value in {*chain(sides, *own, *border)}}
+    """The boundary of the ground whose label the rule ``keeps``, within one window.
+
+    ``sides`` are the window's west, south and north. A boundary along the south side is left to the
+    slab below, unless this one is to be ``closed`` there.
+    """
+    outlines = [own, *(region.edges for region in regions)]
+    ratios = {value: value.as_integer_ratio() for value in {*chain(sides, *chain(*outlines))}}
     scale = max(below for _, below in ratios.values())
     exact = {value: above * (scale // below) for value, (above, below) in ratios.items()}
     west, south, north = (exact[side] for side in sides)
     edges = []
-    for bit, given in ((_SHAPE, own), (_REGION, border)):
+    for number, given in enumerate(outlines):
         for x1, y1, x2, y2 in given:
             bottom, top = sorted([(exact[y1], exact[x1]), (exact[y2], exact[x2])])
             if bottom != top and top[0] > south:
-                edges.append(_Edge(bottom, top, bit))
-    sweep = _Sweep(edges, west, south, beyond)
+                edges.append(_Edge(bottom, top, _SHAPE << number))
+    beyond = sum(region.beyond << number for number, region in enumerate(regions, start=1))
+    sweep = _Sweep(edges, west, south, beyond, keeps)
+    if closed:
+        sweep.close_south()
     sweep.run_to(north)
     for ((y1, x1), (y2, x2), is_cut), side in sweep.boundary.items():
         ends = (float(x1 / scale), float(y1 / scale)), (float(x2 / scale), float(y2 / scale))

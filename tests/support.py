@@ -21,9 +21,13 @@ ASSIGNED_IDS = {
 }
 
 # How far floats may differ. The SQL for geodesics uses other series than the job, and where a line
-# grazes a ring, the last bits of its projected ends move the crossing by micrometres.
+# grazes a ring, the last bits of its projected ends move the crossing by micrometres. The last bits
+# of a crossing, times the length of an edge, are square millimetres.
 TOLERANCE = 1e-7
-TOLERANCES = {"geodesic_move_lines": 1e-5, "move_basin_crossings": 1e-5}
+TOLERANCES = dict.fromkeys(
+    ("geodesic_move_lines", "move_basin_crossings", "land_footprints", "land_outside_management"),
+    1e-5,
+)
 
 
 def data_folder(name: str) -> str:

@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 from fractions import Fraction
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -28,15 +28,21 @@ def plain(shape) -> list:
     return [[(vertex["x"], vertex["y"]) for vertex in ring] for ring in shape]
 
 
-def true_measures(shape: list, region: list) -> tuple | None:
-    """Area, perimeter and centroid of what both cover, from every edge cut by every other.
+def true_measures(shape: list, *regions: list, outside: bool = False) -> tuple | None:
+    """Area, perimeter and centroid of the shape's ground inside any region, or outside all.
 
-    A part of an edge is boundary if both cover the ground just beside it on one side only.
+    Every edge is cut by every other. A part is boundary if such ground lies on one side of it only.
     """
-    if lie_apart(shape, region):
+    regions = [region for region in regions if not lie_apart(shape, region)]
+    if not regions and not outside:
         return None
+
+    def is_kept(x, y):
+        in_any = np.any([covers(region, x, y) for region in regions], axis=0)
+        return covers(shape, x, y) & (in_any != outside)
+
     origin, far = vertices(shape).min(axis=0), vertices(shape).max(axis=0)
-    ends = np.array(edges(shape) + edges(region), float).reshape(-1, 2, 2)
+    ends = np.array(edges(chain(shape, *regions)), float).reshape(-1, 2, 2)
     is_near = (ends.min(axis=1) <= far).all(axis=1) & (ends.max(axis=1) >= origin).all(axis=1)
     starts, stops = ((ends[is_near] - origin) @ [1, 1j]).T
     starts, steps = starts[starts != stops], (stops - starts)[starts != stops]
@@ -45,13 +51,16 @@ def true_measures(shape: list, region: list) -> tuple | None:
         with np.errstate(all="ignore"):
             turn = (np.conj(step) * steps).imag
             own, other = ((np.conj(starts - start) * each).imag / turn for each in (steps, step))
-        cuts = own[(own > 0) & (own < 1) & (other >= 0) & (other <= 1)]
+        corners = np.conj(step) * (starts - start)
+        on_line = corners[corners.imag == 0].real / (np.conj(step) * step).real
+        cuts = np.append(own[(other >= 0) & (other <= 1)], on_line)
+        cuts = cuts[(cuts > 0) & (cuts < 1)]
         for a, b in pairwise(start + step * np.unique([0, 1, *cuts])):
             parts[frozenset(np.round([a + np.pi * (1 + 1j), b + np.pi * (1 + 1j)], 7))] = a, b
-    a, b = np.array(list(parts.values())).reshape(-1, 2).T
+    a, b = np.array([ends for key, ends in parts.items() if len(key) == 2]).reshape(-1, 2).T
     middles, leftward = (a + b) / 2 + origin @ [1, 1j], 1e-7j * (b - a) / abs(b - a)
     beside = middles + leftward, middles - leftward
-    left, right = (covers(shape, p.real, p.imag) & covers(region, p.real, p.imag) for p in beside)
+    left, right = (is_kept(places.real, places.imag) for places in beside)
     areas = (np.conj(a) * b).imag / 2 * (left.astype(int) - right)
     if not (left != right).any():
         return None
@@ -139,7 +148,8 @@ def test_the_sweep_compares_near_linearly(outline, monkeypatch):
     monkeypatch.setattr(sweep._Edge, "east_of", counting)
     for count in (2001, 16_001):
         comparisons.append(0)
-        assert list(sweep.sweep_slab(edges([outline(count)]), [], (-1e4, -1e4, 1e4), True))
+        own, sides = edges([outline(count)]), (-1e4, -1e4, 1e4)
+        assert list(sweep.sweep_slab(own, [], sides, sweep.in_no_region))
     assert comparisons[1] < 11 * comparisons[0]
 
 
