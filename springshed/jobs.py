@@ -11,7 +11,7 @@ from springshed.plans.audit import diagnostics, moves, paths, searches
 from springshed.plans.coordinates import conversion, cross_checks, station_quality
 from springshed.plans.fieldwork import depth_model, planning, use_model
 from springshed.plans.integrity import checks
-from springshed.plans.land import migration, outlines
+from springshed.plans.land import coverage, migration, outlines
 from springshed.plans.layers import (
     all_layers,
     archive,
@@ -57,6 +57,7 @@ JOBS: dict[str, Job] = {
         well_permits.well_permits_refresh,
         comparison.refresh_point_losses,
         guarded.guarded_layer_publish,
+        archive.layer_release_history,
         directory.well_tag_directory,
         export.map_layers_export,
         diagnostics.well_permit_diagnostics,
@@ -105,6 +106,8 @@ JOBS: dict[str, Job] = {
         outlines.stations_in_land_projects,
         outlines.land_project_overlaps,
         outlines.land_basin_overlay,
+        coverage.land_footprints,
+        coverage.land_outside_management,
         catalog.lineage_catalog_load,
         catalog.lineage_catalog_reports,
         reports.lineage_mapping,

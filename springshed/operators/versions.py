@@ -9,6 +9,9 @@ equal. Besides the record's own columns it has these:
 - ``changes``: ``field``, ``old_value`` and ``new_value`` of what differs from the version before.
 - ``copies``: how many equal rows the record has. A change in that number starts a version too.
 - ``is_latest``: whether the record has no later version.
+
+Where a record takes several differing rows, each distinct row is followed as a record of its own,
+and :func:`row_set_versions` tells from those when the record as a whole changed.
 """
 
 from collections.abc import Sequence
@@ -19,13 +22,14 @@ from pyspark.sql import functions as F
 from springshed.errors import SchemaError
 from springshed.functions.cleansing import first_match
 from springshed.operators.integrity import broken_keys, require_none
-from springshed.operators.joins import union_all
+from springshed.operators.joins import join_null_safe, union_all
 from springshed.sources.scratch import materialize
 
 RELEASE = "release"
 VERSION_COLUMNS = (
     "version_no", "valid_from", "valid_to", "ended_by", "changes", "copies", "is_latest"
 )
+_SPAN = VERSION_COLUMNS[:4]
 
 
 def extend_versions(
@@ -73,6 +77,68 @@ def change_log(versions: DataFrame, key: Sequence[str]) -> DataFrame:
     return versions.select(*key, F.col("valid_from").alias(RELEASE), F.inline("changes"))
 
 
+def row_set_versions(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The versions of records that take several rows, from the versions of their distinct ``rows``.
+
+    A version lasts while the record has the same rows, each equally often. It has a number and a
+    validity as above, its ``row_count``, and the sorted ``changed_fields`` that the ``changes`` of
+    :func:`row_set_changes` name; they are null for the first version.
+
+    No step gathers a record's rows, so one record may hold much of the table.
+    """
+    in_order = Window.partitionBy(*key).orderBy(RELEASE)
+    rows_after = F.lead("row_count").over(in_order)
+    endings = {"update": rows_after > 0, "delete": rows_after == 0}
+    versions = (
+        _turning_points(rows, key)
+        .withColumns({"valid_to": F.lead(RELEASE).over(in_order), "ended_by": first_match(endings)})
+        .where("row_count > 0")
+        .withColumns({"version_no": F.row_number().over(in_order), "valid_from": F.col(RELEASE)})
+    )
+    named = changes.groupBy(*key, RELEASE).agg(F.sort_array(F.collect_set("field")).alias("_named"))
+    fields = F.when(F.col("version_no") > 1, F.coalesce("_named", F.array()))
+    described = join_null_safe(versions, named.hint("merge"), [*key, RELEASE], "left")
+    return described.select(*key, *_SPAN, "row_count", fields.alias("changed_fields"))
+
+
+def row_set_changes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """How the values in each version of a record with several rows differ from the one before.
+
+    Beside the key, a row has the version's first ``release``, a ``field``, a ``value`` as text and
+    how many rows with that value the record has ``gained``, which is negative for a loss.
+    """
+    fields = [name for name in rows.columns if name not in (*key, *VERSION_COLUMNS)]
+    values = F.array(*(F.col(name).cast("string") for name in fields)).cast("array<string>")
+    by_field = F.map_from_arrays(F.lit(fields).cast("array<string>"), values)
+    # What a record lost by vanishing is set against what it has when it returns.
+    in_order = Window.partitionBy(*key).orderBy(RELEASE)
+    shown_in = F.when(F.col("row_count") > 0, F.col(RELEASE))
+    shown_in = shown_in.otherwise(F.lead(RELEASE).over(in_order))
+    later = F.when(F.row_number().over(in_order) > 1, shown_in).alias("_shown_in")
+    points = _turning_points(rows, key).select(*key, RELEASE, later).dropna(subset="_shown_in")
+    return (
+        join_null_safe(_arrivals(rows), points.hint("merge"), [*key, RELEASE])
+        .select(*key, "_shown_in", "copies", F.explode(by_field).alias("field", "value"))
+        .groupBy(*key, F.col("_shown_in").alias(RELEASE), "field", "value")
+        .agg(F.sum("copies").alias("gained"))
+        .where("gained != 0")
+    )
+
+
+def _arrivals(rows: DataFrame) -> DataFrame:
+    """Each row with the ``copies`` that a ``release`` brought or, if negative, took away."""
+    both = f"stack(2, valid_from, copies, valid_to, -copies) AS ({RELEASE}, _copies)"
+    moves = rows.selectExpr("*", both).dropna(subset=RELEASE)
+    return moves.drop(*VERSION_COLUMNS).withColumnRenamed("_copies", "copies")
+
+
+def _turning_points(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``release`` that changed any row of a record, and its ``row_count`` from then on."""
+    net = _arrivals(rows).groupBy(*key, RELEASE).agg(F.sum("copies").alias("row_count"))
+    so_far = Window.partitionBy(*key).orderBy(RELEASE)
+    return net.withColumn("row_count", F.sum("row_count").over(so_far))
+
+
 def _runs(
     rows: DataFrame, record: Sequence[str], key: Sequence[str], releases: Sequence[int]
 ) -> DataFrame:
@@ -83,7 +149,8 @@ def _runs(
     numbers = F.lit(list(releases))
     held = held.where("copies > 0").withColumn(RELEASE, F.get(numbers, "_place"))
     problem = f"rows of one release agree in {', '.join(key)} but not in all columns"
-    require_none(broken_keys(held, [*key, RELEASE], primary=False), problem)
+    if len(key) < len(record):
+        require_none(broken_keys(held, [*key, RELEASE], primary=False), problem)
 
     turns = "filter(sequence(0, size(_counts)), n -> NOT get(_counts, n) <=> get(_counts, n - 1))"
     runs = states.selectExpr("*", f"{turns} AS _turns").selectExpr(

@@ -6,10 +6,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from springshed.errors import DataError
+from springshed.errors import DataError, SchemaError
 from springshed.operators.joins import union_all
-from springshed.operators.versions import RELEASE, as_of, change_log, extend_versions
-from springshed.sources.store import Store
+from springshed.operators.versions import (
+    RELEASE,
+    as_of,
+    change_log,
+    extend_versions,
+    row_set_changes,
+    row_set_versions,
+)
+from springshed.session import empty_table, map_concurrently
+from springshed.sources.reader import SourceLike, open_source
+from springshed.sources.store import Release, Store, folder_name
+
+_PAST_VERSIONS = """
+    layer string, record_id bigint, version_no int, valid_from int, valid_to int,
+    ended_by string, row_count bigint, changed_fields array<string>
+"""
 
 
 @dataclass(frozen=True)
@@ -41,7 +55,7 @@ class Archive:
 
     def as_of(self, release: int) -> DataFrame:
         """The layer's rows as they were in a release."""
-        return as_of(self.versions(), release)
+        return as_of(self._rows(), release)
 
     def add(self, rows: DataFrame, releases: Sequence[int]) -> None:
         """Add the listed releases, whose rows have a column ``release``, all or nothing.
@@ -53,11 +67,14 @@ class Archive:
             return
         if known and new[0] < known[-1]:
             raise DataError(f"release {new[0]} comes too late: {self.dataset} has {known[-1]}")
-        earlier = self.versions() if known else None
+        kept_as = [type(self).__name__, *sorted(self.key)]
+        if known and (before := self.store.require(self.dataset).noted("kept_as")) != kept_as:
+            raise SchemaError(f"{self.dataset} is kept as {before}, not as {kept_as}")
+        earlier = self._rows() if known else None
         with self.store.publish(self.dataset) as release:
-            versions = extend_versions(earlier, rows.where(F.col(RELEASE).isin(new)), self.key, new)
-            release.write("changes", change_log(release.write("versions", versions), self.key))
+            self._write(release, earlier, rows.where(F.col(RELEASE).isin(new)), new)
             release.note("releases", known + new)
+            release.note("kept_as", kept_as)
 
     def catch_up(self, dataset: str | None = None, ignore: Sequence[str] = ("objectid",)) -> None:
         """Add the releases of the layer that the store has published since the last time.
@@ -71,6 +88,34 @@ class Archive:
         if tables:
             self.add(union_all(tables).drop(*ignore), [own.number for own in new])
 
+    def _rows(self) -> DataFrame:
+        return self.versions()
+
+    def _write(
+        self, release: Release, earlier: DataFrame | None, rows: DataFrame, new: Sequence[int]
+    ) -> None:
+        versions = release.write("versions", extend_versions(earlier, rows, self.key, new))
+        release.write("changes", change_log(versions, self.key))
+
+
+class RowSetArchive(Archive):
+    """The history of a layer that repeats a record, such as a site once for each of its parties.
+
+    A row is stored once for as long as it lasts, whatever becomes of the record's other rows. The
+    ``versions`` say when each record changed, and the ``changes`` which values it gained and lost.
+    """
+
+    def _rows(self) -> DataFrame:
+        return self.store.read(self.dataset, "rows")
+
+    def _write(
+        self, release: Release, earlier: DataFrame | None, rows: DataFrame, new: Sequence[int]
+    ) -> None:
+        whole_row = rows.drop(RELEASE).columns
+        rows = release.write("rows", extend_versions(earlier, rows, whole_row, new))
+        changes = release.write("changes", row_set_changes(rows, self.key))
+        release.write("versions", row_set_versions(rows, changes, self.key))
+
 
 def archive_layer(
     spark: SparkSession,
@@ -80,12 +125,43 @@ def archive_layer(
     key: Sequence[str],
     dataset: str | None = None,
     ignore: Sequence[str] = ("objectid",),
+    several_rows: bool = False,
 ) -> DataFrame:
     """Add a published layer's new releases to its history, and return the log of all changes.
 
     The ``key`` columns identify a record, and those to ``ignore`` are left out. Name the
-    ``dataset`` if the layer is published under another's name, as a subset is.
+    ``dataset`` if the layer is published under another's name, as a subset is. Records that have
+    differing rows in one release are refused, unless ``several_rows`` allows them.
     """
-    archive = Archive(Store(spark, target), layer, key)
+    archive = (RowSetArchive if several_rows else Archive)(Store(spark, target), layer, key)
     archive.catch_up(dataset, ignore)
     return archive.changes()
+
+
+def layer_release_history(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
+    """Archive the past releases of each point layer, and list the versions of all its records.
+
+    Points are compared exactly, so that any release can be read back as it was. Rows without a
+    record id count as one record. Releases that the target's archives hold are not added again.
+    """
+    source, store = open_source(spark, source), Store(spark, target)
+    source.check(["layer_releases"])
+    rows = source.table("layer_releases").dropna(subset=["layer", "release_no"])
+    numbers = dict(rows.groupBy("layer").agg(F.collect_set("release_no")).collect())
+
+    def versions_of(layer: str) -> DataFrame:
+        own = rows.where(F.col("layer") == layer).withColumnRenamed("release_no", RELEASE)
+        archive = past_releases(store, layer)
+        archive.add(own.drop("layer", "objectid"), numbers[layer])
+        return archive.versions().withColumn("layer", F.lit(layer))
+
+    archived = map_concurrently(spark, versions_of, numbers)
+    versions = union_all([empty_table(spark, _PAST_VERSIONS), *archived])
+    return versions.withColumn("changed_fields", F.array_join("changed_fields", ","))
+
+
+def past_releases(store: Store, layer: str) -> RowSetArchive:
+    """The archive in which :func:`layer_release_history` keeps a layer."""
+    return RowSetArchive(store, f"past_{folder_name(layer)}", ["record_id"])

@@ -1,8 +1,6 @@
 """Replaying the past releases of each layer through the guard against lost points."""
 
-import re
 from contextlib import suppress
-from hashlib import sha256
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +16,7 @@ from springshed.plans.layers.publishing import PointGuard, layer_figures, read_l
 from springshed.session import map_concurrently, small_table
 from springshed.sources.reader import SourceLike, open_source
 from springshed.sources.scratch import materialize
-from springshed.sources.store import Release, Store
+from springshed.sources.store import Release, Store, folder_name
 
 POINTS = Layer("points", {"shape": POINT, "source_objectid": LongType(), "record_id": LongType()})
 
@@ -59,9 +57,7 @@ def guarded_layer_publish(
 
 
 def dataset_of(layer: str) -> str:
-    """A folder name for a layer. Its own name comes from the data, and may be anything."""
-    readable = re.sub("[^a-z0-9_]", "", layer)[:40]
-    return f"guarded_{readable}_{sha256(layer.encode()).hexdigest()[:16]}"
+    return f"guarded_{folder_name(layer)}"
 
 
 def _offer(guard: PointGuard, rows: DataFrame, number: int) -> dict:

@@ -12,6 +12,7 @@ that is held back gets its marker in ``_held`` instead, where no reader looks.
 
 import json
 import logging
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -35,6 +36,11 @@ HELD_MARKERS = "_held"
 BATCH_RUN = "batch-"
 
 
+def folder_name(text: str) -> str:
+    """A name for a dataset, from text that comes from the data and so may be anything."""
+    return f"{re.sub('[^a-z0-9_]', '', text)[:40]}_{sha256(text.encode()).hexdigest()[:16]}"
+
+
 @dataclass(frozen=True)
 class Release:
     """One version of a dataset: a folder of tables, named ``<number>-<run id>-<random>``."""

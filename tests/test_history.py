@@ -1,12 +1,13 @@
 """Archives of releases against versions that are followed release by release in plain Python."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from springshed.cli import main
 from springshed.errors import DataError, SchemaError
-from springshed.plans.layers.archive import Archive
+from springshed.plans.layers.archive import Archive, RowSetArchive
 from springshed.sources.store import Store
 from tests.support import frame, tuples
 
@@ -70,3 +71,49 @@ def test_a_published_layer_is_archived_without_its_row_ids(spark, target):
     archive.catch_up()
     assert tuples(archive.changes()) == [("A", 3, "shape", "{1.0}", "{2.5}")]
     assert len(store.releases(archive.dataset)) == 1
+
+
+def expected_row_sets(rows: list[tuple], releases: list[int]) -> tuple[set, set]:
+    """The versions and the changes of records that are whole bags of rows."""
+    versions, changes = set(), set()
+    for record in {row[1] for row in rows}:
+        own, before, last = [], Counter(), None
+        for release in releases:
+            held = Counter(row[2:] for row in rows if row[:2] == (release, record))
+            if held != before and before:
+                own[-1][3:5] = release, "update" if held else "delete"
+            if held != before and held:
+                as_text = ((a and str(a), b) for a, b in held.elements())
+                values = Counter(pair for row in as_text for pair in zip("ab", row))
+                gains = {pair: values[pair] - last[pair] for pair in values + last} if last else {}
+                found = {(record, release, *pair, gain) for pair, gain in gains.items() if gain}
+                named = ",".join(sorted({change[2] for change in found})) if last else None
+                own.append([record, len(own) + 1, release, None, None, held.total(), named])
+                changes, last = changes | found, values
+            before = held
+        versions |= set(map(tuple, own))
+    return versions, changes
+
+
+def test_records_of_several_rows_are_versioned_as_a_whole(spark, target):
+    chance, releases = random.Random(5), [1, 2, 4, 5, 8]
+    bags = [[], [(1, "x"), (2, "y")], [(1, "y"), (2, "x")], [(1, "x"), (1, "x"), (None, "y")]]
+    rows = [
+        (release, record, *row)
+        for release in releases
+        for record in [None, *range(60)]
+        for row in chance.choice(bags)
+    ]
+    store, given = Store(spark, target), frame(spark, ROWS, rows)
+    archive = RowSetArchive(store, "things", ["id"])
+    for step in (releases[:2], releases, releases):
+        archive.add(given, step)
+    versions, changes = expected_row_sets(rows, releases)
+    columns = archive.versions().columns[:-1]
+    listed = archive.versions().selectExpr(*columns, "array_join(changed_fields, ',')")
+    assert Counter(tuples(listed)) == Counter(versions) and "" in {v[-1] for v in versions}
+    assert Counter(tuples(archive.changes())) == Counter(changes)
+    assert tuples(archive.as_of(6)) == tuples(given.where("release = 5").drop("release"))
+    for other in (Archive(store, "things", ["id"]), RowSetArchive(store, "things", ["a"])):
+        with pytest.raises(SchemaError, match="is kept as"):
+            other.add(given, [9])
