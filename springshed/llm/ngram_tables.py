@@ -17,15 +17,18 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from springshed.llm.arrays import changes, compressed_array, decompressed, mix
-from springshed.operators.joins import union_all
+from springshed.operators.joins import tasks_for, union_all
 
 # A shard is meant for the n-grams of this many tokens, and answers for as many at a time.
 SHARD_TOKENS = 2**20
 
+# A task gets at most this many blocks or shards, however few partitions the session asks for.
+GROUPS_PER_TASK = 16
+
 # The most rows that a block or a relay sends for one table.
 MAX_FAN_OUT = 4096
 
@@ -116,6 +119,15 @@ class NgramTable:
     layout: Layout
 
 
+def in_turns(rows: DataFrame, key: str, n_groups: float) -> GroupedData:
+    """Group rows by a ``key`` that counts from 0, and deal the groups to the tasks in turn.
+
+    The groups are few and large, so a hash would give some tasks several times their share.
+    """
+    n_tasks = max(tasks_for(rows.sparkSession, 0), ceil(n_groups / GROUPS_PER_TASK))
+    return rows.withColumn(key, F.col(key).cast("int")).repartitionById(n_tasks, key).groupBy(key)
+
+
 def map_rows(blocks: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """The rows that ``compute`` makes of each single row."""
 
@@ -134,7 +146,8 @@ def sum_shards(
 
     def of_shard(rows: pa.Table) -> pa.Table:
         keys, sums = _summed(layout.read_keys(rows), layout.read_values(rows))
-        return layout.rows(rows["shard"][:1], keys, finish(sums), np.array([0, len(keys)]))
+        shard = rows["shard"][:1].cast(pa.int64())
+        return layout.rows(shard, keys, finish(sums), np.array([0, len(keys)]))
 
     def passed_on(entries: DataFrame, hop: int) -> DataFrame:
         def of_relay(rows: pa.Table) -> pa.Table:
@@ -146,7 +159,7 @@ def sum_shards(
 
     for hop in range(len(layout.spans) - 1):
         entries = passed_on(entries, hop)
-    return entries.groupBy("shard").applyInArrow(of_shard, ENTRIES)
+    return in_turns(entries, "shard", layout.n_shards).applyInArrow(of_shard, ENTRIES)
 
 
 def look_up(
@@ -185,7 +198,8 @@ def look_up(
 
     n_copies = max(ceil(n_tokens / SHARD_TOKENS / layouts[0].n_shards), 1)
     answers = _answer(map_rows(blocks, ask, _REQUESTS), tables, n_copies, hop=0)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(gather, schema)
+    asking, answered = (in_turns(s, "block", n_tokens / SHARD_TOKENS) for s in (blocks, answers))
+    return asking.cogroup(answered).applyInArrow(gather, schema)
 
 
 def _answer(
@@ -193,8 +207,10 @@ def _answer(
 ) -> DataFrame:
     """A row of values for each request: from its shard on the last hop, else through a relay."""
     layouts = [table.layout for table in tables]
-    n_servers = n_copies * layouts[0].spans[hop]
-    server = F.expr(f"(shard * {n_servers} + copy) * {len(tables)} + table").alias("server")
+    span = layouts[0].spans[hop]
+    n_destinations, n_servers = ceil(layouts[0].n_shards / span), n_copies * span
+    server = F.expr(f"(table * {n_destinations} + shard) * {n_servers} + copy").alias("server")
+    n_groups = len(tables) * n_destinations * n_servers
 
     def layout_for(rows: pa.Table) -> Layout:
         return layouts[rows["table"][0].as_py() if len(rows) else 0]
@@ -219,7 +235,7 @@ def _answer(
         return rows.select(["block", "table", "shard"]).append_column("values", values)
 
     requests = requests.withColumn("copy", F.pmod(F.hash("block"), F.lit(n_servers)))
-    by_server = requests.select("*", server).groupBy("server")
+    by_server = in_turns(requests.select("*", server), "server", n_groups)
     if is_last := hop == len(layouts[0].spans) - 1:
         shards = union_all(
             table.rows.selectExpr("*", f"{number}L AS table") for number, table in enumerate(tables)
@@ -229,7 +245,7 @@ def _answer(
     else:
         known = _answer(by_server.applyInArrow(pass_on, _REQUESTS), tables, n_copies, hop + 1)
         known = known.withColumnRenamed("block", "server")
-    return by_server.cogroup(known.groupBy("server")).applyInArrow(reply, _ANSWERS)
+    return by_server.cogroup(in_turns(known, "server", n_groups)).applyInArrow(reply, _ANSWERS)
 
 
 def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

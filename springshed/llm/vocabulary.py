@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from springshed.llm.arrays import compressed_array, decompressed
+from springshed.llm.ngram_tables import in_turns
 from springshed.llm.tables import Workspace, growing, store_result
 from springshed.llm.text import TextBlock, block_slices
-from springshed.operators.ids import assign_ids, stamp_ids
+from springshed.operators.ids import assign_ids, stamp_ids, without_gaps
 
 # A block ends with the document that takes it to this many tokens.
 BLOCK_TOKENS = 2**20
@@ -69,8 +70,8 @@ class Vocabulary:
 class Corpus:
     """Encoded documents.
 
-    ``blocks`` has one row per ``block``, with arrays of its ``doc_ids``, their ``lengths`` and
-    whether to ``learn`` from them, and all their ``tokens`` compressed into one binary value.
+    ``blocks`` has one row per ``block``, counted from 0, with arrays of its ``doc_ids``, their
+    ``lengths`` and whether to ``learn`` from them, and all their ``tokens`` in one binary value.
     """
 
     blocks: DataFrame
@@ -92,7 +93,9 @@ def encode(
     documents = "doc_ids array<bigint>, learn array<boolean>, lengths array<bigint>, tokens binary"
     with Workspace() as workspace:
         schema = f"{documents}, words array<binary>, counts array<bigint>"
-        blocks = workspace.store(stamp_ids(rows.mapInArrow(_local_blocks, schema), "block"))
+        blocks = workspace.store(stamp_ids(rows.mapInArrow(_local_blocks, schema), "block", 0))
+        blocks = blocks.withColumn("block", without_gaps(blocks, "block", start=0))
+        n_tokens = blocks.select(F.explode("lengths")).agg(F.sum("col")).first()[0] or 0
         vocabulary = vocabulary or _count_words(blocks, workspace)
         uses = blocks.select("block", F.posexplode("words").alias("code", "word"))
         known = uses.join(growing(vocabulary.table), "word").select("block", "code", "token")
@@ -106,10 +109,10 @@ def encode(
             packed = compressed_array(tokens[codes], bounds)
             return block.drop_columns("tokens").append_column("tokens", packed)
 
-        paired = blocks.drop("words", "counts").groupBy("block").cogroup(known.groupBy("block"))
-        encoded = store_result(paired.applyInArrow(translate, f"block bigint, {documents}"))
-    n_tokens = encoded.select(F.explode("lengths")).agg(F.sum("col")).first()[0] or 0
-    return Corpus(encoded, vocabulary, n_tokens)
+        sides = blocks.drop("words", "counts"), known
+        coded, keys = (in_turns(side, "block", n_tokens / BLOCK_TOKENS) for side in sides)
+        encoded = coded.cogroup(keys).applyInArrow(translate, f"block int, {documents}")
+        return Corpus(store_result(encoded), vocabulary, n_tokens)
 
 
 def _count_words(blocks: DataFrame, workspace: Workspace) -> Vocabulary:

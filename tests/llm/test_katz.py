@@ -5,14 +5,16 @@ from collections import Counter, defaultdict
 from functools import cache
 from math import log10
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from springshed.llm import ngram_tables, queries, vocabulary
 from springshed.llm.katz import good_turing, load_katz, save_katz, score_katz, train_katz
 from springshed.llm.vocabulary import encode
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, spaced_words, very_long_text, with_clashes
-from tests.support import frame
+from tests.support import final_plan, frame
 
 START, END, UNKNOWN = "<s>", "</s>", "<unk>"
 
@@ -105,3 +107,17 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, small):
     held_out = [row for row in rows if row.held_out]
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     assert sum(row.base_score for row in held_out) < sum(row.score for row in held_out) < 0
+
+
+def test_blocks_are_numbered_without_gaps_and_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "GROUPS_PER_TASK", 2)
+    blocks = encode(documents(spark, skewed_texts(5, 200)).repartition(20)).blocks
+    assert sorted(row.block for row in blocks.select("block").collect()) == list(range(20))
+
+    def task_of(ours, theirs):
+        return pa.table({"task": [TaskContext.get().partitionId()] * len(theirs)})
+
+    ours, theirs = (ngram_tables.in_turns(blocks, "block", 20) for _ in range(2))
+    tasks = ours.cogroup(theirs).applyInArrow(task_of, "task bigint")
+    assert sorted(row.task for row in tasks.collect()) == sorted([*range(10)] * 2)
+    assert "hashpartitioning" not in final_plan(tasks)
