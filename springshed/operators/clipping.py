@@ -15,7 +15,7 @@ from springshed.functions import planar
 from springshed.operators.grid import CELL, edge_cells
 from springshed.operators.joins import join_skewed, tasks_for, union_all
 from springshed.operators.polygons import PolygonIndex, outlines
-from springshed.operators.sweep import bare_boundary, linked_rings, shared_boundary
+from springshed.operators.sweep import OWNER, bare_boundary, linked_rings, shared_boundary
 from springshed.sources.scratch import materialize
 
 # A pair with more edges than this is dealt into slabs of about this many.
@@ -57,7 +57,7 @@ def erase_shapes(
     no sliver is left between them. Their edges are gathered only slab by slab, however many of them
     lie in one shape. A shape of which nothing is left gives no row.
     """
-    own, region = _windowed(shapes, keys), F.xxhash64(*regions.keys).alias("region")
+    own, region = _windowed(shapes, keys), F.xxhash64(*regions.keys).alias(OWNER)
     near = regions.edges_near(own.drop("own"), "window").select(*keys, "window", region, "edge.*")
     sides = own.select(*keys, "window", F.inline("own")), near.distinct().drop("number")
     edges = materialize(union_all(sides, fill=True))
@@ -70,11 +70,11 @@ def erase_shapes(
     enclosing = enclosing.agg(F.collect_list(region).alias("around")).hint("merge")
     slabs = slabs.join(enclosing, [*keys, "slab"], "left")
     around, x, y = F.coalesce("around", F.array()), F.col("window.min_x"), F.col("window.min_y")
-    known = F.filter("border", lambda edge: planar.passes_east_of(edge, x, y))["region"]
+    known = F.filter("border", lambda edge: planar.passes_east_of(edge, x, y))[OWNER]
     beyond = F.concat(around, known)
     segments = bare_boundary(F.col("own"), F.col("border"), F.col("window"), beyond)
     # A region that encloses a slab's corner and has no edge in it leaves nothing of the slab.
-    exposed = slabs.where(F.size(F.array_except(around, "border.region")) == 0)
+    exposed = slabs.where(F.size(F.array_except(around, F.col("border")[OWNER])) == 0)
     return _drawn(_gathered(exposed.select(*keys, segments.alias("segments")), keys), keys)
 
 
@@ -140,7 +140,7 @@ def _dealt_into_slabs(pairs: DataFrame, pair: Sequence[str], slab_edges: int) ->
     """Each pair as several rows, whose windows lie one above the other."""
     ends = "'x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2"
     tagged = [
-        F.expr(f"transform({side}, e -> named_struct({ends}, 'region', bigint({region})))")
+        F.expr(f"transform({side}, e -> named_struct({ends}, '{OWNER}', bigint({region})))")
         for side, region in (("own", "NULL"), ("border", "0"))
     ]
     rises = planar.array_sum(F.transform("edges", lambda edge: F.abs(edge["y2"] - edge["y1"])))
@@ -161,7 +161,7 @@ def _slab_height(n_edges: Column, rises: Column, slab_edges: int) -> Column:
 def _slabs(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather edges into slabs of their ``height``. A slab owns its north side.
 
-    Edges without a ``region`` become its ``own``, and the others its ``border``.
+    Edges that belong to no region become its ``own``, and the others its ``border``.
     """
     south, north, height = F.col("window.min_y"), F.col("window.max_y"), F.col("height")
     reach = F.greatest(F.least("y1", "y2"), south), F.least(F.greatest("y1", "y2"), north)
@@ -172,8 +172,8 @@ def _slabs(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
         .repartition(tasks_for(edges.sparkSession, 0), *keys, "slab")
         .groupBy(*keys, "slab", "window", "height")
         .agg(
-            F.collect_list(F.when(F.isnull("region"), F.struct(*ends))).alias("own"),
-            F.collect_list(F.when(~F.isnull("region"), F.struct(*ends, "region"))).alias("border"),
+            F.collect_list(F.when(F.isnull(OWNER), F.struct(*ends))).alias("own"),
+            F.collect_list(F.when(F.isnotnull(OWNER), F.struct(*ends, OWNER))).alias("border"),
         )
         .withColumn("window", window.withField("max_y", F.least(north, slab * height)))
     )

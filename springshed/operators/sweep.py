@@ -29,6 +29,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # and each higher one for a region.
 _SHAPE = 1
 
+# The field that tells whose border an edge is, named so that it clashes with no caller's key.
+OWNER = "_region"
+
 _ENDS = ("x1", "y1", "x2", "y2")
 _CUTS = ("cut1", "cut2")
 _SEGMENT = pa.struct(dict.fromkeys(_ENDS, pa.float64()) | dict.fromkeys(_CUTS, pa.int8()))
@@ -89,7 +92,7 @@ def shared_boundary(own: Column, border: Column, window: Column, beyond: Column)
 def bare_boundary(own: Column, border: Column, window: Column, beyond: Column) -> Column:
     """Like :func:`shared_boundary`, around the ground of a shape that lies outside all regions.
 
-    Each edge of the ``border`` names its ``region``. ``beyond`` lists a region an odd number of
+    Each edge of the ``border`` has an :data:`OWNER`. ``beyond`` lists a region an odd number of
     times to say what :class:`Region` says by that name.
     """
 
@@ -102,7 +105,7 @@ def bare_boundary(own: Column, border: Column, window: Column, beyond: Column) -
     def sweep_batch(
         own: pa.Array, border: pa.Array, window: pa.Array, beyond: pa.Array
     ) -> pa.Array:
-        regions = map(by_region, _lists(border, (*_ENDS, "region")), beyond.to_pylist())
+        regions = map(by_region, _lists(border, (*_ENDS, OWNER)), beyond.to_pylist())
         return _sweep_slabs(own, regions, window, in_no_region)
 
     return F.arrow_udf(sweep_batch, from_arrow_type(_SEGMENTS))(own, border, window, beyond)
