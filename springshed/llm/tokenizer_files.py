@@ -1,4 +1,4 @@
-"""Byte-pair tokenizers in the file formats of the tokenizers and sentencepiece libraries.
+"""Byte-pair tokenizers in the file formats of the tokenizers, sentencepiece and tiktoken libraries.
 
 A file is read once where the job is submitted and travels with the tasks, so executors need no copy
 of it. Tokenizers that change a text, or whose tokens can span two of its chunks, are refused.
@@ -7,8 +7,10 @@ of it. Tokenizers that change a text, or whose tokens can span two of its chunks
 import json
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from base64 import b64decode
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from typing import AnyStr
 
 import regex
 from sentencepiece import SentencePieceProcessor
@@ -58,11 +60,11 @@ class TokenizerFile(ABC):
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> TokenizerFile:
-    """The ``.json`` or ``.model`` file of that name in ``folder``, by default ``TOKENIZER_DIR``."""
+    """The tokenizer file of that name in ``folder``, by default ``TOKENIZER_DIR``."""
     path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-    kinds = {".json": ByteLevelFile, ".model": PieceFile}
+    kinds = {".json": ByteLevelFile, ".model": PieceFile, ".tiktoken": RankFile}
     if path.suffix not in kinds or path.stat().st_size > MAX_FILE_BYTES:
-        raise ValueError(f"{name} is not a .json or .model file of at most {MAX_FILE_BYTES} bytes")
+        raise ValueError(f"{name} is no {' or '.join(kinds)} file of up to {MAX_FILE_BYTES} bytes")
     return kinds[path.suffix](path.read_bytes())
 
 
@@ -196,10 +198,7 @@ class PieceFile(TokenizerFile):
     def merges(self) -> Iterator[tuple[int, int, int, int]]:
         scores = self._scores()
         symbols = {piece: number for number, piece in enumerate(scores, start=256)}
-        for piece, score in scores.items():
-            for left, right in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):
-                if left in symbols and right in symbols:
-                    yield symbols[left], symbols[right], -int(score), symbols[piece]
+        return _merges_by_spelling({piece: -int(score) for piece, score in scores.items()}, symbols)
 
     def splitter(self) -> Callable[[str], list[Sequence[int]]]:
         known = {piece: [number] for number, piece in enumerate(self._scores(), start=256)}
@@ -215,3 +214,57 @@ class PieceFile(TokenizerFile):
         others = processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
         numbers = [n for n in range(len(processor)) if not any(test(n) for test in others)]
         return dict(zip(processor.id_to_piece(numbers), processor.get_score(numbers)))
+
+
+class RankFile(TokenizerFile):
+    """A list of byte strings whose ranks are also their ids.
+
+    Such a file has no special tokens and names no pattern. Texts are cut into the same words as for
+    a :class:`ByteLevelFile`, with the letters and digits that the regex package knows.
+    """
+
+    def __init__(self, content: bytes):
+        super().__init__(content)
+        if sum(len(entry) == 1 for entry in self._ranks()) != 256:
+            raise ValueError("only rank files with an entry for every byte are supported")
+
+    def token_bytes(self) -> list[bytes]:
+        entries = {rank: entry for entry, rank in self._ranks().items()}
+        return [entries.get(rank, b"") for rank in range(max(entries) + 1)]
+
+    def encoder(self) -> Callable[[list[str]], Iterable[list[int]]]:
+        words = regex.compile(_WORDS).findall
+        uncut = Encoding("own", pat_str="(?s).+", mergeable_ranks=self._ranks(), special_tokens={})
+
+        def encode(text: str) -> list[int]:
+            return [rank for word in words(text) for rank in uncut.encode_ordinary(word)]
+
+        return lambda texts: map(encode, texts)
+
+    def merges(self) -> Iterator[tuple[int, int, int, int]]:
+        ranks = self._ranks()
+        symbols = {entry: entry[0] if len(entry) == 1 else 256 + ranks[entry] for entry in ranks}
+        return _merges_by_spelling(ranks, symbols)
+
+    def splitter(self) -> Callable[[str], list[Sequence[int]]]:
+        words, ranks = regex.compile(_WORDS).findall, self._ranks()
+
+        def split(text: str) -> list[Sequence[int]]:
+            # A word that is an entry is one symbol, even if no merges lead to it.
+            return [b"?" if word in ranks else word for word in map(str.encode, words(text))]
+
+        return split
+
+    def _ranks(self) -> dict[bytes, int]:
+        fields = self.content.split()
+        return dict(zip(map(b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
+
+
+def _merges_by_spelling(
+    ranks: Mapping[AnyStr, int], symbols: Mapping[AnyStr, int]
+) -> Iterator[tuple[int, int, int, int]]:
+    """The merges of a vocabulary in which any two entries that spell a third merge at its rank."""
+    for entry, rank in ranks.items():
+        for left, right in ((entry[:cut], entry[cut:]) for cut in range(1, len(entry))):
+            if left in symbols and right in symbols:
+                yield symbols[left], symbols[right], rank, symbols[entry]

@@ -2,14 +2,21 @@
 
 import os
 import random
+from base64 import b64decode
 from functools import cache
 from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from springshed.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER
 
+RANK_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
+
+# The words that both rank files were made for.
+RANKED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # Made-up fragments: white space of all kinds, contractions, special strings and rare characters.
 FRAGMENTS = [
     *" \t\n\r\x0b\x1c\x85\xa0\u180e\u2003\u2028\u3000\u200b\ufeff\ufffd\x00",
@@ -35,3 +42,10 @@ def byte_library(special_as_text: bool = False) -> Tokenizer:
 @cache
 def piece_library() -> SentencePieceProcessor:
     return SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER)))
+
+
+@cache
+def rank_library(name: str) -> Encoding:
+    lines = Path(os.environ["TOKENIZER_DIR"], name).read_bytes().splitlines()
+    ranks = {b64decode(entry): int(rank) for entry, rank in map(bytes.split, lines)}
+    return Encoding(name, pat_str=RANKED_WORDS, mergeable_ranks=ranks, special_tokens={})

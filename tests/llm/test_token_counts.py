@@ -1,5 +1,6 @@
 """Token counts against the tokenizers' own libraries, and merging against a plain rescan."""
 
+from base64 import b64encode
 from itertools import pairwise, product
 
 import pytest
@@ -10,12 +11,13 @@ from springshed.llm import chunks, queries
 from springshed.llm.token_counts import chunk_counter, count_merges, count_tokens, merge_table
 from springshed.llm.tokenizer_files import load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, very_long_text, with_clashes
-from tests.llm.libraries import byte_library, piece_library, tangled_texts
+from tests.llm.libraries import RANK_FILES, byte_library, piece_library, rank_library, tangled_texts
 from tests.support import final_plan, frame, read_rows
 
 LIBRARIES = {
     queries.BYTE_TOKENIZER: lambda text: byte_library().encode(text, add_special_tokens=False),
     queries.PIECE_TOKENIZER: lambda text: piece_library().encode(text),
+    **{name: lambda text, name=name: rank_library(name).encode(text) for name in RANK_FILES},
 }
 PAIRS = list(product(["a", "b", "aa", "ab", "ba", "aab"], repeat=2))
 
@@ -68,12 +70,24 @@ def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer).collect() == []
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.tiktoken"])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "vocabulary.txt"])
 def test_other_kinds_of_tokenizer_are_refused(name):
     with pytest.raises(ValueError):
         load_tokenizer(name)
 
 
+def test_a_ranked_word_that_no_merge_reaches_and_a_rank_file_that_lacks_a_byte(tmp_path):
+    entries = [*(bytes([byte]) for byte in range(256)), b"xyz"]
+    lines = [b"%s %d" % (b64encode(entry), rank) for rank, entry in enumerate(entries)]
+    (tmp_path / "whole.tiktoken").write_bytes(b"\n".join(lines))
+    (tmp_path / "lacking.tiktoken").write_bytes(b"\n".join(lines[1:]))
+    whole = load_tokenizer("whole.tiktoken", str(tmp_path))
+    assert [*map(chunk_counter(whole), [b"xyz", b"xyzz"])] == [1, 4]
+    assert [*whole.encoder()(["xyz", "xyzz"])] == [[256], [*b"xyzz"]]
+    with pytest.raises(ValueError, match="every byte"):
+        load_tokenizer("lacking.tiktoken", str(tmp_path))
+
+
 def test_a_full_memo_starts_over(monkeypatch):
     monkeypatch.setattr(chunks, "MEMO_BYTES", 1000)
     computed = []
