@@ -96,6 +96,7 @@ JOBS: dict[str, Job] = {
         grids.polygon_grid_cover,
         grids.polygon_quadtree_cover,
         extracts.county_polygon_extracts,
+        extracts.county_line_extracts,
         grids.station_hotspot_regions,
         migration.domain_violations,
         migration.subtype_violations,
@@ -107,6 +108,7 @@ JOBS: dict[str, Job] = {
         outlines.land_project_overlaps,
         outlines.land_basin_overlay,
         coverage.land_footprints,
+        coverage.land_overlap_ground,
         coverage.land_outside_management,
         catalog.lineage_catalog_load,
         catalog.lineage_catalog_reports,

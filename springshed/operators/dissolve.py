@@ -1,14 +1,18 @@
-"""Merging the shapes of a group into the ground that any of them covers.
+"""Merging the shapes of a group into the ground that any of them covers, or several at once.
 
 The union of many shapes has no bound on its size, so it is given in square map sheets. Each sheet
 gets only the edges that pass through it. Its shapes are then merged like the values of a sum: a few
 at a time, the results again, and last those of different tasks. Edges that a merge has buried take
 no part in the next, so a pile of shapes costs linear time although all their outlines cross.
+
+Overlaps are counted the same way. A merge gives tiers: the ground covered at least once, at least
+twice and so on. As many tiers lie over a place as shapes did, up to the highest count of interest,
+so the tiers can stand in for the shapes in the next merge.
 """
 
 import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice, pairwise
+from itertools import chain, groupby, islice, pairwise, takewhile
 from operator import itemgetter
 
 import pyarrow as pa
@@ -20,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from springshed.functions import planar
 from springshed.operators.joins import tasks_for
 from springshed.operators.polygons import PolygonIndex, as_cells
-from springshed.operators.sweep import Region, link_rings, regions_of, sweep_slab
+from springshed.operators.sweep import Region, in_regions, link_rings, regions_of, sweep_slab
 from springshed.sources.schemas import SHAPE
 from springshed.sources.scratch import materialize
 
@@ -42,23 +46,37 @@ def dissolve(shapes: DataFrame, key: str, by: Sequence[str], sheet_m: float) ->
     Crossings are rounded to the nearest float after each merge. So where a sheet takes several, a
     border that two shapes share can remain as a crack about a nanometre wide.
     """
+    return dissolve_in_tiers(shapes, key, by, sheet_m, up_to=1).drop("at_least")
+
+
+def dissolve_in_tiers(
+    shapes: DataFrame, key: str, by: Sequence[str], sheet_m: float, up_to: int
+) -> DataFrame:
+    """Like :func:`dissolve`, the ground that ``at_least`` 1, 2 and ``up_to`` so many shapes cover.
+
+    No pairs are formed, so the work grows with the shapes and not with their overlaps. Shapes that
+    only touch do not overlap, though rounding can leave a sliver of a tier along their border.
+    """
+    if up_to < 1:
+        raise ValueError("up_to must be positive")
     cells = as_cells(PolygonIndex.build(shapes, [key, *by], sheet_m).cells)
     sheet = F.struct(*by, F.col("cell_x").alias("sheet_x"), F.col("cell_y").alias("sheet_y"))
     place = F.struct("box", key).alias("place")
     parts = materialize(cells.select(sheet.alias("sheet"), place, "edges", "odd"))
     # Ranges keep neighbours together, and share a crowded sheet among as many tasks as it needs.
     in_order = parts.repartitionByRange(tasks_for(shapes.sparkSession, 0), "sheet", "place")
-    by_task = materialize(_merged(in_order.sortWithinPartitions("sheet", "place"), sheet_m))
-    counted = by_task.withColumn("n_tasks", F.count("*").over(Window.partitionBy("sheet")))
+    by_task = materialize(_merged(in_order.sortWithinPartitions("sheet", "place"), sheet_m, up_to))
+    n_tasks = F.count_if(F.col("at_least") == 1).over(Window.partitionBy("sheet"))
+    counted = by_task.withColumn("n_tasks", n_tasks)
     outline = {"edges": planar.shape_edges(F.col("shape")), "odd": F.lit(False)}
     shared = counted.where("n_tasks > 1").sortWithinPartitions("sheet").withColumns(outline)
-    sheets = counted.where("n_tasks = 1").drop("n_tasks").union(_merged(shared, sheet_m))
-    return sheets.select("sheet.*", "shape")
+    sheets = counted.where("n_tasks = 1").drop("n_tasks").union(_merged(shared, sheet_m, up_to))
+    return sheets.select("sheet.*", "at_least", "shape")
 
 
-def _merged(parts: DataFrame, sheet_m: float) -> DataFrame:
-    """One ``shape`` for each run of index rows with the same ``sheet`` that covers anything."""
-    schema = parts.select("sheet", F.lit(None).cast(SHAPE).alias("shape")).schema
+def _merged(parts: DataFrame, sheet_m: float, up_to: int) -> DataFrame:
+    """The tiers of each run of index rows with the same ``sheet``."""
+    schema = parts.selectExpr("sheet", "1 AS at_least", f"CAST(NULL AS {SHAPE}) AS shape").schema
     fields = to_arrow_schema(schema)
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -68,8 +86,9 @@ def _merged(parts: DataFrame, sheet_m: float) -> DataFrame:
         )
         for sheet, run in groupby(rows, itemgetter(0)):
             box = [(sheet[name] + n) * sheet_m for n in (0, 1) for name in ("sheet_x", "sheet_y")]
-            if rings := merge_in_steps(map(itemgetter(1), run), box):
-                yield {"sheet": sheet, "shape": rings}
+            tiers = merge_in_steps(map(itemgetter(1), run), box, up_to)
+            for at_least, rings in enumerate(tiers, start=1):
+                yield {"sheet": sheet, "at_least": at_least, "shape": rings}
 
     def merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merged = merge_runs(batches)
@@ -79,26 +98,33 @@ def _merged(parts: DataFrame, sheet_m: float) -> DataFrame:
     return parts.select("sheet", "edges", "odd").mapInArrow(merge_partition, schema)
 
 
-def merge_in_steps(parts: Iterable[Region], box: Sequence[float]) -> Rings:
-    """The union of any number of parts within a box, holding a few results of each size at most."""
+def merge_in_steps(parts: Iterable[Region], box: Sequence[float], up_to: int = 1) -> list[Rings]:
+    """The tiers of any number of parts within a box, holding a few results of each size at most."""
+    at_once = max(MERGED_AT_ONCE, 4 * up_to)
     levels: list[list[Region]] = [[]]
     for part in parts:
         levels[0].append(part)
         if levels[-1]:
             levels.append([])
         for waiting, above in pairwise(levels):
-            if len(waiting) == MERGED_AT_ONCE:
-                edges = [a + b for ring in _union(waiting, box) for a, b in pairwise(ring)]
-                above.append(Region(edges, beyond=False))
+            if len(waiting) >= at_once:
+                for rings in _tiers(waiting, box, up_to):
+                    edges = [a + b for ring in rings for a, b in pairwise(ring)]
+                    above.append(Region(edges, beyond=False))
                 waiting.clear()
-    return _union(list(chain(*levels)), box)
+    return _tiers(list(chain(*levels)), box, up_to)
 
 
-def _union(parts: Sequence[Region], box: Sequence[float]) -> Rings:
+def _tiers(parts: Sequence[Region], box: Sequence[float], up_to: int) -> list[Rings]:
+    """The ground that at least 1, 2 and so on of the parts cover, as far as there is any."""
     west, south, east, north = box
     frame = [(east, south, east, north), (east, north, west, north), (west, north, west, south)]
-    rings = link_rings(sweep_slab(frame, parts, (west, south, north), closed=True))
-    return [ring for ring in map(_straightened, rings) if len(ring) > 3]
+
+    def tier(at_least: int) -> Rings:
+        boundary = sweep_slab(frame, parts, (west, south, north), in_regions(at_least), closed=True)
+        return [ring for ring in map(_straightened, link_rings(boundary)) if len(ring) > 3]
+
+    return list(takewhile(bool, map(tier, range(1, min(up_to, len(parts)) + 1))))
 
 
 def _straightened(ring: list[tuple]) -> list[tuple]:

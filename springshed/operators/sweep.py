@@ -48,6 +48,10 @@ def in_no_region(label: int) -> bool:
     return label == _SHAPE
 
 
+def in_regions(at_least: int) -> Rule:
+    return lambda label: label & _SHAPE == _SHAPE and label.bit_count() > at_least
+
+
 class Region(NamedTuple):
     """What a slab knows of a region: at least those of its ``edges`` that meet the window.
 

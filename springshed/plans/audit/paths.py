@@ -18,6 +18,7 @@ from springshed.sources.scratch import materialize
 from springshed.sources.store import Store
 
 GEODESIC_LINES = "well_permit_geodesics"
+MAX_PART_M = 1000.0
 
 _ENDS = ("old", "new")
 
@@ -27,7 +28,7 @@ def geodesic_move_lines(
     source: SourceLike,
     target: str | None = None,
     *,
-    max_part_m: float = 1000.0,
+    max_part_m: float = MAX_PART_M,
 ) -> DataFrame:
     """Publish each moved well permit's shortest path over the ground, and list its vertices.
 

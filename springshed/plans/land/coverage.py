@@ -1,4 +1,4 @@
-"""The ground that land projects cover between them, and how much of it nobody manages."""
+"""The ground that land projects cover once or several times, and how much of it nobody manages."""
 
 from collections.abc import Sequence
 
@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from springshed.functions import planar
 from springshed.operators.clipping import erase_shapes
-from springshed.operators.dissolve import dissolve
+from springshed.operators.dissolve import dissolve, dissolve_in_tiers
 from springshed.operators.polygons import PolygonIndex
 from springshed.plans.records import AREA_CELL_M
 from springshed.sources.reader import SourceLike, open_source
 from springshed.sources.store import Store
 
 FOOTPRINTS = "land_footprint"
+OVERLAPS = "land_overlap"
 UNMANAGED = "land_unmanaged"
 
+# An overlap of fewer square metres than this is rounding noise along a shared border.
+SLIVER_M2 = 1e-3
+
 
 def land_footprints(
     spark: SparkSession,
@@ -36,6 +40,29 @@ def land_footprints(
     return sheets.withColumn("area_m2", _area()).drop("shape")
 
 
+def land_overlap_ground(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    *,
+    by: Sequence[str] = (),
+    up_to: int = 4,
+    sheet_m: float = 2000.0,
+) -> DataFrame:
+    """Publish the ground that at least two, three or four land projects cover, by map sheet.
+
+    It shows where work was done or entered more than once. A thousand projects in one place are
+    half a million overlapping pairs, but only three shapes here. With ``by``, such as the project
+    type, only projects that agree in those columns count towards an overlap.
+    """
+    projects = open_source(spark, source).table("land_projects")
+    tiers = dissolve_in_tiers(projects, "objectid", by, sheet_m, up_to).where("at_least > 1")
+    overlaps = tiers.withColumn("area_m2", _area()).where(F.col("area_m2") >= SLIVER_M2)
+    with Store(spark, target).publish(OVERLAPS) as release:
+        layer = release.write(OVERLAPS, overlaps)
+    return layer.drop("shape")
+
+
 def land_outside_management(
     spark: SparkSession, source: SourceLike, target: str | None = None
 ) -> DataFrame:

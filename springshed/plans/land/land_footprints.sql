@@ -1,44 +1,5 @@
--- Each sheet of a tract is cut into level strips at every vertex and crossing, and the trapezoids
--- between neighbouring edges are summed. The sheet's own two sides have no objectid.
-WITH placed AS (
-    SELECT objectid, {tract: tract, x: sheet_x, y: sheet_y} AS sheet
-    FROM (
-        SELECT shape_id AS objectid,
-               generate_series(floor(min(x1) / 2000)::BIGINT, floor(max(x1) / 2000)::BIGINT) AS xs,
-               generate_series(floor(min(y1) / 2000)::BIGINT, floor(max(y1) / 2000)::BIGINT) AS ys
-        FROM edge WHERE layer = 'land' GROUP BY ALL
-    ) JOIN land USING (objectid), unnest(xs) AS a(sheet_x), unnest(ys) AS b(sheet_y)
-), line AS (
-    SELECT sheet, objectid,
-           least(y1, y2) - sheet.y * 2000 AS low, greatest(y1, y2) - sheet.y * 2000 AS high,
-           (x2 - x1) / (y2 - y1) AS slope,
-           x1 - sheet.x * 2000 - (y1 - sheet.y * 2000) * slope AS base
-    FROM placed JOIN edge ON layer = 'land' AND shape_id = objectid
-    WHERE y1 <> y2
-    UNION ALL
-    SELECT DISTINCT sheet, NULL, 0, 2000, 0, unnest([0, 2000]) FROM placed
-), strip AS (
-    SELECT sheet, y, lead(y) OVER (PARTITION BY sheet ORDER BY y) - y AS height
-    FROM (
-        SELECT sheet, unnest([low, high]) AS y FROM line
-        UNION
-        SELECT sheet, (b.base - a.base) / (a.slope - b.slope) AS y
-        FROM line a JOIN line b USING (sheet)
-        WHERE a.slope > b.slope AND y > greatest(a.low, b.low) AND y < least(a.high, b.high)
-    )
-), passing AS (
-    SELECT sheet, y, height, objectid, base + slope * (y + height / 2) AS x,
-           row_number() OVER (PARTITION BY sheet, y, objectid ORDER BY x) % 2 * 2 - 1 AS step
-    FROM strip JOIN line USING (sheet)
-    WHERE low <= y AND y < high
-), trapezoid AS (
-    SELECT sheet, height * (lead(x) OVER eastward - x) AS area
-    FROM passing
-    WINDOW eastward AS (PARTITION BY sheet, y ORDER BY x)
-    QUALIFY sum(if(objectid IS NULL, step, 0)) OVER eastward = 1
-        AND sum(if(objectid IS NULL, 0, step)) OVER eastward > 0
-)
 SELECT sheet.tract AS tract, sheet.x AS sheet_x, sheet.y AS sheet_y, sum(area) AS area_m2
-FROM trapezoid
+FROM sheet_trapezoid
+WHERE sheet.by_tract AND n_projects > 0
 GROUP BY ALL
 HAVING area_m2 > 1e-8

@@ -362,6 +362,125 @@ grid_cover AS (
                             AND x < x1 + (x2 - x1) * (y - y1) / (y2 - y1)) % 2 = 1
 ),
 
+-- Each map sheet, of one tract or of all, is cut into level strips at every vertex and crossing of
+-- its land projects, and those into trapezoids. The sheet's own two sides have no objectid.
+sheet_project AS (
+    SELECT objectid,
+           {by_tract: by_tract, tract: if(by_tract, tract, NULL), x: sheet_x, y: sheet_y} AS sheet
+    FROM (
+        SELECT shape_id AS objectid,
+               generate_series(floor(min(x1) / 2000)::BIGINT, floor(max(x1) / 2000)::BIGINT) AS xs,
+               generate_series(floor(min(y1) / 2000)::BIGINT, floor(max(y1) / 2000)::BIGINT) AS ys
+        FROM edge WHERE layer = 'land' GROUP BY ALL
+    ) JOIN land USING (objectid), unnest(xs) AS a(sheet_x), unnest(ys) AS b(sheet_y),
+      unnest([true, false]) AS c(by_tract)
+),
+sheet_line AS (
+    SELECT sheet, objectid,
+           least(y1, y2) - sheet.y * 2000 AS low, greatest(y1, y2) - sheet.y * 2000 AS high,
+           (x2 - x1) / (y2 - y1) AS slope,
+           x1 - sheet.x * 2000 - (y1 - sheet.y * 2000) * slope AS base
+    FROM sheet_project JOIN edge ON layer = 'land' AND shape_id = objectid
+    WHERE y1 <> y2
+    UNION ALL
+    SELECT DISTINCT sheet, NULL, 0, 2000, 0, unnest([0, 2000]) FROM sheet_project
+),
+sheet_strip AS (
+    SELECT sheet, y, lead(y) OVER (PARTITION BY sheet ORDER BY y) - y AS height
+    FROM (
+        SELECT sheet, unnest([low, high]) AS y FROM sheet_line
+        UNION
+        SELECT sheet, (b.base - a.base) / (a.slope - b.slope) AS y
+        FROM sheet_line a JOIN sheet_line b USING (sheet)
+        WHERE a.slope > b.slope AND y > greatest(a.low, b.low) AND y < least(a.high, b.high)
+    )
+),
+sheet_trapezoid AS (
+    SELECT sheet, height * (lead(x) OVER eastward - x) AS area,
+           sum(if(objectid IS NULL, 0, step)) OVER eastward AS n_projects
+    FROM (
+        SELECT sheet, y, height, objectid, base + slope * (y + height / 2) AS x,
+               row_number() OVER (PARTITION BY sheet, y, objectid ORDER BY x) % 2 * 2 - 1 AS step
+        FROM sheet_strip JOIN sheet_line USING (sheet)
+        WHERE low <= y AND y < high
+    )
+    WINDOW eastward AS (PARTITION BY sheet, y ORDER BY x)
+    QUALIFY sum(if(objectid IS NULL, step, 0)) OVER eastward = 1
+),
+
+-- Vincenty's inverse and direct formulas, each iterated a fixed number of times.
+geodesic_guess AS (
+    SELECT cur_id, full_app_no AS permit_number, old_longitude, 1 / 298.257222101e0 AS f,
+           atan((1 - f) * tan(radians(old_latitude))) AS u1,
+           atan((1 - f) * tan(radians(latitude))) AS u2,
+           radians(longitude - old_longitude) AS apart,
+           0 AS step, apart AS turn, 0e0 AS heading, 0e0 AS arc, 0e0 AS arc1, 0e0 AS s0, 0e0 AS c
+    FROM permit
+    WHERE move_status = 'Moved'
+    UNION ALL
+    SELECT cur_id, permit_number, old_longitude, f, u1, u2, apart, step + 1,
+           apart + (1 - w) * f * sine * (s + w * sin(s) * (
+               cos(2 * s1 + s) + w * cos(s) * cos(4 * s1 + 2 * s))),
+           h, s, s1, sine, w
+    FROM (
+        SELECT *, cos(u2) * sin(turn) AS east,
+               sin(u2 - u1) + 2 * sin(u1) * cos(u2) * sin(turn / 2) ^ 2 AS north,
+               atan2(east, north) AS h,
+               atan2(sqrt(east ^ 2 + north ^ 2),
+                     sin(u1) * sin(u2) + cos(u1) * cos(u2) * cos(turn)) AS s,
+               atan2(tan(u1), cos(h)) AS s1, cos(u1) * sin(h) AS sine,
+               f / 16 * (1 - sine ^ 2) * (4 + f * (1 + 3 * sine ^ 2)) AS w
+        FROM geodesic_guess
+        WHERE step < 8
+    )
+),
+geodesic AS (
+    SELECT *, (1 - s0 ^ 2) * (1 / (1 - f) ^ 2 - 1) AS k,
+           6378137 * (1 - f) * (1 + k / 16384 * (4096 + k * (-768 + k * (320 - 175 * k)))) AS a,
+           k / 1024 * (256 + k * (-128 + k * (74 - 47 * k))) AS b,
+           cos(2 * arc1 + arc) AS m,
+           a * (arc - b * sin(arc) * (m + b / 4 * (cos(arc) * (2 * m ^ 2 - 1)
+                - b / 6 * m * (4 * sin(arc) ^ 2 - 3) * (4 * m ^ 2 - 3)))) AS length_m,
+           ceil(length_m / 1000)::INTEGER AS parts
+    FROM geodesic_guess
+    WHERE step = 8
+),
+geodesic_walk AS (
+    SELECT cur_id, vertex_no, arc1, b, length_m * vertex_no / parts / a AS plain, 0 AS step,
+           plain AS s
+    FROM (SELECT *, unnest(generate_series(0, parts))::INTEGER AS vertex_no FROM geodesic)
+    UNION ALL
+    SELECT cur_id, vertex_no, arc1, b, plain, step + 1,
+           plain + b * sin(s) * (m + b / 4 * (cos(s) * (2 * m ^ 2 - 1)
+                 - b / 6 * m * (4 * sin(s) ^ 2 - 3) * (4 * m ^ 2 - 3)))
+    FROM (SELECT *, cos(2 * arc1 + s) AS m FROM geodesic_walk WHERE step < 6)
+),
+geodesic_place AS (
+    SELECT cur_id, vertex_no, permit_number, length_m, heading, radius, alpha,
+           old_longitude + degrees(
+               atan2(sin(s) * sin(heading), cos(u1) * cos(s) - sin(u1) * sin(s) * cos(heading))
+               - (1 - c) * f * s0 * (s + c * sin(s) * (
+                   cos(2 * arc1 + s) + c * cos(s) * cos(4 * arc1 + 2 * s)))) AS longitude,
+           degrees(atan2(
+               sin(u1) * cos(s) + cos(u1) * sin(s) * cos(heading),
+               (1 - f) * sqrt(s0 ^ 2 + (sin(u1) * sin(s) - cos(u1) * cos(s) * cos(heading)) ^ 2)
+           )) AS latitude,
+           sinh(atanh(sin(radians(latitude))) - e * atanh(e * sin(radians(latitude)))) AS t,
+           atan2(t, cos(radians(longitude + 87))) AS xi,
+           atanh(sin(radians(longitude + 87)) / sqrt(1 + t * t)) AS eta
+    FROM (SELECT cur_id, vertex_no, s FROM geodesic_walk WHERE step = 6)
+    JOIN geodesic USING (cur_id), ellipsoid
+),
+geodesic_vertex AS (
+    SELECT cur_id, vertex_no, permit_number,
+           500000 + radius * (eta + list_sum(
+               [alpha[j] * cos(2 * j * xi) * sinh(2 * j * eta) FOR j IN range(1, 5)])) AS x,
+           radius * (xi + list_sum(
+               [alpha[j] * sin(2 * j * xi) * cosh(2 * j * eta) FOR j IN range(1, 5)])) AS y,
+           longitude, latitude, length_m, (degrees(heading) + 360) % 360 AS azimuth
+    FROM geodesic_place
+),
+
 entry AS (
     SELECT id, tier, upper(nullif(COLUMNS('_name$'), '')),
            nullif(description, '') AS description, nullif(comments, '') AS comments

@@ -1,4 +1,4 @@
-"""Each county's own copy of the polygon layers, cut at its border."""
+"""Each county's own copy of the polygon and line layers, cut at its border."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,13 +7,17 @@ from springshed.functions import planar
 from springshed.operators.clipping import clip_shapes
 from springshed.operators.joins import union_all
 from springshed.operators.polygons import PolygonIndex
+from springshed.operators.polylines import clip_polylines
 from springshed.plans import records
+from springshed.plans.audit.paths import MAX_PART_M, geodesic_lines
 from springshed.session import map_concurrently
-from springshed.sources.reader import SourceLike, open_source
+from springshed.sources.reader import Source, SourceLike, open_source
 from springshed.sources.scratch import materialize
 from springshed.sources.store import Store
 
 EXTRACTS = "county_extracts"
+LINE_EXTRACTS = "county_line_extracts"
+MOVES = "moves"
 UNPLACED = "unplaced"
 
 _SHAPE_KEY = ["layer", "shape_id"]
@@ -31,9 +35,7 @@ def county_polygon_extracts(
     source = open_source(spark, source)
     source.check(["land_projects", "wma_areas", "areas"])
     layers, shapes = records.polygon_layers(source), records.layer_shapes(source)
-    counties = records.areas_of_kind(source, "county").withColumnRenamed("area_id", "county_id")
-    index = PolygonIndex.build(counties, ["county_id"], records.AREA_CELL_M).stored()
-    pieces = materialize(clip_shapes(shapes, _SHAPE_KEY, index)).hint("merge")
+    pieces = materialize(clip_shapes(shapes, _SHAPE_KEY, _counties(source))).hint("merge")
     has_vertex = F.size(F.flatten(planar.usable_rings(F.col("shape")))) > 0
     reason = F.when(has_vertex, "no area in any county").otherwise("no shape").alias("reason")
     unplaced = shapes.select(*_SHAPE_KEY, reason).join(pieces, _SHAPE_KEY, "left_anti")
@@ -55,6 +57,38 @@ def county_polygon_extracts(
     return written.select(*_SHAPE_KEY, "county_id", F.inline(F.array(measures)))
 
 
+def county_line_extracts(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
+    """Publish the geodesic move lines cut by county, and say where on its line each piece lies.
+
+    A county gets every move that passes over its ground, also one that begins and ends elsewhere.
+    Pieces have the attributes of their whole line, and lie in one folder per county. ``entry_m``
+    and ``exit_m`` are metres on the map from the permit's old point.
+    """
+    source = open_source(spark, source)
+    source.check(["projects", "proj_stations", "stations", "code_dict", "areas"])
+    lines = materialize(geodesic_lines(source, MAX_PART_M))
+    pieces = clip_polylines(lines, ["cur_id"], _counties(source)).hint("merge")
+    with Store(spark, target).publish(LINE_EXTRACTS) as release:
+        rows = lines.drop("shape").join(pieces, "cur_id")
+        layer = release.write(MOVES, rows, partition_by=["county_id"])
+    return layer.selectExpr(
+        "cur_id",
+        "county_id",
+        "piece_no",
+        "size(shape) AS n_vertices",
+        "array_min(shape.m) AS entry_m",
+        "array_max(shape.m) AS exit_m",
+    )
+
+
 def county_layer(store: Store, county_id: int, layer: str) -> DataFrame:
-    """One county's ``land``, ``wma`` or ``basin`` layer. No other county's rows are read."""
-    return store.read(EXTRACTS, layer).where(F.col("county_id") == county_id)
+    """A county's ``land``, ``wma``, ``basin`` or ``moves``. No other county's rows are read."""
+    dataset = LINE_EXTRACTS if layer == MOVES else EXTRACTS
+    return store.read(dataset, layer).where(F.col("county_id") == county_id)
+
+
+def _counties(source: Source) -> PolygonIndex:
+    counties = records.areas_of_kind(source, "county").withColumnRenamed("area_id", "county_id")
+    return PolygonIndex.build(counties, ["county_id"], records.AREA_CELL_M).stored()

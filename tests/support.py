@@ -25,7 +25,14 @@ ASSIGNED_IDS = {
 # of a crossing, times the length of an edge, are square millimetres.
 TOLERANCE = 1e-7
 TOLERANCES = dict.fromkeys(
-    ("geodesic_move_lines", "move_basin_crossings", "land_footprints", "land_outside_management"),
+    (
+        "geodesic_move_lines",
+        "move_basin_crossings",
+        "county_line_extracts",
+        "land_footprints",
+        "land_overlap_ground",
+        "land_outside_management",
+    ),
     1e-5,
 )
 

@@ -28,8 +28,10 @@ def plain(shape) -> list:
     return [[(vertex["x"], vertex["y"]) for vertex in ring] for ring in shape]
 
 
-def true_measures(shape: list, *regions: list, outside: bool = False) -> tuple | None:
-    """Area, perimeter and centroid of the shape's ground inside any region, or outside all.
+def true_measures(
+    shape: list, *regions: list, outside: bool = False, at_least: int = 1
+) -> tuple | None:
+    """Area, perimeter and centroid of the shape's ground inside so many regions, or outside all.
 
     Every edge is cut by every other. A part is boundary if such ground lies on one side of it only.
     """
@@ -38,8 +40,8 @@ def true_measures(shape: list, *regions: list, outside: bool = False) -> tuple |
         return None
 
     def is_kept(x, y):
-        in_any = np.any([covers(region, x, y) for region in regions], axis=0)
-        return covers(shape, x, y) & (in_any != outside)
+        inside = np.sum([covers(region, x, y) for region in regions], axis=0) >= at_least
+        return covers(shape, x, y) & (inside != outside)
 
     origin, far = vertices(shape).min(axis=0), vertices(shape).max(axis=0)
     ends = np.array(edges(chain(shape, *regions)), float).reshape(-1, 2, 2)

@@ -1,6 +1,7 @@
 """Unions and differences of shapes against brute force, on a lattice where everything coincides."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -11,14 +12,14 @@ from springshed.functions import planar
 from springshed.operators import dissolve as dissolving
 from springshed.operators import sweep
 from springshed.operators.clipping import erase_shapes
-from springshed.operators.dissolve import dissolve, merge_in_steps
+from springshed.operators.dissolve import dissolve, dissolve_in_tiers, merge_in_steps
 from springshed.operators.polygons import PolygonIndex
 from springshed.plans.land import coverage
 from springshed.sources.store import Store
 from tests.examples import boxes, numbered
 from tests.support import tuples, write_tables
 from tests.test_clipping import assert_measures, plain, true_measures
-from tests.test_polygons import as_frame, edges, random_shapes
+from tests.test_polygons import as_frame, covers, edges, random_shapes
 
 
 def measured(pieces) -> list:
@@ -70,20 +71,21 @@ def test_each_sheet_has_the_union_of_its_group(spark):
 def test_a_pile_of_shapes_is_shared_among_tasks(spark, monkeypatch):
     merged, loads = dissolving._merged, []
 
-    def noting(parts, sheet_m):
+    def noting(parts, *arguments):
         loads.append([row[1] for row in parts.groupBy(F.spark_partition_id()).count().collect()])
-        return merged(parts, sheet_m)
+        return merged(parts, *arguments)
 
     monkeypatch.setattr(dissolving, "_merged", noting)
     shapes = pile(160)
     (sheet,) = measured(dissolve(as_frame(spark, shapes), "id", [], 100.0))
     assert max(loads[0]) < 40 and loads[1] == [8]
     regions = [sweep.Region(edges(shape), False) for shape in shapes.values()]
-    (ring,) = merge_in_steps(regions, (0, 0, 100, 100))
+    ((ring,),) = merge_in_steps(regions, (0, 0, 100, 100))
     assert np.array(plain(sheet.shape)) == pytest.approx(np.array([ring]), abs=1e-9)
 
 
-def test_merging_in_steps_is_right_and_near_linear(monkeypatch):
+@pytest.mark.parametrize("up_to, growth", [(1, 10), (3, 12)])
+def test_merging_in_steps_is_right_and_near_linear(monkeypatch, up_to, growth):
     passed, events = sweep._Sweep._pass, []
 
     def counting(line, event):
@@ -94,16 +96,55 @@ def test_merging_in_steps_is_right_and_near_linear(monkeypatch):
     for shapes in (pile(320), pile(40)):
         events.append(0)
         regions = (sweep.Region(edges(shape), False) for shape in shapes.values())
-        rings = merge_in_steps(regions, (0, 0, 60, 60))
-    assert events[0] < 10 * events[1]
-    expected = true_measures(square(0, 0, 60), *shapes.values())
-    assert true_measures(rings, square(0, 0, 60)) == pytest.approx(expected)
+        tiers = merge_in_steps(regions, (0, 0, 60, 60), up_to)
+    assert events[0] < growth * events[1] and len(tiers) == up_to
+    for at_least, rings in enumerate(tiers, start=1):
+        expected = true_measures(square(0, 0, 60), *shapes.values(), at_least=at_least)
+        assert true_measures(rings, square(0, 0, 60)) == pytest.approx(expected)
+
+
+def test_as_many_tiers_as_shapes_lie_over_every_place(spark):
+    shapes = random_shapes(14, count=40, span=9, scatter=10)
+    shapes |= dict.fromkeys((40, 41), square(-17, -17, 15))
+    tiers = measured(dissolve_in_tiers(as_frame(spark, shapes), "id", [], 8.0, up_to=3))
+    found = Counter({row[:3]: row.measures.area_m2 for row in tiers})
+    assert len(found) == len(tiers)
+    for x, y, at_least in product(range(-3, 2), range(-3, 2), (1, 2, 3)):
+        sheet = square(8 * x, 8 * y, 8)
+        area, *_ = true_measures(sheet, *shapes.values(), at_least=at_least) or [0]
+        assert found[x, y, at_least] == pytest.approx(area, abs=1e-7)
+    places = np.random.default_rng(0).uniform(-20, 16, (2, 20_000))
+    n_shapes = sum(covers(shape, *places).astype(int) for shape in shapes.values())
+    n_tiers = sum(covers(plain(row.shape), *places).astype(int) for row in tiers)
+    assert n_shapes.max() > 3 and (n_tiers == np.minimum(n_shapes, 3)).all()
+
+
+def test_copies_and_crossings_overlap_but_neighbours_and_holes_do_not(spark, tmp_path, target):
+    source = write_tables(
+        tmp_path / "source",
+        land_projects=numbered(
+            "objectid",
+            *[{"project_type": "Burn", "shape": boxes((10, 10, 30, 20))}] * 2,
+            {"project_type": "Road", "shape": boxes((25, 10, 50, 20))},
+            {"project_type": "Road", "shape": boxes((50, 10, 90, 50), (60, 20, 80, 40))},
+            {"shape": boxes((60, 20, 80, 40))},
+            {},
+        ),
+    )
+    overlaps = coverage.land_overlap_ground(spark, source, target)
+    assert tuples(overlaps.select("at_least", "area_m2")) == [(2, 200), (3, 50)]
+    (thrice,) = Store(spark, target).read(coverage.OVERLAPS).where("at_least = 3").collect()
+    (ring,) = plain(boxes((25, 10, 30, 20)))
+    assert plain(thrice.shape) == [[*ring, ring[0]]]
+    alike = coverage.land_overlap_ground(spark, source, by=["project_type"])
+    assert tuples(alike.select("project_type", "at_least", "area_m2")) == [("Burn", 2, 200)]
 
 
 def test_a_covered_sheet_is_four_corners_whatever_is_buried_in_it():
     regions = [sweep.Region(edges(shape), False) for shape in pile(20).values()]
     (ring,) = square(0, 0, 60)
-    assert merge_in_steps([*regions, sweep.Region([], True)], (0, 0, 60, 60)) == [[*ring, ring[0]]]
+    (rings,) = merge_in_steps([*regions, sweep.Region([], True)], (0, 0, 60, 60))
+    assert rings == [[*ring, ring[0]]]
 
 
 def test_overlaps_count_once_and_no_sliver_is_left_between_managed_areas(spark, tmp_path, target):
