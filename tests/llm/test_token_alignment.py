@@ -5,6 +5,7 @@ from hashlib import sha256
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from springshed.llm import queries
 from springshed.llm.bitmaps import SEGMENT_SLOTS, Bitmaps
 from springshed.llm.token_alignment import align_tokenizers
+from springshed.llm.token_groups import Aligner
 from springshed.llm.tokenizer_files import load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, very_long_text, with_clashes
-from tests.llm.libraries import byte_library, piece_library, tangled_texts
+from tests.llm.libraries import RANK_FILES, byte_library, piece_library, rank_library, tangled_texts
 from tests.support import final_plan, frame, read_rows
 
 
@@ -156,3 +158,16 @@ def test_merging_by_id_gives_the_ids_of_the_library():
     by_rank = list(tokenizer.encoder()(texts))
     tokenizer.ids_are_ranks = False
     assert by_rank == list(tokenizer.encoder()(texts))
+
+
+def test_rank_files_are_aligned_with_the_ids_of_their_library():
+    texts = [f" {text}" for text in tangled_texts(2000)]
+    groups = Aligner(*map(load_tokenizer, RANK_FILES)).groups(pa.array(texts))
+    spelled = []
+    for name, side in zip(RANK_FILES, (groups.a, groups.b)):
+        library = rank_library(name)
+        by_text = np.split(side.ids, side.bounds[groups.bounds[1:-1]])
+        assert [ids.tolist() for ids in by_text] == [*map(library.encode, texts)]
+        by_group = np.split(side.ids, side.bounds[1:-1])
+        spelled.append([library.decode_bytes(ids.tolist()) for ids in by_group])
+    assert spelled[0] == spelled[1] and len(spelled[0]) > 5 * len(texts)
