@@ -15,6 +15,7 @@ from springshed.plans.land import coverage, migration, outlines
 from springshed.plans.layers import (
     all_layers,
     archive,
+    changes,
     comparison,
     directory,
     erp_sites,
@@ -152,7 +153,8 @@ JOBS: dict[str, Job] = {
 
 # Jobs that work on what a target already holds, and so take that in place of a source.
 TARGET_JOBS: dict[str, Job] = {
-    job.__name__: job for job in (archive.archive_layer, edits.apply_catalog_edits)
+    job.__name__: job
+    for job in (archive.archive_layer, changes.snapshot_changes, edits.apply_catalog_edits)
 }
 
 _SHARED_SQL = Path(__file__).parent / "plans" / "records.sql"

@@ -192,15 +192,20 @@ class FolderSource(Source):
 
 
 class SnapshotSource(FolderSource):
-    """The latest complete snapshot in a folder. One that is still being copied is ignored."""
+    """The latest complete snapshot in a folder, or that so many further ``back``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    One that is still being copied is ignored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, back: int = 0):
         super().__init__(spark, path)
         self.store = Store(spark, path)
-        complete = self.store.current(SNAPSHOT_RUN)
-        if complete is None:
+        complete = self.store.releases(SNAPSHOT_RUN)
+        if not complete:
             raise PublishError(f"{path} holds no complete snapshot")
-        self.run_id = complete.run_id
+        if not 0 <= back < len(complete):
+            raise PublishError(f"snapshots in {path} go {len(complete) - 1} back, not {back}")
+        self.run_id = complete[-1 - back].run_id
 
     def location(self, name: str) -> Location:
         for release in reversed(self.store.releases(name)):
