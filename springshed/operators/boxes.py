@@ -14,12 +14,12 @@ CROWD = 32
 MAX_STRIPS = 32
 
 
-def meeting_boxes(items: DataFrame, group: Sequence[str], key: str) -> DataFrame:
-    """Each pair ``a``, ``b`` of a ``group`` whose ``box`` columns meet, the lower ``key`` first.
+def deal_boxes(items: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each row as an ``item`` of every ``region`` that its ``box`` reaches, with their ``size``.
 
     A crowded group is split into a grid whose cells are no smaller than its typical box, and so on
     until few boxes share a region or they all overlap. Boxes that lie apart therefore cost about
-    linear time. A pair counts only in the region that holds the south-west corner of its overlap.
+    linear time, and two of a group that meet share a region.
     """
     entries = items.select(
         F.struct(F.struct(*group), F.array().cast("array<bigint>").alias("path")).alias("region"),
@@ -27,9 +27,17 @@ def meeting_boxes(items: DataFrame, group: Sequence[str], key: str) -> DataFrame
         F.lit(True).alias("begins_x"),
         F.lit(True).alias("begins_y"),
     )
-    entries = union_all(_in_sparse_regions(entries)).withColumn("part", tile_parts(F.col("size")))
+    return union_all(_in_sparse_regions(entries))
+
+
+def meeting_boxes(entries: DataFrame, key: str) -> DataFrame:
+    """Each pair ``a``, ``b`` of dealt items whose boxes meet, the lower ``key`` first.
+
+    A pair counts only in the region that holds the south-west corner of its overlap.
+    """
+    entries = entries.withColumn("part", tile_parts(F.col("size")))
     entries = entries.select("region", "part", F.struct("item", "begins_x", "begins_y").alias("a"))
-    n_tasks = tasks_for(items.sparkSession, entries.count() * CROWD)
+    n_tasks = tasks_for(entries.sparkSession, entries.count() * CROWD)
     once = in_tiles(entries, "region", {"part": [f"a.item.{key}"]}, n_tasks)
     everywhere = in_tiles(entries, "region", {"part": []}, n_tasks).withColumnRenamed("a", "b")
     return (

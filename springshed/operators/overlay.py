@@ -7,17 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from springshed.functions import planar
-from springshed.operators.boxes import CROWD, meeting_boxes
+from springshed.operators.boxes import CROWD, deal_boxes, meeting_boxes
+from springshed.operators.contacts import swept_pairs
 from springshed.operators.grid import CELL
 from springshed.operators.polygons import PolygonIndex
+from springshed.operators.sweep import any_cross
 from springshed.sources.scratch import materialize
 
+# Where more boxes than this overlap, sweeping their edges is cheaper than comparing them.
+MAX_COMPARED = 128
+
 
 def intersecting_pairs(shapes: DataFrame, key: str, size: float) -> DataFrame:
     """Keys ``a`` < ``b`` of the shapes that cover a common location; touching counts.
 
     Two shapes do so exactly if their outlines meet or one covers a vertex of the other. Both show
     in a grid cell that they share, whose side ``size`` should be about that of a typical shape.
+    Shapes that boxes cannot tell apart, such as nested rings or slanted strips, are swept. Only a
+    pile whose outlines cross about as often as it has pairs is compared pair by pair.
     """
     index = PolygonIndex.build(shapes, [key], size)
     index = replace(index, cells=materialize(index.cells))
@@ -30,19 +37,26 @@ def intersecting_pairs(shapes: DataFrame, key: str, size: float) -> DataFrame:
     edges_meet = F.exists(
         a["edges"], lambda edge: F.exists(b["edges"], lambda other: planar.edges_meet(edge, other))
     )
-    return (
-        meeting_boxes(index.at_cells(on_outlines), CELL, key)
-        .where(covers_a_vertex(a, b) | covers_a_vertex(b, a) | edges_meet)
-        .select(a[key].alias("a"), b[key].alias("b"))
-        .distinct()
-    )
+
+    def compared(entries: DataFrame) -> DataFrame:
+        return (
+            meeting_boxes(entries, key)
+            .where(covers_a_vertex(a, b) | covers_a_vertex(b, a) | edges_meet)
+            .select(a[key].alias("a"), b[key].alias("b"))
+        )
+
+    few, many = _by_crowding(deal_boxes(index.at_cells(on_outlines), CELL))
+    if many.isEmpty():
+        return compared(few).distinct()
+    pairs, piles = swept_pairs(many, key, size)
+    return compared(few.unionByName(piles)).union(pairs).distinct()
 
 
 def self_crossing(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys of the rows in whose ``ring`` two edges cross.
 
     The edges of a short ring are compared on the spot, and those of a long one where their boxes
-    meet. Either way a pair is tested once.
+    meet. Where many boxes overlap, as in a spiral, the edges are swept instead.
     """
     edges, is_long = planar.ring_edges(F.col("ring")), F.size("ring") > CROWD
 
@@ -54,6 +68,16 @@ def self_crossing(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     short = rings.where(~is_long & planar.with_value(edges, has_crossing)).select(*keys)
     items = rings.where(is_long).select(*keys, F.posexplode(edges).alias("number", "edge"))
-    pairs = meeting_boxes(items.withColumn("box", planar.edge_box(F.col("edge"))), keys, "number")
-    crossing = pairs.where(planar.edges_cross(F.col("a.edge"), F.col("b.edge")))
-    return short.union(crossing.select("a.*").select(*keys).distinct())
+    items = items.withColumn("box", planar.edge_box(F.col("edge")))
+    few, many = _by_crowding(deal_boxes(items, keys))
+    pairs = meeting_boxes(few, "number").where(planar.edges_cross(F.col("a.edge"), F.col("b.edge")))
+    # A region's edges all come from one ring, so they fit into one row.
+    gathered = many.select("region", "item.*").groupBy("region", *keys)
+    swept = gathered.agg(F.collect_list("edge").alias("edges")).where(any_cross(F.col("edges")))
+    return short.union(pairs.select("a.*").select(*keys).union(swept.select(*keys)).distinct())
+
+
+def _by_crowding(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries of the regions that are compared in pairs, and those of the others."""
+    is_sparse = F.col("size") <= MAX_COMPARED
+    return entries.where(is_sparse), entries.where(~is_sparse)

@@ -115,6 +115,15 @@ def bare_boundary(own: Column, border: Column, window: Column, beyond: Column) -
     return F.arrow_udf(sweep_batch, from_arrow_type(_SEGMENTS))(own, border, window, beyond)
 
 
+def any_cross(edges: Column) -> Column:
+    """Whether two of an array's edges cross, in time n log n unless many lie on one another."""
+
+    def sweep_batch(edges: pa.Array) -> pa.Array:
+        return pa.array(map(sweep_for_crossing, _lists(edges, _ENDS)), pa.bool_())
+
+    return F.arrow_udf(sweep_batch, "boolean")(edges)
+
+
 def regions_of(edges: pa.ListArray, beyond: pa.BooleanArray) -> Iterator[Region]:
     return map(Region, _lists(edges, _ENDS), beyond.to_pylist())
 
@@ -200,8 +209,8 @@ class _Sweep:
         for place, edge in enumerate(self.line):
             self._note(place, edge.at_height(north), is_cut=True)
 
-    def _pass(self, event: tuple) -> None:
-        """Replace the edges that reach a location by those that leave it."""
+    def _pass(self, event: tuple) -> int:
+        """Replace the edges that reach a location by those that leave it; return its west label."""
         (y, x), line, labels = event, self.line, self.labels
         first = last = bisect_left(line, 0, key=lambda edge: edge.east_of(y, x))
         leaving = self.beginning.pop(event)
@@ -220,6 +229,7 @@ class _Sweep:
             labels[outer] = [label ^ loose_ends for label in labels[outer]]
         self._watch(first)
         self._watch(end)
+        return between[0]
 
     def _note(self, place: int, until: tuple, is_cut: bool) -> None:
         edge = self.line[place]
@@ -235,6 +245,79 @@ class _Sweep:
                 heappush(self.events, crossing)
 
 
+class _Visits(_Sweep):
+    """A sweep that draws no boundary, and tells what it finds at each vertex and crossing."""
+
+    def __init__(self, edges: Sequence[_Edge], west: int, south: int, beyond: int):
+        super().__init__((e for e in edges if e.rise or e.run), west, south, beyond, bool)
+        for edge in edges:
+            if edge.top not in self.beginning:
+                self.beginning[edge.top] = []
+                heappush(self.events, edge.top)
+
+    def up_to(self, north: int) -> Iterator[tuple[tuple, list[_Edge], int]]:
+        """Each location, the edges that reach it from the south or west, and its label."""
+        while self.events and self.events[0][0] <= north:
+            event, self.reaching = heappop(self.events), []
+            label = self._pass(event)
+            yield event, self.reaching, label
+
+    def _note(self, place: int, until: tuple, is_cut: bool) -> None:
+        self.reaching.append(self.line[place])
+
+
+def sweep_contacts(shapes: Sequence[Region], box: tuple, patience: int) -> list[int] | None:
+    """For each shape, a bit for every shape that covers one of its vertices or meets its outline.
+
+    Only locations in the box count, and not those on its south side. The answer is None once edges
+    have been passed through by others more than ``patience`` times.
+    """
+    _, exact = _as_integers(chain(box, *(edge for shape in shapes for edge in shape.edges)))
+    west, south, east, north = (exact[side] for side in box)
+    edges, corners = [], defaultdict(list)
+    for number, shape in enumerate(shapes):
+        for edge in _upward(shape.edges, exact, 1 << number):
+            if edge.top[0] > south:
+                edges.append(edge)
+                corners[edge.since].append(edge)
+    beyond = sum(shape.beyond << number for number, shape in enumerate(shapes))
+    met = [0] * len(shapes)
+    for location, reaching, label in _Visits(edges, west, south, beyond).up_to(north):
+        patience -= sum(edge.top != location for edge in reaching)
+        if patience < 0:
+            return None
+        if west <= location[1] <= east:
+            here = {e.bit.bit_length() - 1 for e in chain(reaching, corners.get(location, ()))}
+            label |= sum(1 << number for number in here)
+            for number in here:
+                met[number] |= label
+    return met
+
+
+def sweep_for_crossing(given: Sequence[tuple]) -> bool:
+    """Whether two edges share exactly one location, interior to both. The first such ends it."""
+    _, exact = _as_integers(chain([0.0], *given))
+    before, last = min(exact.values()) - 1, max(exact.values())
+    sweep = _Visits([*_upward(given, exact, 0)], before, before, 0)
+    for location, reaching, _ in sweep.up_to(last):
+        passing = [edge for edge in reaching if edge.top != location]
+        if any(one.leans_east_of(other) for one, other in pairwise(passing)):
+            return True
+    return False
+
+
+def _as_integers(values: Iterable[float]) -> tuple[int, dict[float, int]]:
+    """The least power of two that makes all values whole, and each value times that."""
+    ratios = {value: value.as_integer_ratio() for value in set(values)}
+    scale = max(below for _, below in ratios.values())
+    return scale, {value: above * (scale // below) for value, (above, below) in ratios.items()}
+
+
+def _upward(given: Iterable[tuple], exact: dict[float, int], bit: int) -> Iterator[_Edge]:
+    for x1, y1, x2, y2 in given:
+        yield _Edge(*sorted([(exact[y1], exact[x1]), (exact[y2], exact[x2])]), bit)
+
+
 def sweep_slab(
     own: Sequence[tuple],
     regions: Sequence[Region],
@@ -248,16 +331,14 @@ def sweep_slab(
     slab below, unless this one is to be ``closed`` there.
     """
     outlines = [own, *(region.edges for region in regions)]
-    ratios = {value: value.as_integer_ratio() for value in {*chain(sides, *chain(*outlines))}}
-    scale = max(below for _, below in ratios.values())
-    exact = {value: above * (scale // below) for value, (above, below) in ratios.items()}
+    scale, exact = _as_integers(chain(sides, *chain(*outlines)))
     west, south, north = (exact[side] for side in sides)
-    edges = []
-    for number, given in enumerate(outlines):
-        for x1, y1, x2, y2 in given:
-            bottom, top = sorted([(exact[y1], exact[x1]), (exact[y2], exact[x2])])
-            if bottom != top and top[0] > south:
-                edges.append(_Edge(bottom, top, _SHAPE << number))
+    edges = [
+        edge
+        for number, given in enumerate(outlines)
+        for edge in _upward(given, exact, _SHAPE << number)
+        if edge.since != edge.top and edge.top[0] > south
+    ]
     beyond = sum(region.beyond << number for number, region in enumerate(regions, start=1))
     sweep = _Sweep(edges, west, south, beyond, keeps)
     if closed:
