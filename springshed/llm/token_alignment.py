@@ -89,8 +89,11 @@ def align_tokenizers(
 
     A text that is null or empty, or that either tokenizer does not give back byte for byte, has no
     tokens. One of any length is aligned whole. Every row is a document, so ids may be null or
-    repeat, and an empty table gives an empty index. No other column is read.
+    repeat, and an empty table gives an empty index. No other column is read. A tokenizer that drops
+    white space has no offsets to align by, and is refused.
     """
+    if not (a.keeps_text and b.keeps_text):
+        raise ValueError("only tokenizers whose tokens spell the text can be aligned")
     schema = StructType.fromDDL(f"""
         segment bigint, slot bigint, doc_id {docs.schema["doc_id"].dataType.simpleString()},
         n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string,

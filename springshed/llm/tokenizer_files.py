@@ -1,7 +1,7 @@
 """Byte-pair tokenizers in the file formats of the tokenizers, sentencepiece and tiktoken libraries.
 
 A file is read once where the job is submitted and travels with the tasks, so executors need no copy
-of it. Tokenizers that change a text, or whose tokens can span two of its chunks, are refused.
+of it. Tokenizers whose tokens can span two chunks of a text are refused.
 """
 
 import json
@@ -39,6 +39,9 @@ class TokenizerFile(ABC):
     # Whether the library puts a blank before every text. Texts given here must have it already.
     adds_blank = False
 
+    # Whether the tokens spell the text. If not, they can be counted but not aligned.
+    keeps_text = True
+
     def __init__(self, content: bytes):
         self.content = content
 
@@ -62,12 +65,17 @@ class TokenizerFile(ABC):
 def load_tokenizer(name: str, folder: str | None = None) -> TokenizerFile:
     """The tokenizer file of that name in ``folder``, by default ``TOKENIZER_DIR``."""
     path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-    kinds = {".json": ByteLevelFile, ".model": PieceFile, ".tiktoken": RankFile}
+    kinds = {".json": _json_file, ".model": PieceFile, ".tiktoken": RankFile}
     if path.suffix not in kinds or path.stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{name} is no {' or '.join(kinds)} file of up to {MAX_FILE_BYTES} bytes")
     return kinds[path.suffix](path.read_bytes())
 
 
+def _json_file(content: bytes) -> TokenizerFile:
+    marks_word_ends = json.loads(content)["model"].get("end_of_word_suffix")
+    return (WordEndFile if marks_word_ends else ByteLevelFile)(content)
+
+
 class ByteLevelFile(TokenizerFile):
     """A tokenizer whose symbols are bytes, and which cuts texts into words by a fixed pattern."""
 
@@ -106,10 +114,7 @@ class ByteLevelFile(TokenizerFile):
         return [entries.get(number, b"") for number in range(max(entries) + 1)]
 
     def encoder(self) -> Callable[[list[str]], Iterable[list[int]]]:
-        tokenizer = Tokenizer.from_buffer(self.content)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _plain_tokenizer(self.content)
 
         def by_library(text: str) -> list[int]:
             return tokenizer.encode(text, add_special_tokens=False).ids
@@ -131,9 +136,7 @@ class ByteLevelFile(TokenizerFile):
             entry: _as_bytes(entry)[0] if len(entry) == 1 else 256 + number
             for entry, number in model["vocab"].items()
         }
-        for rank, merge in enumerate(model["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            yield symbols[left], symbols[right], rank, symbols[left + right]
+        return _listed_merges(model["merges"], symbols)
 
     def splitter(self) -> Callable[[str], list[Sequence[int]]]:
         around_added = regex.compile("|".join(map(regex.escape, self.added)) or "(?!)").split
@@ -150,6 +153,23 @@ class ByteLevelFile(TokenizerFile):
         return split
 
 
+def _plain_tokenizer(content: bytes) -> Tokenizer:
+    """A tokenizer that takes special strings as text, and neither cuts nor pads."""
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _listed_merges(
+    merges: Iterable[str | list[str]], symbols: Mapping[str, int]
+) -> Iterator[tuple[int, int, int, int]]:
+    for rank, merge in enumerate(merges):
+        left, right = merge.split(" ") if isinstance(merge, str) else merge
+        yield symbols[left], symbols[right], rank, symbols[left + right]
+
+
 def _is_settled(text: str) -> bool:
     """Whether a text is free of the newest characters, which not every library knows as letters."""
     return text.isascii() or text.replace("\n", "").isprintable()
@@ -159,6 +179,58 @@ def _as_bytes(entry: str) -> bytes:
     return entry.translate(_WRITTEN).encode("latin-1")
 
 
+class WordEndFile(TokenizerFile):
+    """A tokenizer that normalises a text, drops its white space and marks each word's last byte."""
+
+    keeps_text = False
+
+    def __init__(self, content: bytes):
+        super().__init__(content)
+        settings = json.loads(content)
+        model, added = settings["model"], settings["added_tokens"]
+        self.suffix = model["end_of_word_suffix"]
+        self.added = sorted((token["content"] for token in added), key=len, reverse=True)
+        initial = {byte + end for byte in ByteLevel.alphabet() for end in ("", self.suffix)}
+        options = ("lstrip", "rstrip", "single_word", "normalized")
+        if (
+            any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+            or not initial <= model["vocab"].keys()
+            or any(" " in token["content"] or any(map(token.get, options)) for token in added)
+            or not (settings["normalizer"] and settings["pre_tokenizer"])
+            or self._words()(" a  b\n. . 1 2") != [*"ab..12"]
+        ):
+            raise ValueError("only byte-level tokenizers that end words at blanks are supported")
+
+    def token_bytes(self) -> list[bytes]:
+        tokenizer = Tokenizer.from_buffer(self.content)
+        entries = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        return [_as_bytes(entry.removesuffix(self.suffix)) for entry in entries]
+
+    def encoder(self) -> Callable[[list[str]], Iterable[list[int]]]:
+        tokenizer = _plain_tokenizer(self.content)
+        return lambda texts: (tokenizer.encode(t, add_special_tokens=False).ids for t in texts)
+
+    def merges(self) -> Iterator[tuple[int, int, int, int]]:
+        model = json.loads(self.content)["model"]
+        return _listed_merges(model["merges"], model["vocab"])
+
+    def splitter(self) -> Callable[[str], list[Sequence[int]]]:
+        around_added = regex.compile("|".join(map(regex.escape, self.added)) or "(?!)").split
+        words, symbols = self._words(), json.loads(self.content)["model"]["vocab"]
+
+        def split(text: str) -> list[Sequence[int]]:
+            if len(stretches := around_added(text)) > 1:
+                return [word for each in stretches for word in (b"?", *split(each))][1:]
+            return [tuple(map(symbols.get, [*w[:-1], w[-1] + self.suffix])) for w in words(text)]
+
+        return split
+
+    def _words(self) -> Callable[[str], list[str]]:
+        tokenizer = Tokenizer.from_buffer(self.content)
+        tidy, cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        return lambda text: [word for word, _ in cut(tidy(text))]
+
+
 class PieceFile(TokenizerFile):
     """A tokenizer whose symbols are characters, or bytes where it does not know a character."""
 

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from springshed.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER
 
 RANK_FILES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 # The words that both rank files were made for.
 RANKED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -39,6 +40,11 @@ def byte_library(special_as_text: bool = False) -> Tokenizer:
     return tokenizer
 
 
+@cache
+def word_library() -> Tokenizer:
+    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)))
+
+
 @cache
 def piece_library() -> SentencePieceProcessor:
     return SentencePieceProcessor(str(Path(os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER)))

@@ -1,5 +1,6 @@
 """Token counts against the tokenizers' own libraries, and merging against a plain rescan."""
 
+import json
 from base64 import b64encode
 from itertools import pairwise, product
 
@@ -8,15 +9,25 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from springshed.llm import chunks, queries
+from springshed.llm.token_alignment import align_tokenizers
 from springshed.llm.token_counts import chunk_counter, count_merges, count_tokens, merge_table
 from springshed.llm.tokenizer_files import load_tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, very_long_text, with_clashes
-from tests.llm.libraries import RANK_FILES, byte_library, piece_library, rank_library, tangled_texts
+from tests.llm.libraries import (
+    RANK_FILES,
+    WORD_TOKENIZER,
+    byte_library,
+    piece_library,
+    rank_library,
+    tangled_texts,
+    word_library,
+)
 from tests.support import final_plan, frame, read_rows
 
 LIBRARIES = {
     queries.BYTE_TOKENIZER: lambda text: byte_library().encode(text, add_special_tokens=False),
     queries.PIECE_TOKENIZER: lambda text: piece_library().encode(text),
+    WORD_TOKENIZER: lambda text: word_library().encode(text, add_special_tokens=False),
     **{name: lambda text, name=name: rank_library(name).encode(text) for name in RANK_FILES},
 }
 PAIRS = list(product(["a", "b", "aa", "ab", "ba", "aab"], repeat=2))
@@ -42,6 +53,7 @@ def test_characters_from_all_of_unicode_are_cut_like_the_library_cuts_them():
 @pytest.mark.parametrize("name", LIBRARIES)
 def test_counts_equal_those_of_the_library(spark, name):
     texts = [*ODD_TEXTS, *tangled_texts(3000), "a▁ b", very_long_text(), "ab" * 60_000]
+    texts += ["ΟΔΟΣ Σ İ", "e \u0301", "a<|startoftext|>B <|ENDOFTEXT|>"]
     rows = by_id(count_tokens(documents(spark, texts), load_tokenizer(name)))
     assert [row.n_bytes for row in rows] == [len((text or "").encode()) for text in texts]
     assert [row.n_tokens for row in rows] == [len(LIBRARIES[name](text or "")) for text in texts]
@@ -70,10 +82,21 @@ def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer).collect() == []
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "vocabulary.txt"])
-def test_other_kinds_of_tokenizer_are_refused(name):
+@pytest.mark.parametrize("name", ["uncut.json", "vocabulary.txt"])
+def test_other_kinds_of_tokenizer_are_refused(name, tmp_path):
+    settings = json.loads(word_library().to_str())
+    del settings["pre_tokenizer"]["pretokenizers"][0]
+    (tmp_path / name).write_text(json.dumps(settings))
     with pytest.raises(ValueError):
-        load_tokenizer(name)
+        load_tokenizer(name, str(tmp_path))
+
+
+def test_a_tokenizer_that_drops_white_space_is_not_aligned(spark):
+    words = load_tokenizer(WORD_TOKENIZER)
+    spelled, (ids,) = words.token_bytes(), words.encoder()(["Two  Wörds"])
+    assert b"".join(spelled[number] for number in ids).decode() == "twowörds"
+    with pytest.raises(ValueError, match="spell the text"):
+        align_tokenizers(documents(spark, ["a"]), load_tokenizer(queries.PIECE_TOKENIZER), words)
 
 
 def test_a_ranked_word_that_no_merge_reaches_and_a_rank_file_that_lacks_a_byte(tmp_path):
