@@ -110,6 +110,7 @@ JOBS: dict[str, Job] = {
         outlines.land_basin_overlay,
         coverage.land_footprints,
         coverage.land_overlap_ground,
+        coverage.land_latest_ground,
         coverage.land_outside_management,
         catalog.lineage_catalog_load,
         catalog.lineage_catalog_reports,

@@ -266,13 +266,66 @@ class _Visits(_Sweep):
         self.reaching.append(self.line[place])
 
 
+class _Layers(_Sweep):
+    """A sweep that draws the ``boundaries`` of all regions at once, each where it lies on top."""
+
+    def __init__(self, edges: Iterable[_Edge], west: int, south: int, beyond: int):
+        super().__init__(edges, west, south, beyond, bool)
+        self.boundaries = defaultdict(Counter)
+        for (western, eastern), label in zip(pairwise(self.line), self.labels[1:]):
+            self.boundaries[self._topmost(label)][western.since, eastern.since] += 1
+
+    @staticmethod
+    def _topmost(label: int) -> int:
+        return label.bit_length() - 1 if label & _SHAPE else 0
+
+    def _note(self, place: int, until: tuple, is_cut: bool) -> None:
+        edge, (west, east) = self.line[place], map(self._topmost, self.labels[place : place + 2])
+        if west != east:
+            self.boundaries[west][edge.since, until] += 1
+            self.boundaries[east][edge.since, until] -= 1
+        edge.since = until
+
+
+def sweep_layers(regions: Sequence[Region], box: Sequence[float]) -> Iterator[list[tuple]]:
+    """For each region, the edges around its ground in the box that no later region covers.
+
+    They are exact fractions, so they can be swept again without opening cracks between neighbours.
+    """
+    west, south, east, north = box
+    frame = [(east, south, east, north), (east, north, west, north), (west, north, west, south)]
+    scale, edges, (west, south, north), beyond = _set_out(frame, regions, (west, south, north))
+    sweep = _Layers(edges, west, south, beyond)
+    sweep.run_to(north)
+    for number in range(1, len(regions) + 1):
+        counted = sweep.boundaries[number].items()
+        steps = [ends[::side] for ends, side in counted if side and ends[0] != ends[1]]
+        yield [tuple(Fraction(value, scale) for value in edge) for edge in _straight_runs(steps)]
+
+
+def _straight_runs(steps: Sequence[tuple]) -> Iterator[tuple]:
+    """Join the steps of closed boundaries into edges, across the cuts that buried edges made."""
+    onward, straight = defaultdict(list), set()
+    for start, end in steps:
+        onward[start].append(end)
+    for start, end in steps:
+        after, *others = onward[end]
+        if not (others or _Edge(start, end, 0).east_of(*after)):
+            straight.add(end)
+    for start, end in steps:
+        if start not in straight:
+            while end in straight:
+                (end,) = onward[end]
+            yield start[::-1] + end[::-1]
+
+
 def sweep_contacts(shapes: Sequence[Region], box: tuple, patience: int) -> list[int] | None:
     """For each shape, a bit for every shape that covers one of its vertices or meets its outline.
 
     Only locations in the box count, and not those on its south side. The answer is None once edges
     have been passed through by others more than ``patience`` times.
     """
-    _, exact = _as_integers(chain(box, *(edge for shape in shapes for edge in shape.edges)))
+    _, exact = _scaled(chain(box, *(edge for shape in shapes for edge in shape.edges)))
     west, south, east, north = (exact[side] for side in box)
     edges, corners = [], defaultdict(list)
     for number, shape in enumerate(shapes):
@@ -296,7 +349,7 @@ def sweep_contacts(shapes: Sequence[Region], box: tuple, patience: int) -> list[
 
 def sweep_for_crossing(given: Sequence[tuple]) -> bool:
     """Whether two edges share exactly one location, interior to both. The first such ends it."""
-    _, exact = _as_integers(chain([0.0], *given))
+    _, exact = _scaled(chain([0.0], *given))
     before, last = min(exact.values()) - 1, max(exact.values())
     sweep = _Visits([*_upward(given, exact, 0)], before, before, 0)
     for location, reaching, _ in sweep.up_to(last):
@@ -306,14 +359,34 @@ def sweep_for_crossing(given: Sequence[tuple]) -> bool:
     return False
 
 
-def _as_integers(values: Iterable[float]) -> tuple[int, dict[float, int]]:
-    """The least power of two that makes all values whole, and each value times that."""
+def _set_out(
+    own: Sequence[tuple], regions: Sequence[Region], sides: tuple
+) -> tuple[int, list[_Edge], tuple, int]:
+    """The scale, the edges and the sides of a slab in that scale, and the label beyond it."""
+    outlines = [own, *(region.edges for region in regions)]
+    scale, exact = _scaled(chain(sides, *chain(*outlines)))
+    west, south, north = (exact[side] for side in sides)
+    edges = [
+        edge
+        for number, given in enumerate(outlines)
+        for edge in _upward(given, exact, _SHAPE << number)
+        if edge.since != edge.top and edge.top[0] > south
+    ]
+    beyond = sum(region.beyond << number for number, region in enumerate(regions, start=1))
+    return scale, edges, (west, south, north), beyond
+
+
+def _scaled(values: Iterable[float | Fraction]) -> tuple[int, dict]:
+    """A power of two that makes all floats among the values whole, and each value times that."""
     ratios = {value: value.as_integer_ratio() for value in set(values)}
-    scale = max(below for _, below in ratios.values())
-    return scale, {value: above * (scale // below) for value, (above, below) in ratios.items()}
+    scale = max(below & -below for _, below in ratios.values())
+    return scale, {
+        value: value * scale if scale % below else above * (scale // below)
+        for value, (above, below) in ratios.items()
+    }
 
 
-def _upward(given: Iterable[tuple], exact: dict[float, int], bit: int) -> Iterator[_Edge]:
+def _upward(given: Iterable[tuple], exact: dict, bit: int) -> Iterator[_Edge]:
     for x1, y1, x2, y2 in given:
         yield _Edge(*sorted([(exact[y1], exact[x1]), (exact[y2], exact[x2])]), bit)
 
@@ -330,16 +403,7 @@ def sweep_slab(
     ``sides`` are the window's west, south and north. A boundary along the south side is left to the
     slab below, unless this one is to be ``closed`` there.
     """
-    outlines = [own, *(region.edges for region in regions)]
-    scale, exact = _as_integers(chain(sides, *chain(*outlines)))
-    west, south, north = (exact[side] for side in sides)
-    edges = [
-        edge
-        for number, given in enumerate(outlines)
-        for edge in _upward(given, exact, _SHAPE << number)
-        if edge.since != edge.top and edge.top[0] > south
-    ]
-    beyond = sum(region.beyond << number for number, region in enumerate(regions, start=1))
+    scale, edges, (west, south, north), beyond = _set_out(own, regions, sides)
     sweep = _Sweep(edges, west, south, beyond, keeps)
     if closed:
         sweep.close_south()

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from springshed.functions import planar
 from springshed.operators.clipping import erase_shapes
 from springshed.operators.dissolve import dissolve, dissolve_in_tiers
+from springshed.operators.mosaic import mosaic
 from springshed.operators.polygons import PolygonIndex
 from springshed.plans.records import AREA_CELL_M
 from springshed.sources.reader import SourceLike, open_source
 from springshed.sources.store import Store
 
 FOOTPRINTS = "land_footprint"
+LATEST = "land_latest"
 OVERLAPS = "land_overlap"
 UNMANAGED = "land_unmanaged"
 
@@ -63,6 +65,26 @@ def land_overlap_ground(
     return layer.drop("shape")
 
 
+def land_latest_ground(
+    spark: SparkSession, source: SourceLike, target: str | None = None, *, sheet_m: float = 2000.0
+) -> DataFrame:
+    """Publish a map of the land project that began last in each place, and measure what shows.
+
+    It tells what was last done to any piece of ground, and its areas can be added up by any
+    attribute without counting a place twice. A project without a start date lies lowest, and of
+    those that began on one day the greatest id on top. The result lists every project, with 0 for
+    one that is buried or has no area.
+    """
+    projects = open_source(spark, source).table("land_projects")
+    day = F.unix_date(F.col("project_start_date").cast("date"))
+    pieces = mosaic(projects, "objectid", day, sheet_m).hint("merge")
+    with Store(spark, target).publish(LATEST) as release:
+        layer = release.write(LATEST, projects.drop("shape").join(pieces, "objectid"))
+    areas = layer.groupBy("objectid").agg(F.sum(_area()).alias("area")).hint("merge")
+    listed = projects.join(areas, "objectid", "left")
+    return listed.select("objectid", "project_type", F.zeroifnull("area").alias("latest_m2"))
+
+
 def land_outside_management(
     spark: SparkSession, source: SourceLike, target: str | None = None
 ) -> DataFrame:

@@ -31,6 +31,7 @@ TOLERANCES = dict.fromkeys(
         "county_line_extracts",
         "land_footprints",
         "land_overlap_ground",
+        "land_latest_ground",
         "land_outside_management",
     ),
     1e-5,
