@@ -7,9 +7,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from springshed.operators import graph
+from springshed.operators import graph, proximity
 from springshed.operators.graph import connected_components, nearest_targets, reachable
-from springshed.operators.proximity import cluster_points, nearest_distances
+from springshed.operators.proximity import cluster_points, nearest_distances, nearest_neighbours
 from tests.support import frame, tuples
 
 
@@ -135,3 +135,33 @@ def test_nearest_distances_in_small_and_crowded_groups(spark):
         if query[0] != 5
     }
     assert {row[:3]: row.distance for row in found.collect()} == pytest.approx(expected)
+
+
+def scattered(seed: int, count: int, spread: float, east: float = 0.0) -> list[tuple]:
+    chance = random.Random(seed)
+    return [(chance.gauss(east, spread), chance.gauss(0, spread)) for _ in range(count)]
+
+
+@pytest.mark.parametrize("n_ids, count", [(10**6, 3), (40, 5), (2, 3)])
+def test_nearest_neighbours_across_tiles_with_ties_and_remote_crowds(
+    spark, monkeypatch, n_ids, count
+):
+    monkeypatch.setattr(proximity, "TILE_ROWS", 512)
+    lattice = [(float(n % 20), float(n // 20)) for n in range(400)]
+    places = [*scattered(1, 1500, 50), *scattered(2, 600, 0.0005), *lattice, *[(7.0, 7.0)] * 50]
+    points = [(2**62 - n % n_ids, *place) for n, place in enumerate(places)]
+    queries = [*scattered(3, 200, 150), *scattered(4, 50, 0.001), *scattered(5, 1100, 9, east=1e6)]
+    queries += [(x + 0.5 * (y % 2), y) for x, y in lattice]
+    found = nearest_neighbours(
+        frame(spark, "x double, y double", [*queries, *queries[:9], (None, 0.0)]),
+        frame(spark, "id bigint, x double, y double", [*points, *points[:9], (None, 0.0, 0.0)]),
+        count,
+    ).collect()
+    assert sorted(row[:2] for row in found) == sorted(queries)
+    ids, at = np.array([point[0] for point in points]), np.array(places)
+    for x, y, nearest in found:
+        metres = np.sqrt(((at - (x, y)) ** 2).sum(1))
+        metres[metres < 0.001] = 0.0
+        order = np.lexsort((ids, metres))
+        best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:count]]
+        assert nearest == list(zip(metres[best], ids[best]))

@@ -10,6 +10,7 @@ from springshed.operators import boxes
 from springshed.operators.graph import nearest_targets, reachable
 from springshed.operators.overlay import intersecting_pairs, self_crossing
 from springshed.operators.polygons import PolygonIndex
+from springshed.operators.proximity import nearest_neighbours
 from springshed.plans.layers.erp_sites import erp_site_rows
 from springshed.plans.layers.well_permits import well_permit_rows
 from springshed.plans.lineage import reports
@@ -125,3 +126,11 @@ def test_settled_nodes_are_not_rewritten_while_a_long_search_goes_on(spark, writ
     )
     assert tuples(found) == [(n, 0, n if n < 60 else 1) for n in range(5000)]
     assert len(written) > 8 and max(count for _, count in written[2:]) <= 60
+
+
+def test_a_crowd_adds_no_passes_to_a_search_for_nearest_ids(spark, written):
+    crowd = [(n, float(n % 40), float(n // 40)) for n in range(1600)]
+    points = frame(spark, "id bigint, x double, y double", [*crowd, (1600, 1e6, 1e6)])
+    found = nearest_neighbours(points, points, 3).selectExpr("nearest[0].id", "x", "y")
+    assert tuples(found) == tuples(points)
+    assert sum(count for _, count in written) <= 6 * len(crowd)
