@@ -2,10 +2,11 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from springshed.operators.conform import Layer, any_too_wide
+from springshed.operators.conform import Layer
+from springshed.operators.locate import with_costly_columns
 from springshed.operators.permit_numbers import has_long_piece
 
 
@@ -17,25 +18,48 @@ class Figures(NamedTuple):
     too_wide: int
 
 
+def has_wide_piece(layer: Layer) -> Column:
+    """Whether a row of the layer has a permit number with an over-long piece."""
+    return has_long_piece("project_number") if "project_number" in layer.fields else F.lit(False)
+
+
 class Meter:
     """The figures of one write."""
 
     def __init__(self, layer: Layer):
-        too_wide = any_too_wide(layer.widths)
-        if "project_number" in layer.fields:
-            too_wide |= has_long_piece("project_number")
-        counts = F.count(F.lit(1)), F.count("shape"), F.count_if(too_wide)
+        self._layer = layer
+        # A text field sets its bit where it is over-long. Beyond 63 fields, bits are shared.
+        self._bits = {name: 1 << (place % 63) for place, name in enumerate(layer.widths)}
+        counts = F.count(F.lit(1)), F.count("shape"), F.count_if("_too_wide")
         self._counts = [count.alias(name) for name, count in zip(Figures._fields, counts)]
         self._observation = Observation()
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """The rows to write at once. Before a shuffle, a task that is rerun would count twice."""
-        return rows.observe(self._observation, *self._counts)
+        fields = F.bit_or("_wide_fields").alias("wide_fields")
+        observed = self._tested(rows).observe(self._observation, *self._counts, fields)
+        return observed.drop("_wide_fields", "_too_wide")
 
     def figures(self) -> Figures:
         """What the write has counted."""
-        return Figures(**self._observation.get)
+        seen = self._observation.get
+        return Figures(*(seen[name] for name in Figures._fields))
+
+    def fitting_fields(self) -> list[str]:
+        """The text fields in which the write saw no over-long value."""
+        wide = self._observation.get["wide_fields"] or 0
+        return [name for name, bit in self._bits.items() if not wide & bit]
 
     def scan(self, stored: DataFrame) -> Figures:
         """The same figures for a layer that was written without a meter."""
-        return Figures(*stored.agg(*self._counts).first())
+        return Figures(*self._tested(stored).agg(*self._counts).first())
+
+    def _tested(self, rows: DataFrame) -> DataFrame:
+        """The tests are columns, because long expressions are slow inside an observation."""
+        bits = (
+            f"IF(length(`{name}`) > {width}, {self._bits[name]}L, 0L)"
+            for name, width in self._layer.widths.items()
+        )
+        marked = with_costly_columns(rows, {"_wide_fields": F.expr(" | ".join(bits) or "0L")})
+        too_wide = (F.col("_wide_fields") != 0) | has_wide_piece(self._layer)
+        return marked.withColumn("_too_wide", too_wide)

@@ -23,9 +23,9 @@ def with_raw_pieces(rows: DataFrame, number: str) -> DataFrame:
 
 def has_long_piece(number: str) -> Column:
     """Whether any of the :func:`with_raw_pieces` is too long; null for a null number."""
-    long, last = f"{{{PIECE_WIDTH + 1}}}", len(PIECES) - 1
-    hyphens = f"(?:[^-]*-){{{last}}}"
-    return F.col(number).rlike(f"(?s)[^-]{long}|^{hyphens}.{long}|^(?!{hyphens}).{long}")
+    short = f"{{0,{PIECE_WIDTH}}}+"
+    leading = f"[^-]{short}-" * (len(PIECES) - 1)
+    return ~F.col(number).rlike(rf"(?s)^(?:{leading})?.{short}\z")
 
 
 def blank_unfit_pieces(rows: DataFrame) -> DataFrame:

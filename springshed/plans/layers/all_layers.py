@@ -109,22 +109,28 @@ def register_layer_views(store: Store) -> None:
 
 
 def layer_counts(store: Store) -> DataFrame:
-    """Rows, points and distinct ids of each published layer; an empty layer gives zeros."""
+    """Rows, points and distinct ids of each published layer; an empty layer gives zeros.
+
+    Ids are counted 64 neighbours at a time, as the bits of one word, so of ids that run on only a
+    64th part is shuffled.
+    """
     layers = published_layers(store)
     rows = union_all(
         layer.selectExpr(f"'{name}' AS layer", "true AS present", "objectid", "shape.x")
         for name, layer in layers.items()
     )
     names = store.spark.tvf.explode(F.lit(list(layers))).toDF("layer")
-    return (
+    words = (
         rows.unionByName(names, allowMissingColumns=True)
-        .groupBy("layer")
+        .groupBy("layer", F.shiftright("objectid", 6))
         .agg(
             F.count("present").alias("row_count"),
             F.count("x").alias("with_point"),
-            F.count_distinct("objectid").alias("distinct_ids"),
+            F.expr("bit_count(bit_or(shiftleft(1L, int(objectid & 63)))) AS distinct_ids"),
         )
     )
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in words.columns[2:])
+    return words.groupBy("layer").agg(*totals)
 
 
 def layer_width_forecast(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -42,7 +42,7 @@ def erp_site_rows(source: Source, old_rules: bool = False) -> DataFrame:
     projects, tile = sizes.select(*_TILE), partial(in_tiles, key="cur_id", n_tasks=n_tasks)
     sites, items = _sites(source, projects, old_rules), _compliance_items(source, projects)
     items = items.unionByName(sizes.where("n_items = 0").select(*_TILE), allowMissingColumns=True)
-    parties = _project_parties(source).join(projects, "cur_id")
+    parties = _project_parties(source, projects)
     rows = (
         tile(sites, cuts={"site_part": ["site_id"], "item_part": []})
         .join(tile(parties, cuts={"site_part": [], "item_part": []}), _TILE)
@@ -83,7 +83,8 @@ def _sites(source: Source, projects: DataFrame, old_rules: bool) -> DataFrame:
     )
 
 
-def _project_parties(source: Source) -> DataFrame:
+def _project_parties(source: Source, tiled: DataFrame) -> DataFrame:
+    """The ``tiled`` projects are joined first, so removing repeats needs no shuffle of its own."""
     projects = records.with_aliases(
         source, records.erp_projects(source), application_status="proj_stg_cd"
     )
@@ -105,7 +106,7 @@ def _project_parties(source: Source) -> DataFrame:
         "frst_nm": "party_first_name",
         "last_nm": "party_last_name",
     }
-    parties = list_entries(projects, "parties").withColumnsRenamed(names)
+    parties = list_entries(projects.join(tiled, "cur_id"), "parties").withColumnsRenamed(names)
     parties = records.with_labels(source, parties, party_role="prty_role_tp_cd")
     return with_pieces(parties.drop("prty_role_tp_cd").distinct(), "project_number")
 

@@ -1,18 +1,18 @@
 """What all layer refreshes share: check the sources, write and count the rows, judge, publish."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from springshed.errors import ReleaseHeld
-from springshed.operators.conform import Layer, conform, too_wide_values
+from springshed.operators.conform import Layer, any_too_wide, conform, too_wide_values
 from springshed.operators.ids import stamp_ids
 from springshed.operators.integrity import require_none
-from springshed.operators.metering import Figures, Meter
-from springshed.operators.permit_numbers import with_raw_pieces
+from springshed.operators.metering import Figures, Meter, has_wide_piece
+from springshed.operators.permit_numbers import PIECES, with_raw_pieces
 from springshed.plans.layers.search import write_index
 from springshed.session import map_concurrently
 from springshed.sources.layout import SKIPPABLE, lookup_options, sorted_ranges
@@ -40,6 +40,7 @@ def write_metered(release: Release, layer: Layer, rows: DataFrame) -> DataFrame:
     meter = Meter(layer)
     stored = write_layer(release, layer, rows, meter=meter)
     release.note(f"{layer.name}_figures", meter.figures()._asdict())
+    release.note(f"{layer.name}_fitting_fields", meter.fitting_fields())
     return stored
 
 
@@ -68,11 +69,18 @@ def width_report(rows: DataFrame, layer: Layer, key: str) -> DataFrame:
 def write_width_report(release: Release, layer: Layer, strict: bool) -> None:
     """Write the table ``<layer>_too_wide`` or, if ``strict``, fail unless it would be empty.
 
-    The layer is read again only if its figures say that there is something to find.
+    The layer is read again only if its figures say that there is something to find, and then
+    without the fields that its write has seen to fit.
     """
     stored = read_layer(release, layer)
     if layer_figures(release, layer).too_wide:
-        report = width_report(stored, layer, layer.id_column)
+        fitting = set(release.noted(f"{layer.name}_fitting_fields") or ())
+        # Over-long pieces are stored as null, and have to be cut from their number again.
+        fitting -= {"project_number", *PIECES}
+        fields = {name: kind for name, kind in layer.fields.items() if name not in fitting}
+        suspect = replace(layer, fields=fields)
+        unfit = stored.where(any_too_wide(suspect.widths) | has_wide_piece(layer))
+        report = width_report(unfit, suspect, layer.id_column)
         if strict:
             require_none(report, f"{layer.name} has text that is wider than its field")
     else:

@@ -11,11 +11,14 @@ from springshed.operators.graph import nearest_targets, reachable
 from springshed.operators.overlay import intersecting_pairs, self_crossing
 from springshed.operators.polygons import PolygonIndex
 from springshed.operators.proximity import nearest_neighbours
-from springshed.plans.layers.erp_sites import erp_site_rows
+from springshed.plans.layers import all_layers
+from springshed.plans.layers.erp_sites import erp_site_rows, erp_sites_refresh
 from springshed.plans.layers.well_permits import well_permit_rows
 from springshed.plans.lineage import reports
+from springshed.sources import scratch
 from springshed.sources.reader import open_source
 from springshed.sources.schemas import SHAPE
+from springshed.sources.store import Store
 from tests import examples
 from tests.support import frame, rings, settings, tuples, write_tables
 
@@ -134,3 +137,41 @@ def test_a_crowd_adds_no_passes_to_a_search_for_nearest_ids(spark, written):
     found = nearest_neighbours(points, points, 3).selectExpr("nearest[0].id", "x", "y")
     assert tuples(found) == tuples(points)
     assert sum(count for _, count in written) <= 6 * len(crowd)
+
+
+def test_parties_are_shuffled_only_to_their_project_and_their_tile(spark, small, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 0)
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
+        plan = static_plan(erp_site_rows(open_source(spark, small)))
+    keys = re.findall(r"Exchange hashpartitioning\(.*", plan)
+    assert keys and not any("party_company_name" in each for each in keys)
+
+
+def test_a_width_report_reads_no_field_that_is_known_to_fit(spark, tmp_path, target, written):
+    texts = [("é" * 201, "A-1-2-3"), ("é" * 200, "A-1-123456789-3"), (None, None)]
+    folder = write_tables(
+        tmp_path / "source",
+        code_dict=examples.CODES,
+        projects=[
+            {"cur_id": n, "fac_rule_id": examples.DAM_RULE, "proj_nm": name, "full_app_no": number}
+            for n, (name, number) in enumerate(texts)
+        ],
+        proj_sites=[{"site_id": n, "cur_id": n, "loc_dsc": "x" * 1000} for n in range(3)],
+    )
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        erp_sites_refresh(spark, folder, target)
+    report = Store(spark, target).read("erp_site", "erp_site_too_wide")
+    expected = [("official_permit_number", 9), ("project_name", 201)]
+    assert tuples(report.select("field", "value_length")) == expected
+    (scanned,) = re.findall(r"FileScan parquet \[(.*?)\]", written[-1][0])
+    assert "project_name" in scanned and "site_location" not in scanned
+
+
+def test_layer_ids_are_counted_exactly_without_shuffling_each(spark, target, monkeypatch):
+    ids = [*range(-130, 130), -1, 63, 64, None, 2**63 - 1, -(2**63)]
+    rows = frame(spark, "objectid bigint, shape struct<x: double>", [(n, {"x": 1.0}) for n in ids])
+    layers = {"empty": rows.limit(0), "full": rows}
+    monkeypatch.setattr(all_layers, "published_layers", lambda store: layers)
+    counts = all_layers.layer_counts(Store(spark, target))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*objectid", static_plan(counts))
+    assert tuples(counts) == [("empty", 0, 0, 0), ("full", 266, 266, 262)]
